@@ -22,7 +22,7 @@ _TIMESTAMP = r"((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})-([0-9]{2})\.([0-9]{2})\.([0-
 
 def _shaped(text: ColumnOrName, pattern: str) -> Column:
     """The trimmed text if all of it matches the pattern, else null."""
-    return F.regexp_substr(trimmed(text), F.lit(rf"\A(?:{pattern})\z"))
+    return F.get(F.regexp_extract_all(trimmed(text), F.lit(rf"\A({pattern})\z")), 0)
 
 
 def read_integer(text: ColumnOrName) -> Column:

@@ -1,4 +1,4 @@
-"""Arranging rows before a write, so that scans can skip what they do not need."""
+"""Arranging rows so that scans can skip what they do not need, and wide rows move cheaply."""
 
 from collections.abc import Sequence
 
@@ -27,3 +27,13 @@ def grouped_and_sorted(rows: DataFrame, group: Sequence[str], order: Sequence[st
     keys. Adaptive execution splits large groups and merges small ones.
     """
     return rows.hint("rebalance", *group).sortWithinPartitions(*group, *order)
+
+
+def packed(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    """Move the columns into one struct, so that they pass each later step as a block of bytes.
+
+    Rows this wide are beyond whole-stage code generation, and every join would otherwise copy
+    them field by field. Select ``<name>.*`` to get the columns back.
+    """
+    others = [column for column in rows.columns if column not in columns]
+    return rows.selectExpr(*others, f"struct({', '.join(columns)}) AS {name}")

@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 from plantledger.functions.columns import any_of, differs, total
 from plantledger.operators.intervals import Timeline
 from plantledger.operators.joins import lookup
+from plantledger.operators.layout import packed
 from plantledger.operators.ranking import greatest_per_key
 from plantledger.plans.ledger import Ledger
 from plantledger.rules.codes import event_month
-from plantledger.rules.costing import with_costs
+from plantledger.rules.costing import with_costs, with_rates
 from plantledger.rules.enrichment import one_row_per_plant
 from plantledger.sources.published import publish
 from plantledger.sources.schemas import (
     COST_USD,
+    EVENT_DATE,
     LEDGER,
     PLANT_ATTRIBUTES,
     PLANT_COLUMNS,
@@ -52,7 +54,8 @@ def recluster(ledger: DataFrame, target: str) -> DataFrame:
 
     This also merges the small files that many incremental loads leave.
     """
-    return control_totals(_publish_ledger(ledger, target))
+    published = Ledger(ledger.sparkSession, f"{target}/ledger")
+    return control_totals(published.open_with(ledger, fully_sorted=True))
 
 
 def repair_duplicates(ledger: DataFrame, target: str) -> DataFrame:
@@ -90,21 +93,21 @@ def restate_rates(
     ledger: DataFrame, rates: Timeline, target: str, written_at: datetime
 ) -> DataFrame:
     """Reprice every row with the given rates; return the new values of the rows that change."""
-    stored = F.struct(*_DOLLAR_COLUMNS, "extended_actual_cost")
-    repriced = with_costs(ledger.withColumn("_stored", stored), rates)
+    factors = ["txn_qty", *(name for price in PRICES for name in (price.amount, price.currency))]
+    inputs = ["id", EVENT_DATE, WRITE_TIME, *factors, *_DOLLAR_COLUMNS]
     changes = any_of(differs(column, f"_stored.{column}") for column in _DOLLAR_COLUMNS)
-    restated = materialize(
-        repriced.withColumns(
-            {
-                "extended_actual_cost": F.col("_stored.extended_actual_cost"),
-                WRITE_TIME: F.when(changes, F.lit(written_at)).otherwise(F.col(WRITE_TIME)),
-                "old_extended_usd": F.col(f"_stored.{COST_USD}"),
-                "_changes": changes,
-            }
-        ).drop("_stored")
-    )
+
+    def repriced(rows: DataFrame) -> DataFrame:
+        rated = with_rates(packed(rows, _DOLLAR_COLUMNS, "_stored"), rates)
+        return with_costs(rated).drop("extended_actual_cost")
+
+    whole_rows = packed(ledger, [name for name in LEDGER.names if name not in inputs], "_others")
+    stamp = F.when(changes, F.lit(written_at)).otherwise(F.col(WRITE_TIME))
+    restated = repriced(whole_rows).withColumn(WRITE_TIME, stamp).select("*", "_others.*")
     _publish_ledger(restated, target)
-    return restated.where("_changes").select("id", *_DOLLAR_COLUMNS, "old_extended_usd")
+
+    old_cost = F.col(f"_stored.{COST_USD}").alias("old_extended_usd")
+    return repriced(ledger.select(*inputs)).where(changes).select("id", *_DOLLAR_COLUMNS, old_cost)
 
 
 def refresh_hierarchy(

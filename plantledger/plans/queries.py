@@ -18,7 +18,7 @@ from plantledger.plans.load import LedgerLoad
 from plantledger.plans.recovery import restart_drill
 from plantledger.plans.staging import stage_rows, stage_run
 from plantledger.rules import enrichment
-from plantledger.rules.costing import rates_in_force, with_costs
+from plantledger.rules.costing import rates_in_force, with_costs, with_rates
 from plantledger.rules.fields import (
     JOIN_KEYS,
     with_join_keys,
@@ -259,7 +259,7 @@ def txn_usd_costs(spark: SparkSession, source: Source) -> DataFrame:
     sources = open_sources(spark, source)
     typed, rates = with_typed_values(sources["txn_messages"]), rates_in_force(sources["fx_rates"])
     prices = [price.usd for price in PRICES]
-    return with_costs(typed, rates).select(
+    return with_costs(with_rates(typed, rates)).select(
         *DELIVERY_KEY, *prices, "txn_qty", "extended_actual_cost", COST_USD
     )
 

@@ -34,26 +34,25 @@ def rates_in_force(fx_rates: DataFrame) -> Timeline:
     return rate_timeline(rate_intervals(fx_rates))
 
 
-def with_costs(rows: DataFrame, rates: Timeline, prices: Sequence[Price] = PRICES) -> DataFrame:
-    """Convert typed prices at the rate of the event date and extend the actual one by quantity.
-
-    Each price has its own currency, and dollars are looked up like any other. The dollar price is
-    rounded before it is extended. ``prices`` must include the actual price.
-    """
-    rate_columns = {price: f"_{price.kind}_rate" for price in prices}
-    currency_columns = {price: f"_{price.kind}_currency" for price in prices}
-    rows = rows.withColumns({currency_columns[price]: trimmed(price.currency) for price in prices})
+def with_rates(rows: DataFrame, rates: Timeline, prices: Sequence[Price] = PRICES) -> DataFrame:
+    """Add the rate of each price's own currency on the event date. Dollars are looked up too."""
     for price in prices:
-        wanted = {rate_columns[price]: "rate"}
-        rows = rates.attach(rows, [currency_columns[price]], EVENT_DATE, wanted)
+        rows = rows.withColumn("_currency", trimmed(price.currency))
+        rows = rates.attach(rows, ["_currency"], EVENT_DATE, {price.rate: "rate"})
+    return rows.drop("_currency")
+
 
-    in_dollars = {price.usd: times_rate(price.amount, rate_columns[price]) for price in prices}
+def with_costs(rows: DataFrame, prices: Sequence[Price] = PRICES) -> DataFrame:
+    """Convert typed prices at their rates and extend the actual price by the quantity.
+
+    The dollar price is rounded before it is extended. ``prices`` must include the actual price.
+    """
+    in_dollars = {price.usd: times_rate(price.amount, price.rate) for price in prices}
     extended = {
         "extended_actual_cost": times_quantity(ACTUAL_PRICE.amount, "txn_qty"),
         COST_USD: times_quantity(ACTUAL_PRICE.usd, "txn_qty"),
     }
-    costed = rows.withColumns(in_dollars).withColumns(extended)
-    return costed.drop(*rate_columns.values(), *currency_columns.values())
+    return rows.withColumns(in_dollars).withColumns(extended)
 
 
 def with_local_cost(messages: DataFrame) -> DataFrame:

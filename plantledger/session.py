@@ -22,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     # Unlike the default encoding, this one carries statistics that let scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One load compiles more classes than the default cache holds, and a stream repeats them all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for each expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

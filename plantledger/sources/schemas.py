@@ -41,6 +41,10 @@ class Price(NamedTuple):
     def usd(self) -> str:
         return f"{self.amount}_usd"
 
+    @property
+    def rate(self) -> str:
+        return f"{self.kind}_rate"
+
 
 ACTUAL_PRICE = Price("ep", "ep_cost_amt", "ep_currency_code")
 

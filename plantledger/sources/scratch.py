@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from plantledger.sources.files import Location
 
@@ -53,10 +53,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_with_metrics(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
-    """``materialize``, also computing the given aggregates while the rows are written."""
-    observation = Observation()
+    """``materialize``, and also return the values of the given aggregates over the rows."""
+    stored = materialize(rows)
     aggregates = [aggregate.alias(name) for name, aggregate in metrics.items()]
-    return materialize(rows.observe(observation, *aggregates)), observation.get
+    return stored, stored.agg(*aggregates).first().asDict()
 
 
 @contextmanager
