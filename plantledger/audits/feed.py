@@ -43,30 +43,38 @@ def quarantine_unreadable(messages: DataFrame, fx_rates: DataFrame, target: str)
 def column_profile(table: DataFrame) -> DataFrame:
     """Nulls, blanks, padding, NULs, cardinality and length of every text column.
 
-    Equal values are counted first, so the text functions run once per distinct value.
+    Equal values are counted first, so the text functions run once per distinct value. Nulls, which
+    fill most of a sparse table, are not even counted: they are what the others leave over.
     """
     names = [name for name, data_type in table.dtypes if data_type == "string"]
     values = (
         table.selectExpr(f"posexplode(array({', '.join(names)})) AS (position, raw)")
+        .dropna(subset=["raw"])
         .groupBy("position", "raw")
         .count()
     )
-    raw = F.col("raw")
-    per_cleaned_value = values.groupBy("position", cleaned(raw).alias("clean")).agg(
-        total("count", where=raw.isNull()).alias("null_rows"),
-        total("count", where=raw.isNotNull()).alias("text_rows"),
-        total("count", where=raw != trimmed(raw)).alias("padded_rows"),
-        total("count", where=raw.contains(NUL)).alias("nul_rows"),
-        F.max(F.length(raw)).alias("max_length"),
+    per_cleaned_value = values.groupBy("position", cleaned("raw").alias("clean")).agg(
+        F.sum("count").alias("text_rows"),
+        total("count", where=F.col("raw") != trimmed("raw")).alias("padded_rows"),
+        total("count", where=F.col("raw").contains(NUL)).alias("nul_rows"),
+        F.max(F.length("raw")).alias("max_length"),
     )
-    column_name = F.get(F.lit(names), "position").alias("column_name")
-    return per_cleaned_value.groupBy(column_name).agg(
-        total("null_rows").alias("null_rows"),
-        total("text_rows", where=F.isnull("clean")).alias("blank_rows"),
-        total("padded_rows").alias("padded_rows"),
-        total("nul_rows").alias("nul_rows"),
-        F.count("clean").alias("distinct_values"),
-        F.max("max_length").alias("max_length"),
+    columns = table.agg(F.count("*").alias("all_rows")).select(
+        "all_rows", F.posexplode(F.split(F.lit(" ".join(names)), " ")).alias("position", "name")
+    )
+    return (
+        per_cleaned_value.unionByName(columns, allowMissingColumns=True)
+        .groupBy("position")
+        .agg(
+            F.max("name").alias("column_name"),
+            (total("all_rows") - total("text_rows")).alias("null_rows"),
+            total("text_rows", where=F.isnull("clean")).alias("blank_rows"),
+            total("padded_rows").alias("padded_rows"),
+            total("nul_rows").alias("nul_rows"),
+            F.count("clean").alias("distinct_values"),
+            F.max("max_length").alias("max_length"),
+        )
+        .drop("position")
     )
 
 

@@ -13,7 +13,7 @@ from plantledger.operators.joins import lookup
 from plantledger.operators.ordered import ordered_scan, percentile, value_ranks
 from plantledger.rules.codes import rule
 from plantledger.sources.published import publish
-from plantledger.sources.schemas import ACTUAL_PRICE, COST_USD, EVENT_DATE, VERSION_TIME
+from plantledger.sources.schemas import ACTUAL_PRICE, COST_USD, EVENT_DATE, LOCAL_COST, VERSION_TIME
 
 
 def _integrity_failures() -> dict[str, Column]:
@@ -25,7 +25,7 @@ def _integrity_failures() -> dict[str, Column]:
         "no_event_date": F.isnull(EVENT_DATE),
         "no_version_time": F.isnull(VERSION_TIME),
         "unconverted_cost": F.isnotnull(price) & F.isnull(price_usd),
-        "extended_cost": differs("extended_actual_cost", times_quantity(price, "txn_qty")),
+        "extended_cost": differs(LOCAL_COST, times_quantity(price, "txn_qty")),
         "extended_cost_usd": differs(COST_USD, times_quantity(price_usd, "txn_qty")),
         "no_hierarchy": F.isnotnull("plant") & F.isnull("hiermstr_plant_name"),
     }
@@ -99,8 +99,8 @@ def cost_outliers(ledger: DataFrame, factor: int = 3, min_rows: int = 5) -> Data
         .agg(percentile(price, 50).alias("median_usd"))
         .where("median_usd > 0")
     )
-    is_high = F.col(price) > times_quantity("median_usd", F.lit(factor))
-    is_low = times_quantity(price, F.lit(factor)) < F.col("median_usd")
+    is_high = F.col(price) > times_quantity("median_usd", factor)
+    is_low = times_quantity(price, factor) < F.col("median_usd")
     return (
         lookup(priced, medians, keys, "inner", where=is_high | is_low)
         .withColumn("excess", minus(price, "median_usd"))

@@ -32,7 +32,7 @@ def lookup_matches(messages: DataFrame, staged: Mapping[str, DataFrame]) -> Data
     )
     analysts = enrichment.comparable_analysts(staged["cycle_analysts"])
     keyed_lookups = {
-        "analyst": (analysts, enrichment.analyst_match()),
+        "analyst": (analysts, enrichment.ANALYST_MATCH),
         "site": (staged["sites"], enrichment.SITE_MATCH),
         "plant": (staged["plant_master"], enrichment.PLANT_MATCH),
         "department": (staged["plant_depts"], enrichment.DEPARTMENT_MATCH),

@@ -9,7 +9,9 @@ WITH verdicts AS (
         usd IS DISTINCT FROM ep_cost_amt_usd * txn_qty AS extended_cost_usd,
         plant IS NOT NULL AND hiermstr_plant_name IS NULL AS no_hierarchy
     FROM ledger_entries
+    -- A row that fails nothing keeps every check in the result of an empty ledger.
+    UNION ALL BY NAME SELECT NULL AS id
 )
 SELECT check_name, count(*) FILTER (fails) AS failed_rows, min(id) FILTER (fails) AS first_id
-FROM verdicts UNPIVOT (fails FOR check_name IN (COLUMNS(* EXCLUDE (id))))
+FROM verdicts UNPIVOT INCLUDE NULLS (fails FOR check_name IN (COLUMNS(* EXCLUDE (id))))
 GROUP BY check_name

@@ -1 +1,6 @@
-"""Column expressions. All are built-in Spark functions, independent of time zone and ANSI mode."""
+"""Column expressions. All are built-in Spark functions, independent of time zone and ANSI mode.
+
+The text, parsing, decimal and date functions take column names and hand Spark one SQL expression
+each. A load applies them to some 150 columns, and building those trees node by node would take
+thousands of calls into the JVM.
+"""

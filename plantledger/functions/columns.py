@@ -27,10 +27,9 @@ def differs(left: ColumnOrName, right: ColumnOrName) -> Column:
     return ~F.equal_null(left, right)
 
 
-def floor_div(value: ColumnOrName, divisor: int) -> Column:
-    """Integer division that rounds down, exact over the whole 64-bit range."""
-    value, by = as_column(value), F.lit(divisor)
-    return F.call_function("div", value - F.pmod(value, by), by)
+def floor_div(value: str, divisor: int) -> Column:
+    """A column or SQL expression divided and rounded down, exact over the whole 64-bit range."""
+    return F.expr(f"({value} - pmod({value}, {divisor})) div {divisor}")
 
 
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:

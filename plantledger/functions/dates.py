@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plantledger.functions.columns import ColumnOrName, floor_div
+from plantledger.functions.columns import floor_div
 
 # The end date that the source systems give to a period that has not ended.
 OPEN_END = date(9999, 12, 31)
@@ -15,20 +15,20 @@ def microseconds(length: timedelta) -> int:
     return length // timedelta(microseconds=1)
 
 
-def period_number(moment: ColumnOrName, length: timedelta) -> Column:
+def period_number(moment: str, length: timedelta) -> Column:
     """Which period of the given length, counted from 1970-01-01 00:00 UTC, holds the moment."""
-    return floor_div(F.unix_micros(moment), microseconds(length))
+    return floor_div(f"unix_micros({moment})", microseconds(length))
 
 
-def period_start(moment: ColumnOrName, length: timedelta) -> Column:
+def period_start(moment: str, length: timedelta) -> Column:
     """The start of the period of the given length that holds the moment."""
     return F.timestamp_micros(period_number(moment, length) * microseconds(length))
 
 
-def utc_date(moment: ColumnOrName) -> Column:
+def utc_date(moment: str) -> Column:
     return F.date_from_unix_date(period_number(moment, timedelta(days=1)).cast("int"))
 
 
-def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+def seconds_between(start: str, end: str) -> Column:
     """Whole seconds from start to end, rounded down."""
-    return floor_div(F.unix_micros(end) - F.unix_micros(start), 1_000_000)
+    return floor_div(f"unix_micros({end}) - unix_micros({start})", 1_000_000)

@@ -1,89 +1,78 @@
 """Exact arithmetic on amounts, which are decimal(38,9).
 
 Spark makes room for a result's integer digits by giving up decimals: the plain product of two
-amounts keeps six places and their plain difference eight. Each function here narrows its operands
-to types whose result is exact. The rare operand that does not fit is computed in whole billionths
-instead. A null operand, or a result too large for an amount, gives null.
+amounts keeps six places and their plain difference eight. Each function here therefore narrows its
+operands to types whose result is exact. The rare operand that does not fit is counted in
+thousandths instead, where the six places that Spark always keeps are an amount's nine.
 
-Operands are used several times in an expression, so pass columns rather than long expressions.
+Operands are column names or short SQL expressions. A null operand, or a result too large for an
+amount, gives null.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plantledger.functions.columns import ColumnOrName, as_column
-
 AMOUNT = "decimal(38,9)"
 
-_ADDEND = "decimal(37,9)"
-_WHOLE = "decimal(38,0)"
 
+def _narrowed(amount: str, digits: int) -> str:
+    return f"try_cast({amount} AS decimal({digits},9))"
 
-def _to_billionths(amount: Column) -> Column:
-    return F.replace(amount.try_cast("string"), F.lit(".")).cast(_WHOLE)
 
+def _whole(quantity: str | int) -> str:
+    return f"cast({quantity} AS decimal(19,0))"
 
-def _from_billionths(billionths: Column) -> Column:
-    return F.concat(billionths.cast("string"), F.lit("E-9")).try_cast(AMOUNT)
 
+def _exactly(narrow: str, thousandths: str) -> str:
+    """The narrow result if there is one. An exponent moves the point without losing digits."""
+    wide = f"concat(cast({thousandths} AS string), 'E-3')"
+    return f"coalesce(cast({narrow} AS {AMOUNT}), cast({wide} AS {AMOUNT}))"
 
-def _whole_part(amount: Column) -> Column:
-    return F.substring_index(amount.try_cast("string"), ".", 1).cast(_WHOLE)
 
+def _product(amount: str, rate: str) -> str:
+    narrow = f"{_narrowed(amount, 20)} * {_narrowed(rate, 17)}"
+    return _exactly(narrow, f"try_multiply({amount} * 1000, {rate})")
 
-def plus(left: ColumnOrName, right: ColumnOrName) -> Column:
+
+def plus(left: str, right: str) -> Column:
     """The sum of two amounts."""
-    left, right = as_column(left), as_column(right)
-    return F.coalesce(
-        left.try_cast(_ADDEND) + right.try_cast(_ADDEND),
-        _from_billionths(F.try_add(_to_billionths(left), _to_billionths(right))),
-    )
+    narrow = f"{_narrowed(left, 37)} + {_narrowed(right, 37)}"
+    return F.expr(_exactly(narrow, f"try_add({left} * 1000, {right} * 1000)"))
 
 
-def minus(left: ColumnOrName, right: ColumnOrName) -> Column:
+def minus(left: str, right: str) -> Column:
     """The difference of two amounts."""
-    left, right = as_column(left), as_column(right)
-    return F.coalesce(
-        left.try_cast(_ADDEND) - right.try_cast(_ADDEND),
-        _from_billionths(F.try_subtract(_to_billionths(left), _to_billionths(right))),
-    )
+    narrow = f"{_narrowed(left, 37)} - {_narrowed(right, 37)}"
+    return F.expr(_exactly(narrow, f"try_subtract({left} * 1000, {right} * 1000)"))
 
 
-def times_quantity(amount: ColumnOrName, quantity: ColumnOrName) -> Column:
+def times_quantity(amount: str, quantity: str | int) -> Column:
     """An amount times a whole number."""
-    amount, quantity = as_column(amount), as_column(quantity).cast("decimal(19,0)")
-    return F.coalesce(
-        amount.try_cast("decimal(18,9)") * quantity,
-        _from_billionths(F.try_multiply(_to_billionths(amount), quantity)),
-    )
+    narrow = f"{_narrowed(amount, 18)} * {_whole(quantity)}"
+    return F.expr(_exactly(narrow, f"try_multiply({amount} * 1000, {_whole(quantity)})"))
 
 
-def times_rate(amount: ColumnOrName, rate: ColumnOrName) -> Column:
+def times_rate(amount: str, rate: str) -> Column:
     """The product of two amounts, rounded once, half away from zero, to nine places."""
-    amount, rate = as_column(amount), as_column(rate)
-    narrow = amount.try_cast("decimal(20,9)") * rate.try_cast("decimal(17,9)")
-
-    # All three terms have the same sign and only the last has a fraction to round.
-    rate_fraction = _to_billionths(rate % 1)
-    billionths = F.try_add(
-        F.try_add(
-            F.try_multiply(_to_billionths(amount), _whole_part(rate)),
-            _whole_part(amount) * rate_fraction,
-        ),
-        (amount % 1 * rate_fraction.cast("decimal(9,0)")).cast(_WHOLE),
-    )
-    return F.coalesce(narrow.cast(AMOUNT), _from_billionths(billionths))
-
-
-def tenth(amount: ColumnOrName) -> Column:
+    return F.expr(_product(amount, rate))
+
+
+def times_rates(amounts: Iterable[str], rates: Iterable[str]) -> Column:
+    """An array with each amount ``times_rate`` its rate.
+
+    Spelled out one by one, a few products make a generated method too long for the JVM to compile.
+    """
+    factors = f"array({', '.join(amounts)}), array({', '.join(rates)})"
+    return F.expr(f"zip_with({factors}, (amount, rate) -> {_product('amount', 'rate')})")
+
+
+def tenth(amount: str) -> Column:
     """A tenth of an amount, rounded half away from zero to nine places."""
-    amount = as_column(amount)
-    return F.coalesce(
-        (amount.try_cast("decimal(36,9)") * F.lit("0.1").cast("decimal(1,1)")).cast(AMOUNT),
-        F.concat(amount.try_cast("string"), F.lit("E-1")).cast(AMOUNT),
-    )
+    return F.expr(_exactly(f"{_narrowed(amount, 36)} * 0.1BD", f"{amount} * 1000 * 0.1BD"))
 
 
-def per_unit(amount: ColumnOrName, quantity: ColumnOrName) -> Column:
+def per_unit(amount: str, quantity: str) -> Column:
     """An amount over a whole number, rounded half away from zero to nine places; null over 0."""
-    return F.try_divide(amount, as_column(quantity).cast("decimal(19,0)")).cast(AMOUNT)
+    return F.expr(f"cast(try_divide({amount}, {_whole(quantity)}) AS {AMOUNT})")

@@ -7,47 +7,51 @@ a year on its own), so each reader checks the shape of the text before it casts.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plantledger.functions.columns import ColumnOrName
 from plantledger.functions.decimals import AMOUNT
-from plantledger.functions.text import trimmed
+from plantledger.functions.text import trimmed_sql
 
+_PADDING = r"\p{IsWhite_Space}*+"
 _INTEGER = r"[+-]?[0-9]+"
 _MANTISSA = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
-_DECIMAL = _MANTISSA + r"([eE][+-]?0*[0-9]{1,4})?"
+_SCALED_ZERO = r"[+-]?(0+(\.0*)?|\.0+)[eE][+-]?[0-9]+"
+_DECIMAL = rf"(?!{_SCALED_ZERO}){_MANTISSA}([eE][+-]?0*[0-9]{{1,4}})?"
 # Values that are 0 at nine places but that a cast would reject, or expand digit by digit.
-_VANISHING = rf"[+-]?(0+(\.0*)?|\.0+)[eE][+-]?[0-9]+|{_MANTISSA}[eE]-0*[1-9][0-9]{{4,}}"
+_VANISHING = rf"{_SCALED_ZERO}|{_MANTISSA}[eE]-0*[1-9][0-9]{{4,}}"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 _TIMESTAMP = r"((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})-([0-9]{2})\.([0-9]{2})\.([0-9]{2}(\.[0-9]+)?)"
 
 
-def _shaped(text: ColumnOrName, pattern: str) -> Column:
-    """The trimmed text if all of it matches the pattern, else null."""
-    return F.get(F.regexp_extract_all(trimmed(text), F.lit(rf"\A({pattern})\z")), 0)
+def _has_shape(text: str, pattern: str) -> str:
+    return rf"{text} RLIKE r'\A{_PADDING}(?:{pattern}){_PADDING}\z'"
 
 
-def read_integer(text: ColumnOrName) -> Column:
+def _shaped(text: str, pattern: str, otherwise: str = "NULL") -> str:
+    """The trimmed text if all of it matches the pattern."""
+    return f"if({_has_shape(text, pattern)}, {trimmed_sql(text)}, {otherwise})"
+
+
+def read_integer(text: str) -> Column:
     """An optional sign and ASCII digits, within 64 bits. '12.000' and '1e2' do not read."""
-    return _shaped(text, _INTEGER).try_cast("bigint")
+    return F.expr(f"try_cast({_shaped(text, _INTEGER)} AS bigint)")
 
 
-def read_decimal(text: ColumnOrName) -> Column:
+def read_decimal(text: str) -> Column:
     """A number with optional point and exponent, rounded half away from zero to nine places."""
-    zero = F.when(F.isnotnull(_shaped(text, _VANISHING)), "0")
-    number = _shaped(text, _DECIMAL)
-    return F.coalesce(number.try_cast(AMOUNT), zero.cast(AMOUNT))
+    zero = f"if({_has_shape(text, _VANISHING)}, '0', NULL)"
+    return F.expr(f"try_cast({_shaped(text, _DECIMAL, otherwise=zero)} AS {AMOUNT})")
 
 
-def read_date(text: ColumnOrName) -> Column:
+def read_date(text: str) -> Column:
     """A real day written as yyyy-M-d."""
-    return _shaped(text, _DATE).try_cast("date")
+    return F.expr(f"try_cast({_shaped(text, _DATE)} AS date)")
 
 
-def read_timestamp(text: ColumnOrName) -> Column:
+def read_timestamp(text: str) -> Column:
     """A UTC time written as yyyy-MM-dd-HH.mm.ss, with any fraction cut to microseconds."""
-    iso = F.regexp_replace(_shaped(text, _TIMESTAMP), _TIMESTAMP, "$1T$2:$3:$4Z")
-    return iso.try_cast("timestamp_ltz")
+    iso = f"regexp_replace({_shaped(text, _TIMESTAMP)}, r'{_TIMESTAMP}', '$1T$2:$3:$4Z')"
+    return F.expr(f"try_cast({iso} AS timestamp_ltz)")
 
 
-def read_universal_id(text: ColumnOrName) -> Column:
+def read_universal_id(text: str) -> Column:
     """A numeric id printed in exactly ten characters, zero-filled or cut; null if not numeric."""
     return F.lpad(read_integer(text).cast("string"), 10, "0")

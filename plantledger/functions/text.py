@@ -8,8 +8,9 @@ from plantledger.functions.columns import ColumnOrName
 NUL = "\x00"
 
 # The characters with the Unicode White_Space property. Spark's plain trim strips only U+0020.
+_ASCII_WHITE_SPACE = "\t\n\x0b\x0c\r "
 WHITE_SPACE = (
-    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    f"{_ASCII_WHITE_SPACE}\x85\xa0\u1680"
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
@@ -17,30 +18,36 @@ WHITE_SPACE = (
 _SHORT_INTEGER = r"\A([0-9]{1,3}|[+-][0-9]{1,2})\z"
 
 
-def trimmed(text: ColumnOrName) -> Column:
+def trimmed_sql(text: str) -> str:
+    """``trimmed`` as SQL. Trimming is several times faster with the short list of characters."""
+    is_ascii = f"length({text}) = octet_length({text})"
+    return f"trim(BOTH if({is_ascii}, '{_ASCII_WHITE_SPACE}', '{WHITE_SPACE}') FROM {text})"
+
+
+def trimmed(text: str) -> Column:
     """Strip Unicode white space from both ends. NUL is not white space."""
-    return F.trim(text, F.lit(WHITE_SPACE))
+    return F.expr(trimmed_sql(text))
 
 
-def cleaned(text: ColumnOrName) -> Column:
+def cleaned(text: str) -> Column:
     """Trim, then remove every NUL; null if nothing is left. The form of key fields."""
-    return F.nullif(F.replace(trimmed(text), F.lit(NUL)), F.lit(""))
+    return F.expr(f"nullif(replace({trimmed_sql(text)}, chr(0)), '')")
 
 
-def is_filled(text: ColumnOrName) -> Column:
+def is_filled(text: str) -> Column:
     """True if the text holds anything but NULs, which senders use for a field never set."""
-    return F.replace(text, F.lit(NUL)) != ""
+    return F.expr(f"replace({text}, chr(0)) != ''")
 
 
-def tidied(text: ColumnOrName) -> Column:
+def tidied(text: str) -> Column:
     """Null if never set, else trimmed. Unlike ``cleaned``, NULs stay and blanks give ''."""
     return F.when(is_filled(text), trimmed(text))
 
 
-def padded_department(text: ColumnOrName) -> Column:
+def padded_department(text: str) -> Column:
     """Trim a department code and give a short numeric one its leading zeros back."""
-    code = trimmed(text)
-    return F.coalesce(F.lpad(F.regexp_substr(code, F.lit(_SHORT_INTEGER)), 4, "0"), code)
+    code = trimmed_sql(text)
+    return F.expr(f"if({code} RLIKE r'{_SHORT_INTEGER}', lpad({code}, 4, '0'), {code})")
 
 
 def hyphenated(*pieces: ColumnOrName) -> Column:

@@ -4,13 +4,12 @@ An interval includes ``valid_from`` and excludes ``valid_to``; a null end is ope
 run over a key's distinct dates, so the calendar bounds them, not the number of rows.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantledger.functions.columns import ColumnOrName, all_of, as_column
+from plantledger.functions.columns import all_of
 from plantledger.operators.joins import lookup
 from plantledger.sources.scratch import materialize
 
@@ -88,40 +87,43 @@ class Timeline:
 
     A plain range join compares a row with every interval of its key. For keys with many
     intervals, such as a currency with daily quotes, the calendar is cut into buckets that become
-    part of the join key, so a row meets only the intervals near its day. All other keys use one
-    bucket. Buckets never change a result and add a bounded number of rows to the table.
+    part of the join key, so a row meets only the intervals near its day. Among many keys, only the
+    busiest get buckets. Buckets never change a result and add a bounded number of rows.
     """
 
     def __init__(self, intervals: DataFrame, keys: Sequence[str]):
         self._keys = list(keys)
         intervals = materialize(intervals)
         start = F.unix_date(VALID_FROM)
-        busiest = (
+        largest = (
             intervals.groupBy(F.xxhash64(*keys).alias("key"))
             .agg(F.count("*").alias("size"), F.min(start).alias("low"), F.max(start).alias("high"))
-            .where(F.col("size") > _FEW_INTERVALS)
             .orderBy(F.desc("size"))
             .take(_MAX_BUCKETED_KEYS)
         )
-        self._bucketed_keys = [row.key for row in busiest]
-        self._low = min((row.low for row in busiest), default=0)
-        self._high = max((row.high for row in busiest), default=0)
-        key_days = (self._high - self._low + 1) * len(busiest)
-        self._days_per_bucket = max(math.ceil(key_days / _MAX_EXTRA_ROWS), 1)
-
-        first, last = self._bucket(keys, VALID_FROM), self._bucket(keys, F.date_sub(VALID_TO, 1))
-        self._table = intervals.withColumn("_bucket", F.explode(F.sequence(first, last)))
+        bucketed = [row for row in largest if row.size > _FEW_INTERVALS]
+        if not bucketed:
+            self._is_bucketed = "false"
+        elif len(largest) < _MAX_BUCKETED_KEYS:
+            bucketed, self._is_bucketed = largest, "true"
+        else:
+            digests = ", ".join(f"{row.key}L" for row in bucketed)
+            self._is_bucketed = f"xxhash64({{keys}}) IN ({digests})"
+        self._low = min((row.low for row in bucketed), default=0)
+        self._high = max((row.high for row in bucketed), default=0)
+        key_days = (self._high - self._low + 1) * len(bucketed)
+        self._bucket_bits = (key_days // _MAX_EXTRA_ROWS).bit_length()
+
+        first, last = self._bucket(keys, VALID_FROM), self._bucket(keys, f"{VALID_TO} - 1")
+        self._table = intervals.selectExpr("*", f"explode(sequence({first}, {last})) AS _bucket")
 
     def attach(
-        self,
-        rows: DataFrame,
-        keys: Sequence[ColumnOrName],
-        day: ColumnOrName,
-        columns: Mapping[str, str],
+        self, rows: DataFrame, keys: Sequence[str], day: str, columns: Mapping[str, str]
     ) -> DataFrame:
         """Add what holds for each row's keys on its day; nulls where nothing does.
 
-        ``columns`` maps the names to add to the interval columns that fill them.
+        Keys are columns or SQL expressions. ``columns`` maps the names to add to the interval
+        columns that fill them.
         """
         table = self._table.selectExpr(
             *self._keys,
@@ -131,12 +133,11 @@ class Timeline:
             *(f"{column} AS {name}" for name, column in columns.items()),
         )
         on = {**dict(zip(self._keys, keys, strict=True)), "_bucket": self._bucket(keys, day)}
-        day = as_column(day)
-        holds = (day >= F.col("_from")) & (F.isnull("_to") | (day < F.col("_to")))
+        holds = F.expr(f"{day} >= _from AND (_to IS NULL OR {day} < _to)")
         return lookup(rows, table, on, where=holds).drop("_from", "_to")
 
-    def _bucket(self, keys: Sequence[ColumnOrName], day: ColumnOrName) -> Column:
+    def _bucket(self, keys: Sequence[str], day: str) -> str:
         """Days beyond the first or last start, and an open end, share the outermost buckets."""
-        clamped = F.greatest(F.least(F.unix_date(day), F.lit(self._high)), F.lit(self._low))
-        is_bucketed = F.xxhash64(*keys).isin(self._bucketed_keys)
-        return F.when(is_bucketed, F.floor(clamped / self._days_per_bucket)).otherwise(0)
+        clamped = f"greatest(least(unix_date({day}), {self._high}), {self._low})"
+        is_bucketed = self._is_bucketed.format(keys=", ".join(keys))
+        return f"if({is_bucketed}, shiftright({clamped}, {self._bucket_bits}), 0)"

@@ -6,7 +6,6 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantledger.functions.columns import ColumnOrName, all_of, as_column
 from plantledger.sources.files import Location
 
 BROADCAST_LIMIT_SETTING = "spark.plantledger.broadcastFileBytes"
@@ -28,7 +27,7 @@ def is_small(table: DataFrame) -> bool:
 def lookup(
     rows: DataFrame,
     table: DataFrame,
-    on: Sequence[str] | Mapping[str, ColumnOrName],
+    on: Sequence[str] | Mapping[str, str],
     how: str = "left",
     *,
     nulls_match: bool = False,
@@ -36,26 +35,21 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to ``table``, whose keys are not.
 
-    ``on`` names the key columns, or maps the table's keys to their counterparts in the rows.
-    The table's keys are left out of the result. ``where`` is a further condition on a match.
+    ``on`` names the key columns, or maps the table's keys to columns or SQL expressions of the
+    rows. The table's keys are left out of the result. ``where`` is a further condition on a match.
 
     A table that ``is_small`` is broadcast. Otherwise both sides are shuffled, and adaptive
     execution splits the partitions of hot keys. It can do so only for a join that reads straight
-    from two shuffles, which is why keys are always compared null-safely: Spark then joins on
-    derived expressions and does not fuse the join with an aggregation on the same keys.
+    from two shuffles, which is why keys are then compared null-safely: Spark joins on derived
+    expressions and does not fuse the join with an aggregation on the same keys.
     """
     counterparts = on if isinstance(on, Mapping) else {key: key for key in on}
     renamed = {key: f"_lookup_{key}" for key in counterparts}
-    small = is_small(table)
-    if not nulls_match:
-        table = table.dropna(subset=list(counterparts))
-    table = table.withColumnsRenamed(renamed)
-
-    conditions = [
-        as_column(counterpart).eqNullSafe(F.col(renamed[key]))
-        for key, counterpart in counterparts.items()
-    ]
-    if where is not None:
-        conditions.append(where)
-    joined = rows.join(F.broadcast(table) if small else table, all_of(conditions), how)
-    return joined.drop(*renamed.values())
+    if is_small(table):
+        table, equals = F.broadcast(table), "<=>" if nulls_match else "="
+    else:
+        table, equals = table if nulls_match else table.dropna(subset=list(counterparts)), "<=>"
+
+    same_key = F.expr(" AND ".join(f"({counterparts[key]}) {equals} {renamed[key]}" for key in on))
+    matches = same_key if where is None else same_key & where
+    return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

@@ -1,10 +1,12 @@
 """Arranging rows so that scans can skip what they do not need, and wide rows move cheaply."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_PACKED = "_packed"
+
 
 def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sort the rows across and within partitions, so that each file covers one range of keys.
@@ -20,20 +22,16 @@ def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def grouped_and_sorted(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Bring each group's rows together in evenly sized partitions, sorted inside.
+def packed(rows: DataFrame, needed: Collection[str]) -> DataFrame:
+    """Move all but the needed columns into a struct, which later steps copy as a block of bytes.
 
-    Looser than ``clustered``, but it does not compute the rows a second time to sample their
-    keys. Adaptive execution splits large groups and merges small ones.
+    A window has no part in whole-stage code generation and would copy wide rows field by field.
     """
-    return rows.hint("rebalance", *group).sortWithinPartitions(*group, *order)
-
+    visible = [name for name in rows.columns if name in needed]
+    hidden = [name for name in rows.columns if name not in needed]
+    return rows.selectExpr(*visible, f"struct({', '.join(hidden)}) AS {_PACKED}")
 
-def packed(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
-    """Move the columns into one struct, so that they pass each later step as a block of bytes.
 
-    Rows this wide are beyond whole-stage code generation, and every join would otherwise copy
-    them field by field. Select ``<name>.*`` to get the columns back.
-    """
-    others = [column for column in rows.columns if column not in columns]
-    return rows.selectExpr(*others, f"struct({', '.join(columns)}) AS {name}")
+def unpacked(rows: DataFrame) -> DataFrame:
+    """Bring back the columns that were ``packed``, if any."""
+    return rows.selectExpr(*(f"{name}.*" if name == _PACKED else name for name in rows.columns))

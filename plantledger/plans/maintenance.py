@@ -12,17 +12,16 @@ from pyspark.sql import functions as F
 from plantledger.functions.columns import any_of, differs, total
 from plantledger.operators.intervals import Timeline
 from plantledger.operators.joins import lookup
-from plantledger.operators.layout import packed
+from plantledger.operators.layout import clustered
 from plantledger.operators.ranking import greatest_per_key
-from plantledger.plans.ledger import Ledger
+from plantledger.plans.ledger import REPORTING_ORDER, Ledger
 from plantledger.rules.codes import event_month
 from plantledger.rules.costing import with_costs, with_rates
 from plantledger.rules.enrichment import one_row_per_plant
-from plantledger.sources.published import publish
+from plantledger.sources.published import PublishedTable
 from plantledger.sources.schemas import (
     COST_USD,
-    EVENT_DATE,
-    LEDGER,
+    LOCAL_COST,
     PLANT_ATTRIBUTES,
     PLANT_COLUMNS,
     PRICES,
@@ -36,7 +35,7 @@ _DOLLAR_COLUMNS = (*(price.usd for price in PRICES), COST_USD)
 
 
 def _publish_ledger(rows: DataFrame, target: str) -> DataFrame:
-    return Ledger(rows.sparkSession, f"{target}/ledger").open_with(rows.selectExpr(*LEDGER.names))
+    return Ledger(rows.sparkSession, f"{target}/ledger").open_with(rows)
 
 
 def control_totals(ledger: DataFrame) -> DataFrame:
@@ -54,12 +53,11 @@ def recluster(ledger: DataFrame, target: str) -> DataFrame:
 
     This also merges the small files that many incremental loads leave.
     """
-    published = Ledger(ledger.sparkSession, f"{target}/ledger")
-    return control_totals(published.open_with(ledger, fully_sorted=True))
+    return control_totals(_publish_ledger(clustered(ledger, REPORTING_ORDER), target))
 
 
 def repair_duplicates(ledger: DataFrame, target: str) -> DataFrame:
-    """Keep the newest row of each id and move the others to ``<target>/removed_rows``."""
+    """Keep the newest row of each id and add the others to the archive ``<target>/removed_rows``."""
     with scratch_scope():
         repeated = materialize(ledger.groupBy("id").count().where("count > 1").select("id"))
 
@@ -77,10 +75,12 @@ def repair_duplicates(ledger: DataFrame, target: str) -> DataFrame:
         removed = lookup(contested, winners, copy_key, "anti").drop("_origin", "_copy")
         repaired = lookup(ledger, repeated, ["id"], "anti").unionByName(kept)
         # The archive comes first, so that no row is ever in neither table.
-        removed = publish(removed, f"{target}/removed_rows")
+        archive = PublishedTable(ledger.sparkSession, f"{target}/removed_rows")
+        archive.append(removed)
         repaired = _publish_ledger(repaired, target)
 
-    losses = removed.groupBy("id").agg(F.count("*").alias("rows"), F.sum(COST_USD).alias("usd"))
+    archived = archive.read_appended()
+    losses = archived.groupBy("id").agg(F.count("*").alias("rows"), F.sum(COST_USD).alias("usd"))
     return lookup(repaired, losses, ["id"]).select(
         "id",
         *_SURVIVOR_ORDER,
@@ -93,21 +93,17 @@ def restate_rates(
     ledger: DataFrame, rates: Timeline, target: str, written_at: datetime
 ) -> DataFrame:
     """Reprice every row with the given rates; return the new values of the rows that change."""
-    factors = ["txn_qty", *(name for price in PRICES for name in (price.amount, price.currency))]
-    inputs = ["id", EVENT_DATE, WRITE_TIME, *factors, *_DOLLAR_COLUMNS]
+    stored = F.struct(*_DOLLAR_COLUMNS, LOCAL_COST)
+    repriced = with_costs(with_rates(ledger.withColumn("_stored", stored), rates))
     changes = any_of(differs(column, f"_stored.{column}") for column in _DOLLAR_COLUMNS)
-
-    def repriced(rows: DataFrame) -> DataFrame:
-        rated = with_rates(packed(rows, _DOLLAR_COLUMNS, "_stored"), rates)
-        return with_costs(rated).drop("extended_actual_cost")
-
-    whole_rows = packed(ledger, [name for name in LEDGER.names if name not in inputs], "_others")
-    stamp = F.when(changes, F.lit(written_at)).otherwise(F.col(WRITE_TIME))
-    restated = repriced(whole_rows).withColumn(WRITE_TIME, stamp).select("*", "_others.*")
-    _publish_ledger(restated, target)
+    finish = {
+        LOCAL_COST: F.col(f"_stored.{LOCAL_COST}"),
+        WRITE_TIME: F.when(changes, F.lit(written_at)).otherwise(F.col(WRITE_TIME)),
+    }
+    _publish_ledger(repriced.withColumns(finish), target)
 
     old_cost = F.col(f"_stored.{COST_USD}").alias("old_extended_usd")
-    return repriced(ledger.select(*inputs)).where(changes).select("id", *_DOLLAR_COLUMNS, old_cost)
+    return repriced.where(changes).select("id", *_DOLLAR_COLUMNS, old_cost)
 
 
 def refresh_hierarchy(

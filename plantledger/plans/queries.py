@@ -37,6 +37,7 @@ from plantledger.sources.schemas import (
     DEPARTMENT_COLUMNS,
     INTEGER_FIELDS,
     LOAD_TIME,
+    LOCAL_COST,
     PART_FIELDS,
     PLANT_COLUMNS,
     PRICES,
@@ -63,10 +64,12 @@ def ledger_incremental_load(
     spark: SparkSession, source: Source, target: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Run the whole load once and list every ledger row with what happened to it."""
-    load = LedgerLoad(spark, source, target or new_folder(spark, "load"))
+    sources = open_sources(spark, source)
+    load = LedgerLoad(spark, sources, target or new_folder(spark, "load"))
     load.run(RunConfig(run_time))
+    rows = load.ledger.read_with_action(sources["txn_ledger"])
     figures = ["plant", "part_num", "txn_qty", ACTUAL_PRICE.usd, COST_USD]
-    return load.ledger.read_with_action().select("id", ACTION, VERSION_TIME, *figures, WRITE_TIME)
+    return rows.select("id", ACTION, VERSION_TIME, *figures, WRITE_TIME)
 
 
 def ledger_full_reload(
@@ -145,7 +148,7 @@ def stage_run_tables(
     sources = open_sources(spark, source)
     area = StagingArea(spark, f"{target or new_folder(spark, 'runs')}/staging")
     for run_time in run_times:
-        stage_run(spark, sources, area, RunConfig(run_time))
+        stage_run(sources, area, RunConfig(run_time))
     listed = [
         area.read(table.stage, table.run_suffix).select(
             F.lit(table.stage).alias("stage"),
@@ -160,7 +163,7 @@ def stage_run_tables(
 
 def _stage_one(spark: SparkSession, source: Source, name: str) -> DataFrame:
     area = StagingArea(spark, new_folder(spark, "staging"))
-    return stage_run(spark, open_sources(spark, source), area, RunConfig(RUN_TIME), [name])[name]
+    return stage_run(open_sources(spark, source), area, RunConfig(RUN_TIME), [name])[name]
 
 
 def stage_transactions(spark: SparkSession, source: Source) -> DataFrame:
@@ -260,7 +263,7 @@ def txn_usd_costs(spark: SparkSession, source: Source) -> DataFrame:
     typed, rates = with_typed_values(sources["txn_messages"]), rates_in_force(sources["fx_rates"])
     prices = [price.usd for price in PRICES]
     return with_costs(with_rates(typed, rates)).select(
-        *DELIVERY_KEY, *prices, "txn_qty", "extended_actual_cost", COST_USD
+        *DELIVERY_KEY, *prices, "txn_qty", LOCAL_COST, COST_USD
     )
 
 

@@ -4,18 +4,25 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from plantledger.operators.layout import clustered
+from plantledger.operators.layout import clustered, packed, unpacked
 from plantledger.plans.config import RunConfig
 from plantledger.rules import master_data
 from plantledger.rules.fields import PLANT_KEY, with_join_keys
-from plantledger.rules.messages import accepted, latest_loads
+from plantledger.rules.messages import EVENT_COLUMNS, accepted, latest_loads
 from plantledger.session import run_together
-from plantledger.sources.schemas import PART_FIELDS
+from plantledger.sources.schemas import DELIVERY_KEY, PART_FIELDS
 from plantledger.sources.staging_area import StagingArea
 from plantledger.sources.tables import Sources
 
+_TRANSACTION_ORDER = (
+    PLANT_KEY,
+    "part_prefix_num_clean",
+    "part_base_num_clean",
+    "part_control_num_clean",
+)
+
 
 @dataclass(frozen=True)
 class Stage:
@@ -25,18 +32,18 @@ class Stage:
     inputs: tuple[str, ...]
     cluster_by: tuple[str, ...]
 
+    def rows(self, sources: Sources) -> DataFrame:
+        return self.build(*(sources[table] for table in self.inputs))
+
 
-def keyed_transactions(messages: DataFrame) -> DataFrame:
-    """The latest load of each accepted message, with its join keys."""
-    return with_join_keys(latest_loads(accepted(messages)))
+def _keyed_transactions(messages: DataFrame) -> DataFrame:
+    """The latest load of each accepted message, with its join keys, packed for the shuffles."""
+    keyed = with_join_keys(accepted(messages))
+    return latest_loads(packed(keyed, {*DELIVERY_KEY, *EVENT_COLUMNS, *_TRANSACTION_ORDER}))
 
 
 STAGES = {
-    "transactions": Stage(
-        keyed_transactions,
-        ("txn_messages",),
-        (PLANT_KEY, "part_prefix_num_clean", "part_base_num_clean", "part_control_num_clean"),
-    ),
+    "transactions": Stage(_keyed_transactions, ("txn_messages",), _TRANSACTION_ORDER),
     "part_master": Stage(master_data.current_parts, ("part_master",), PART_FIELDS),
     "fx_rates": Stage(master_data.rate_intervals, ("fx_rates",), ("cd_currency",)),
     "sites": Stage(master_data.all_sites, ("site_a", "site_b"), ("cd_supplr_site",)),
@@ -61,27 +68,29 @@ MASTER_STAGES = tuple(name for name in STAGES if name != "transactions")
 
 def stage_rows(sources: Sources, name: str) -> DataFrame:
     """The rows of a staging table, without writing it."""
-    stage = STAGES[name]
-    return stage.build(*(sources[table] for table in stage.inputs))
+    return unpacked(STAGES[name].rows(sources))
 
 
-def stage_run(
-    spark: SparkSession,
-    sources: Sources,
-    area: StagingArea,
-    config: RunConfig,
-    names: Iterable[str] = tuple(STAGES),
+def stage_tables(
+    sources: Sources, area: StagingArea, config: RunConfig, names: Iterable[str]
 ) -> dict[str, DataFrame]:
-    """Clear expired tables, then write the run's tables side by side and return them by name.
+    """Write the named tables of a run side by side and return them by name.
 
     A table that an earlier attempt of the same run completed is used as it is.
     """
 
     def staged(name: str) -> DataFrame:
         if not area.has(name, config.suffix):
-            rows = clustered(stage_rows(sources, name), STAGES[name].cluster_by)
+            rows = unpacked(clustered(STAGES[name].rows(sources), STAGES[name].cluster_by))
             area.write(rows, name, config.suffix, config.staging_expires_at)
         return area.read(name, config.suffix)
 
+    return run_together(sources.spark, {name: partial(staged, name) for name in names})
+
+
+def stage_run(
+    sources: Sources, area: StagingArea, config: RunConfig, names: Iterable[str] = tuple(STAGES)
+) -> dict[str, DataFrame]:
+    """Clear expired tables, then ``stage_tables``, by default all eight."""
     area.remove_expired(config.run_time)
-    return run_together(spark, {name: partial(staged, name) for name in names})
+    return stage_tables(sources, area, config, names)

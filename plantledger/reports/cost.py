@@ -43,25 +43,25 @@ def cost_per_unit(ledger: DataFrame) -> DataFrame:
 def hierarchy_rollup(ledger: DataFrame) -> DataFrame:
     """Cost at every ``level`` from the grand total (0) to the department (4), with its share."""
     names = list(_HIERARCHY)
-    leaves = ledger.groupBy(*(F.col(column).alias(name) for name, column in _HIERARCHY.items())).agg(
-        F.count("*").alias("txn_rows"), F.sum(COST_USD).alias("cost_usd")
+    leaves = (
+        ledger.withColumns({name: F.col(column) for name, column in _HIERARCHY.items()})
+        .groupBy(*names)
+        .agg(F.count("*").alias("txn_rows"), F.sum(COST_USD).alias("cost_usd"))
     )
     sums = [total("txn_rows").alias("txn_rows"), total("cost_usd").alias("cost_usd")]
     level = (len(names) - F.bit_count(F.grouping_id())).alias("level")
+    parent = [F.when(F.col("level") > depth, F.col(name)) for depth, name in enumerate(names, 1)]
+    siblings = Window.partitionBy("level", *parent)
+    subtotals = (
+        leaves.rollup(*names)
+        .agg(level, *sums)
+        .where("level > 0")
+        .select("level", *names, "txn_rows", "cost_usd")
+        .withColumn("share_of_parent", ratio("cost_usd", F.sum("cost_usd").over(siblings)))
+    )
     # A rollup of no rows has no grand total, so that one is computed apart.
-    subtotals = leaves.rollup(*names).agg(level, *sums).where("level > 0")
     grand_total = leaves.agg(F.lit(0).alias("level"), *sums)
-    totals = subtotals.unionByName(grand_total, allowMissingColumns=True)
-
-    parents = totals.select("level", *names, F.col("cost_usd").alias("parent_usd"))
-    parent_key = {
-        name: F.when(F.col("level") > depth, F.col(name)) for depth, name in enumerate(names, 1)
-    }
-    parent_key["level"] = F.col("level") - 1
-    share = ratio("cost_usd", "parent_usd").alias("share_of_parent")
-    return lookup(totals, parents, parent_key, nulls_match=True).select(
-        "level", *names, "txn_rows", "cost_usd", share
-    )
+    return subtotals.unionByName(grand_total, allowMissingColumns=True)
 
 
 def monthly_trend(ledger: DataFrame) -> DataFrame:

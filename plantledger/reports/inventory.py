@@ -128,7 +128,7 @@ def abc_classes(ledger: DataFrame, a_percent: int = 80, b_percent: int = 95) ->
     ).withColumn("before", minus("so_far", "value_usd"))
 
     def starts_below(percent: int) -> Column:
-        return times_quantity("before", F.lit(100)) < times_quantity("plant_usd", F.lit(percent))
+        return times_quantity("before", 100) < times_quantity("plant_usd", percent)
 
     abc_class = F.when(starts_below(a_percent), "A").when(starts_below(b_percent), "B")
     return ranked.select(
@@ -142,17 +142,17 @@ def abc_classes(ledger: DataFrame, a_percent: int = 80, b_percent: int = 95) ->
 
 def count_accuracy(ledger: DataFrame) -> DataFrame:
     """How often cycle counts agree with the books, per plant, analyst and month."""
-    difference = F.abs("part_four_wall_variance_qty")
-    counts, exact_counts = F.count(difference), F.count_if(difference == 0)
+    counts, exact_counts = F.count("difference"), F.count_if(F.col("difference") == 0)
     return (
         ledger.where(rule_is(codes.CYCLE_COUNT))
+        .withColumn("difference", F.abs("part_four_wall_variance_qty"))
         .groupBy("plant", "cycle_check_analyst", event_month())
         .agg(
             counts.alias("counts"),
             exact_counts.alias("exact_counts"),
             ratio(exact_counts, counts).alias("accuracy"),
-            total(difference).alias("abs_variance_qty"),
-            total(times_quantity(ACTUAL_PRICE.usd, difference)).alias("abs_variance_usd"),
+            total("difference").alias("abs_variance_qty"),
+            total(times_quantity(ACTUAL_PRICE.usd, "difference")).alias("abs_variance_usd"),
             total("verification_cnt").alias("checks"),
             total("verification_crct_cnt").alias("corrected_checks"),
         )

@@ -1,6 +1,7 @@
 """Why cost changed from one month to the next."""
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -53,7 +54,7 @@ def price_volume_mix(ledger: DataFrame) -> DataFrame:
     continues = F.isnotnull("qty") & F.isnotnull("previous_qty")
     parts = _with_previous_month(monthly, keys, ["qty", "cost"]).withColumns(
         {
-            "change": minus(F.zeroifnull("cost"), F.zeroifnull("previous_cost")),
+            "change": minus("zeroifnull(cost)", "zeroifnull(previous_cost)"),
             "old_price": per_unit("previous_cost", "previous_qty"),
             "more_units": F.col("qty") - F.col("previous_qty"),
         }
@@ -112,9 +113,9 @@ def _strongest_segment(cells: DataFrame, max_dimensions: int) -> DataFrame:
     return greatest_per_key(segments, ["month"], [strength, "named", *DIMENSIONS])
 
 
-def _outside(cells: DataFrame, segment: DataFrame) -> DataFrame:
-    """The cells that do not belong to their month's segment."""
-    chosen = segment.select("month", F.struct("named", *DIMENSIONS).alias("chosen"))
+def _outside(cells: DataFrame, segments: DataFrame) -> DataFrame:
+    """The cells that belong to none of their month's segments."""
+    chosen = segments.select("month", F.struct("named", *DIMENSIONS).alias("chosen"))
     belongs = all_of(
         ~F.array_contains("chosen.named", name) | F.equal_null(name, f"chosen.{name}")
         for name in DIMENSIONS
@@ -136,14 +137,13 @@ def variance_bridge(ledger: DataFrame, steps: int = 5, max_dimensions: int = 3)
         .where("fewest_cells > 0")
         .select("month")
     )
-    found = []
+    found, left = [], cells
     for position in range(1, steps + 1):
-        segment = materialize(_strongest_segment(cells, max_dimensions))
-        cells = _outside(cells, segment)
         labels = {"position": F.lit(position), "dimensions": F.array_join("named", ", ")}
-        found.append(segment.withColumns(labels))
+        found.append(materialize(_strongest_segment(left, max_dimensions)).withColumns(labels))
+        left = _outside(cells, reduce(DataFrame.union, found))
 
-    bridge = cells.groupBy("month").agg(
+    bridge = left.groupBy("month").agg(
         F.lit(steps + 1).alias("position"), F.lit(REMAINDER).alias("dimensions"), *_cost_sums()
     )
     for segment in found:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plantledger.functions.text import cleaned, trimmed
+from plantledger.functions.text import cleaned, trimmed, trimmed_sql
 from plantledger.sources.schemas import EVENT_DATE
 
 # The rule codes that belong in the ledger, by the kind of booking that they stand for.
@@ -37,7 +37,7 @@ def rule() -> Column:
 
 
 def rule_is(*codes: str) -> Column:
-    return rule().isin(*codes)
+    return F.expr(f"{trimmed_sql('txn_rule_code')} IN ({', '.join(map(repr, codes))})")
 
 
 def event_month() -> Column:

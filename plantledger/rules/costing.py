@@ -3,14 +3,22 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from plantledger.functions.decimals import times_quantity, times_rate
+from plantledger.functions.decimals import times_quantity, times_rates
 from plantledger.functions.parsing import read_decimal
 from plantledger.functions.text import trimmed
 from plantledger.operators.intervals import VALID_FROM, VALID_TO, Timeline, is_proper
 from plantledger.rules.fields import signed_quantity
 from plantledger.rules.master_data import rate_intervals
-from plantledger.sources.schemas import ACTUAL_PRICE, COST_USD, EVENT_DATE, PRICES, Price
+from plantledger.sources.schemas import (
+    ACTUAL_PRICE,
+    COST_USD,
+    EVENT_DATE,
+    LOCAL_COST,
+    PRICES,
+    Price,
+)
 
 
 def usable_rates(intervals: DataFrame) -> DataFrame:
@@ -47,12 +55,14 @@ def with_costs(rows: DataFrame, prices: Sequence[Price] = PRICES) -> DataFrame:
 
     The dollar price is rounded before it is extended. ``prices`` must include the actual price.
     """
-    in_dollars = {price.usd: times_rate(price.amount, price.rate) for price in prices}
+    converted = times_rates((price.amount for price in prices), (price.rate for price in prices))
+    in_dollars = {price.usd: F.get("_converted", at) for at, price in enumerate(prices)}
     extended = {
-        "extended_actual_cost": times_quantity(ACTUAL_PRICE.amount, "txn_qty"),
+        LOCAL_COST: times_quantity(ACTUAL_PRICE.amount, "txn_qty"),
         COST_USD: times_quantity(ACTUAL_PRICE.usd, "txn_qty"),
     }
-    return rows.withColumns(in_dollars).withColumns(extended)
+    rows = rows.withColumn("_converted", converted).withColumns(in_dollars).drop("_converted")
+    return rows.withColumns(extended)
 
 
 def with_local_cost(messages: DataFrame) -> DataFrame:

@@ -4,13 +4,11 @@ Master data may offer several rows for one key. Each table is reduced to a singl
 choice before it is joined, so no lookup drops or multiplies a message.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantledger.functions.columns import ColumnOrName
 from plantledger.functions.dates import utc_date
 from plantledger.functions.parsing import read_date
 from plantledger.operators.intervals import VALID_FROM, VALID_TO, Timeline, resolve_overlaps
@@ -33,7 +31,15 @@ from plantledger.sources.schemas import (
 # The day for which a message without any date is looked up, so that it finds the open window.
 UNDATED_LOOKUP_DAY = date(2100, 1, 1)
 
+# Some senders write this for a missing part field, so lookups treat the two as equal.
+_MISSING = "NULL"
+_COMPARABLE_PART_KEYS = tuple(f"coalesce({key}, '{_MISSING}')" for key in PART_KEYS)
+
 # For each master table, its key columns and the message keys that they must equal.
+ANALYST_MATCH = {
+    "cd_plant": PLANT_KEY,
+    **dict(zip(ANALYST_PART_FIELDS, _COMPARABLE_PART_KEYS, strict=True)),
+}
 SITE_MATCH = {"cd_supplr_site": PLANT_KEY}
 PLANT_MATCH = {"gsdb": PLANT_KEY}
 DEPARTMENT_MATCH = {"gsdb": PLANT_KEY, "scrap_dept_cmms": DEPARTMENT_KEY}
@@ -46,15 +52,10 @@ WORKCENTER_MATCH = {
 _WORKCENTER_OVERRIDES = ("universal_id", "zone_process_coach")
 
 
-def _comparable(part_fields: Sequence[str]) -> dict[str, Column]:
-    """Part fields as lookups compare them: a missing one equals the text NULL, as some send it."""
-    return {field: F.coalesce(field, F.lit("NULL")) for field in part_fields}
-
-
 def part_windows(parts: DataFrame) -> DataFrame:
     """The part master's validity windows, keyed for comparison. The site plays no role."""
     bounds = {"effective_in_date": VALID_FROM, "effective_out_date": VALID_TO}
-    return parts.withColumns(_comparable(PART_FIELDS)).withColumnsRenamed(bounds)
+    return parts.fillna(_MISSING, PART_FIELDS).withColumnsRenamed(bounds)
 
 
 def part_timeline(parts: DataFrame) -> Timeline:
@@ -71,7 +72,7 @@ def attach_by_part(keyed: DataFrame, timeline: Timeline, columns: dict[str, str]
         F.lit(UNDATED_LOOKUP_DAY),
     )
     dated = keyed.withColumn("as_of_date", as_of_date)
-    return timeline.attach(dated, list(_comparable(PART_KEYS).values()), "as_of_date", columns)
+    return timeline.attach(dated, _COMPARABLE_PART_KEYS, "as_of_date", columns)
 
 
 def with_part_description(keyed: DataFrame, timeline: Timeline) -> DataFrame:
@@ -81,21 +82,14 @@ def with_part_description(keyed: DataFrame, timeline: Timeline) -> DataFrame:
 
 
 def comparable_analysts(analysts: DataFrame) -> DataFrame:
-    return analysts.withColumns(_comparable(ANALYST_PART_FIELDS))
-
-
-def analyst_match() -> dict[str, ColumnOrName]:
-    """The keys of ``comparable_analysts`` and the message keys that they must equal."""
-    part = zip(ANALYST_PART_FIELDS, _comparable(PART_KEYS).values(), strict=True)
-    return {"cd_plant": PLANT_KEY, **dict(part)}
+    return analysts.fillna(_MISSING, ANALYST_PART_FIELDS)
 
 
 def with_cycle_analyst(keyed: DataFrame, analysts: DataFrame) -> DataFrame:
     """Add ``cycle_check_analyst``, for cycle counts only, and the plant's own ``analyst_std``."""
-    match = analyst_match()
     names = {"cd_cycle_chk_anal": "cycle_check_analyst", "qt_unt_bws_cur": "analyst_std"}
-    chosen = greatest_per_key(comparable_analysts(analysts), list(match), list(names))
-    return lookup(keyed, chosen.withColumnsRenamed(names), match).withColumn(
+    chosen = greatest_per_key(comparable_analysts(analysts), list(ANALYST_MATCH), list(names))
+    return lookup(keyed, chosen.withColumnsRenamed(names), ANALYST_MATCH).withColumn(
         "cycle_check_analyst", F.when(rule_is(CYCLE_COUNT), F.col("cycle_check_analyst"))
     )
 

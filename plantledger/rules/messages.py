@@ -20,6 +20,9 @@ REJECTION_REASONS = ("wrong_status", "no_business_date", "other_rule")
 DELIVERY_ORDER = (LOAD_TIME, "id")
 VERSION_ORDER = (VERSION_TIME, LOAD_TIME)
 
+# The message columns from which an event's key is derived.
+EVENT_COLUMNS = ("object_storage_id", VERSION_TIME, *PART_FIELDS, "txn_rule_code")
+
 
 def _requirements() -> dict[str, Column]:
     """What an accepted message satisfies, by the reason given when it does not."""

@@ -1,7 +1,8 @@
 """The Spark settings that suit these jobs, and a way to run independent jobs side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -10,8 +11,13 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# Beyond 100 columns Spark gives up whole-stage code generation by default, and every join and
+# projection then copies each message or ledger row field by field.
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.maxFields": "250"}
+
 # Results do not depend on any of these; they only make the jobs faster or safer at scale.
 RECOMMENDED_SETTINGS = {
+    **WIDE_ROW_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -39,6 +45,19 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings that the session leaves open."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def run_together(spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Submit independent Spark jobs at once, wait for all and return their results by name."""
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:

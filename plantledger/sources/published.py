@@ -1,33 +1,38 @@
 """Parquet output that readers see whole or not at all.
 
 Each write goes to a folder of its own under ``data/``. It becomes visible when a numbered list of
-the table's files appears under ``versions/``. Nothing is overwritten, so a failed write harms no
-reader and earlier versions stay readable. A table has one writer at a time.
+the table's folders and files appears under ``versions/``. Nothing is overwritten, so a failed write
+harms no reader and earlier versions stay readable. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plantledger.sources.files import Location
 
-FILE = "_file"
+Properties = Mapping[str, Any]
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. File names are relative to the table's data folder."""
+    """One state of a table. Its paths are folders or single files below the data folder."""
 
     number: int
-    files: list[str]
+    paths: Sequence[str]
     schema: StructType
-    properties: dict[str, Any]
+    properties: Properties
+
+
+def file_of_row() -> Column:
+    """The file that holds a row just read from a table, named as a ``Version`` would name it."""
+    return F.substring_index("_metadata.file_path", "/", -2)
 
 
 class PublishedTable:
@@ -43,58 +48,85 @@ class PublishedTable:
         names = [name for name in self._versions.children() if name.endswith(".json")]
         return self.version(int(names[-1].removesuffix(".json"))) if names else None
 
+    def current(self) -> Version:
+        """The latest version of a table that must have one."""
+        version = self.latest()
+        if version is None:
+            raise FileNotFoundError(f"nothing is published in {self._versions.path}")
+        return version
+
     def version(self, number: int) -> Version:
         stored = json.loads(self._listing(number).read_text())
         schema = StructType.fromJson(stored["schema"])
-        return Version(number, stored["files"], schema, stored["properties"])
-
-    def read(self, version: Version | None = None, *, with_file: bool = False) -> DataFrame:
-        """The rows of a version, by default the latest; ``with_file`` adds each row's file."""
-        version = version or self._required_latest()
-        reader = self._spark.read.schema(version.schema).option("basePath", self._data)
-        rows = reader.parquet(*(f"{self._data}/{name}" for name in version.files))
-        if not with_file:
-            return rows.selectExpr(*version.schema.names)
-        file = F.substring_index("_metadata.file_path", "/data/", -1)
-        return rows.withColumn(FILE, file).selectExpr(*version.schema.names, FILE)
-
-    def read_added(self) -> DataFrame:
-        """The rows that the latest version wrote, without those that it took over."""
-        version = self._required_latest()
-        taken_over = self.version(version.number - 1).files if version.number > 1 else []
-        return self.read(replace(version, files=sorted(set(version.files) - set(taken_over))))
-
-    def publish(
+        return Version(number, stored["paths"], schema, stored["properties"])
+
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The rows of a version, by default the latest."""
+        version = version or self.current()
+        paths = [f"{self._data}/{path}" for path in version.paths]
+        return self._spark.read.schema(version.schema).parquet(*paths)
+
+    def without(self, version: Version, files: Collection[str]) -> Version:
+        """What remains of a version when these files are left out."""
+        split = {file.partition("/")[0] for file in files}
+        paths = [
+            piece
+            for path in version.paths
+            for piece in (self._files_in(path) if path in split else [path])
+        ]
+        return replace(version, paths=sorted(set(paths) - set(files)))
+
+    def write(self, rows: DataFrame, label: str = "rows") -> str:
+        """Write a new folder whose name starts with the label. No reader sees it yet."""
+        folder = f"{label}-{uuid4().hex}"
+        rows.write.parquet(f"{self._data}/{folder}")
+        return folder
+
+    def commit(
         self,
-        rows: DataFrame,
-        *,
-        onto: Version | None = None,
-        partition_by: Sequence[str] = (),
-        properties: Mapping[str, Any] | None = None,
+        previous: Version | None,
+        paths: Sequence[str],
+        schema: StructType,
+        properties: Properties | None = None,
     ) -> Version:
-        """Write the next version: these rows alone, or together with the files of ``onto``.
+        """Make these paths the version after ``previous``.
 
         Raises FileExistsError if another writer has published that version in the meantime.
         """
-        previous = onto or self.latest()
-        write = f"write={uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self._data}/{write}")
-        written = self._spark.read.schema(rows.schema).parquet(f"{self._data}/{write}")
-        files = [*onto.files] if onto else []
-        files += sorted(path[path.rindex(write) :] for path in written.inputFiles())
-
-        number = previous.number + 1 if previous else 1
-        properties = dict(properties or {})
-        stored = {"files": files, "schema": rows.schema.jsonValue(), "properties": properties}
-        self._listing(number).create_text(json.dumps(stored))
-        return Version(number, files, rows.schema, properties)
-
-    def _required_latest(self) -> Version:
-        version = self.latest()
-        if version is None:
-            raise FileNotFoundError(f"nothing is published in {self._versions.path}")
+        version = Version(previous.number + 1 if previous else 1, paths, schema, properties or {})
+        stored = {"paths": paths, "schema": schema.jsonValue(), "properties": version.properties}
+        self._listing(version.number).create_text(json.dumps(stored))
         return version
 
+    def publish(self, rows: DataFrame, properties: Properties | None = None) -> Version:
+        """Replace the table's rows."""
+        return self.commit(self.latest(), [self.write(rows)], rows.schema, properties)
+
+    def append(self, rows: DataFrame, properties: Properties | None = None) -> Version:
+        """Add rows to the table. Their folder is the last of the new version's paths."""
+        previous = self.latest()
+        paths = [*(previous.paths if previous else ()), self.write(rows)]
+        return self.commit(previous, paths, rows.schema, properties)
+
+    def read_appended(self) -> DataFrame:
+        """The rows that were appended last."""
+        version = self.current()
+        return self.read(replace(version, paths=version.paths[-1:]))
+
+    def superseded(self, keep_versions: int) -> list[str]:
+        """The folders that only versions before the last few use, for a retention job to clear."""
+        latest = self.latest()
+        used = [
+            {path.partition("/")[0] for path in self.version(number).paths}
+            for number in range(latest.number if latest else 0, 0, -1)
+        ]
+        needed = set().union(*used[: max(keep_versions, 1)])
+        return [f"{self._data}/{folder}" for folder in sorted(set().union(*used) - needed)]
+
+    def _files_in(self, folder: str) -> list[str]:
+        names = Location(self._spark, f"{self._data}/{folder}").children()
+        return [f"{folder}/{name}" for name in names if name.endswith(".parquet")]
+
     def _listing(self, number: int) -> Location:
         return self._versions / f"{number:010d}.json"
 

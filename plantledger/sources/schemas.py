@@ -18,6 +18,7 @@ VERSION_TIME = "txn_last_update_timestamp"
 LOAD_TIME = "df_bq_update_ts"
 WRITE_TIME = "ledger_updt_ts"
 EVENT_DATE = "business_event_effective_date"
+LOCAL_COST = "extended_actual_cost"
 COST_USD = "extended_actual_cost_usd"
 CURRENT_STANDARD = "unit_current_work_std_num"
 BUDGET_STANDARD = "unit_budgted_work_std_num"
@@ -180,7 +181,7 @@ _READ_FROM_TEXT = {
     "txn_timestamp_cdate": TimestampType(),
 }
 _ADDED_IN_LEDGER = {
-    **_typed([*(price.usd for price in PRICES), "extended_actual_cost", COST_USD], _AMOUNT),
+    **_typed([*(price.usd for price in PRICES), LOCAL_COST, COST_USD], _AMOUNT),
     **_text("part_num", "part_desc", "cycle_check_analyst", *SITE_COLUMNS),
     **_text(*PLANT_COLUMNS.values(), *DEPARTMENT_COLUMNS.values()),
     WRITE_TIME: TimestampType(),

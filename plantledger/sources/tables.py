@@ -32,7 +32,7 @@ class Sources:
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, **given: DataFrame):
-        self._spark = spark
+        self.spark = spark
         self._folder = folder
         self._tables = {name: conform(table, name) for name, table in given.items()}
 
@@ -40,13 +40,13 @@ class Sources:
         if name not in self._tables:
             if self._folder is None or name not in SCHEMAS:
                 raise KeyError(f"no source table named {name}")
-            table = self._spark.read.parquet(f"{self._folder}/{name}.parquet")
+            table = self.spark.read.parquet(f"{self._folder}/{name}.parquet")
             self._tables[name] = conform(table, name)
         return self._tables[name]
 
     def replacing(self, **given: DataFrame) -> "Sources":
         """The same sources with some tables exchanged."""
-        return Sources(self._spark, self._folder, **(self._tables | given))
+        return Sources(self.spark, self._folder, **(self._tables | given))
 
 
 Source = str | Sources

@@ -2,8 +2,7 @@
 
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 from typing import Any, TypeVar
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from plantledger.session import run_together
+from plantledger.session import WIDE_ROW_SETTINGS, default_settings, run_together
 from plantledger.sources.files import Location
 from plantledger.sources.schemas import DELIVERY_KEY, MESSAGES
 from plantledger.sources.scratch import scratch_folder
@@ -57,19 +56,6 @@ def refreshed(load: Callable[[], T], lifetime: timedelta) -> Callable[[], T]:
     return current
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open. A query copies them as it starts."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 class StreamJob(ABC):
     """A job whose tables and progress lie under ``target``; starting it again resumes it."""
 
@@ -90,7 +76,7 @@ class StreamJob(ABC):
 
     def start(self, feed: DataFrame, **trigger: Any) -> list[StreamingQuery]:
         """Start or resume the job with a trigger such as ``processingTime="1 minute"``."""
-        with _state_on_disk(feed.sparkSession):
+        with default_settings(feed.sparkSession, _STATE_SETTINGS | WIDE_ROW_SETTINGS):
             return [
                 writer.option("checkpointLocation", f"{self.target}/progress/{name}")
                 .trigger(**trigger)
@@ -98,16 +84,20 @@ class StreamJob(ABC):
                 for name, writer in self.writers(feed).items()
             ]
 
-    def catch_up(self, feed: DataFrame) -> None:
-        """Process all that has arrived, then stop."""
-        queries = self.start(feed, availableNow=True)
+    def run(self, feed: DataFrame, **trigger: Any) -> None:
+        """``start`` and wait. If one of the job's queries fails, the others are stopped."""
+        queries = self.start(feed, **trigger)
         try:
-            for query in queries:
-                query.awaitTermination()
+            while not all([query.awaitTermination(timeout=1) for query in queries]):
+                continue
         finally:
             for query in queries:
                 query.stop()
 
+    def catch_up(self, feed: DataFrame) -> None:
+        """Process all that has arrived, then stop."""
+        self.run(feed, availableNow=True)
+
 
 def replay(job: StreamJob, messages: DataFrame, deliveries: int = 3) -> DataFrame:
     """Feed a table of past messages to a new job and return its result.

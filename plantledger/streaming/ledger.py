@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from plantledger.operators.joins import lookup
+from plantledger.operators.layout import packed, unpacked
 from plantledger.operators.ranking import greatest_per_key
 from plantledger.plans.config import RunConfig
 from plantledger.plans.ledger import Ledger
@@ -52,23 +54,26 @@ class LedgerStream(StreamJob):
             return
         builder = self._builder()
         with scratch_scope():
-            arrived = materialize(latest_versions(batch))
+            arrived = materialize(unpacked(latest_versions(packed(batch, DELIVERY_KEY))))
             self._seen.append(arrived.select(*DELIVERY_KEY), batch_id)
             # A copy of a message from an earlier batch loses the tie, and is not written again.
             order = [*VERSION_ORDER, -F.col(BATCH)]
             newest = greatest_per_key(self._seen.history(["id"]), ["id"], order)
-            changes = self.ledger.plan(
-                newest.where(F.col(BATCH) == batch_id),
+            keyed = with_join_keys(arrived)
+            self.ledger.upsert(
+                lookup(keyed, newest.where(F.col(BATCH) == batch_id).select("id"), ["id"], "semi"),
+                keyed,
+                builder,
+                datetime.now(UTC),
                 opening=None if version else read_ledger(self.spark, self._source),
                 revise=True,
+                properties={BATCH: batch_id},
             )
-            keyed = with_join_keys(arrived)
-            self.ledger.apply(changes, keyed, builder, datetime.now(UTC), {BATCH: batch_id})
 
     def result(self) -> DataFrame:
-        return self.ledger.read_with_action()
+        return self.ledger.read_with_action(read_ledger(self.spark, self._source))
 
     def _stage_master_data(self) -> RowBuilder:
         sources, config = open_sources(self.spark, self._source), RunConfig(datetime.now(UTC))
-        staged = stage_run(self.spark, sources, self._staging, config, MASTER_STAGES)
+        staged = stage_run(sources, self._staging, config, MASTER_STAGES)
         return RowBuilder(staged, sources["iso_country"])

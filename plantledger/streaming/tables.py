@@ -42,10 +42,10 @@ class FoldedTable:
         version = self._table.latest()
         if version and version.properties[BATCH] >= batch_id:
             return False
-        if version and batch_id % self.compact_every == 0:
+        if version and len(version.paths) >= self.compact_every:
             folded = self._stamped(self.read(), version.properties[BATCH])
-            version = self._table.publish(folded, properties=version.properties)
-        self._table.publish(self._stamped(rows, batch_id), onto=version, properties={BATCH: batch_id})
+            self._table.publish(folded, version.properties)
+        self._table.append(self._stamped(rows, batch_id), {BATCH: batch_id})
         return True
 
     def read(self) -> DataFrame:
@@ -53,7 +53,7 @@ class FoldedTable:
 
     def last_batch(self) -> DataFrame:
         """The entries that were appended last."""
-        return self._table.read_added()
+        return self._table.read_appended()
 
     def history(self, keys: Sequence[str]) -> DataFrame:
         """The entries of all batches for the keys that occur in the last one."""

@@ -1,12 +1,15 @@
 import pytest
 
+from plantledger.operators.joins import BROADCAST_LIMIT_SETTING
 from plantledger.session import build_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        # The tests are too short for the JVM's optimizing compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -16,3 +19,20 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def scattered(spark):
+    """A session that treats small tables like large ones, away from UTC and without ANSI mode."""
+    session = spark.newSession()
+    settings = {
+        BROADCAST_LIMIT_SETTING: "0",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.sql.ansi.enabled": "false",
+    }
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session

@@ -9,8 +9,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from plantledger.crosscheck import duckdb_sql
 from plantledger.sources.schemas import LOAD_TIME, SCHEMAS, VERSION_TIME, WRITE_TIME
@@ -54,14 +55,25 @@ def ledger_row(id: int, **values) -> dict:
     } | values
 
 
+def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """The rows under columns given as in ``"id bigint, name string"``."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, schema))
+
+
+def write_table(file: Path, name: str, rows: Iterable[Mapping]) -> None:
+    """Write rows of the source table with this name, with null for what they leave out."""
+    rows = list(rows)
+    assert {column for row in rows for column in row} <= set(SCHEMAS[name].names)
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[name])), file)
+
+
 def write_tables(folder: Path, **rows: Iterable[Mapping]) -> str:
-    """Write all source tables: the given rows, with null for what they leave out, or none."""
-    folder.mkdir(parents=True, exist_ok=True)
-    for name, schema in SCHEMAS.items():
-        given = list(rows.get(name, []))
-        assert {column for row in given for column in row} <= set(schema.names)
-        table = pa.Table.from_pylist(given, to_arrow_schema(schema))
-        pq.write_table(table, folder / f"{name}.parquet")
+    """Write all source tables, with the given rows or none."""
+    for name in SCHEMAS:
+        write_table(folder / f"{name}.parquet", name, rows.get(name, []))
     return str(folder)
 
 
@@ -79,7 +91,7 @@ def records(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
-def _in_order(rows: Iterable[tuple]) -> list[tuple]:
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
     def key(row: tuple) -> tuple:
         return tuple((value is not None, 0 if value is None else value) for value in row)
 
@@ -89,7 +101,7 @@ def _in_order(rows: Iterable[tuple]) -> list[tuple]:
 def tuples(result: DataFrame, *columns: str) -> list[tuple]:
     """The given columns, by default all, as sorted tuples."""
     chosen = result.select(*columns) if columns else result
-    return _in_order(tuple(row.values()) for row in records(chosen))
+    return in_order(tuple(row.values()) for row in records(chosen))
 
 
 def _is_same(left, right) -> bool:
@@ -105,9 +117,9 @@ def assert_matches_sql(result: DataFrame, query: str, folder: str) -> None:
     # Doubles may differ in their last digits, so they must not decide the order.
     columns = sorted(actual.column_names, key=lambda name: actual[name].type == pa.float64())
     found, wanted = (
-        _in_order(zip(*(table[name].to_pylist() for name in columns)))
+        in_order(zip(*(table[name].to_pylist() for name in columns)))
         for table in (actual, expected)
     )
     for left, right in zip(found, wanted):
         assert all(map(_is_same, left, right)), f"{columns}\nSpark: {left}\nSQL:   {right}"
-    assert len(found) == len(wanted)
+    assert len(found) == len(wanted), f"Spark: {len(found)} rows, SQL: {len(wanted)}"
