@@ -48,10 +48,9 @@ def segment_parts(ledger: DataFrame, segments: int = 5) -> DataFrame:
         for name, value in coordinates.items()
     ]
     points = usage.withColumn("features", array_to_vector(F.array(*standardized)))
-    starts = {
-        f"seed {seed}": partial(KMeans(k=segments, seed=seed, predictionCol="segment").fit, points)
-        for seed in range(_STARTS)
-    }
+    # The block solver fails when there are fewer distinct points than segments.
+    k_means = partial(KMeans, k=segments, solver="row", predictionCol="segment")
+    starts = {f"seed {seed}": partial(k_means(seed=seed).fit, points) for seed in range(_STARTS)}
     models = run_together(ledger.sparkSession, starts).values()
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")
