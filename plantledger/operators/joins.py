@@ -12,16 +12,21 @@ BROADCAST_LIMIT_SETTING = "spark.plantledger.broadcastFileBytes"
 
 _DEFAULT_BROADCAST_LIMIT = 8 * 1024 * 1024
 _MAX_BROADCAST_FILES = 256
+_MAX_BROADCAST_ROWS = 1_000_000
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether all the files that the table is computed from fit within the broadcast limit."""
+    """Whether the table is computed from Parquet files of few bytes and, however packed, rows."""
     spark = table.sparkSession
     limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    files = table.inputFiles()
-    if not 0 < len(files) <= _MAX_BROADCAST_FILES:
+    names = table.inputFiles()
+    if not 0 < len(names) <= _MAX_BROADCAST_FILES or not all(n.endswith(".parquet") for n in names):
         return False
-    return sum(Location(spark, unquote(file)).size() for file in files) <= limit
+    files = [Location(spark, unquote(name)) for name in names]
+    return (
+        sum(file.size() for file in files) <= limit
+        and sum(file.parquet_rows() for file in files) <= _MAX_BROADCAST_ROWS
+    )
 
 
 def lookup(

@@ -48,7 +48,11 @@ def ordered_scan(
     in_piece = Window.partitionBy(_SLICE, *keys).orderBy(*order)
     whole_piece = _up_to(in_piece, Window.unboundedFollowing)
     summaries = [aggregate(name, inputs[name]).over(whole_piece).alias(name) for name in inputs]
-    sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+    sliced = (
+        rows.repartitionByRange(*keys, *order)
+        .withColumn(_SLICE, F.spark_partition_id())
+        .repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _SLICE)
+    )
     scanned = materialize(
         sliced.withColumns(
             {

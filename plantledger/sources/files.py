@@ -1,5 +1,6 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -24,6 +25,12 @@ class Location:
         """The length of this file in bytes."""
         return self._fs.getFileStatus(self._path).getLen()
 
+    def parquet_rows(self) -> int:
+        """The number of rows that this Parquet file's footer states."""
+        reader_class = getattr(self._spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(reader_class.open(self._fs.getConf(), self._path)) as reader:
+            return reader.getRecordCount()
+
     def children(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
@@ -34,20 +41,14 @@ class Location:
         self._fs.mkdirs(self._path)
 
     def read_text(self) -> str:
-        stream = self._fs.open(self._path)
-        try:
+        with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, text: str) -> None:
         """Create this file so that it appears complete or not at all. It must not exist yet."""
         draft = Location(self._spark, f"{self.path}.{uuid4().hex}.draft")
-        stream = self._fs.create(draft._path, False)
-        try:
+        with closing(self._fs.create(draft._path, False)) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
         draft.move_to(self)
 
     def move_to(self, target: "Location") -> None:

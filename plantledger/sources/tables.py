@@ -34,19 +34,27 @@ class Sources:
     def __init__(self, spark: SparkSession, folder: str | None = None, **given: DataFrame):
         self.spark = spark
         self._folder = folder
-        self._tables = {name: conform(table, name) for name, table in given.items()}
+        self._given = {name: conform(table, name) for name, table in given.items()}
+        self._read: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._tables:
-            if self._folder is None or name not in SCHEMAS:
-                raise KeyError(f"no source table named {name}")
-            table = self.spark.read.parquet(f"{self._folder}/{name}.parquet")
-            self._tables[name] = conform(table, name)
-        return self._tables[name]
+        path = self.path_of(name)
+        if path is None:
+            return self._given[name]
+        if name not in self._read:
+            self._read[name] = conform(self.spark.read.parquet(path), name)
+        return self._read[name]
+
+    def path_of(self, name: str) -> str | None:
+        """Where the table is read from; None unless it comes from the folder."""
+        in_folder = self._folder is not None and name in SCHEMAS and name not in self._given
+        return f"{self._folder}/{name}.parquet" if in_folder else None
 
     def replacing(self, **given: DataFrame) -> "Sources":
         """The same sources with some tables exchanged."""
-        return Sources(self.spark, self._folder, **(self._tables | given))
+        sources = Sources(self.spark, self._folder, **(self._given | given))
+        sources._read = self._read
+        return sources
 
 
 Source = str | Sources

@@ -1,20 +1,16 @@
-"""What all streaming jobs share: the feed, starting and resuming, and the replay of a table."""
+"""What all streaming jobs share: the feed, and how they start, stop and resume."""
 
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from datetime import timedelta
-from functools import partial
 from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from plantledger.session import WIDE_ROW_SETTINGS, default_settings, run_together
-from plantledger.sources.files import Location
+from plantledger.session import WIDE_ROW_SETTINGS, default_settings
 from plantledger.sources.schemas import DELIVERY_KEY, MESSAGES
-from plantledger.sources.scratch import scratch_folder
 
 T = TypeVar("T")
 
@@ -37,9 +33,17 @@ _STATE_SETTINGS = {
 }
 
 
-def read_feed(spark: SparkSession, folder: str, max_batch_bytes: int = 32 * 1024**3) -> DataFrame:
+def read_feed(
+    spark: SparkSession, folder: str, files_per_batch: int = 1_000, names: str = "*"
+) -> DataFrame:
     """The Parquet files of messages that land in a folder, or below it, as a stream."""
-    options = {"maxBytesPerTrigger": max_batch_bytes, "recursiveFileLookup": True}
+    options = {
+        "maxFilesPerTrigger": files_per_batch,
+        "pathGlobFilter": names,
+        "recursiveFileLookup": True,
+        # By default, a file that lands with a date a week before the newest one's is skipped.
+        "maxFileAge": "36500d",
+    }
     return spark.readStream.schema(MESSAGES).options(**options).parquet(folder)
 
 
@@ -97,28 +101,3 @@ class StreamJob(ABC):
     def catch_up(self, feed: DataFrame) -> None:
         """Process all that has arrived, then stop."""
         self.run(feed, availableNow=True)
-
-
-def replay(job: StreamJob, messages: DataFrame, deliveries: int = 3) -> DataFrame:
-    """Feed a table of past messages to a new job and return its result.
-
-    The messages land unchanged in several deliveries, in no particular order. The job stops
-    after each and resumes from its saved progress.
-    """
-    spark = job.spark
-    folder = scratch_folder(spark)
-    delivery = F.pmod(F.xxhash64(*DELIVERY_KEY), deliveries)
-
-    def pack(number: int) -> Location:
-        packed = folder / f"delivery-{number}"
-        messages.where(delivery == number).selectExpr(*job.columns).write.parquet(packed.path)
-        return packed
-
-    waiting = run_together(spark, {str(n): partial(pack, n) for n in range(deliveries)})
-    landing = folder / "landing"
-    landing.make_folder()
-    feed = read_feed(spark, landing.path)
-    for name, packed in waiting.items():
-        packed.move_to(landing / name)
-        job.catch_up(feed)
-    return job.result()

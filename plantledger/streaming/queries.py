@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from plantledger.plans.ledger import ACTION
 from plantledger.sources.schemas import ACTUAL_PRICE, VERSION_TIME
 from plantledger.sources.scratch import new_folder
-from plantledger.sources.tables import Source, read_messages
+from plantledger.sources.tables import Source
 from plantledger.streaming.feed import EventFeed, StuckMessages
-from plantledger.streaming.job import replay
 from plantledger.streaming.ledger import LedgerStream
+from plantledger.streaming.replay import replay
 from plantledger.streaming.shop_floor import ProductionRuns, ScrapAlerts
 from plantledger.streaming.totals import DailyWorkVariance, HourlyPlantCost
 from plantledger.streaming.transit import TransitMatching
@@ -17,43 +17,43 @@ from plantledger.streaming.transit import TransitMatching
 def stream_ledger_upsert(spark: SparkSession, source: Source) -> DataFrame:
     """Upsert the feed into the ledger batch by batch, and list every row with its fate."""
     job = LedgerStream(spark, new_folder(spark, "ledger-stream"), source)
-    ledger = replay(job, read_messages(spark, source))
+    ledger = replay(job, source)
     return ledger.select("id", ACTION, VERSION_TIME, "plant", "txn_qty", ACTUAL_PRICE.usd)
 
 
 def stream_event_dedupe(spark: SparkSession, source: Source) -> DataFrame:
     """Reduce the feed to one record per business event, setting rejected messages aside."""
-    return replay(EventFeed(spark, new_folder(spark, "events")), read_messages(spark, source))
+    return replay(EventFeed(spark, new_folder(spark, "events")), source)
 
 
 def stream_stuck_messages(spark: SparkSession, source: Source) -> DataFrame:
     """Track the transactions that are still waiting or have failed."""
-    return replay(StuckMessages(spark, new_folder(spark, "stuck")), read_messages(spark, source))
+    return replay(StuckMessages(spark, new_folder(spark, "stuck")), source)
 
 
 def stream_plant_cost_hourly(spark: SparkSession, source: Source) -> DataFrame:
     """Live dollar cost per plant and hour, in which corrections replace what they correct."""
     job = HourlyPlantCost(spark, new_folder(spark, "hourly-cost"), source)
-    return replay(job, read_messages(spark, source))
+    return replay(job, source)
 
 
 def stream_work_variance_daily(spark: SparkSession, source: Source) -> DataFrame:
     """Live variance between current and budgeted work hours per plant and day."""
     job = DailyWorkVariance(spark, new_folder(spark, "work-variance"))
-    return replay(job, read_messages(spark, source))
+    return replay(job, source)
 
 
 def stream_scrap_alerts(spark: SparkSession, source: Source) -> DataFrame:
     """Watch each plant's share of scrap bookings over a sliding day."""
-    return replay(ScrapAlerts(spark, new_folder(spark, "scrap")), read_messages(spark, source))
+    return replay(ScrapAlerts(spark, new_folder(spark, "scrap")), source)
 
 
 def stream_workcenter_runs(spark: SparkSession, source: Source) -> DataFrame:
     """Detect production runs as bursts of bookings at a work center."""
-    return replay(ProductionRuns(spark, new_folder(spark, "runs")), read_messages(spark, source))
+    return replay(ProductionRuns(spark, new_folder(spark, "runs")), source)
 
 
 def stream_transit_matching(spark: SparkSession, source: Source) -> DataFrame:
     """Pair shipments with the receipts that follow within 14 days."""
     job = TransitMatching(spark, new_folder(spark, "transit"))
-    return replay(job, read_messages(spark, source))
+    return replay(job, source)

@@ -45,6 +45,7 @@ def test_only_tables_of_a_measured_small_size_are_broadcast(spark):
     assert not is_small(spark.range(1))
     with default_settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
         assert not is_small(stored)
+    assert not is_small(materialize(spark.range(1_000_001).select(F.lit("compresses well"))))
 
 
 def test_greatest_per_key_ranks_nulls_lowest_and_groups_null_keys(spark):

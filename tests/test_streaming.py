@@ -1,5 +1,6 @@
 """Late messages, corrections, restarts and repeated batches."""
 
+import os
 from datetime import date, timedelta
 from decimal import Decimal
 from random import Random
@@ -12,6 +13,7 @@ from plantledger.sources.schemas import LOAD_TIME, VERSION_TIME
 from plantledger.streaming.feed import EventFeed, StuckMessages
 from plantledger.streaming.job import read_feed
 from plantledger.streaming.ledger import LedgerStream
+from plantledger.streaming.replay import replay
 from plantledger.streaming.shop_floor import ProductionRuns, ScrapAlerts
 from plantledger.streaming.tables import FoldedTable, summed
 from plantledger.streaming.totals import HourlyPlantCost
@@ -150,6 +152,16 @@ def test_an_id_is_stuck_until_a_later_message_moves_it_on(spark, tmp_path, deliv
     assert tuples(stuck, "id", "ever_accepted") == [(2, True)]
 
 
+def test_a_table_of_several_files_is_replayed_in_place_whatever_their_age(spark, tmp_path):
+    for id in range(4):
+        file = tmp_path / "txn_messages.parquet" / f"{id}.parquet"
+        write_table(file, "txn_messages", [message(id, status="NEW")])
+        os.utime(file, (0, utc(2000 + id, 1, 1).timestamp()))
+    stuck = replay(StuckMessages(spark, f"{tmp_path}/job"), str(tmp_path))
+    assert tuples(stuck, "id") == list(zip(range(4)))
+    assert PublishedTable(spark, f"{tmp_path}/job/open_ids").current().number == 3
+
+
 def test_a_receipt_may_arrive_before_or_after_its_shipment(spark, tmp_path, deliver):
     job = TransitMatching(spark, f"{tmp_path}/job")
 
