@@ -1,19 +1,37 @@
 """What arrives in the message feed, in what state, how late, and what became of it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantledger.functions.columns import differs, total
+from plantledger.functions.columns import differs, ratio, total
 from plantledger.functions.dates import seconds_between, utc_date
+from plantledger.functions.decimals import times_quantity
 from plantledger.functions.parsing import read_decimal
 from plantledger.functions.text import NUL, cleaned, trimmed
 from plantledger.operators.ordered import ordered_scan, percentile, value_ranks
 from plantledger.operators.ranking import greatest_per_key
-from plantledger.rules.fields import effective_plant, signed_quantity
-from plantledger.rules.messages import REJECTION_REASONS, accepted, latest_events, rejection_reason
+from plantledger.rules.codes import MAIN_PRODUCTION, rule_is
+from plantledger.rules.fields import effective_plant, signed_quantity, with_typed_values
+from plantledger.rules.messages import (
+    REJECTION_REASONS,
+    accepted,
+    current_transactions,
+    latest_events,
+    rejection_reason,
+)
+from plantledger.rules.standards import with_standards_in_hours
 from plantledger.rules.validation import readability, unreadable_values
 from plantledger.sources.published import publish
-from plantledger.sources.schemas import ACTUAL_PRICE, LOAD_TIME, VERSION_TIME
+from plantledger.sources.schemas import (
+    ACTUAL_PRICE,
+    BUDGET_STANDARD,
+    CURRENT_STANDARD,
+    EVENT_DATE,
+    LOAD_TIME,
+    VERSION_TIME,
+)
 
 
 def admission_funnel(messages: DataFrame) -> DataFrame:
@@ -106,6 +124,31 @@ def load_latency(messages: DataFrame, late_after_seconds: int = 86_400) -> DataF
     )
 
 
+def budget_units(messages: DataFrame, cutover: date, factor: int = 3) -> DataFrame:
+    """Per plant, whether budgets look right before, on and after the day their unit changed.
+
+    A plant that switched early or late shows budgets about ten times off its current standards.
+    ``too_high`` and ``too_low`` count those that are more than ``factor`` off.
+    """
+    day, budget, current = F.col(EVENT_DATE), F.col(BUDGET_STANDARD), F.col(CURRENT_STANDARD)
+    phase = F.when(day < cutover, "before").when(day == cutover, "on").when(day > cutover, "after")
+    budgeted = with_typed_values(current_transactions(messages)).where(
+        rule_is(MAIN_PRODUCTION) & (budget > 0)
+    )
+    return (
+        with_standards_in_hours(budgeted, cutover)
+        .where(current > 0)
+        .groupBy(effective_plant().alias("plant"), phase.otherwise("undated").alias("phase"))
+        .agg(
+            F.count("*").alias("txns"),
+            F.count_if(budget.isNull()).alias("unknown_unit"),
+            F.count_if(budget > times_quantity(CURRENT_STANDARD, factor)).alias("too_high"),
+            F.count_if(times_quantity(BUDGET_STANDARD, factor) < current).alias("too_low"),
+            ratio(F.sum(budget), total(current, where=budget.isNotNull())).alias("budget_ratio"),
+        )
+    )
+
+
 def correction_trail(messages: DataFrame) -> DataFrame:
     """Every change of quantity or price from one version of a transaction to the next."""
     dated = accepted(messages).dropna(subset=[VERSION_TIME])

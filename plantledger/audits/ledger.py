@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantledger.functions.columns import differs, total
+from plantledger.functions.columns import differs, floor_div, total
 from plantledger.functions.dates import microseconds
 from plantledger.functions.decimals import minus, times_quantity
 from plantledger.functions.text import cleaned
@@ -71,20 +71,17 @@ def double_bookings(ledger: DataFrame, within: timedelta = timedelta(minutes=5))
     )
 
 
-def monetary_unit_sample(ledger: DataFrame, interval_usd: int = 10_000) -> DataFrame:
-    """Lay all ids end to end by absolute value and draw the one at every ``interval_usd``."""
+def monetary_unit_sample(ledger: DataFrame, interval: int = 10_000) -> DataFrame:
+    """Lay all ids end to end by absolute value and draw one every ``interval`` dollars."""
     amounts = (
         ledger.groupBy("id").agg(total(F.abs(COST_USD)).alias("amount_usd")).where("amount_usd > 0")
     )
-
-    def intervals_in(amount: Column) -> Column:
-        return F.call_function("div", amount, F.lit(interval_usd))
-
-    hits = intervals_in(F.col("cumulative_usd")) - intervals_in(minus("cumulative_usd", "amount_usd"))
     return (
         ordered_scan(amounts, [], ["id"], running={"cumulative_usd": "amount_usd"})
-        .withColumn("hits", hits)
+        .withColumn("start", minus("cumulative_usd", "amount_usd"))
+        .withColumn("hits", floor_div("cumulative_usd", interval) - floor_div("start", interval))
         .where("hits > 0")
+        .drop("start")
     )
 
 

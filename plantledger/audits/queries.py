@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plantledger.audits import feed, ledger, master_data, reconciliation, upsert
 from plantledger.plans.staging import MASTER_STAGES, stage_rows
 from plantledger.rules.costing import rates_in_force
+from plantledger.rules.standards import BUDGET_CUTOVER
 from plantledger.sources.scratch import new_folder
 from plantledger.sources.tables import Source, open_sources, read_ledger, read_messages
 
@@ -34,6 +35,13 @@ def message_load_latency(spark: SparkSession, source: Source) -> DataFrame:
     return feed.load_latency(read_messages(spark, source))
 
 
+def budget_cutover_audit(
+    spark: SparkSession, source: Source, cutover: date = BUDGET_CUTOVER
+) -> DataFrame:
+    """Whether each plant changed the unit of its work budgets on the agreed day."""
+    return feed.budget_units(read_messages(spark, source), cutover)
+
+
 def correction_audit_trail(spark: SparkSession, source: Source) -> DataFrame:
     """The changes of quantity and price that the upsert overwrites."""
     return feed.correction_trail(read_messages(spark, source))
@@ -44,6 +52,13 @@ def merge_change_plan(spark: SparkSession, source: Source) -> DataFrame:
     return upsert.change_plan(read_messages(spark, source), read_ledger(spark, source))
 
 
+def merge_cost_impact(spark: SparkSession, source: Source) -> DataFrame:
+    """The dollars that the next load would add to and take from each plant and month."""
+    sources = open_sources(spark, source)
+    rates = rates_in_force(sources["fx_rates"])
+    return upsert.cost_impact(sources["txn_messages"], sources["txn_ledger"], rates)
+
+
 def merge_key_guard(spark: SparkSession, source: Source) -> DataFrame:
     """Ids that keep several events and would break a merge that does not choose among them."""
     return upsert.contested_ids(read_messages(spark, source), read_ledger(spark, source))
@@ -58,7 +73,8 @@ def ledger_integrity_checks(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
     """Check the ledger against its own rules, and publish the exceptions."""
-    return ledger.integrity_checks(read_ledger(spark, source), target or new_folder(spark, "checks"))
+    target = target or new_folder(spark, "checks")
+    return ledger.integrity_checks(read_ledger(spark, source), target)
 
 
 def suspected_double_bookings(spark: SparkSession, source: Source) -> DataFrame:

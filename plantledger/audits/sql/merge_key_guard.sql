@@ -1,7 +1,8 @@
 WITH conflicts AS (
     SELECT l.id
     FROM (SELECT DISTINCT id, txn_last_update_timestamp FROM txn_ledger) l
-    JOIN last_deliveries e ON e.id = l.id AND e.txn_last_update_timestamp > l.txn_last_update_timestamp
+    JOIN last_deliveries e
+        ON e.id = l.id AND e.txn_last_update_timestamp > l.txn_last_update_timestamp
     GROUP BY l.id, l.txn_last_update_timestamp HAVING count(*) >= 2
 )
 SELECT id, count(*) AS events,

@@ -10,7 +10,8 @@ WITH items AS (
         pc_us_ratio IS NULL AS has_no_rate
     FROM offered_messages o
     LEFT JOIN stage_fx_rates
-        ON cd_currency = price_currency AND event_day >= dt_effective AND event_day < dt_effective_out
+        ON cd_currency = price_currency
+        AND event_day >= dt_effective AND event_day < dt_effective_out
     UNION ALL BY NAME
     SELECT plant, day, 'ledger' AS side, txn_qty AS quantity FROM ledger_entries
 )

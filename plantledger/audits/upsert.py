@@ -3,8 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantledger.functions.columns import total
 from plantledger.functions.text import trimmed
+from plantledger.operators.intervals import Timeline
 from plantledger.operators.joins import lookup
+from plantledger.operators.merge import IS_INSERT, plan_upsert
+from plantledger.rules.codes import event_month
+from plantledger.rules.costing import with_actual_cost
+from plantledger.rules.fields import effective_plant
 from plantledger.rules.messages import (
     accepted,
     current_transactions,
@@ -39,7 +45,7 @@ def change_plan(messages: DataFrame, ledger: DataFrame) -> DataFrame:
         .otherwise("skip_undated")
     )
     return (
-        lookup(stored, offers, ["id"], "inner")
+        lookup(stored, offers, ["id"], "inner", nulls_match=True)
         .unionByName(offers, allowMissingColumns=True)
         .groupBy("id", "source_ts")
         .agg(
@@ -51,6 +57,31 @@ def change_plan(messages: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def cost_impact(messages: DataFrame, ledger: DataFrame, rates: Timeline) -> DataFrame:
+    """A dry run in dollars: what each plant and month would gain and lose, closed months included.
+
+    An update may move cost: its ``replaced`` row and the ``replacing`` one count where each lies.
+    """
+    offers = current_transactions(messages).withColumn("plant", effective_plant())
+    booking = F.struct("plant", event_month(), F.col(COST_USD).alias("usd"))
+    changes = plan_upsert(
+        ledger.select("id", F.col(VERSION_TIME).alias("stored_time"), booking.alias("old")),
+        with_actual_cost(offers, rates).select("id", VERSION_TIME, booking.alias("new")),
+        "id",
+        F.col(VERSION_TIME) > F.col("stored_time"),
+    )
+    effects = changes.selectExpr(
+        f"stack(2, if({IS_INSERT}, 'inserted', 'replacing'), new, 'replaced', old) AS (effect, row)"
+    )
+    effect, usd = F.col("effect"), F.col("row.usd")
+    figures = []
+    for name in ("inserted", "replaced", "replacing"):
+        figures.append(F.count_if(effect == name).alias(f"{name}_rows"))
+        figures.append(total(usd, where=effect == name).alias(f"{name}_usd"))
+    net = total(F.when(effect == "replaced", -usd).otherwise(usd)).alias("net_usd")
+    return effects.dropna(subset=["row"]).groupBy("row.plant", "row.month").agg(*figures, net)
+
+
 def contested_ids(messages: DataFrame, ledger: DataFrame) -> DataFrame:
     """Ids with several events, and what they would do to a merge that takes all events."""
     outcome = (

@@ -31,7 +31,10 @@ def _accepted_by(function: object, **arguments: object) -> dict[str, object]:
 
 def _load(options: argparse.Namespace) -> None:
     config = RunConfig(
-        options.run_time, full_reload_on=options.full_reload_on, fail_on_unreadable=options.strict
+        options.run_time,
+        loaded_since=options.loaded_since,
+        full_reload_on=options.full_reload_on,
+        fail_on_unreadable=options.strict,
     )
     result = LedgerLoad(build_session(), options.source, options.target).run(config)
     print(json.dumps(asdict(result)))
@@ -85,6 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     load = commands.add_parser("load", parents=[source, target, clock], help="run the load once")
+    load.add_argument("--loaded-since", type=_moment, help="skip what earlier runs have seen")
     load.add_argument(
         "--full-reload-on",
         type=date.fromisoformat,

@@ -2,7 +2,8 @@
 SELECT message_no,
     CAST(as_decimal(unit_current_work_std_num) * 0.1 AS DECIMAL(38, 9)) AS current_std,
     CASE
-        WHEN rule IS DISTINCT FROM '80' OR event_day IS NULL OR event_day < DATE '2025-08-23' THEN 0.1
+        WHEN rule IS DISTINCT FROM '80' THEN 0.1
+        WHEN event_day IS NULL OR event_day < DATE '2025-08-23' THEN 0.1
         WHEN event_day > DATE '2025-08-23' OR receipt_date > DATE '2025-08-23' THEN 1.0
         WHEN receipt_date = DATE '2025-08-23' THEN 0.1
     END AS budget_unit,

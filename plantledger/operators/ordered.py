@@ -101,9 +101,8 @@ def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     ``occurrences`` counts the value's rows, ``last_rank`` those with a value up to it, and
     ``group_size`` all of the group's.
     """
-    counts = rows.dropna(subset=[value]).groupBy(*keys, value).agg(F.count("*").alias("occurrences"))
     return ordered_scan(
-        counts,
+        rows.dropna(subset=[value]).groupBy(*keys, value).agg(F.count("*").alias("occurrences")),
         keys,
         [value],
         running={"last_rank": "occurrences"},

@@ -4,7 +4,7 @@ Spark applies a limit on ``row_number`` before the shuffle as well as after it,
 partition sends at most the wanted number of rows per key, however large the key's group is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from plantledger.functions.columns import ColumnOrName
 
 
 def top_per_key(
-    rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[Column], limit: int, name: str
+    rows: DataFrame, keys: Iterable[ColumnOrName], order: Iterable[Column], limit: int, name: str
 ) -> DataFrame:
     """The first ``limit`` rows of each key, numbered from 1 in the column ``name``."""
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
@@ -21,7 +21,7 @@ def top_per_key(
 
 
 def greatest_per_key(
-    rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]
+    rows: DataFrame, keys: Iterable[ColumnOrName], order: Iterable[ColumnOrName]
 ) -> DataFrame:
     """One whole row per key: the greatest by ``order``, nulls lowest. Null keys are equal."""
     descending = [F.desc_nulls_last(column) for column in order]

@@ -12,21 +12,29 @@ class RunConfig:
 
     Attributes:
         run_time: Names the run's staging tables and is stamped on the rows that it writes.
+        loaded_since: Leave out the messages loaded before this time. If earlier runs have seen all
+            of them, the ledger comes out the same: such a message was either offered then, or has
+            lost for good to another one.
+        loaded_before: Leave out the messages loaded at this time or later.
         staging_lifetime: How long after the run time its staging tables expire.
-        full_reload_on: A run on this UTC date rebuilds the ledger from the messages alone.
+        full_reload_on: A run on this UTC date rebuilds the ledger from the messages alone,
+            including those before ``loaded_since``.
         budget_cutover: The day on which production budgets changed from tenths to hours.
         fail_on_unreadable: Stop before the merge if a strict column has an unreadable value.
     """
 
     run_time: datetime
+    loaded_since: datetime | None = None
+    loaded_before: datetime | None = None
     staging_lifetime: timedelta = timedelta(hours=4)
     full_reload_on: date | None = date(2025, 10, 3)
     budget_cutover: date = BUDGET_CUTOVER
     fail_on_unreadable: bool = False
 
     def __post_init__(self) -> None:
-        if self.run_time.utcoffset() is None:
-            raise ValueError("run_time needs a time zone")
+        for moment in (self.run_time, self.loaded_since, self.loaded_before):
+            if moment and moment.utcoffset() is None:
+                raise ValueError(f"{moment} needs a time zone")
 
     @property
     def suffix(self) -> str:

@@ -18,6 +18,7 @@ from plantledger.plans.ledger import REPORTING_ORDER, Ledger
 from plantledger.rules.codes import event_month
 from plantledger.rules.costing import with_costs, with_rates
 from plantledger.rules.enrichment import one_row_per_plant
+from plantledger.session import WIDE_ROW_SETTINGS, default_settings
 from plantledger.sources.published import PublishedTable
 from plantledger.sources.schemas import (
     COST_USD,
@@ -57,7 +58,7 @@ def recluster(ledger: DataFrame, target: str) -> DataFrame:
 
 
 def repair_duplicates(ledger: DataFrame, target: str) -> DataFrame:
-    """Keep the newest row of each id and add the others to the archive ``<target>/removed_rows``."""
+    """Keep the newest row of each id and archive the others in ``<target>/removed_rows``."""
     with scratch_scope():
         repeated = materialize(ledger.groupBy("id").count().where("count > 1").select("id"))
 
@@ -100,7 +101,8 @@ def restate_rates(
         LOCAL_COST: F.col(f"_stored.{LOCAL_COST}"),
         WRITE_TIME: F.when(changes, F.lit(written_at)).otherwise(F.col(WRITE_TIME)),
     }
-    _publish_ledger(repriced.withColumns(finish), target)
+    with default_settings(ledger.sparkSession, WIDE_ROW_SETTINGS):
+        _publish_ledger(repriced.withColumns(finish), target)
 
     old_cost = F.col(f"_stored.{COST_USD}").alias("old_extended_usd")
     return repriced.where(changes).select("id", *_DOLLAR_COLUMNS, old_cost)

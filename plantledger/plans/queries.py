@@ -7,6 +7,7 @@ The source tables are never changed.
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from plantledger.plans.config import RunConfig
 from plantledger.plans.ledger import ACTION
 from plantledger.plans.load import LedgerLoad
 from plantledger.plans.recovery import restart_drill
-from plantledger.plans.staging import stage_rows, stage_run
+from plantledger.plans.staging import stage_run
 from plantledger.rules import enrichment
 from plantledger.rules.costing import rates_in_force, with_costs, with_rates
 from plantledger.rules.fields import (
@@ -25,6 +26,12 @@ from plantledger.rules.fields import (
     with_standard_codes,
     with_typed_values,
 )
+from plantledger.rules.master_data import (
+    all_sites,
+    analyst_assignments,
+    current_hierarchy,
+    current_parts,
+)
 from plantledger.rules.messages import event_deliveries
 from plantledger.rules.standards import with_work_standards
 from plantledger.sources.schemas import (
@@ -36,7 +43,6 @@ from plantledger.sources.schemas import (
     DELIVERY_KEY,
     DEPARTMENT_COLUMNS,
     INTEGER_FIELDS,
-    LOAD_TIME,
     LOCAL_COST,
     PART_FIELDS,
     PLANT_COLUMNS,
@@ -87,14 +93,15 @@ def ledger_scheduled_runs(
     target: str | None = None,
     run_times: Sequence[datetime] = MONTHLY_RUNS,
 ) -> DataFrame:
-    """Backfill a schedule: each run sees the messages loaded before it, the last one all."""
+    """Backfill a schedule: each run takes in the messages loaded since the one before it.
+
+    The last run takes all that are left.
+    """
     sources = open_sources(spark, source)
     target = target or new_folder(spark, "schedule")
-    for run_time in run_times[:-1]:
-        arrived = sources["txn_messages"].where(F.col(LOAD_TIME) < run_time)
-        LedgerLoad(spark, sources.replacing(txn_messages=arrived), target).run(RunConfig(run_time))
-    load = LedgerLoad(spark, sources, target)
-    load.run(RunConfig(run_times[-1]))
+    for run_time, (since, before) in zip(run_times, pairwise([None, *run_times[:-1], None])):
+        load = LedgerLoad(spark, sources, target)
+        load.run(RunConfig(run_time, loaded_since=since, loaded_before=before))
     return load.ledger.read().select("id", VERSION_TIME, "txn_qty", ACTUAL_PRICE.amount, WRITE_TIME)
 
 
@@ -134,7 +141,8 @@ def ledger_hierarchy_refresh(
 ) -> DataFrame:
     """Publish the ledger with the current plant attributes, and report the cost that moves."""
     sources = open_sources(spark, source)
-    plants, target = stage_rows(sources, "plant_master"), target or new_folder(spark, "refresh")
+    plants = current_hierarchy(sources["plant_master"])
+    target = target or new_folder(spark, "refresh")
     return maintenance.refresh_hierarchy(sources["txn_ledger"], plants, target, run_time)
 
 
@@ -235,7 +243,7 @@ def txn_typed_values(spark: SparkSession, source: Source) -> DataFrame:
 def txn_part_lookup(spark: SparkSession, source: Source) -> DataFrame:
     """Every message with the part description that was valid on its date."""
     keyed, sources = _keyed_messages(spark, source)
-    timeline = enrichment.part_timeline(stage_rows(sources, "part_master"))
+    timeline = enrichment.part_timeline(current_parts(sources["part_master"]))
     return enrichment.with_part_description(keyed, timeline).select(
         *DELIVERY_KEY, "as_of_date", "effective_in_date", "part_desc"
     )
@@ -244,14 +252,14 @@ def txn_part_lookup(spark: SparkSession, source: Source) -> DataFrame:
 def txn_cycle_analyst(spark: SparkSession, source: Source) -> DataFrame:
     """Every message with its cycle count analyst and the plant's own work standard."""
     keyed, sources = _keyed_messages(spark, source)
-    assigned = enrichment.with_cycle_analyst(keyed, stage_rows(sources, "cycle_analysts"))
+    assigned = enrichment.with_cycle_analyst(keyed, analyst_assignments(sources["cycle_analyst"]))
     return assigned.select(*DELIVERY_KEY, "cycle_check_analyst", "analyst_std")
 
 
 def txn_work_standards(spark: SparkSession, source: Source) -> DataFrame:
     """Every message's current and budgeted work standard in hours."""
     keyed, sources = _keyed_messages(spark, source)
-    assigned = enrichment.with_cycle_analyst(keyed, stage_rows(sources, "cycle_analysts"))
+    assigned = enrichment.with_cycle_analyst(keyed, analyst_assignments(sources["cycle_analyst"]))
     return with_work_standards(with_typed_values(assigned)).select(
         *DELIVERY_KEY, CURRENT_STANDARD, BUDGET_STANDARD
     )
@@ -270,14 +278,15 @@ def txn_usd_costs(spark: SparkSession, source: Source) -> DataFrame:
 def txn_site_country(spark: SparkSession, source: Source) -> DataFrame:
     """Every message with the name and country of its plant."""
     keyed, sources = _keyed_messages(spark, source)
-    located = enrichment.with_site(keyed, stage_rows(sources, "sites"), sources["iso_country"])
+    sites = all_sites(sources["site_a"], sources["site_b"])
+    located = enrichment.with_site(keyed, sites, sources["iso_country"])
     return located.select(*DELIVERY_KEY, *SITE_COLUMNS)
 
 
 def txn_plant_attributes(spark: SparkSession, source: Source) -> DataFrame:
     """Every message with its plant's current place in the hierarchy."""
     keyed, sources = _keyed_messages(spark, source)
-    placed = enrichment.with_plant(keyed, stage_rows(sources, "plant_master"))
+    placed = enrichment.with_plant(keyed, current_hierarchy(sources["plant_master"]))
     return placed.select(*DELIVERY_KEY, *PLANT_COLUMNS.values())
 
 
@@ -285,6 +294,6 @@ def txn_department_attributes(spark: SparkSession, source: Source) -> DataFrame:
     """Every message with the attributes of its department and work center."""
     keyed, sources = _keyed_messages(spark, source)
     placed = enrichment.with_department(
-        keyed, stage_rows(sources, "plant_depts"), stage_rows(sources, "workcenters")
+        keyed, current_hierarchy(sources["plant_dept"]), current_hierarchy(sources["workcenter"])
     )
     return placed.select(*DELIVERY_KEY, *DEPARTMENT_COLUMNS.values())

@@ -6,7 +6,8 @@ WITH written AS (
         TIMESTAMPTZ '2025-10-02 02:00:00Z' AS ledger_updt_ts
     FROM offered_messages
     LEFT JOIN stage_fx_rates
-        ON cd_currency = price_currency AND event_day >= dt_effective AND event_day < dt_effective_out
+        ON cd_currency = price_currency
+        AND event_day >= dt_effective AND event_day < dt_effective_out
 )
 SELECT id, 'inserted' AS action, * EXCLUDE (id) FROM written ANTI JOIN txn_ledger USING (id)
 UNION ALL

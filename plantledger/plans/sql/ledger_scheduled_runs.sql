@@ -8,7 +8,8 @@ WITH seen AS (
     )
     WHERE df_bq_update_ts < run_time OR run_time = TIMESTAMPTZ '2025-10-02 00:00:00Z'
     QUALIFY row_number() OVER (
-        PARTITION BY run_time, file_id, txn_last_update_timestamp, prefix, base, suffix, control, rule
+        PARTITION BY run_time, file_id, txn_last_update_timestamp,
+            prefix, base, suffix, control, rule
         ORDER BY df_bq_update_ts DESC, id DESC
     ) = 1
 ), offers AS (

@@ -11,7 +11,8 @@ WITH prices AS (
         list(CAST(as_decimal(amount) * pc_us_ratio AS DECIMAL(38, 9)) ORDER BY kind) AS usd
     FROM prices
     LEFT JOIN stage_fx_rates
-        ON cd_currency = trimmed(code) AND event_day >= dt_effective AND event_day < dt_effective_out
+        ON cd_currency = trimmed(code)
+        AND event_day >= dt_effective AND event_day < dt_effective_out
     GROUP BY message_no
 )
 SELECT id, txn_last_update_timestamp, df_bq_update_ts,

@@ -31,9 +31,11 @@ class Stage:
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     cluster_by: tuple[str, ...]
+    distinct: bool = False
 
     def rows(self, sources: Sources) -> DataFrame:
-        return self.build(*(sources[table] for table in self.inputs))
+        rows = self.build(*(sources[table] for table in self.inputs))
+        return rows.distinct() if self.distinct else rows
 
 
 def _keyed_transactions(messages: DataFrame) -> DataFrame:
@@ -44,13 +46,14 @@ def _keyed_transactions(messages: DataFrame) -> DataFrame:
 
 STAGES = {
     "transactions": Stage(_keyed_transactions, ("txn_messages",), _TRANSACTION_ORDER),
-    "part_master": Stage(master_data.current_parts, ("part_master",), PART_FIELDS),
+    "part_master": Stage(master_data.current_parts, ("part_master",), PART_FIELDS, distinct=True),
     "fx_rates": Stage(master_data.rate_intervals, ("fx_rates",), ("cd_currency",)),
-    "sites": Stage(master_data.all_sites, ("site_a", "site_b"), ("cd_supplr_site",)),
+    "sites": Stage(master_data.all_sites, ("site_a", "site_b"), ("cd_supplr_site",), distinct=True),
     "cycle_analysts": Stage(
         master_data.analyst_assignments,
         ("cycle_analyst",),
         ("cd_plant", "no_part_prefix", "no_part_base", "no_part_control"),
+        distinct=True,
     ),
     "plant_master": Stage(master_data.current_hierarchy, ("plant_master",), ("gsdb",)),
     "plant_depts": Stage(

@@ -93,13 +93,14 @@ def _department_history(plant_dept: DataFrame) -> Timeline:
     """Each department's area and coach from its snapshot until the table's next snapshot."""
     keys = ["gsdb", "scrap_dept_cmms"]
     values = ["area", "zone_process_coach"]
-    snapshots = hierarchy_snapshots(plant_dept).withColumnRenamed(HIERARCHY_SNAPSHOT_DATE, VALID_FROM)
+    taken_on = F.col(HIERARCHY_SNAPSHOT_DATE).alias(VALID_FROM)
+    snapshots = hierarchy_snapshots(plant_dept).select(*keys, taken_on, *values)
     periods = (
         snapshots.agg(F.sort_array(F.collect_set(VALID_FROM)).alias("dates"))
         .select("dates", F.posexplode("dates").alias("position", VALID_FROM))
         .select(VALID_FROM, F.get("dates", F.col("position") + 1).alias(VALID_TO))
     )
-    named = snapshots.where("gsdb != '' AND scrap_dept_cmms != ''").select(*keys, VALID_FROM, *values)
+    named = snapshots.where("gsdb != '' AND scrap_dept_cmms != ''")
     chosen = greatest_per_key(named, [*keys, VALID_FROM], values)
     return Timeline(lookup(chosen, periods, [VALID_FROM], "inner"), keys)
 

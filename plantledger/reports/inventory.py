@@ -1,5 +1,6 @@
 """What is in stock, what it is worth and how well it is counted."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -59,8 +60,8 @@ def daily_balance(ledger: DataFrame) -> DataFrame:
     )
 
 
-def fifo_valuation(ledger: DataFrame) -> DataFrame:
-    """Value each stock as its most recently received or produced units."""
+def _remaining_layers(ledger: DataFrame) -> DataFrame:
+    """Each receipt and production with its units that are ``left`` if the oldest go first."""
     is_layer = rule_is(*_SUPPLYING_RULES) & (F.col("movement") > 0)
     layer_order = ["day", "id", ACTUAL_PRICE.usd]
     # All other movements of a stock collapse into one row, which holds no units.
@@ -79,15 +80,32 @@ def fifo_valuation(ledger: DataFrame) -> DataFrame:
     on_hand = F.greatest(F.least("balance", "supplied"), F.lit(0))
     used_up = F.col("supplied") - on_hand
     left = F.greatest(F.least("units", F.col("supplied_so_far") - used_up), F.lit(0))
+    return scanned.withColumn("left", left)
+
+
+def _stock_figures() -> list[Column]:
+    return [
+        total("left").alias("on_hand_qty"),
+        total(times_quantity(ACTUAL_PRICE.usd, "left")).alias("value_usd"),
+        total("left", where=F.isnull(ACTUAL_PRICE.usd)).alias("unpriced_qty"),
+    ]
+
+
+def fifo_valuation(ledger: DataFrame) -> DataFrame:
+    """Value each stock as its most recently received or produced units."""
+    oldest_day = F.min(F.when(F.col("left") > 0, F.col("day"))).alias("oldest_day")
+    return _remaining_layers(ledger).groupBy(*_STOCK_KEY).agg(*_stock_figures(), oldest_day)
+
+
+def aging(ledger: DataFrame, as_of: date, bands: Sequence[int] = (30, 90, 180, 360)) -> DataFrame:
+    """Each plant's stock by how long it has been there, in bands that start at these ages."""
+    age = F.datediff(F.lit(as_of), "day")
+    band = F.greatest(F.lit(0), *(F.when(age >= days, days) for days in bands))
     return (
-        scanned.withColumns({"left": left})
-        .groupBy(*_STOCK_KEY)
-        .agg(
-            total("left").alias("on_hand_qty"),
-            total(times_quantity(ACTUAL_PRICE.usd, "left")).alias("value_usd"),
-            total("left", where=F.isnull(ACTUAL_PRICE.usd)).alias("unpriced_qty"),
-            F.min(F.when(F.col("left") > 0, F.col("day"))).alias("oldest_day"),
-        )
+        _remaining_layers(ledger)
+        .where(F.col("left") > 0)
+        .groupBy("plant", band.alias("min_age_days"))
+        .agg(F.count_distinct("part_num").alias("parts"), *_stock_figures())
     )
 
 

@@ -8,12 +8,10 @@ from plantledger.functions.text import cleaned, hyphenated
 from plantledger.operators.graph import connected_groups, follow_to_root, nearest_source
 from plantledger.operators.joins import lookup
 from plantledger.rules.codes import RECEIPT, is_rejected, rule_is
+from plantledger.rules.fields import NO_PART
 from plantledger.sources.schemas import COST_USD, REF_PART_FIELDS
 from plantledger.sources.scratch import materialize
 
-# The part number of a row whose part fields are all missing.
-_NO_PART = "--"
-
 
 def _splits(ledger: DataFrame) -> DataFrame:
     """The rows with a container tag as ``node`` and the one it was split from as ``parent``."""
@@ -42,7 +40,7 @@ def substitution_groups(ledger: DataFrame) -> DataFrame:
     prefix, base, suffix = map(cleaned, REF_PART_FIELDS[:3])
     stands_in_for = F.when(base.isNotNull(), hyphenated(prefix, base, suffix)).alias("other")
     uses = materialize(
-        ledger.where(F.col("part_num") != _NO_PART)
+        ledger.where(F.col("part_num") != NO_PART)
         .groupBy("part_num", stands_in_for)
         .agg(F.sum(COST_USD).alias("cost"))
     )

@@ -45,6 +45,11 @@ def price_volume_variance(spark: SparkSession, source: Source) -> DataFrame:
     return variance.price_volume_mix(read_ledger(spark, source))
 
 
+def plant_cost_benchmark(spark: SparkSession, source: Source) -> DataFrame:
+    """Each plant's production cost against that of other plants for the same parts."""
+    return variance.against_other_plants(read_ledger(spark, source))
+
+
 def cost_variance_drivers(spark: SparkSession, source: Source) -> DataFrame:
     """The plants, departments, suppliers, currencies and shifts behind each month's variance."""
     return variance.variance_bridge(read_ledger(spark, source))
@@ -93,6 +98,11 @@ def fifo_stock_valuation(spark: SparkSession, source: Source) -> DataFrame:
     return inventory.fifo_valuation(read_ledger(spark, source))
 
 
+def stock_aging(spark: SparkSession, source: Source, as_of: date = date(2025, 6, 1)) -> DataFrame:
+    """Each plant's stock and its value by age, as a basis for write-downs."""
+    return inventory.aging(read_ledger(spark, source), as_of)
+
+
 def unit_cost_history(spark: SparkSession, source: Source) -> DataFrame:
     """Effective-dated unit costs per plant and part."""
     return inventory.cost_history(read_ledger(spark, source))

@@ -1,19 +1,5 @@
-WITH layered AS (
-    SELECT *, if((rule = '74' OR is_production) AND txn_qty > 0, txn_qty, 0) AS units
-    FROM stock_movements
-), drawn AS (
-    SELECT plant, part_num, day, ep_cost_amt_usd,
-        greatest(0, least(sum(movement) OVER stock, sum(units) OVER stock)) AS on_hand,
-        greatest(0, least(units, on_hand - (sum(units) OVER newest_first - units)))::BIGINT AS taken
-    FROM layered
-    WINDOW stock AS (PARTITION BY plant, part_num),
-        newest_first AS (
-            PARTITION BY plant, part_num ORDER BY day DESC, id DESC, ep_cost_amt_usd DESC
-            ROWS UNBOUNDED PRECEDING
-        )
-)
 SELECT plant, part_num, max(on_hand)::BIGINT AS on_hand_qty,
     ifnull(sum(ep_cost_amt_usd * taken), 0) AS value_usd,
     ifnull(sum(taken) FILTER (ep_cost_amt_usd IS NULL), 0)::BIGINT AS unpriced_qty,
     min(day) FILTER (taken > 0) AS oldest_day
-FROM drawn GROUP BY plant, part_num
+FROM remaining_layers GROUP BY plant, part_num

@@ -1,4 +1,4 @@
-"""Why cost changed from one month to the next."""
+"""Why cost changed from one month to the next, and how it differs between plants."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -13,6 +13,7 @@ from plantledger.functions.text import cleaned
 from plantledger.operators.joins import lookup
 from plantledger.operators.ranking import greatest_per_key
 from plantledger.rules.codes import PRODUCTION, event_month, rule_is
+from plantledger.rules.fields import NO_PART
 from plantledger.sources.schemas import ACTUAL_PRICE, COST_USD, EVENT_DATE
 from plantledger.sources.scratch import materialize
 
@@ -22,6 +23,8 @@ REMAINDER = "all other"
 # A segment that names one more dimension is preferred if it keeps this share of the variance.
 NARROWING_SHARE = 0.8
 
+_PART_AT_PLANT = ("plant", "part_num")
+
 
 def _with_previous_month(
     monthly: DataFrame, keys: Sequence[str], figures: Sequence[str]
@@ -38,21 +41,25 @@ def _with_previous_month(
     )
 
 
+def _monthly_production(ledger: DataFrame) -> DataFrame:
+    """The ``qty`` made and its ``cost`` per plant, part and month, over fully stated rows."""
+    return (
+        ledger.where(rule_is(*PRODUCTION) & (F.col("txn_qty") > 0))
+        .dropna(subset=[*_PART_AT_PLANT, EVENT_DATE, COST_USD])
+        .groupBy(*_PART_AT_PLANT, event_month())
+        .agg(F.sum("txn_qty").alias("qty"), F.sum(COST_USD).alias("cost"))
+    )
+
+
 def price_volume_mix(ledger: DataFrame) -> DataFrame:
     """Split each plant's monthly change in production cost into price, volume and part mix.
 
     Volume is the change in quantity at last month's unit cost, price the rest of the change for
     parts made in both months, and mix the cost of parts made in only one of them.
     """
-    keys = ["plant", "part_num"]
-    monthly = (
-        ledger.where(rule_is(*PRODUCTION) & (F.col("txn_qty") > 0))
-        .dropna(subset=[*keys, EVENT_DATE, COST_USD])
-        .groupBy(*keys, event_month())
-        .agg(F.sum("txn_qty").alias("qty"), F.sum(COST_USD).alias("cost"))
-    )
+    monthly = _monthly_production(ledger)
     continues = F.isnotnull("qty") & F.isnotnull("previous_qty")
-    parts = _with_previous_month(monthly, keys, ["qty", "cost"]).withColumns(
+    parts = _with_previous_month(monthly, _PART_AT_PLANT, ["qty", "cost"]).withColumns(
         {
             "change": minus("zeroifnull(cost)", "zeroifnull(previous_cost)"),
             "old_price": per_unit("previous_cost", "previous_qty"),
@@ -74,6 +81,31 @@ def price_volume_mix(ledger: DataFrame) -> DataFrame:
     )
 
 
+def against_other_plants(ledger: DataFrame) -> DataFrame:
+    """Each plant's monthly production cost, and that output at the other plants' unit cost.
+
+    Only parts that another plant made in the same month count, so the mix of parts plays no role.
+    """
+    makers = Window.partitionBy("part_num", "month")
+    return (
+        _monthly_production(ledger)
+        .where(F.col("part_num") != NO_PART)
+        .withColumn("peer_qty", F.sum("qty").over(makers) - F.col("qty"))
+        .withColumn("all_cost", F.sum("cost").over(makers))
+        .where("peer_qty > 0")
+        .withColumn("peer_cost", minus("all_cost", "cost"))
+        .withColumn("peer_price", per_unit("peer_cost", "peer_qty"))
+        .groupBy("plant", "month")
+        .agg(
+            F.count("*").alias("shared_parts"),
+            total("cost").alias("cost_usd"),
+            total(times_quantity("peer_price", "qty")).alias("peer_cost_usd"),
+        )
+        .withColumn("excess_usd", minus("cost_usd", "peer_cost_usd"))
+        .withColumn("cost_index", ratio("cost_usd", "peer_cost_usd"))
+    )
+
+
 def _cost_cells(ledger: DataFrame) -> DataFrame:
     """This and the previous month's cost for each combination of all dimensions."""
     values = {

@@ -9,7 +9,7 @@ from plantledger.functions.decimals import times_quantity, times_rates
 from plantledger.functions.parsing import read_decimal
 from plantledger.functions.text import trimmed
 from plantledger.operators.intervals import VALID_FROM, VALID_TO, Timeline, is_proper
-from plantledger.rules.fields import signed_quantity
+from plantledger.rules.fields import signed_quantity, with_typed_values
 from plantledger.rules.master_data import rate_intervals
 from plantledger.sources.schemas import (
     ACTUAL_PRICE,
@@ -65,6 +65,12 @@ def with_costs(rows: DataFrame, prices: Sequence[Price] = PRICES) -> DataFrame:
     return rows.withColumns(extended)
 
 
+def with_actual_cost(messages: DataFrame, rates: Timeline) -> DataFrame:
+    """Read a raw message's values and add its actual price and extended cost in dollars."""
+    rated = with_rates(with_typed_values(messages), rates, [ACTUAL_PRICE])
+    return with_costs(rated, [ACTUAL_PRICE])
+
+
 def with_local_cost(messages: DataFrame) -> DataFrame:
     """Add a raw message's signed ``qty`` and its ``cost`` in the actual price's ``currency``."""
     figures = {

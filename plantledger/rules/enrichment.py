@@ -88,14 +88,14 @@ def comparable_analysts(analysts: DataFrame) -> DataFrame:
 def with_cycle_analyst(keyed: DataFrame, analysts: DataFrame) -> DataFrame:
     """Add ``cycle_check_analyst``, for cycle counts only, and the plant's own ``analyst_std``."""
     names = {"cd_cycle_chk_anal": "cycle_check_analyst", "qt_unt_bws_cur": "analyst_std"}
-    chosen = greatest_per_key(comparable_analysts(analysts), list(ANALYST_MATCH), list(names))
+    chosen = greatest_per_key(comparable_analysts(analysts), ANALYST_MATCH, names)
     return lookup(keyed, chosen.withColumnsRenamed(names), ANALYST_MATCH).withColumn(
         "cycle_check_analyst", F.when(rule_is(CYCLE_COUNT), F.col("cycle_check_analyst"))
     )
 
 
 def one_row_per_site(sites: DataFrame) -> DataFrame:
-    return greatest_per_key(sites, list(SITE_MATCH), SITE_ATTRIBUTES)
+    return greatest_per_key(sites, SITE_MATCH, SITE_ATTRIBUTES)
 
 
 def with_site(keyed: DataFrame, sites: DataFrame, countries: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def with_site(keyed: DataFrame, sites: DataFrame, countries: DataFrame) -> DataF
 
 
 def one_row_per_plant(plants: DataFrame) -> DataFrame:
-    return greatest_per_key(plants, list(PLANT_MATCH), PLANT_ATTRIBUTES)
+    return greatest_per_key(plants, PLANT_MATCH, PLANT_ATTRIBUTES)
 
 
 def with_plant(keyed: DataFrame, plants: DataFrame) -> DataFrame:
@@ -117,10 +117,10 @@ def with_plant(keyed: DataFrame, plants: DataFrame) -> DataFrame:
 
 def with_department(keyed: DataFrame, departments: DataFrame, workcenters: DataFrame) -> DataFrame:
     """Add the department's ``hierplt_`` columns; a work center's own id and coach come first."""
-    centers = greatest_per_key(workcenters, list(WORKCENTER_MATCH), _WORKCENTER_OVERRIDES).select(
+    centers = greatest_per_key(workcenters, WORKCENTER_MATCH, _WORKCENTER_OVERRIDES).select(
         *WORKCENTER_MATCH, F.struct(*_WORKCENTER_OVERRIDES).alias("_center")
     )
-    chosen = greatest_per_key(departments, list(DEPARTMENT_MATCH), DEPARTMENT_ATTRIBUTES).selectExpr(
+    chosen = greatest_per_key(departments, DEPARTMENT_MATCH, DEPARTMENT_ATTRIBUTES).selectExpr(
         *DEPARTMENT_MATCH, *(f"{name} AS {column}" for name, column in DEPARTMENT_COLUMNS.items())
     )
     overridden = {

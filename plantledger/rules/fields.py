@@ -29,6 +29,9 @@ DEPARTMENT_KEY = "effective_dept_key"
 WORK_CENTER_KEY = "work_center_num_clean"
 JOIN_KEYS = (*PART_KEYS, PLANT_KEY, DEPARTMENT_KEY, WORK_CENTER_KEY)
 
+# The part number of a row whose part fields are all missing.
+NO_PART = "--"
+
 # How each message column that arrives as text is read.
 READERS = {
     **dict.fromkeys(INTEGER_FIELDS, read_integer),

@@ -1,4 +1,7 @@
-"""The master data as a run uses it: current snapshots, with text in standard form."""
+"""The master data as a run uses it: current snapshots, with text in standard form.
+
+Repeated and conflicting rows all stay. Each lookup makes its own choice among them.
+"""
 
 from collections.abc import Callable, Mapping
 
@@ -37,9 +40,9 @@ def part_snapshots(part_master: DataFrame) -> DataFrame:
 
 
 def current_parts(part_master: DataFrame) -> DataFrame:
-    """The latest part master snapshot without repeats."""
+    """The latest part master snapshot."""
     latest = latest_snapshot(part_master, PART_SNAPSHOT_DATE).drop(PART_SNAPSHOT_DATE)
-    return part_snapshots(latest).distinct()
+    return part_snapshots(latest)
 
 
 def hierarchy_snapshots(table: DataFrame) -> DataFrame:
@@ -48,19 +51,19 @@ def hierarchy_snapshots(table: DataFrame) -> DataFrame:
 
 
 def current_hierarchy(table: DataFrame) -> DataFrame:
-    """The latest snapshot of a hierarchy table. Repeated and conflicting rows all stay."""
+    """The latest snapshot of a hierarchy table."""
     latest = latest_snapshot(table, HIERARCHY_SNAPSHOT_DATE).drop(HIERARCHY_SNAPSHOT_DATE)
     return hierarchy_snapshots(latest)
 
 
 def analyst_assignments(cycle_analyst: DataFrame) -> DataFrame:
-    """Who counts which part at which plant, without repeats."""
-    return _standardized(cycle_analyst, dict.fromkeys(ANALYST_PART_FIELDS, cleaned)).distinct()
+    """Who counts which part at which plant."""
+    return _standardized(cycle_analyst, dict.fromkeys(ANALYST_PART_FIELDS, cleaned))
 
 
 def all_sites(site_a: DataFrame, site_b: DataFrame) -> DataFrame:
-    """The two overlapping site lists as one, without repeats."""
-    return _standardized(site_a.unionByName(site_b), {}).distinct()
+    """The two overlapping site lists as one."""
+    return _standardized(site_a.unionByName(site_b), {})
 
 
 def rate_intervals(fx_rates: DataFrame) -> DataFrame:
@@ -70,4 +73,6 @@ def rate_intervals(fx_rates: DataFrame) -> DataFrame:
     """
     quotes = _standardized(fx_rates, {"pc_us_ratio": read_decimal})
     end = F.coalesce(next_start(["cd_currency"], "dt_effective", "pc_us_ratio"), F.lit(OPEN_END))
-    return quotes.select("cd_currency", "dt_effective", end.alias("dt_effective_out"), "pc_us_ratio")
+    return quotes.select(
+        "cd_currency", "dt_effective", end.alias("dt_effective_out"), "pc_us_ratio"
+    )

@@ -61,15 +61,20 @@ def event_key() -> dict[str, Column]:
     }
 
 
+def _last_deliveries(messages: DataFrame, key: dict[str, Column]) -> DataFrame:
+    # A sort is fastest if the first key's first eight bytes differ. File names all start alike.
+    time_first = {VERSION_TIME: key[VERSION_TIME]} | key
+    return greatest_per_key(messages, time_first.values(), DELIVERY_ORDER)
+
+
 def latest_loads(messages: DataFrame) -> DataFrame:
     """Drop copies and reloads. Parts are compared as sent, so other spellings stay apart."""
-    as_sent = event_key() | {field: F.col(field) for field in PART_FIELDS}
-    return greatest_per_key(messages, list(as_sent.values()), DELIVERY_ORDER)
+    return _last_deliveries(messages, event_key() | {field: F.col(field) for field in PART_FIELDS})
 
 
 def latest_events(messages: DataFrame) -> DataFrame:
     """The last delivery of each event."""
-    return greatest_per_key(messages, list(event_key().values()), DELIVERY_ORDER)
+    return _last_deliveries(messages, event_key())
 
 
 def latest_versions(messages: DataFrame) -> DataFrame:

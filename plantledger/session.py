@@ -11,13 +11,12 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Beyond 100 columns Spark gives up whole-stage code generation by default, and every join and
-# projection then copies each message or ledger row field by field.
+# For writes in which whole rows pass many joins and projections. Beyond 100 columns Spark would
+# give up whole-stage code generation and copy each row, field by field, in every one of them.
 WIDE_ROW_SETTINGS = {"spark.sql.codegen.maxFields": "250"}
 
 # Results do not depend on any of these; they only make the jobs faster or safer at scale.
 RECOMMENDED_SETTINGS = {
-    **WIDE_ROW_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

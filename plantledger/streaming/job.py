@@ -9,7 +9,7 @@ from typing import Any, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from plantledger.session import WIDE_ROW_SETTINGS, default_settings
+from plantledger.session import default_settings
 from plantledger.sources.schemas import DELIVERY_KEY, MESSAGES
 
 T = TypeVar("T")
@@ -80,7 +80,7 @@ class StreamJob(ABC):
 
     def start(self, feed: DataFrame, **trigger: Any) -> list[StreamingQuery]:
         """Start or resume the job with a trigger such as ``processingTime="1 minute"``."""
-        with default_settings(feed.sparkSession, _STATE_SETTINGS | WIDE_ROW_SETTINGS):
+        with default_settings(feed.sparkSession, _STATE_SETTINGS):
             return [
                 writer.option("checkpointLocation", f"{self.target}/progress/{name}")
                 .trigger(**trigger)

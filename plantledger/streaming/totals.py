@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from plantledger.functions.dates import period_start
 from plantledger.functions.decimals import minus, times_quantity
 from plantledger.rules.codes import PRODUCTION, rule_is
-from plantledger.rules.costing import rates_in_force, with_costs, with_rates
+from plantledger.rules.costing import rates_in_force, with_actual_cost
 from plantledger.rules.fields import effective_plant, with_typed_values
 from plantledger.rules.messages import VERSION_ORDER, accepted, latest_versions
 from plantledger.rules.standards import BUDGET_CUTOVER, with_standards_in_hours
@@ -100,8 +100,7 @@ class HourlyPlantCost(CorrectedTotals):
         )
 
     def measure(self, messages: DataFrame) -> DataFrame:
-        rated = with_rates(with_typed_values(messages), self._rates(), [ACTUAL_PRICE])
-        return with_costs(rated, [ACTUAL_PRICE]).withColumns(
+        return with_actual_cost(messages, self._rates()).withColumns(
             {
                 "counts": F.isnotnull(VERSION_TIME),
                 "plant": effective_plant(),

@@ -10,7 +10,7 @@ from random import Random
 
 from plantledger.rules.codes import ACCEPTED_RULES
 from plantledger.sources import schemas
-from plantledger.sources.schemas import DELIVERY_KEY, LOAD_TIME, SCHEMAS, VERSION_TIME, WRITE_TIME
+from plantledger.sources.schemas import DELIVERY_KEY, LOAD_TIME, SCHEMAS, WRITE_TIME
 from tests.support import utc, write_tables
 
 _PLANTS = ["P1", "P1", "P2", "P3"]

@@ -49,11 +49,11 @@ def test_successive_runs_change_only_what_is_newer(spark, tmp_path):
     load = LedgerLoad(spark, source, f"{tmp_path}/target")
 
     assert load.run(RUN) == LoadResult(1, inserted=1, updated=3, unreadable={})
-    kept = [(id, 1, OLD_STAMP) for id in (2, 3, 4, 5, 7)]
-    written = [(id, 9, RUN.run_time) for id in (1, 1, 2)]
+    others = [(id, 1, OLD_STAMP) for id in (2, 3, 4, 5, 7)]
+    others += [(id, 9, RUN.run_time) for id in (1, 1, 2)]
     first = load.ledger.read()
     assert first.schema == LEDGER
-    assert tuples(first, "id", "txn_qty", WRITE_TIME) == sorted([*kept, *written, (6, 9, RUN.run_time)])
+    assert tuples(first, "id", "txn_qty", WRITE_TIME) == sorted([*others, (6, 9, RUN.run_time)])
     assert {table.stage for table in load.staging.tables()} == set(STAGES)
 
     correction = message(6, txn_qty="8", **{VERSION_TIME: utc(2025, 8, 1)})
@@ -61,7 +61,7 @@ def test_successive_runs_change_only_what_is_newer(spark, tmp_path):
     later = RunConfig(RUN.staging_expires_at)
     assert load.run(later) == LoadResult(2, inserted=0, updated=1, unreadable={})
     second = load.ledger.read()
-    assert tuples(second, "id", "txn_qty", WRITE_TIME) == sorted([*kept, *written, (6, 8, later.run_time)])
+    assert tuples(second, "id", "txn_qty", WRITE_TIME) == sorted([*others, (6, 8, later.run_time)])
     opening_files = {file for file in first.inputFiles() if "/opening-" in file}
     assert opening_files and opening_files <= set(second.inputFiles())
     assert tuples(load.ledger.read(1).where("id = 6"), "txn_qty") == [(9,)]
@@ -74,7 +74,7 @@ def test_successive_runs_change_only_what_is_newer(spark, tmp_path):
 def test_a_run_that_fails_at_its_last_step_is_restarted_from_its_staging_tables(
     spark, tmp_path, monkeypatch
 ):
-    source = write_tables(tmp_path / "source", txn_messages=[message(2)], txn_ledger=[ledger_row(1)])
+    source = write_tables(tmp_path, txn_messages=[message(2)], txn_ledger=[ledger_row(1)])
     failing = LedgerLoad(spark, source, f"{tmp_path}/target")
     failing.ledger.open_with(Sources(spark, source)["txn_ledger"])
 
@@ -86,7 +86,7 @@ def test_a_run_that_fails_at_its_last_step_is_restarted_from_its_staging_tables(
         failing.run(RUN)
     assert tuples(failing.ledger.read(), "id") == [(1,)]
 
-    write_tables(tmp_path / "source", txn_messages=[message(3)])
+    write_tables(tmp_path, txn_messages=[message(3)])
     restarted = LedgerLoad(spark, source, f"{tmp_path}/target")
     assert restarted.run(RUN) == LoadResult(2, 1, 0, {})
     assert restarted.run(RUN) == LoadResult(2, 0, 0, {})
@@ -95,7 +95,7 @@ def test_a_run_that_fails_at_its_last_step_is_restarted_from_its_staging_tables(
 
 def test_unreadable_values_stop_a_strict_run_and_are_reported_by_others(spark, tmp_path):
     messages = [message(1, txn_qty="many", **{CURRENT_STANDARD: "n/a"})]
-    source = write_tables(tmp_path / "source", txn_messages=messages, fx_rates=[{"pc_us_ratio": "?"}])
+    source = write_tables(tmp_path, txn_messages=messages, fx_rates=[{"pc_us_ratio": "?"}])
     load = LedgerLoad(spark, source, f"{tmp_path}/target")
     with pytest.raises(UnreadableValues):
         load.run(RunConfig(RUN.run_time, fail_on_unreadable=True))
@@ -129,7 +129,8 @@ def test_duplicate_repair_archives_whole_rows_and_finds_nothing_the_second_time(
     repaired = published(odd, tmp_path)
     assert repaired.count() == odd["txn_ledger"].select("id").distinct().count()
 
-    assert maintenance.repair_duplicates(repaired, str(tmp_path)).where("removed_rows > 0").isEmpty()
+    again = maintenance.repair_duplicates(repaired, str(tmp_path))
+    assert again.where("removed_rows > 0").isEmpty()
     archive = PublishedTable(odd.spark, f"{tmp_path}/removed_rows").read()
     assert tuples(published(odd, tmp_path).unionByName(archive)) == tuples(odd["txn_ledger"])
 

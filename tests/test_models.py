@@ -30,7 +30,8 @@ def odd_ledger(spark, tmp_path_factory):
 
 
 def changed_from(ledger, day, column, value):
-    return ledger.withColumn(column, F.when(F.col(EVENT_DATE) >= day, value).otherwise(F.col(column)))
+    changed = F.when(F.col(EVENT_DATE) >= day, value).otherwise(F.col(column))
+    return ledger.withColumn(column, changed)
 
 
 def test_reject_risk_beats_the_overall_rate_on_later_receipts(ledger):

@@ -123,7 +123,9 @@ def test_a_part_is_looked_up_on_the_best_date_that_the_message_offers(spark, tmp
         {EVENT_DATE: None, VERSION_TIME: None},
     ]
     parts = [part | dict(zip(names, window)) for window in windows]
-    found = outcomes(spark, tmp_path, queries.txn_part_lookup, cases, "part_desc", part_master=parts)
+    found = outcomes(
+        spark, tmp_path, queries.txn_part_lookup, cases, "part_desc", part_master=parts
+    )
     assert found == ["in July", "at any site", None, "in July", "at any site"]
 
 

@@ -15,7 +15,7 @@ def test_distinct_parts_are_estimated_at_every_level(spark, tmp_path):
     random = Random(1)
     months = [date(2025, 1, 1), date(2025, 2, 1), None]
     rows = [
-        (random.choice(["P1", "P1", None]), random.choice(months), f"part {random.randrange(40_000)}")
+        (random.choice(["P1", "P1", None]), random.choice(months), str(random.randrange(40_000)))
         for _ in range(60_000)
     ]
     rows += [("P2", months[0], ""), ("P3", months[0], None)]
