@@ -1,5 +1,10 @@
 WITH latest AS (
-    SELECT * EXCLUDE (audit_create_date) FROM plant_dept
+    SELECT gsdb, universal_id, direct_indirect, team_team_leader_level, zone_process_coach, area,
+        department, global_common_area, paypoint_department, plant_subcode, plant_code, oploc,
+        timekeeping_system, timekeeping_department, scrap_dept_cmms, crib_dept_cpars,
+        ierp_department_sap, pos_aurora, fab_card, maximo, fis_assembly_paypoint,
+        pto_volumes_workcenter_cmms, ngavs_paypoint
+    FROM plant_dept
     QUALIFY audit_create_date = max(audit_create_date) OVER ()
 )
 SELECT * REPLACE (

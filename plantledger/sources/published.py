@@ -6,8 +6,10 @@ harms no reader and earlier versions stay readable. A table has one writer at a
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import count
 from typing import Any
 from uuid import uuid4
 
@@ -45,8 +47,14 @@ class PublishedTable:
 
     def latest(self) -> Version | None:
         """The version that readers see now; None before the first."""
-        names = [name for name in self._versions.children() if name.endswith(".json")]
-        return self.version(int(names[-1].removesuffix(".json"))) if names else None
+
+        def is_missing(number: int) -> bool:
+            return not self._listing(number).exists()
+
+        # A stream adds a version with every batch, soon too many to list. Numbers have no gaps.
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+        return self.version(number) if number else None
 
     def current(self) -> Version:
         """The latest version of a table that must have one."""

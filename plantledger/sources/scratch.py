@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from plantledger.sources.files import Location
 
-_made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
+_tracked: ContextVar[list[Location]] = ContextVar("tracked_scratch")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -33,11 +33,8 @@ def scratch_folder(spark: SparkSession) -> Location:
     """Make a folder that lasts until the enclosing ``scratch_scope``, or the application, ends."""
     folder = Location(spark, new_folder(spark, "scratch"))
     folder.make_folder()
-    made = _made_in_scope.get()
-    if made is None:
-        folder.remove_at_exit()
-    else:
-        made.append(folder)
+    folder.remove_at_exit()
+    _tracked.get([]).append(folder)
     return folder
 
 
@@ -60,13 +57,21 @@ def materialize_with_metrics(rows: DataFrame, **metrics: Column) -> tuple[DataFr
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders that were made inside the block when it ends."""
-    made: list[Location] = []
-    token = _made_in_scope.set(made)
+def tracked_scratch() -> Iterator[list[Location]]:
+    """List the scratch folders that are made inside the block, also by jobs run together."""
+    token = _tracked.set([])
     try:
-        yield
+        yield _tracked.get()
     finally:
-        _made_in_scope.reset(token)
-        for folder in made:
-            folder.remove()
+        _tracked.reset(token)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that were made inside the block when it ends."""
+    with tracked_scratch() as made:
+        try:
+            yield
+        finally:
+            for folder in made:
+                folder.remove()

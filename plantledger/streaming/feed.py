@@ -66,8 +66,10 @@ class StuckMessages(StreamJob):
             F.max(F.struct(LOAD_TIME, VERSION_TIME, status, plant)).alias("current"),
             F.min(LOAD_TIME).alias("first_loaded_at"),
             F.bool_or(is_accepted()).alias("ever_accepted"),
+            F.bool_or(status.isin(*_STUCK_STATUSES)).alias("ever_stuck"),
         )
-        states = ids.select(
+        # An id that has moved on is written once more, which takes it off the table.
+        states = ids.where("ever_stuck").select(
             "id",
             "current.status",
             "current.plant",

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from plantledger.session import default_settings
 from plantledger.sources.schemas import DELIVERY_KEY, MESSAGES
+from plantledger.sources.scratch import tracked_scratch
 
 T = TypeVar("T")
 
@@ -48,13 +49,16 @@ def read_feed(
 
 
 def refreshed(load: Callable[[], T], lifetime: timedelta) -> Callable[[], T]:
-    """Remember what ``load`` returns, and load it again once it is older than ``lifetime``."""
-    value, due = None, float("-inf")
+    """Remember what ``load`` returns. After ``lifetime``, drop its scratch and load it again."""
+    value, scratch, due = None, [], float("-inf")
 
     def current() -> T:
-        nonlocal value, due
+        nonlocal value, scratch, due
         if time.monotonic() >= due:
-            value, due = load(), time.monotonic() + lifetime.total_seconds()
+            for folder in scratch:
+                folder.remove()
+            with tracked_scratch() as scratch:
+                value, due = load(), time.monotonic() + lifetime.total_seconds()
         return value
 
     return current

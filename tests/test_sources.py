@@ -52,6 +52,13 @@ def test_readers_keep_their_version_and_never_see_a_failed_write(spark, tmp_path
     assert tuples(reader) == [(0,), (1,)]
 
 
+def test_the_latest_of_any_number_of_versions_is_found(spark, tmp_path):
+    table, version = PublishedTable(spark, str(tmp_path)), None
+    for _ in range(18):
+        assert table.latest() == version
+        version = table.commit(version, [], SCHEMAS["iso_country"])
+
+
 def test_the_second_of_two_writers_fails(spark, tmp_path):
     table = PublishedTable(spark, str(tmp_path))
     first = table.publish(spark.range(1))

@@ -10,8 +10,9 @@ from pyspark.errors import StreamingQueryException
 
 from plantledger.sources.published import PublishedTable
 from plantledger.sources.schemas import LOAD_TIME, VERSION_TIME
+from plantledger.sources.scratch import scratch_folder
 from plantledger.streaming.feed import EventFeed, StuckMessages
-from plantledger.streaming.job import read_feed
+from plantledger.streaming.job import read_feed, refreshed
 from plantledger.streaming.ledger import LedgerStream
 from plantledger.streaming.replay import replay
 from plantledger.streaming.shop_floor import ProductionRuns, ScrapAlerts
@@ -61,6 +62,15 @@ def crash(deliver, monkeypatch):
     return crash
 
 
+def test_a_refreshed_value_is_kept_for_its_lifetime_and_then_cleared(spark):
+    lasting = refreshed(lambda: scratch_folder(spark), timedelta(hours=1))
+    assert lasting() is lasting()
+
+    fleeting = refreshed(lambda: scratch_folder(spark), timedelta(0))
+    first, second = fleeting(), fleeting()
+    assert not first.exists() and second.exists() and lasting().exists()
+
+
 def test_a_folded_table_ignores_repeated_batches_and_compacts_itself(spark, tmp_path):
     table = FoldedTable(spark, str(tmp_path), summed(["key"], ["n"]), compact_every=2)
     entry = frame(spark, "key string, n bigint", [(None, 1)])
