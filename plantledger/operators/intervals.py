@@ -102,13 +102,10 @@ class Timeline:
             .take(_MAX_BUCKETED_KEYS)
         )
         bucketed = [row for row in largest if row.size > _FEW_INTERVALS]
-        if not bucketed:
-            self._is_bucketed = "false"
-        elif len(largest) < _MAX_BUCKETED_KEYS:
-            bucketed, self._is_bucketed = largest, "true"
-        else:
-            digests = ", ".join(f"{row.key}L" for row in bucketed)
-            self._is_bucketed = f"xxhash64({{keys}}) IN ({digests})"
+        self._buckets_for_all = bool(bucketed) and len(largest) < _MAX_BUCKETED_KEYS
+        if self._buckets_for_all:
+            bucketed = largest
+        self._digests = [f"{row.key}L" for row in bucketed]
         self._low = min((row.low for row in bucketed), default=0)
         self._high = max((row.high for row in bucketed), default=0)
         key_days = (self._high - self._low + 1) * len(bucketed)
@@ -138,6 +135,10 @@ class Timeline:
 
     def _bucket(self, keys: Sequence[str], day: str) -> str:
         """Days beyond the first or last start, and an open end, share the outermost buckets."""
+        if not self._digests:
+            return "0"
         clamped = f"greatest(least(unix_date({day}), {self._high}), {self._low})"
-        is_bucketed = self._is_bucketed.format(keys=", ".join(keys))
-        return f"if({is_bucketed}, shiftright({clamped}, {self._bucket_bits}), 0)"
+        bucket = f"shiftright({clamped}, {self._bucket_bits})"
+        if self._buckets_for_all:
+            return bucket
+        return f"if(xxhash64({', '.join(keys)}) IN ({', '.join(self._digests)}), {bucket}, 0)"

@@ -6,22 +6,22 @@ what it changed. The input may be that ledger's current version, which stays rea
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantledger.functions.columns import any_of, differs, total
 from plantledger.operators.intervals import Timeline
 from plantledger.operators.joins import lookup
 from plantledger.operators.layout import clustered
-from plantledger.operators.ranking import greatest_per_key
 from plantledger.plans.ledger import REPORTING_ORDER, Ledger
 from plantledger.rules.codes import event_month
 from plantledger.rules.costing import with_costs, with_rates
 from plantledger.rules.enrichment import one_row_per_plant
-from plantledger.session import WIDE_ROW_SETTINGS, default_settings
-from plantledger.sources.published import PublishedTable
+from plantledger.session import wide_rows
+from plantledger.sources.published import PublishedTable, written_apart
 from plantledger.sources.schemas import (
     COST_USD,
+    LEDGER,
     LOCAL_COST,
     PLANT_ATTRIBUTES,
     PLANT_COLUMNS,
@@ -29,14 +29,15 @@ from plantledger.sources.schemas import (
     VERSION_TIME,
     WRITE_TIME,
 )
-from plantledger.sources.scratch import materialize, scratch_scope
+from plantledger.sources.scratch import materialize
 
 _SURVIVOR_ORDER = (VERSION_TIME, WRITE_TIME, "txn_qty", COST_USD)
 _DOLLAR_COLUMNS = (*(price.usd for price in PRICES), COST_USD)
 
 
-def _publish_ledger(rows: DataFrame, target: str) -> DataFrame:
-    return Ledger(rows.sparkSession, f"{target}/ledger").open_with(rows)
+def _publish_corrected(rows: DataFrame, target: str) -> None:
+    with wide_rows(rows.sparkSession):
+        Ledger(rows.sparkSession, f"{target}/ledger").open_with(rows)
 
 
 def control_totals(ledger: DataFrame) -> DataFrame:
@@ -54,35 +55,41 @@ def recluster(ledger: DataFrame, target: str) -> DataFrame:
 
     This also merges the small files that many incremental loads leave.
     """
-    return control_totals(_publish_ledger(clustered(ledger, REPORTING_ORDER), target))
+    published = Ledger(ledger.sparkSession, f"{target}/ledger")
+    return control_totals(published.open_with(clustered(ledger, REPORTING_ORDER)))
+
+
+def _with_surplus_flag(ledger: DataFrame) -> DataFrame:
+    """Mark all rows of an id but its newest. Their place in the files tells exact copies apart."""
+    placed = ledger.withColumn("_place", F.struct("_metadata.file_path", "_metadata.row_index"))
+    survivors = materialize(
+        placed.groupBy("id")
+        .agg(F.count("*").alias("rows"), F.max(F.struct(*_SURVIVOR_ORDER, "_place")).alias("best"))
+        .where("rows > 1")
+        .selectExpr("id", "best._place AS _survivor")
+    )
+    return lookup(placed, survivors, ["id"]).selectExpr(
+        *LEDGER.names, "coalesce(_place != _survivor, false) AS is_surplus"
+    )
 
 
 def repair_duplicates(ledger: DataFrame, target: str) -> DataFrame:
-    """Keep the newest row of each id and archive the others in ``<target>/removed_rows``."""
-    with scratch_scope():
-        repeated = materialize(ledger.groupBy("id").count().where("count > 1").select("id"))
-
-        # Copies may be identical, so each gets a number. Numbering them within the partition
-        # that they come from keeps an id with very many copies out of a single task.
-        in_origin = Window.partitionBy("id", "_origin").orderBy(*_SURVIVOR_ORDER)
-        traced = ledger.withColumn("_origin", F.spark_partition_id())
-        contested = lookup(traced, repeated, ["id"], "semi")
-        contested = materialize(contested.withColumn("_copy", F.row_number().over(in_origin)))
-        copy_key = ["id", "_origin", "_copy"]
-        winners = greatest_per_key(contested, ["id"], [*_SURVIVOR_ORDER, "_origin", "_copy"])
-        winners = winners.select(*copy_key)
-
-        kept = lookup(contested, winners, copy_key, "semi").drop("_origin", "_copy")
-        removed = lookup(contested, winners, copy_key, "anti").drop("_origin", "_copy")
-        repaired = lookup(ledger, repeated, ["id"], "anti").unionByName(kept)
+    """Keep the newest row of each id and archive the others in ``<target>/removed_rows``.
+
+    The ledger must come straight from Parquet files. One pass over it writes both tables.
+    """
+    spark = ledger.sparkSession
+    repaired = Ledger(spark, f"{target}/ledger")
+    archive = PublishedTable(spark, f"{target}/removed_rows")
+    flagged = _with_surplus_flag(ledger)
+    with wide_rows(spark), written_apart(flagged, "is_surplus", target) as (surplus, others):
         # The archive comes first, so that no row is ever in neither table.
-        archive = PublishedTable(ledger.sparkSession, f"{target}/removed_rows")
-        archive.append(removed)
-        repaired = _publish_ledger(repaired, target)
+        archive.append_folder(archive.adopt(surplus), LEDGER)
+        kept = repaired.open_with_files(others)
 
     archived = archive.read_appended()
     losses = archived.groupBy("id").agg(F.count("*").alias("rows"), F.sum(COST_USD).alias("usd"))
-    return lookup(repaired, losses, ["id"]).select(
+    return lookup(kept, losses, ["id"]).select(
         "id",
         *_SURVIVOR_ORDER,
         F.coalesce("rows", F.lit(0)).alias("removed_rows"),
@@ -101,8 +108,7 @@ def restate_rates(
         LOCAL_COST: F.col(f"_stored.{LOCAL_COST}"),
         WRITE_TIME: F.when(changes, F.lit(written_at)).otherwise(F.col(WRITE_TIME)),
     }
-    with default_settings(ledger.sparkSession, WIDE_ROW_SETTINGS):
-        _publish_ledger(repriced.withColumns(finish), target)
+    _publish_corrected(repriced.withColumns(finish), target)
 
     old_cost = F.col(f"_stored.{COST_USD}").alias("old_extended_usd")
     return repriced.where(changes).select("id", *_DOLLAR_COLUMNS, old_cost)
@@ -123,7 +129,7 @@ def refresh_hierarchy(
         column: F.when(F.col("_changes"), value).otherwise(F.col(column))
         for column, value in (new_values | {WRITE_TIME: F.lit(written_at)}).items()
     }
-    _publish_ledger(rows.withColumns(refreshed), target)
+    _publish_corrected(rows.withColumns(refreshed), target)
 
     comparisons = [
         F.struct(

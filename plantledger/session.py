@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -11,10 +11,6 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# For writes in which whole rows pass many joins and projections. Beyond 100 columns Spark would
-# give up whole-stage code generation and copy each row, field by field, in every one of them.
-WIDE_ROW_SETTINGS = {"spark.sql.codegen.maxFields": "250"}
-
 # Results do not depend on any of these; they only make the jobs faster or safer at scale.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -57,6 +53,15 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+def wide_rows(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block for writes in which whole messages or ledger rows pass several joins or projections.
+
+    Beyond 100 columns Spark would give up whole-stage code generation and copy each row, field by
+    field, in every one of those steps.
+    """
+    return default_settings(spark, {"spark.sql.codegen.maxFields": "250"})
+
+
 def run_together(spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Submit independent Spark jobs at once, wait for all and return their results by name."""
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:

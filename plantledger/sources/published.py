@@ -7,7 +7,8 @@ harms no reader and earlier versions stay readable. A table has one writer at a
 
 import json
 from bisect import bisect_left
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from itertools import count
 from typing import Any
@@ -17,10 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from plantledger.session import default_settings
 from plantledger.sources.files import Location
 
 Properties = Mapping[str, Any]
 
+# A task that may keep more files open than it needs does not have to sort its rows by file.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 @dataclass(frozen=True)
 class Version:
@@ -90,6 +95,13 @@ class PublishedTable:
         rows.write.parquet(f"{self._data}/{folder}")
         return folder
 
+    def adopt(self, written: Location, label: str = "rows") -> str:
+        """Like ``write``, but move in a folder that is already written."""
+        folder, data = f"{label}-{uuid4().hex}", Location(self._spark, self._data)
+        data.make_folder()
+        written.move_to(data / folder)
+        return folder
+
     def commit(
         self,
         previous: Version | None,
@@ -111,10 +123,16 @@ class PublishedTable:
         return self.commit(self.latest(), [self.write(rows)], rows.schema, properties)
 
     def append(self, rows: DataFrame, properties: Properties | None = None) -> Version:
-        """Add rows to the table. Their folder is the last of the new version's paths."""
+        """Add rows to the table."""
+        return self.append_folder(self.write(rows), rows.schema, properties)
+
+    def append_folder(
+        self, folder: str, schema: StructType, properties: Properties | None = None
+    ) -> Version:
+        """Add a written or adopted folder, as the last of the new version's paths."""
         previous = self.latest()
-        paths = [*(previous.paths if previous else ()), self.write(rows)]
-        return self.commit(previous, paths, rows.schema, properties)
+        paths = [*(previous.paths if previous else ()), folder]
+        return self.commit(previous, paths, schema, properties)
 
     def read_appended(self) -> DataFrame:
         """The rows that were appended last."""
@@ -139,6 +157,21 @@ class PublishedTable:
         return self._versions / f"{number:010d}.json"
 
 
+@contextmanager
+def written_apart(rows: DataFrame, flag: str, near: str) -> Iterator[tuple[Location, Location]]:
+    """In one pass, write the flagged rows and the others to two folders for tables to ``adopt``."""
+    parent = Location(rows.sparkSession, f"{near}/_apart-{uuid4().hex}")
+    flagged, others = parent / f"{flag}=true", parent / f"{flag}=false"
+    try:
+        with default_settings(rows.sparkSession, _WRITE_UNSORTED):
+            rows.write.parquet(parent.path, partitionBy=flag)
+        flagged.make_folder()
+        others.make_folder()
+        yield flagged, others
+    finally:
+        parent.remove()
+
+
 def publish(rows: DataFrame, folder: str) -> DataFrame:
     """Replace the table at the folder by these rows and return them as published."""
     table = PublishedTable(rows.sparkSession, folder)

@@ -37,11 +37,10 @@ _STATE_SETTINGS = {
 def read_feed(
     spark: SparkSession, folder: str, files_per_batch: int = 1_000, names: str = "*"
 ) -> DataFrame:
-    """The Parquet files of messages that land in a folder, or below it, as a stream."""
+    """The Parquet files of messages that land in a folder, or in its partitions, as a stream."""
     options = {
         "maxFilesPerTrigger": files_per_batch,
         "pathGlobFilter": names,
-        "recursiveFileLookup": True,
         # By default, a file that lands with a date a week before the newest one's is skipped.
         "maxFileAge": "36500d",
     }

@@ -36,7 +36,7 @@ def _from_copies(job: StreamJob, messages: DataFrame) -> None:
     waiting = run_together(job.spark, {str(n): partial(pack, n) for n in range(_BATCHES)})
     landing = folder / "landing"
     landing.make_folder()
-    feed = read_feed(job.spark, landing.path)
+    feed = read_feed(job.spark, f"{landing.path}/*")
     for name, delivery in waiting.items():
         delivery.move_to(landing / name)
         job.catch_up(feed)

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from plantledger.sources.published import PublishedTable
 from plantledger.sources.schemas import LOAD_TIME, VERSION_TIME
 from plantledger.sources.scratch import scratch_folder
+from plantledger.sources.tables import read_messages
 from plantledger.streaming.feed import EventFeed, StuckMessages
 from plantledger.streaming.job import read_feed, refreshed
 from plantledger.streaming.ledger import LedgerStream
@@ -172,6 +173,16 @@ def test_a_table_of_several_files_is_replayed_in_place_whatever_their_age(spark,
     assert PublishedTable(spark, f"{tmp_path}/job/open_ids").current().number == 3
 
 
+def test_a_partitioned_table_keeps_its_partition_column_in_a_replay(spark, tmp_path):
+    statuses = [(1, "NEW"), (2, "ERROR"), (3, "PROCESSED")]
+    flat = write_tables(tmp_path / "flat", txn_messages=[message(n, status=s) for n, s in statuses])
+    read_messages(spark, flat).write.parquet(
+        f"{tmp_path}/txn_messages.parquet", partitionBy="status"
+    )
+    stuck = replay(StuckMessages(spark, f"{tmp_path}/job"), str(tmp_path))
+    assert tuples(stuck, "id", "status") == statuses[:2]
+
+
 def test_a_receipt_may_arrive_before_or_after_its_shipment(spark, tmp_path, deliver):
     job = TransitMatching(spark, f"{tmp_path}/job")
 
