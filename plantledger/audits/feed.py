@@ -1,6 +1,8 @@
 """What arrives in the message feed, in what state, how late, and what became of it."""
 
+from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +35,8 @@ from plantledger.sources.schemas import (
     VERSION_TIME,
 )
 
+_COLUMNS_PER_SCAN = 16
+
 
 def admission_funnel(messages: DataFrame) -> DataFrame:
     """Per plant and load date, how many messages were turned away, superseded or kept."""
@@ -58,6 +62,20 @@ def quarantine_unreadable(messages: DataFrame, fx_rates: DataFrame, target: str)
     return readability(messages, fx_rates, quarantined)
 
 
+def _text_values(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each non-null ``raw`` value with its column's ``position`` among the names.
+
+    A scan takes only a few of the columns, which keeps the hash tables of a following count small.
+    """
+    scans = [
+        table.select(F.posexplode(F.array(*names[first : first + _COLUMNS_PER_SCAN])))
+        .where("col IS NOT NULL")
+        .selectExpr(f"pos + {first} AS position", "col AS raw")
+        for first in range(0, len(names), _COLUMNS_PER_SCAN)
+    ]
+    return reduce(DataFrame.union, scans)
+
+
 def column_profile(table: DataFrame) -> DataFrame:
     """Nulls, blanks, padding, NULs, cardinality and length of every text column.
 
@@ -65,12 +83,7 @@ def column_profile(table: DataFrame) -> DataFrame:
     fill most of a sparse table, are not even counted: they are what the others leave over.
     """
     names = [name for name, data_type in table.dtypes if data_type == "string"]
-    values = (
-        table.selectExpr(f"posexplode(array({', '.join(names)})) AS (position, raw)")
-        .dropna(subset=["raw"])
-        .groupBy("position", "raw")
-        .count()
-    )
+    values = _text_values(table, names).groupBy("position", "raw").count()
     per_cleaned_value = values.groupBy("position", cleaned("raw").alias("clean")).agg(
         F.sum("count").alias("text_rows"),
         total("count", where=F.col("raw") != trimmed("raw")).alias("padded_rows"),

@@ -97,11 +97,14 @@ def ledger_scheduled_runs(
 
     The last run takes all that are left.
     """
-    sources = open_sources(spark, source)
-    target = target or new_folder(spark, "schedule")
-    for run_time, (since, before) in zip(run_times, pairwise([None, *run_times[:-1], None])):
-        load = LedgerLoad(spark, sources, target)
-        load.run(RunConfig(run_time, loaded_since=since, loaded_before=before))
+    load = LedgerLoad(spark, open_sources(spark, source), target or new_folder(spark, "schedule"))
+    windows = pairwise([None, *run_times[:-1], None])
+    load.backfill(
+        [
+            RunConfig(run_time, loaded_since=since, loaded_before=before)
+            for run_time, (since, before) in zip(run_times, windows, strict=True)
+        ]
+    )
     return load.ledger.read().select("id", VERSION_TIME, "txn_qty", ACTUAL_PRICE.amount, WRITE_TIME)
 
 

@@ -162,7 +162,9 @@ def variance_bridge(ledger: DataFrame, steps: int = 5, max_dimensions: int = 3)
     takes the strongest segment of what earlier steps have left, so no dollar counts twice and a
     month's rows add up to its variance exactly. Only months that follow a month with cost appear.
     """
-    cells = materialize(_cost_cells(ledger))
+    # Every step multiplies the cells by the number of segment shapes, so they are spread thinly.
+    tasks = ledger.sparkSession.sparkContext.defaultParallelism
+    cells = materialize(_cost_cells(ledger).repartition(tasks, "month", "plant", "dept"))
     comparable = (
         cells.groupBy("month")
         .agg(F.least(F.count("cost_usd"), F.count("previous_cost_usd")).alias("fewest_cells"))

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_JOBS_AT_ONCE = 8
+
 # Results do not depend on any of these; they only make the jobs faster or safer at scale.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -64,7 +66,7 @@ def wide_rows(spark: SparkSession) -> AbstractContextManager[None]:
 
 def run_together(spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Submit independent Spark jobs at once, wait for all and return their results by name."""
-    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_JOBS_AT_ONCE) as pool:
         futures = {
             name: pool.submit(copy_context().run, inheritable_thread_target(spark)(job))
             for name, job in jobs.items()

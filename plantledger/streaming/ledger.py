@@ -1,6 +1,7 @@
 """Keeping the ledger current as messages arrive."""
 
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from plantledger.plans.rows import RowBuilder
 from plantledger.plans.staging import MASTER_STAGES, stage_run
 from plantledger.rules.fields import with_join_keys
 from plantledger.rules.messages import VERSION_ORDER, accepted, latest_versions
+from plantledger.session import run_together
 from plantledger.sources.schemas import DELIVERY_KEY
 from plantledger.sources.scratch import materialize, scratch_scope
 from plantledger.sources.staging_area import StagingArea
@@ -52,14 +54,12 @@ class LedgerStream(StreamJob):
         version = self.ledger.table.latest()
         if version and version.properties.get(BATCH, -1) >= batch_id:
             return
-        builder = self._builder()
         with scratch_scope():
-            arrived = materialize(unpacked(latest_versions(packed(batch, DELIVERY_KEY))))
-            self._seen.append(arrived.select(*DELIVERY_KEY), batch_id)
+            jobs = {"messages": partial(self._receive, batch, batch_id), "builder": self._builder}
+            keyed, builder = run_together(self.spark, jobs).values()
             # A copy of a message from an earlier batch loses the tie, and is not written again.
             order = [*VERSION_ORDER, -F.col(BATCH)]
             newest = greatest_per_key(self._seen.history(["id"]), ["id"], order)
-            keyed = with_join_keys(arrived)
             self.ledger.upsert(
                 lookup(keyed, newest.where(F.col(BATCH) == batch_id).select("id"), ["id"], "semi"),
                 keyed,
@@ -73,6 +73,12 @@ class LedgerStream(StreamJob):
     def result(self) -> DataFrame:
         return self.ledger.read_with_action(read_ledger(self.spark, self._source))
 
+    def _receive(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Note the batch's newest message of each id as seen, and return it with its join keys."""
+        arrived = materialize(unpacked(latest_versions(packed(batch, DELIVERY_KEY))))
+        self._seen.append(arrived.select(*DELIVERY_KEY), batch_id)
+        return with_join_keys(arrived)
+
     def _stage_master_data(self) -> RowBuilder:
         sources, config = open_sources(self.spark, self._source), RunConfig(datetime.now(UTC))
         staged = stage_run(sources, self._staging, config, MASTER_STAGES)
