@@ -72,8 +72,9 @@ def ledger_incremental_load(
     """Run the whole load once and list every ledger row with what happened to it."""
     sources = open_sources(spark, source)
     load = LedgerLoad(spark, sources, target or new_folder(spark, "load"))
-    load.run(RunConfig(run_time))
-    rows = load.ledger.read_with_action(sources["txn_ledger"])
+    config, opening = RunConfig(run_time), sources["txn_ledger"]
+    load.run(config)
+    rows = load.ledger.read_with_action(opening.limit(0) if config.is_full_reload else opening)
     figures = ["plant", "part_num", "txn_qty", ACTUAL_PRICE.usd, COST_USD]
     return rows.select("id", ACTION, VERSION_TIME, *figures, WRITE_TIME)
 

@@ -84,12 +84,11 @@ def scrap_and_adjustments(
 
 def top_scrap_causes(ledger: DataFrame, limit: int = 10) -> DataFrame:
     """Each plant's costliest combinations of part and reason, with their cumulative share."""
-    causes = (
-        ledger.where(rule_is(*SCRAP))
-        .groupBy("plant", "part_num", cleaned("reason_code").alias("reason"))
-        .agg(total("txn_qty").alias("scrap_qty"), total(COST_USD).alias("scrap_usd"))
+    scrap = ledger.where(rule_is(*SCRAP))
+    causes = scrap.groupBy("plant", "part_num", cleaned("reason_code").alias("reason")).agg(
+        total("txn_qty").alias("scrap_qty"), total(COST_USD).alias("scrap_usd")
     )
-    plants = causes.groupBy("plant").agg(F.sum("scrap_usd").alias("plant_usd"))
+    plants = scrap.groupBy("plant").agg(F.sum(COST_USD).alias("plant_usd"))
     order = [F.desc("scrap_usd"), F.asc("part_num"), F.asc("reason")]
     top = top_per_key(causes, ["plant"], order, limit, "position")
     so_far = F.sum("scrap_usd").over(Window.partitionBy("plant").orderBy("position"))

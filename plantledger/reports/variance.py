@@ -134,33 +134,33 @@ def _strongest_segment(cells: DataFrame, max_dimensions: int) -> DataFrame:
         for size in range(1, max_dimensions + 1)
         for names in combinations(DIMENSIONS, size)
     ]
-    named = F.array_compact(F.array(*(F.when(F.grouping(name) == 0, name) for name in DIMENSIONS)))
+    has_all_values = all_of((F.grouping(name) == 1) | F.isnotnull(name) for name in DIMENSIONS)
+    named = F.array_compact(F.array(*(F.when(F.isnotnull(name), name) for name in DIMENSIONS)))
     segments = (
         cells.groupingSets([["month", *names] for names in sets], "month", *DIMENSIONS)
-        .agg(named.alias("named"), *_cost_sums())
-        .where("cost_usd != previous_cost_usd")
+        .agg(has_all_values.alias("has_all_values"), *_cost_sums())
+        .where("has_all_values AND cost_usd != previous_cost_usd")
+        .withColumn("named", named)
     )
     size = F.abs(minus("cost_usd", "previous_cost_usd")).cast("double")
     strength = size / F.pow(F.lit(NARROWING_SHARE), F.size("named"))
-    return greatest_per_key(segments, ["month"], [strength, "named", *DIMENSIONS])
+    return greatest_per_key(segments, ["month"], [strength, *DIMENSIONS])
 
 
 def _outside(cells: DataFrame, segments: DataFrame) -> DataFrame:
     """The cells that belong to none of their month's segments."""
-    chosen = segments.select("month", F.struct("named", *DIMENSIONS).alias("chosen"))
-    belongs = all_of(
-        ~F.array_contains("chosen.named", name) | F.equal_null(name, f"chosen.{name}")
-        for name in DIMENSIONS
-    )
+    chosen = segments.select("month", F.struct(*DIMENSIONS).alias("chosen"))
+    belongs = all_of(F.expr(f"chosen.{n} IS NULL OR chosen.{n} = {n}") for n in DIMENSIONS)
     return lookup(cells, chosen, ["month"], "anti", where=belongs)
 
 
 def variance_bridge(ledger: DataFrame, steps: int = 5, max_dimensions: int = 3) -> DataFrame:
     """Walk from each month's previous cost to its cost in a few named steps and a remainder.
 
-    A segment fixes the ``dimensions`` that it lists, such as one supplier at one plant. Each step
-    takes the strongest segment of what earlier steps have left, so no dollar counts twice and a
-    month's rows add up to its variance exactly. Only months that follow a month with cost appear.
+    A segment fixes the ``dimensions`` that it lists, such as one supplier at one plant; a missing
+    value explains nothing and names no segment. Each step takes the strongest segment of what
+    earlier steps have left, so no dollar counts twice and a month's rows add up to its variance
+    exactly. Only months that follow a month with cost appear.
     """
     # Every step multiplies the cells by the number of segment shapes, so they are spread thinly.
     tasks = ledger.sparkSession.sparkContext.defaultParallelism

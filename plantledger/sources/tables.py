@@ -37,6 +37,12 @@ class Sources:
         self._given = {name: conform(table, name) for name, table in given.items()}
         self._read: dict[str, DataFrame] = {}
 
+    @classmethod
+    def in_catalog(cls, spark: SparkSession, namespace: str) -> "Sources":
+        """Those of the tables that a database of the session's catalog holds."""
+        present = [name for name in SCHEMAS if spark.catalog.tableExists(f"{namespace}.{name}")]
+        return cls(spark, **{name: spark.table(f"{namespace}.{name}") for name in present})
+
     def __getitem__(self, name: str) -> DataFrame:
         path = self.path_of(name)
         if path is None:

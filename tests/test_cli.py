@@ -1,5 +1,7 @@
 import csv
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -17,6 +19,11 @@ def test_list_describes_every_query(capsys):
     assert described.keys() == QUERIES.keys()
 
 
+def test_every_query_is_documented():
+    documented = (Path(__file__).parent.parent / "QUERIES.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", documented, re.MULTILINE)) == QUERIES.keys()
+
+
 def test_load_then_report_on_the_published_ledger_then_list_what_expired(tmp_path, capsys):
     source = write_tables(tmp_path / "in", txn_messages=[message(2)], txn_ledger=[ledger_row(1)])
     target = f"{tmp_path}/target"

@@ -37,6 +37,13 @@ def test_a_given_table_is_used_without_its_extra_columns(spark):
         sources["fx_rates"]
 
 
+def test_tables_of_any_format_are_read_from_a_catalog(spark):
+    spark.sql("CREATE DATABASE plant")
+    countries = Sources(spark, data_folder("sf0.001"))["iso_country"]
+    countries.write.saveAsTable("plant.iso_country", format="orc")
+    assert tuples(Sources.in_catalog(spark, "plant")["iso_country"]) == tuples(countries)
+
+
 def test_readers_keep_their_version_and_never_see_a_failed_write(spark, tmp_path):
     table = PublishedTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):

@@ -31,7 +31,8 @@ def test_each_step_takes_the_strongest_segment_of_what_is_left(spark, tmp_path):
         for month in (MARCH, APRIL, JUNE, None)
         for _ in range(150)
     ]
-    bookings += [(APRIL, ("a", dept, None, dept, dept), Decimal(10**11)) for dept in "ab"]
+    bookings += [(APRIL, ("a", other, "b", other, other), Decimal(10**11)) for other in "ab"]
+    bookings.append((APRIL, (None,) * 5, Decimal(10**12)))
     signs = {MARCH: -1, APRIL: 1}
     left = [(cell, signs[month] * cost) for month, cell, cost in bookings if month in signs]
 
@@ -39,8 +40,9 @@ def test_each_step_takes_the_strongest_segment_of_what_is_left(spark, tmp_path):
     for position in (1, 2, 3):
         variances = Counter()
         for cell, change in left:
+            known = [(name, value) for name, value in zip(DIMENSIONS, cell) if value]
             for size in (1, 2, 3):
-                variances.update(dict.fromkeys(combinations(zip(DIMENSIONS, cell), size), change))
+                variances.update(dict.fromkeys(combinations(known, size), change))
         best = max(variances, key=lambda s: abs(float(variances[s])) / NARROWING_SHARE ** len(s))
         named = dict(best)
         values = map(named.get, DIMENSIONS)
