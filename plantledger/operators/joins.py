@@ -1,18 +1,22 @@
 """Joining many rows to a table that offers at most one match for each."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantledger.session import shuffle_partitions
 from plantledger.sources.files import Location
+from plantledger.sources.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.plantledger.broadcastFileBytes"
 
 _DEFAULT_BROADCAST_LIMIT = 8 * 1024 * 1024
 _MAX_BROADCAST_FILES = 256
 _MAX_BROADCAST_ROWS = 1_000_000
+_MANY_COPIES = 10_000
 
 
 def is_small(table: DataFrame) -> bool:
@@ -58,3 +62,21 @@ def lookup(
     same_key = F.expr(" AND ".join(f"({counterparts[key]}) {equals} {renamed[key]}" for key in on))
     matches = same_key if where is None else same_key & where
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def fetch(wanted: DataFrame, wide: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each wanted row the columns of the one wide row with its keys; nulls match.
+
+    A key that is wanted very often turns a few shuffled bytes into very many wide rows, which
+    adaptive execution cannot foresee. The copies of such keys are dealt out to all tasks.
+    """
+    join = partial(lookup, on=keys, nulls_match=True)
+    crowded = wanted.groupBy(*keys).count().where(F.col("count") > _MANY_COPIES).drop("count")
+    if crowded.isEmpty():
+        return join(wide, wanted, how="inner")
+
+    crowded = materialize(crowded)
+    copies = join(wanted, crowded, how="semi").repartition(shuffle_partitions(wanted.sparkSession))
+    originals = materialize(join(wide, crowded, how="semi"))
+    others = join(wide, join(wanted, crowded, how="anti"), how="inner")
+    return others.unionByName(join(copies, originals, how="inner"))

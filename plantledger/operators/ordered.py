@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from plantledger.functions.columns import all_of
 from plantledger.functions.decimals import AMOUNT, plus
+from plantledger.session import shuffle_partitions
 from plantledger.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -51,7 +52,7 @@ def ordered_scan(
     sliced = (
         rows.repartitionByRange(*keys, *order)
         .withColumn(_SLICE, F.spark_partition_id())
-        .repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _SLICE)
+        .repartitionById(shuffle_partitions(rows.sparkSession), _SLICE)
     )
     scanned = materialize(
         sliced.withColumns(

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plantledger.operators import intervals
-from plantledger.operators.joins import BROADCAST_LIMIT_SETTING, is_small, lookup
+from plantledger.operators.joins import BROADCAST_LIMIT_SETTING, fetch, is_small, lookup
 from plantledger.operators.layout import clustered, packed, unpacked
 from plantledger.operators.merge import plan_upsert
 from plantledger.operators.ordered import ordered_scan, percentile, value_ranks
@@ -48,6 +48,14 @@ def test_only_tables_of_a_measured_small_size_are_broadcast(spark):
     assert not is_small(materialize(spark.range(1_000_001).select(F.lit("compresses well"))))
 
 
+def test_fetch_deals_out_the_copies_of_a_crowded_key(spark):
+    wide = frame(spark, "key bigint, name string", [(None, "hot"), (1, "one"), (9, "unwanted")])
+    wanted = spark.range(20_003).selectExpr("if(id < 3, id % 2, NULL) AS key")
+    placed = tuples(fetch(wanted, wide, ["key"]).select("name", F.spark_partition_id()))
+    assert Counter(name for name, _ in placed) == {"hot": 20_000, "one": 1}
+    assert max(Counter(placed).values()) < 6_000
+
+
 def test_greatest_per_key_ranks_nulls_lowest_and_groups_null_keys(spark):
     rows = [(1, None, 9), (1, 2, 1), (1, 2, 3), (1, 2, 3), (None, None, 1), (None, None, 2)]
     best = greatest_per_key(frame(spark, "key int, a int, b int", rows), ["key"], ["a", "b"])
