@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,8 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 _JOBS_AT_ONCE = 8
+_HOLDERS = "spark.plantledger.holders."
+_settings_lock = Lock()
 
 # Results do not depend on any of these; they only make the jobs faster or safer at scale.
 RECOMMENDED_SETTINGS = {
@@ -46,17 +49,34 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _is_open(spark: SparkSession, setting: str) -> bool:
+    return spark.conf.get(setting, None) is None
+
+
+def _holders(spark: SparkSession, setting: str) -> int:
+    return int(spark.conf.get(_HOLDERS + setting, "0"))
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of the settings that the session leaves open."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """Within the block, apply those of the settings that the session leaves open.
+
+    Jobs may share the session. A setting stays until the last block that asked for it has ended.
+    """
+    with _settings_lock:
+        held = [name for name in settings if _holders(spark, name) or _is_open(spark, name)]
+        for name in held:
+            spark.conf.set(_HOLDERS + name, _holders(spark, name) + 1)
+            spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _settings_lock:
+            for name in held:
+                spark.conf.set(_HOLDERS + name, _holders(spark, name) - 1)
+                if not _holders(spark, name):
+                    spark.conf.unset(_HOLDERS + name)
+                    spark.conf.unset(name)
 
 
 def wide_rows(spark: SparkSession) -> AbstractContextManager[None]:

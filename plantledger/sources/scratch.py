@@ -1,6 +1,5 @@
 """Working folders and intermediate tables in the cluster's shared checkpoint folder."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -14,14 +13,15 @@ _tracked: ContextVar[list[Location]] = ContextVar("tracked_scratch")
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder or, where none is set, a folder in the session's warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="plantledger-"))
-    return context.getCheckpointDir()
+    return f"{warehouse}/plantledger-scratch"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
