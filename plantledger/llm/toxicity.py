@@ -28,7 +28,6 @@ _PREFIX_BYTES = range(4, 9)
 _TEXT_BITS = 20
 _BIAS = -3.0
 _FEW_SENTENCES = 8
-_DOCUMENT = ["doc_id", "text_hash"]
 
 
 @dataclass(frozen=True)
@@ -108,8 +107,9 @@ class ToxicityModel:
     dilution: float
     leak: float
 
-    def score(self, texts: pa.RecordBatch, threshold: float) -> Columns:
-        sentences = _Sentences(texts["text"])
+    def score(self, texts: pa.Array, threshold: float) -> tuple[np.ndarray, pa.Array]:
+        """Each text's score and offending sentences."""
+        sentences = _Sentences(texts)
         sentence, cue = sentences.cues(self.cues)
         hazards = _hazard(np.bincount(sentence, self.weights[cue], len(sentences.text_of)))
         hazards *= np.exp(-self.dilution * sentences.log_lengths())[sentences.text_of]
@@ -125,25 +125,25 @@ class ToxicityModel:
         origin = places[sentences.bounds[sentences.text_of[named]]]
         fields = [places[named] - origin, places[named + 1] - origin, chances[named]]
         offending = pa.StructArray.from_arrays(fields, ["start", "end", "score"])
-        per_text = lists(offending, np.searchsorted(named, sentences.bounds))
-        return *(texts[key] for key in _DOCUMENT), scores, per_text
+        return scores, lists(offending, np.searchsorted(named, sentences.bounds))
 
 
-def _sample(labeled: DataFrame, limit: int) -> DataFrame:
-    """Distinct rows with at most ``limit`` bytes of text; all of them if they fit.
+def _sample(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+    """Distinct rows of (text, toxic) with at most ``limit`` bytes of text; all if they fit.
 
     Hashes deal the texts into some 4,000 slots of exponentially growing size, so that whole slots
-    fill the limit closely however large the table is.
+    fill the limit closely however large the table is. Only their texts meet the labels.
     """
     slot = F.floor(64 * F.log2(F.shiftrightunsigned(F.xxhash64("text"), 1) + 1.0))
-    sizes = labeled.groupBy(slot).agg(F.sum(F.octet_length("text") + 1))
+    texts = texts.withColumns({"slot": slot, "size": F.octet_length("text") + 1})
+    sizes = lookup(texts, labels, ["doc_id"], "semi").groupBy("slot").sum("size")
     taken = []
     for number, size in sorted(sizes.collect()):
         if size <= limit:
             taken.append(str(number))
             limit -= size
-    is_taken = f"slot IN ({', '.join(taken) or 'NULL'})"
-    return labeled.withColumn("slot", slot).where(is_taken).drop("slot").distinct()
+    chosen = texts.where(f"slot IN ({', '.join(taken) or 'NULL'})")
+    return lookup(chosen, labels, ["doc_id"], "inner").select("text", "toxic").distinct()
 
 
 def _count_features(sample: pa.RecordBatch) -> Columns:
@@ -237,8 +237,8 @@ def fit_toxicity_model(
     toxic = F.col("toxic").cast("int")
     known = labels.where(toxic.isin(0, 1)).groupBy("doc_id").agg(F.max(toxic).alias("toxic"))
     with scratch_scope():
-        labeled = lookup(docs.select("doc_id", whole_text()), store(known), ["doc_id"], "inner")
-        sample = store(_sample(labeled.drop("doc_id"), training.sample_bytes))
+        texts = docs.select("doc_id", whole_text())
+        sample = store(_sample(texts, store(known), training.sample_bytes))
         n_texts, n_toxic = sample.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
         cues = _find_cues(sample, (n_toxic + 1) / (n_texts + 2), training)
         schema = "toxic int, log_length double, cues array<int>, begins array<boolean>"
@@ -246,28 +246,26 @@ def fit_toxicity_model(
         return _maximize_likelihood(bags.groupBy(*bags.columns).count().toArrow(), cues, training)
 
 
-def _keyed(docs: DataFrame, other: Column) -> DataFrame:
-    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), other)
-
-
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """For every row its doc_id, text_hash, ``score`` and ``offending`` sentences.
+    """For every row its doc_id, ``score`` and ``offending`` sentences.
 
     Only the text enters the score; a null or empty one gets that of the leak. Documents that reach
     the threshold list their offending sentences as (start, end, score), in code points with the
     end exclusive. Ids may be null or repeated, and other columns are ignored.
     """
     return map_slices(
-        _keyed(docs, whole_text()),
-        partial(model.score, threshold=threshold),
-        "doc_id long, text_hash long, score double, "
-        "offending array<struct<start: long, end: long, score: double>>",
+        docs.select("doc_id", whole_text()),
+        lambda part: (part["doc_id"], *model.score(part["text"], threshold)),
+        "doc_id long, score double, offending array<struct<start: long, end: long, score: double>>",
     )
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows, with all their columns, that score below the threshold."""
-    scored = score_toxicity(docs, model, threshold)
-    rejected = store(scored.where(F.col("score") >= threshold).select(*_DOCUMENT).distinct())
-    rows = _keyed(docs, F.struct("*").alias("row"))
-    return lookup(rows, rejected, _DOCUMENT, "anti", nulls_match=True).select("row.*")
+    """The rows, with all their columns, that score below the threshold. Nothing is shuffled."""
+
+    def keep(part: pa.RecordBatch) -> Columns:
+        scores, _ = model.score(part["text"], threshold)
+        return [part["row"].filter(scores < threshold)]
+
+    rows = docs.select(F.struct("*").alias("row"), whole_text())
+    return map_slices(rows, keep, rows.select("row").schema.toDDL()).select("row.*")
