@@ -21,11 +21,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantledger.functions.columns import all_of
 from plantledger.llm.anchors import MAX_WINDOW, segments
 from plantledger.llm.arrays import binaries, bounds_of, lists, text_bytes
 from plantledger.llm.induced_sort import permuted_common_prefixes, suffix_array
 from plantledger.llm.tasks import Columns, map_groups, map_slices, store, store_only
-from plantledger.operators.joins import lookup
 
 # A document is known by its id and the hash of its text, a segment by the halves of its digest.
 _TEXT, _SEGMENT = ["key_a", "key_b"], ["digest_a", "digest_b"]
@@ -33,6 +33,18 @@ _SEPARATOR, _FIRST_BYTE = 1, 2
 _SLACK_DIVISOR = 16
 
 
+def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the corpus, so that neither is to be broadcast.
+
+    Nulls match. That also keeps the join apart from any aggregation on the same keys, which lets
+    adaptive execution split its hot keys.
+    """
+    renamed = {key: f"other_{key}" for key in keys}
+    same = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
+    other = table.withColumnsRenamed(renamed).hint("merge")
+    return rows.join(other, same, how).drop(*renamed.values())
+
+
 def _list_segments(texts: pa.RecordBatch, window: int, gram: int) -> Columns:
     text, *columns = segments(*text_bytes(texts["content"]), window, gram)
     return *(texts[key].take(text) for key in _TEXT), *columns
@@ -49,7 +61,7 @@ def _suspect_segments(texts: DataFrame, window: int, gram: int) -> DataFrame:
         .where("is_shared")
     )
     return (
-        lookup(listed, store(shared.select("anchor")), ["anchor"], "semi")
+        _join(listed, store(shared.select("anchor")), ["anchor"], "semi")
         .groupBy(*_TEXT)
         .agg(F.collect_set(F.struct("start", "windows", "anchor")).alias("segments"))
     )
@@ -97,7 +109,7 @@ def _repeats_in_segments(copies: DataFrame, window: int, gram: int, shard_bytes:
         .withColumn("is_crowded", (F.col("size") > shard_bytes) & F.lit(gram < window))
     )
     sizes = dict(anchors.groupBy("is_crowded").agg(F.sum("size")).collect())
-    searched = lookup(distinct, anchors, ["anchor"], "inner")
+    searched = _join(distinct, anchors, ["anchor"])
 
     shard = F.pmod(F.xxhash64("anchor"), sizes.get(False, 0) // shard_bytes + 1).alias("shard")
     shards = searched.where("NOT is_crowded").select(shard, *_TEXT, "content")
@@ -115,7 +127,7 @@ def _repeated_ranges(texts: DataFrame, window: int, gram: int, shard_bytes: int)
     suspects = store_only(lambda: _suspect_segments(texts, window, gram))
     placed = store(
         map_slices(
-            lookup(texts, suspects, _TEXT, "inner", nulls_match=True),
+            _join(texts, suspects, _TEXT),
             partial(_copy_segments, window=window),
             "key_a long, key_b long, at int, anchor long, digest_a long, digest_b long, "
             "content binary",
@@ -125,7 +137,7 @@ def _repeated_ranges(texts: DataFrame, window: int, gram: int, shard_bytes: int)
     )
     copies = placed.select(*_SEGMENT, "anchor", "content").toDF(*_TEXT, "anchor", "content")
     found = store_only(lambda: _repeats_in_segments(copies, window, gram, shard_bytes))
-    return lookup(placed, found, _SEGMENT, "inner").selectExpr(
+    return _join(placed, found, _SEGMENT).selectExpr(
         *_TEXT, "at + first AS start", "at + stop AS end"
     )
 
@@ -180,7 +192,7 @@ def remove_repeats(docs: DataFrame, window: int = 200, shard_bytes: int = 1 << 1
     content = F.coalesce("text", F.lit("")).cast("binary")
     texts = docs.select("doc_id", F.xxhash64(content), content).toDF(*_TEXT, "content")
     spans = store_only(lambda: _spans(texts, window, shard_bytes))
-    marked = lookup(texts, spans, _TEXT, nulls_match=True)
+    marked = _join(texts, spans, _TEXT, "left")
     return map_slices(
         marked.withColumn("spans", F.coalesce("spans", F.array())),
         _cut_out,
