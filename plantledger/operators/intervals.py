@@ -9,7 +9,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantledger.functions.columns import all_of
 from plantledger.operators.joins import lookup
 from plantledger.sources.scratch import materialize
 
@@ -54,32 +53,58 @@ def resolve_overlaps(windows: DataFrame, keys: Sequence[str], value: str) -> Dat
 
     The window that started last prevails, then the greatest value; ``started`` is its start.
     Keys must not be null.
+
+    The stretches between a key's change dates are numbered. A window covers a few aligned blocks
+    of 1, 2, 4, ... stretches, and each stretch takes the best window of the blocks that it lies
+    in. Windows are never compared in pairs, and those of one key spread over all tasks.
     """
-    # A window is hidden for good by the next one with the same end. Cutting it there leaves at
-    # most one candidate per distinct end date on any day, however many windows are open-ended.
-    hidden_from = next_start([*keys, VALID_TO], VALID_FROM)
-    visible = (
+    distinct = (
         windows.where(is_proper())
         .groupBy(*keys, VALID_FROM, VALID_TO)
-        .agg(F.max(value).alias(value))
-        .repartition(*keys)
-        .withColumn(VALID_TO, F.coalesce(hidden_from, VALID_TO))
-        .withColumnsRenamed({VALID_FROM: "started", VALID_TO: "ended"})
+        .agg(F.max(F.struct(F.col(VALID_FROM).alias("started"), value)).alias("winner"))
+    )
+    in_order = Window.partitionBy(*keys).orderBy("day")
+    stretches = (
+        distinct.select(*keys, F.explode(F.array(VALID_FROM, VALID_TO)).alias("day"))
+        .distinct()
+        .withColumn("number", F.row_number().over(in_order) - 1)
+        .withColumn("next_day", F.lead("day").over(in_order))
+        .withColumn("dates", F.count("*").over(Window.partitionBy(*keys)))
+    )
+    for bound, name in ((VALID_FROM, "first"), (VALID_TO, "stop")):
+        numbers = stretches.select(*keys, F.col("day").alias(bound), F.col("number").alias(name))
+        distinct = lookup(distinct, numbers, [*keys, bound], "inner")
+
+    def levels(length: str) -> Column:
+        return F.expr(f"explode(sequence(0, length(bin({length})) - 1))")
+
+    blocks = (
+        distinct.withColumn("level", levels("stop - first"))
+        .withColumn("low", F.expr("-shiftright(-first, level)"))
+        .withColumn("high", F.expr("shiftright(stop, level)"))
+        .where("low < high")
+        .withColumn("block", F.expr("explode(array_distinct(array(low, high - 1)))"))
+        .groupBy(*keys, "level", "block")
+        .agg(F.max("winner").alias("winner"))
     )
-    bounds = F.explode(F.array("started", "ended")).alias(VALID_FROM)
-    changes = visible.select(*keys, bounds).distinct()
-
-    candidate_keys = {key: f"_candidate_{key}" for key in keys}
-    same_key = all_of(F.col(key) == F.col(other) for key, other in candidate_keys.items())
-    covers = (F.col("started") <= F.col(VALID_FROM)) & (F.col(VALID_FROM) < F.col("ended"))
-    candidates = visible.withColumnsRenamed(candidate_keys).hint("merge")
     return (
-        changes.join(candidates, same_key & covers, "left")
-        .groupBy(*keys, VALID_FROM)
-        .agg(F.max(F.struct("started", value)).alias("winner"))
-        .select(*keys, VALID_FROM, next_start(keys, VALID_FROM).alias(VALID_TO), "winner.*")
-        .dropna(subset=["started"])
+        stretches.where(F.isnotnull("next_day"))
+        .withColumn("level", levels("dates - 1"))
+        .withColumn("block", F.expr("shiftright(number, level)"))
+        .join(blocks.hint("merge"), [*keys, "level", "block"])
+        .groupBy(*keys, F.col("day").alias(VALID_FROM), F.col("next_day").alias(VALID_TO))
+        .agg(F.max("winner").alias("winner"))
+        .select(*keys, VALID_FROM, VALID_TO, "winner.*")
+    )
+
+
+def _usual_range(days: str) -> tuple[Column, Column]:
+    """The ``low`` and ``high`` end of a sorted array, without what is far beyond its quartiles."""
+    first, lower, upper, last = (
+        F.expr(f"get({days}, int((size({days}) - 1) * {share}))") for share in (0, 0.25, 0.75, 1)
     )
+    reach = 2 * (upper - lower)
+    return F.greatest(first, lower - reach).alias("low"), F.least(last, upper + reach).alias("high")
 
 
 class Timeline:
@@ -94,22 +119,23 @@ class Timeline:
     def __init__(self, intervals: DataFrame, keys: Sequence[str]):
         self._keys = list(keys)
         intervals = materialize(intervals)
-        start = F.unix_date(VALID_FROM)
+        # A stray date far from a key's others must not stretch the calendar of all buckets.
         largest = (
             intervals.groupBy(F.xxhash64(*keys).alias("key"))
-            .agg(F.count("*").alias("size"), F.min(start).alias("low"), F.max(start).alias("high"))
+            .agg(F.sort_array(F.collect_list(F.unix_date(VALID_FROM))).alias("starts"))
+            .select("key", F.size("starts").alias("size"), *_usual_range("starts"))
             .orderBy(F.desc("size"))
             .take(_MAX_BUCKETED_KEYS)
         )
         bucketed = [row for row in largest if row.size > _FEW_INTERVALS]
+        self._low = min((row.low for row in bucketed), default=0)
+        self._high = max((row.high for row in bucketed), default=0)
         self._buckets_for_all = bool(bucketed) and len(largest) < _MAX_BUCKETED_KEYS
         if self._buckets_for_all:
             bucketed = largest
         self._digests = [f"{row.key}L" for row in bucketed]
-        self._low = min((row.low for row in bucketed), default=0)
-        self._high = max((row.high for row in bucketed), default=0)
         key_days = (self._high - self._low + 1) * len(bucketed)
-        self._bucket_bits = (key_days // _MAX_EXTRA_ROWS).bit_length()
+        self.bucket_bits = (key_days // _MAX_EXTRA_ROWS).bit_length()
 
         first, last = self._bucket(keys, VALID_FROM), self._bucket(keys, f"{VALID_TO} - 1")
         self._table = intervals.selectExpr("*", f"explode(sequence({first}, {last})) AS _bucket")
@@ -138,7 +164,7 @@ class Timeline:
         if not self._digests:
             return "0"
         clamped = f"greatest(least(unix_date({day}), {self._high}), {self._low})"
-        bucket = f"shiftright({clamped}, {self._bucket_bits})"
+        bucket = f"shiftright({clamped}, {self.bucket_bits})"
         if self._buckets_for_all:
             return bucket
         return f"if(xxhash64({', '.join(keys)}) IN ({', '.join(self._digests)}), {bucket}, 0)"

@@ -1,10 +1,10 @@
 """Joining many rows to a table that offers at most one match for each."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import lru_cache, partial
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantledger.session import shuffle_partitions
@@ -19,6 +19,12 @@ _MAX_BROADCAST_ROWS = 1_000_000
 _MANY_COPIES = 10_000
 
 
+@lru_cache(maxsize=4096)
+def _rows_in(spark: SparkSession, file: str, size: int) -> int:
+    """A footer is read once for a file of one name and size, however many joins ask."""
+    return Location(spark, file).parquet_rows()
+
+
 def is_small(table: DataFrame) -> bool:
     """Whether the table is computed from Parquet files of few bytes and, however packed, rows."""
     spark = table.sparkSession
@@ -26,10 +32,10 @@ def is_small(table: DataFrame) -> bool:
     names = table.inputFiles()
     if not 0 < len(names) <= _MAX_BROADCAST_FILES or not all(n.endswith(".parquet") for n in names):
         return False
-    files = [Location(spark, unquote(name)) for name in names]
+    sizes = {file: Location(spark, file).size() for file in map(unquote, names)}
     return (
-        sum(file.size() for file in files) <= limit
-        and sum(file.parquet_rows() for file in files) <= _MAX_BROADCAST_ROWS
+        sum(sizes.values()) <= limit
+        and sum(_rows_in(spark, *file) for file in sizes.items()) <= _MAX_BROADCAST_ROWS
     )
 
 
