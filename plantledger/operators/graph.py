@@ -5,13 +5,17 @@ one task. Each pass is written to shared storage, and the loops run until nothin
 """
 
 from functools import reduce
+from heapq import heapify, heappop, heappush
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantledger.operators.joins import lookup
 from plantledger.sources.scratch import materialize, materialize_with_metrics
 
+_BLOCK_LINKS = 250_000
+
 
 def follow_to_root(parents: DataFrame) -> DataFrame:
     """From one (node, parent) row per node to (node, root, depth).
@@ -49,12 +53,55 @@ def follow_to_root(parents: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, finished, walks).select("node", *known)
 
 
-def nearest_source(links: DataFrame) -> DataFrame:
+def _in_blocks(links: DataFrame, block_links: int) -> DataFrame:
+    """Deal links into blocks of about this many, keeping connected groups whole where they fit."""
+    inner = lookup(links, links.select("node").distinct(), {"node": "parent"}, "semi")
+    grouped = materialize(
+        lookup(links, connected_groups(inner.select("node", "parent")), ["node"]).withColumn(
+            "root", F.coalesce("root", "node")
+        )
+    )
+    sizes = grouped.groupBy("root").agg(F.ceil(F.count("*") / block_links).alias("pieces"))
+    piece = F.pmod(F.xxhash64("node", "parent"), "pieces")
+    block = F.pmod(F.xxhash64("root", piece), grouped.count() // block_links + 1)
+    return lookup(grouped, sizes, ["root"]).withColumn("block", block).drop("root")
+
+
+def _search_blocks(links: DataFrame, starts: DataFrame) -> DataFrame:
+    """Dijkstra's search within each block, onward from the (node, hops, source) of ``starts``."""
+
+    def search(block: pd.DataFrame) -> pd.DataFrame:
+        children, queue, found = {}, [], {}
+        for _, node, parent, length, start in block.itertuples(index=False):
+            children.setdefault(parent, []).append((node, length))
+            queue += [(known["hops"] + length, known["source"], node) for known in start]
+        heapify(queue)
+        while queue:
+            hops, source, node = heappop(queue)
+            if node not in found:
+                found[node] = node, hops, source
+                for child, length in children.get(node, ()):
+                    heappush(queue, (hops + length, source, child))
+        return pd.DataFrame(found.values(), columns=["node", "hops", "source"])
+
+    start = "if(source IS NULL, array(), array(struct(hops, source))) AS start"
+    return (
+        lookup(links, starts, {"node": "parent"})
+        .selectExpr("block", "node", "parent", "length", start)
+        .groupBy("block")
+        .applyInPandas(search, starts.schema)
+    )
+
+
+def nearest_source(links: DataFrame, block_links: int = _BLOCK_LINKS) -> DataFrame:
     """From (node, parent, is_source) rows to (node, hops, source) for all that sources reach.
 
     Links lead from parent to node; a node may have several rows, and a null parent is no link.
     ``source`` is the least one at the fewest hops. Chains of single-parent nodes are first
     collapsed by ``follow_to_root``, so the search steps only between nodes with several parents.
+
+    A connected group of those is searched in one pass, however long its paths. A group of more
+    than ``block_links`` links is split over blocks, and takes a pass whenever a path changes block.
     """
     parent = F.nullif("parent", "node").alias("parent")
     links = materialize(links.select("node", parent, "is_source").distinct())
@@ -68,29 +115,30 @@ def nearest_source(links: DataFrame) -> DataFrame:
 
     junctions = nodes.where("is_junction AND NOT is_source").select("node")
     into_junctions = lookup(links, junctions, ["node"], "semi")
-    shortcuts, counts = materialize_with_metrics(
-        lookup(into_junctions, chains, {"node": "parent"}, "inner")
-        .groupBy("root", "node")
-        .agg((F.min("depth") + 1).alias("length")),
-        pending=F.count("*"),
+    shortcuts = materialize(
+        lookup(into_junctions, chains.dropna(), {"node": "parent"}, "inner")
+        .groupBy("node", F.col("root").alias("parent"))
+        .agg((F.min("depth") + 1).alias("length"))
     )
+    pending = _in_blocks(shortcuts, block_links)
+    split = materialize(pending.where("pieces > 1"))
 
     reached = nodes.where("is_source").selectExpr(
         "node", "0L AS hops", "node AS source", "true AS is_new"
     )
-    while counts["pending"]:
-        frontier = reached.where("is_new")
-        offers = lookup(shortcuts, frontier, {"node": "root"}, "inner").selectExpr(
-            "node", "hops + length AS hops", "source", "is_new"
-        )
+    while True:
+        offers = _search_blocks(pending, reached.where("is_new").drop("is_new"))
         reached, counts = materialize_with_metrics(
             reached.withColumn("is_new", F.lit(False))
-            .union(offers)
+            .union(offers.withColumn("is_new", F.lit(True)))
             .groupBy("node")
             .agg(F.min(F.struct("hops", "source", "is_new")).alias("best"))
             .select("node", "best.*"),
-            pending=F.count_if("is_new"),
+            improved=F.count_if("is_new"),
         )
+        if not counts["improved"] or split.isEmpty():
+            break
+        pending = split
     return lookup(chains, reached, {"node": "root"}, "inner").selectExpr(
         "node", "hops + depth AS hops", "source"
     )

@@ -2,6 +2,9 @@
 
 from random import Random
 
+import pytest
+
+from plantledger.operators import graph
 from plantledger.operators.graph import connected_groups, follow_to_root, nearest_source
 from tests.support import frame, tuples
 
@@ -24,7 +27,8 @@ def test_follow_to_root(scattered):
     assert tuples(found) == [(node, *walk(node)) for node in sorted(parents)]
 
 
-def test_nearest_source(spark):
+@pytest.mark.parametrize("block_links", [1000, 15])
+def test_nearest_source(spark, block_links):
     random = Random(2)
     links = [(node, node - 1) for node in range(1, 70)] + [(0, 69), (70, 70), (71, None)]
     links += [(random.randrange(60, 160), random.randrange(60, 170)) for _ in range(150)]
@@ -37,10 +41,29 @@ def test_nearest_source(spark):
         reached = reached | frontier
 
     rows = [(node, parent, node in sources) for node, parent in links * 2]
-    found = nearest_source(frame(spark, "node int, parent int, is_source boolean", rows))
+    table = frame(spark, "node int, parent int, is_source boolean", rows)
+    found = nearest_source(table, block_links)
     assert tuples(found) == sorted((node, *nearest) for node, nearest in reached.items())
 
 
+@pytest.mark.parametrize("step", [2, 5000])
+def test_a_long_chain_of_nodes_with_two_parents_takes_few_passes(spark, monkeypatch, step):
+    """The second parent is the node before the first, or one that nothing reaches."""
+    name = dict(enumerate(Random(4).sample(range(10**6), 6000), start=-5000))
+    rows = [(name[n], name[n - back], False) for n in range(1, 1000) for back in (1, step)]
+    rows += [(name[n], None, n == 0) for n in range(-5000, 1)]
+    store, passes = graph.materialize_with_metrics, []
+
+    def counted(table, **metrics):
+        passes.append(metrics)
+        return store(table, **metrics)
+
+    monkeypatch.setattr(graph, "materialize_with_metrics", counted)
+    found = nearest_source(frame(spark, "node int, parent int, is_source boolean", rows))
+    expected = [(name[n], n // step + n % step, name[0]) for n in range(1000)]
+    assert tuples(found) == sorted(expected) and len(passes) < 50
+
+
 def test_connected_groups(spark):
     random = Random(3)
     path = random.sample(range(120), 120)
