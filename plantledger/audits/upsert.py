@@ -7,7 +7,7 @@ from plantledger.functions.columns import total
 from plantledger.functions.text import trimmed
 from plantledger.operators.intervals import Timeline
 from plantledger.operators.joins import lookup
-from plantledger.operators.merge import IS_INSERT, plan_upsert
+from plantledger.operators.merge import IS_INSERT, matched_rows, plan_upsert
 from plantledger.rules.codes import event_month
 from plantledger.rules.costing import with_actual_cost
 from plantledger.rules.fields import effective_plant
@@ -19,6 +19,7 @@ from plantledger.rules.messages import (
     latest_versions,
 )
 from plantledger.sources.schemas import COST_USD, VERSION_TIME
+from plantledger.sources.scratch import materialize
 
 
 def with_ledger_state(messages: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -64,12 +65,12 @@ def cost_impact(messages: DataFrame, ledger: DataFrame, rates: Timeline) -> Data
     """
     offers = current_transactions(messages).withColumn("plant", effective_plant())
     booking = F.struct("plant", event_month(), F.col(COST_USD).alias("usd"))
-    changes = plan_upsert(
-        ledger.select("id", F.col(VERSION_TIME).alias("stored_time"), booking.alias("old")),
-        with_actual_cost(offers, rates).select("id", VERSION_TIME, booking.alias("new")),
-        "id",
-        F.col(VERSION_TIME) > F.col("stored_time"),
+    stored = ledger.select("id", F.col(VERSION_TIME).alias("stored_time"), booking.alias("old"))
+    offers = materialize(
+        with_actual_cost(offers, rates).select("id", VERSION_TIME, booking.alias("new"))
     )
+    is_newer = F.col(VERSION_TIME) > F.col("stored_time")
+    changes = plan_upsert(matched_rows(stored, offers, "id"), offers, "id", is_newer)
     effects = changes.selectExpr(
         f"stack(2, if({IS_INSERT}, 'inserted', 'replacing'), new, 'replaced', old) AS (effect, row)"
     )

@@ -1,7 +1,8 @@
 """Repairs of stored rows, which the upsert never revisits unless a newer message arrives.
 
 Each job publishes the whole corrected ledger under ``<target>/ledger`` and returns an account of
-what it changed. The input may be that ledger's current version, which stays readable.
+what it changed. The input may be that ledger's current version, which stays readable; its rows
+then keep their origin, so a stream can go on correcting them.
 """
 
 from datetime import datetime
@@ -13,7 +14,7 @@ from plantledger.functions.columns import any_of, differs, total
 from plantledger.operators.intervals import Timeline
 from plantledger.operators.joins import lookup
 from plantledger.operators.layout import clustered
-from plantledger.plans.ledger import REPORTING_ORDER, Ledger
+from plantledger.plans.ledger import REPORTING_ORDER, STORED, Ledger
 from plantledger.rules.codes import event_month
 from plantledger.rules.costing import with_costs, with_rates
 from plantledger.rules.enrichment import one_row_per_plant
@@ -35,9 +36,13 @@ _SURVIVOR_ORDER = (VERSION_TIME, WRITE_TIME, "txn_qty", COST_USD)
 _DOLLAR_COLUMNS = (*(price.usd for price in PRICES), COST_USD)
 
 
+def _published(rows: DataFrame, target: str) -> Ledger:
+    return Ledger(rows.sparkSession, f"{target}/ledger")
+
+
 def _publish_corrected(rows: DataFrame, target: str) -> None:
     with wide_rows(rows.sparkSession):
-        Ledger(rows.sparkSession, f"{target}/ledger").open_with(rows)
+        _published(rows, target).open_with(rows)
 
 
 def control_totals(ledger: DataFrame) -> DataFrame:
@@ -53,10 +58,12 @@ def control_totals(ledger: DataFrame) -> DataFrame:
 def recluster(ledger: DataFrame, target: str) -> DataFrame:
     """Publish the rows unchanged, ordered by plant and part; return the copy's control totals.
 
-    This also merges the small files that many incremental loads leave.
+    This also merges the small files that many incremental loads leave, and drops the rows that
+    they replaced, which readers have to filter out until then.
     """
-    published = Ledger(ledger.sparkSession, f"{target}/ledger")
-    return control_totals(published.open_with(clustered(ledger, REPORTING_ORDER)))
+    published = _published(ledger, target)
+    ordered = clustered(published.with_origin(ledger), REPORTING_ORDER)
+    return control_totals(published.open_with(ordered))
 
 
 def _with_surplus_flag(ledger: DataFrame) -> DataFrame:
@@ -69,7 +76,7 @@ def _with_surplus_flag(ledger: DataFrame) -> DataFrame:
         .selectExpr("id", "best._place AS _survivor")
     )
     return lookup(placed, survivors, ["id"]).selectExpr(
-        *LEDGER.names, "coalesce(_place != _survivor, false) AS is_surplus"
+        *STORED.names, "coalesce(_place != _survivor, false) AS is_surplus"
     )
 
 
@@ -79,9 +86,9 @@ def repair_duplicates(ledger: DataFrame, target: str) -> DataFrame:
     The ledger must come straight from Parquet files. One pass over it writes both tables.
     """
     spark = ledger.sparkSession
-    repaired = Ledger(spark, f"{target}/ledger")
+    repaired = _published(ledger, target)
     archive = PublishedTable(spark, f"{target}/removed_rows")
-    flagged = _with_surplus_flag(ledger)
+    flagged = _with_surplus_flag(repaired.with_origin(ledger))
     with wide_rows(spark), written_apart(flagged, "is_surplus", target) as (surplus, others):
         # The archive comes first, so that no row is ever in neither table.
         archive.append_folder(archive.adopt(surplus), LEDGER)
@@ -101,6 +108,7 @@ def restate_rates(
     ledger: DataFrame, rates: Timeline, target: str, written_at: datetime
 ) -> DataFrame:
     """Reprice every row with the given rates; return the new values of the rows that change."""
+    ledger = _published(ledger, target).with_origin(ledger)
     stored = F.struct(*_DOLLAR_COLUMNS, LOCAL_COST)
     repriced = with_costs(with_rates(ledger.withColumn("_stored", stored), rates))
     changes = any_of(differs(column, f"_stored.{column}") for column in _DOLLAR_COLUMNS)
@@ -121,6 +129,7 @@ def refresh_hierarchy(
 
     Rows of a plant that the hierarchy no longer lists stay as they are.
     """
+    ledger = _published(ledger, target).with_origin(ledger)
     current = one_row_per_plant(plants).select("gsdb", F.struct(*PLANT_ATTRIBUTES).alias("_new"))
     new_values = {column: F.col(f"_new.{name}") for name, column in PLANT_COLUMNS.items()}
     changes = F.isnotnull("_new") & any_of(differs(*pair) for pair in new_values.items())

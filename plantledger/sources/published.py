@@ -1,21 +1,20 @@
 """Parquet output that readers see whole or not at all.
 
 Each write goes to a folder of its own under ``data/``. It becomes visible when a numbered list of
-the table's folders and files appears under ``versions/``. Nothing is overwritten, so a failed write
-harms no reader and earlier versions stay readable. A table has one writer at a time.
+the table's folders appears under ``versions/``. Nothing is overwritten, so a failed write harms no
+reader and earlier versions stay readable. A table has one writer at a time.
 """
 
 import json
 from bisect import bisect_left
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import count
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from plantledger.session import default_settings
@@ -23,13 +22,16 @@ from plantledger.sources.files import Location
 
 Properties = Mapping[str, Any]
 
+# SQL for the folder that holds a row just read from a table, named as a ``Version`` names it.
+FOLDER_OF_ROW = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+
 # A task that may keep more files open than it needs does not have to sort its rows by file.
 _WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. Its paths are folders or single files below the data folder."""
+    """One state of a table. Its paths are folders below the data folder."""
 
     number: int
     paths: Sequence[str]
@@ -37,11 +39,6 @@ class Version:
     properties: Properties
 
 
-def file_of_row() -> Column:
-    """The file that holds a row just read from a table, named as a ``Version`` would name it."""
-    return F.substring_index("_metadata.file_path", "/", -2)
-
-
 class PublishedTable:
     """A table at a folder, replaced or extended one version at a time."""
 
@@ -76,28 +73,30 @@ class PublishedTable:
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the latest."""
         version = version or self.current()
-        paths = [f"{self._data}/{path}" for path in version.paths]
-        return self._spark.read.schema(version.schema).parquet(*paths)
-
-    def without(self, version: Version, files: Collection[str]) -> Version:
-        """What remains of a version when these files are left out."""
-        split = {file.partition("/")[0] for file in files}
-        paths = [
-            piece
-            for path in version.paths
-            for piece in (self._files_in(path) if path in split else [path])
-        ]
-        return replace(version, paths=sorted(set(paths) - set(files)))
+        return self.read_folders(version.paths, version.schema)
 
-    def write(self, rows: DataFrame, label: str = "rows") -> str:
-        """Write a new folder whose name starts with the label. No reader sees it yet."""
-        folder = f"{label}-{uuid4().hex}"
+    def read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(*(f"{self._data}/{f}" for f in folders))
+
+    def as_sql(self, folders: Sequence[str]) -> str:
+        """The folders as a relation that plain SQL can select from."""
+        return f"parquet.`{Location(self._spark, self._data).qualified()}/{{{','.join(folders)}}}`"
+
+    @staticmethod
+    def new_folder(label: str) -> str:
+        return f"{label}-{uuid4().hex}"
+
+    def write_folder(self, rows: DataFrame, folder: str) -> str:
         rows.write.parquet(f"{self._data}/{folder}")
         return folder
 
+    def write(self, rows: DataFrame, label: str = "rows") -> str:
+        """Write a new folder whose name starts with the label. No reader sees it yet."""
+        return self.write_folder(rows, self.new_folder(label))
+
     def adopt(self, written: Location, label: str = "rows") -> str:
         """Like ``write``, but move in a folder that is already written."""
-        folder, data = f"{label}-{uuid4().hex}", Location(self._spark, self._data)
+        folder, data = self.new_folder(label), Location(self._spark, self._data)
         data.make_folder()
         written.move_to(data / folder)
         return folder
@@ -122,10 +121,6 @@ class PublishedTable:
         """Replace the table's rows."""
         return self.commit(self.latest(), [self.write(rows)], rows.schema, properties)
 
-    def append(self, rows: DataFrame, properties: Properties | None = None) -> Version:
-        """Add rows to the table."""
-        return self.append_folder(self.write(rows), rows.schema, properties)
-
     def append_folder(
         self, folder: str, schema: StructType, properties: Properties | None = None
     ) -> Version:
@@ -137,22 +132,15 @@ class PublishedTable:
     def read_appended(self) -> DataFrame:
         """The rows that were appended last."""
         version = self.current()
-        return self.read(replace(version, paths=version.paths[-1:]))
+        return self.read_folders(version.paths[-1:], version.schema)
 
     def superseded(self, keep_versions: int) -> list[str]:
         """The folders that only versions before the last few use, for a retention job to clear."""
         latest = self.latest()
-        used = [
-            {path.partition("/")[0] for path in self.version(number).paths}
-            for number in range(latest.number if latest else 0, 0, -1)
-        ]
+        used = [self.version(n).paths for n in range(latest.number if latest else 0, 0, -1)]
         needed = set().union(*used[: max(keep_versions, 1)])
         return [f"{self._data}/{folder}" for folder in sorted(set().union(*used) - needed)]
 
-    def _files_in(self, folder: str) -> list[str]:
-        names = Location(self._spark, f"{self._data}/{folder}").children()
-        return [f"{folder}/{name}" for name in names if name.endswith(".parquet")]
-
     def _listing(self, number: int) -> Location:
         return self._versions / f"{number:010d}.json"
 

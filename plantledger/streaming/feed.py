@@ -58,7 +58,7 @@ class StuckMessages(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
-        self._open = FoldedTable(spark, f"{target}/open_ids", self._still_open)
+        self._open = FoldedTable(spark, f"{target}/open_ids", last_written(["id"]))
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         status, plant = trimmed("status").alias("status"), effective_plant().alias("plant")
@@ -80,8 +80,4 @@ class StuckMessages(StreamJob):
         return {"open_ids": self._open.writer(states)}
 
     def result(self) -> DataFrame:
-        return self._open.read()
-
-    @staticmethod
-    def _still_open(entries: DataFrame) -> DataFrame:
-        return last_written(["id"])(entries).where(F.col("status").isin(*_STUCK_STATUSES))
+        return self._open.read().where(F.col("status").isin(*_STUCK_STATUSES))

@@ -11,10 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from plantledger.session import default_settings
 from plantledger.sources.schemas import DELIVERY_KEY, MESSAGES
-from plantledger.sources.scratch import tracked_scratch
+from plantledger.sources.scratch import scratch_scope, tracked_scratch
 
 T = TypeVar("T")
 
+BATCH_BYTES = 1 << 30
+
 # What it takes to tell which delivery a message is, whether it counts, and for which plant.
 BASIC_COLUMNS = (
     *DELIVERY_KEY,
@@ -34,13 +36,10 @@ _STATE_SETTINGS = {
 }
 
 
-def read_feed(
-    spark: SparkSession, folder: str, files_per_batch: int = 1_000, names: str = "*"
-) -> DataFrame:
+def read_feed(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The Parquet files of messages that land in a folder, or in its partitions, as a stream."""
     options = {
-        "maxFilesPerTrigger": files_per_batch,
-        "pathGlobFilter": names,
+        "maxBytesPerTrigger": batch_bytes,
         # By default, a file that lands with a date a week before the newest one's is skipped.
         "maxFileAge": "36500d",
     }
@@ -68,6 +67,8 @@ class StreamJob(ABC):
 
     # The message columns that the job reads.
     columns: tuple[str, ...] = tuple(MESSAGES.names)
+    # A job whose plan holds master data is started anew this often, to read them again.
+    restart_after: timedelta = timedelta.max
 
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
@@ -93,14 +94,23 @@ class StreamJob(ABC):
 
     def run(self, feed: DataFrame, **trigger: Any) -> None:
         """``start`` and wait. If one of the job's queries fails, the others are stopped."""
-        queries = self.start(feed, **trigger)
+        is_finished = False
+        while not is_finished:
+            with scratch_scope():
+                is_finished = self._wait(self.start(feed, **trigger))
+
+    def catch_up(self, feed: DataFrame) -> None:
+        """Process all that has arrived, then stop."""
+        self.run(feed, availableNow=True)
+
+    def _wait(self, queries: list[StreamingQuery]) -> bool:
+        """True if the queries ended by themselves, False if they were stopped for a restart."""
+        due = time.monotonic() + self.restart_after.total_seconds()
         try:
             while not all([query.awaitTermination(timeout=1) for query in queries]):
-                continue
+                if time.monotonic() >= due and all(query.lastProgress for query in queries):
+                    return False
+            return True
         finally:
             for query in queries:
                 query.stop()
-
-    def catch_up(self, feed: DataFrame) -> None:
-        """Process all that has arrived, then stop."""
-        self.run(feed, availableNow=True)

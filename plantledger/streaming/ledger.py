@@ -4,32 +4,30 @@ from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from plantledger.operators.joins import lookup
 from plantledger.operators.layout import packed, unpacked
-from plantledger.operators.ranking import greatest_per_key
 from plantledger.plans.config import RunConfig
 from plantledger.plans.ledger import Ledger
 from plantledger.plans.rows import RowBuilder
 from plantledger.plans.staging import MASTER_STAGES, stage_run
 from plantledger.rules.fields import with_join_keys
-from plantledger.rules.messages import VERSION_ORDER, accepted, latest_versions
+from plantledger.rules.messages import accepted, latest_versions
 from plantledger.session import run_together
 from plantledger.sources.schemas import DELIVERY_KEY
 from plantledger.sources.scratch import materialize, scratch_scope
 from plantledger.sources.staging_area import StagingArea
 from plantledger.sources.tables import Source, open_sources, read_ledger
 from plantledger.streaming.job import StreamJob, refreshed
-from plantledger.streaming.tables import BATCH, FoldedTable
+from plantledger.streaming.tables import BATCH
 
 
 class LedgerStream(StreamJob):
     """Enriches each batch and upserts it into ``<target>/ledger``, opened with ``txn_ledger``.
 
     Of an id's messages the newest version counts and, of that, the latest load, in whatever order
-    they arrive. The master data at ``source`` is staged again every ``refresh_after``.
+    they arrive. Each written row records its load, so the job needs no state besides the ledger.
+    The master data at ``source`` is staged again every ``refresh_after``.
     """
 
     def __init__(
@@ -42,7 +40,6 @@ class LedgerStream(StreamJob):
         super().__init__(spark, target)
         self.ledger = Ledger(spark, f"{target}/ledger")
         self._source = source
-        self._seen = FoldedTable(spark, f"{target}/seen_versions", latest_versions)
         self._staging = StagingArea(spark, f"{target}/staging")
         self._builder = refreshed(self._stage_master_data, refresh_after)
 
@@ -55,13 +52,10 @@ class LedgerStream(StreamJob):
         if version and version.properties.get(BATCH, -1) >= batch_id:
             return
         with scratch_scope():
-            jobs = {"messages": partial(self._receive, batch, batch_id), "builder": self._builder}
+            jobs = {"messages": partial(self._receive, batch), "builder": self._builder}
             keyed, builder = run_together(self.spark, jobs).values()
-            # A copy of a message from an earlier batch loses the tie, and is not written again.
-            order = [*VERSION_ORDER, -F.col(BATCH)]
-            newest = greatest_per_key(self._seen.history(["id"]), ["id"], order)
             self.ledger.upsert(
-                lookup(keyed, newest.where(F.col(BATCH) == batch_id).select("id"), ["id"], "semi"),
+                keyed,
                 keyed,
                 builder,
                 datetime.now(UTC),
@@ -73,11 +67,10 @@ class LedgerStream(StreamJob):
     def result(self) -> DataFrame:
         return self.ledger.read_with_action(read_ledger(self.spark, self._source))
 
-    def _receive(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Note the batch's newest message of each id as seen, and return it with its join keys."""
-        arrived = materialize(unpacked(latest_versions(packed(batch, DELIVERY_KEY))))
-        self._seen.append(arrived.select(*DELIVERY_KEY), batch_id)
-        return with_join_keys(arrived)
+    @staticmethod
+    def _receive(batch: DataFrame) -> DataFrame:
+        """The batch's newest message of each id, with its join keys."""
+        return with_join_keys(materialize(unpacked(latest_versions(packed(batch, DELIVERY_KEY)))))
 
     def _stage_master_data(self) -> RowBuilder:
         sources, config = open_sources(self.spark, self._source), RunConfig(datetime.now(UTC))

@@ -1,58 +1,41 @@
 """Backfilling a streaming job from a table of past messages."""
 
-from functools import partial
-from math import ceil
-from posixpath import basename
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantledger.session import run_together
-from plantledger.sources.files import Location
+from plantledger.session import default_settings
 from plantledger.sources.schemas import DELIVERY_KEY
 from plantledger.sources.scratch import scratch_folder
-from plantledger.sources.tables import Source, open_sources
-from plantledger.streaming.job import StreamJob, read_feed
-
-_BATCHES = 3
+from plantledger.sources.tables import Source, read_messages
+from plantledger.streaming.job import BATCH_BYTES, StreamJob, read_feed
 
+_DELIVERIES = 3
+_ROWS_PER_FILE = 250_000
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": str(_DELIVERIES + 1)}
 
-def _from_own_files(job: StreamJob, folder: str, files: list[str]) -> None:
-    """Try the job on one file, then let it resume with all the others."""
-    job.catch_up(read_feed(job.spark, folder, names=basename(files[0])))
-    job.catch_up(read_feed(job.spark, folder, ceil((len(files) - 1) / (_BATCHES - 1))))
 
+def replay(job: StreamJob, source: Source, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Feed all of the source's messages to a new job and return its result.
 
-def _from_copies(job: StreamJob, messages: DataFrame) -> None:
-    """Cut the messages into deliveries, and let the job resume as each one lands."""
+    However the table is laid out, one scan deals the columns that the job reads into three
+    deliveries of small files. They land one after the other, and the job stops and resumes between
+    them. It takes each in batches of at most ``batch_bytes``, or of one file.
+    """
+    messages = read_messages(job.spark, source).selectExpr(*job.columns)
+    dealt = messages.withColumn("delivery", F.pmod(F.xxhash64(*DELIVERY_KEY), _DELIVERIES))
     folder = scratch_folder(job.spark)
+    waiting, landing = folder / "waiting", folder / "landing"
+    with default_settings(job.spark, _WRITE_UNSORTED):
+        writer = dealt.write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+        writer.parquet(waiting.path, partitionBy="delivery")
 
-    def pack(number: int) -> Location:
-        delivery = folder / f"delivery-{number}"
-        rows = messages.where(F.pmod(F.xxhash64(*DELIVERY_KEY), _BATCHES) == number)
-        rows.selectExpr(*job.columns).write.parquet(delivery.path)
-        return delivery
-
-    waiting = run_together(job.spark, {str(n): partial(pack, n) for n in range(_BATCHES)})
-    landing = folder / "landing"
     landing.make_folder()
-    feed = read_feed(job.spark, f"{landing.path}/*")
-    for name, delivery in waiting.items():
-        delivery.move_to(landing / name)
+    feed = read_feed(job.spark, f"{landing.path}/*", batch_bytes)
+    for number in range(_DELIVERIES):
+        delivery = waiting / f"delivery={number}"
+        if not delivery.exists():
+            messages.limit(0).write.parquet(delivery.path)
+        delivery.move_to(landing / str(number))
         job.catch_up(feed)
-
-
-def replay(job: StreamJob, source: Source) -> DataFrame:
-    """Feed all of the source's messages to a new job and return its result.
-
-    They arrive unchanged in several batches, in no particular order, and the job stops and resumes
-    on the way. A table of enough files is streamed where it lies; any other is copied first.
-    """
-    sources = open_sources(job.spark, source)
-    messages, folder = sources["txn_messages"], sources.path_of("txn_messages")
-    files = messages.inputFiles()
-    if folder and len(files) >= _BATCHES:
-        _from_own_files(job, folder, files)
-    else:
-        _from_copies(job, messages)
+    folder.remove()
     return job.result()

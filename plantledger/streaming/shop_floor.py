@@ -13,24 +13,10 @@ from plantledger.rules.fields import effective_plant
 from plantledger.rules.messages import accepted
 from plantledger.sources.schemas import VERSION_TIME
 from plantledger.streaming.job import BASIC_COLUMNS, StreamJob
+from plantledger.streaming.state import first_sightings
 from plantledger.streaming.tables import FoldedTable, summed
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """In update mode, each distinct row once: in the batch in which it first occurs.
-
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregation combines them
-    before the shuffle, and the batch's timestamp, which a replay keeps, tells new rows from old.
-    """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
-
-
 class ScrapAlerts(StreamJob):
     """Counts each plant's scrap and production bookings over a day that slides by six hours.
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from plantledger.operators.joins import lookup
 from plantledger.operators.ranking import greatest_per_key
-from plantledger.sources.published import PublishedTable
+from plantledger.sources.published import Properties, PublishedTable, Version
 
 BATCH = "batch_id"
+_SIZES = "batches_per_folder"
 
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -28,8 +28,9 @@ def summed(keys: Sequence[str], figures: Sequence[str]) -> Fold:
 class FoldedTable:
     """The entries of all batches, which ``fold`` reduces to the current rows when read.
 
-    A batch therefore writes only what it changes. Every ``compact_every`` batches the entries are
-    replaced by their fold, so that reads stay cheap.
+    A batch therefore writes only what it changes, and reads nothing. ``compact_every`` folders that
+    hold equally many batches are replaced by their fold, so an entry is rewritten only a
+    logarithmic number of times. The fold must not drop rows that cancel earlier ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str, fold: Fold, compact_every: int = 100):
@@ -42,36 +43,43 @@ class FoldedTable:
         version = self._table.latest()
         if version and version.properties[BATCH] >= batch_id:
             return False
-        if version and len(version.paths) >= self.compact_every:
-            folded = self._stamped(self.read(), version.properties[BATCH])
-            self._table.publish(folded, version.properties)
-        self._table.append(self._stamped(rows, batch_id), {BATCH: batch_id})
+        version = version and self._compacted(version)
+        sizes = version.properties[_SIZES] if version else []
+        self._replace_last(version, 0, rows, {BATCH: batch_id, _SIZES: [*sizes, 1]})
         return True
 
     def read(self) -> DataFrame:
         return self._fold(self._table.read()).drop(BATCH)
 
-    def last_batch(self) -> DataFrame:
-        """The entries that were appended last."""
-        return self._table.read_appended()
-
-    def history(self, keys: Sequence[str]) -> DataFrame:
-        """The entries of all batches for the keys that occur in the last one."""
-        return lookup(self._table.read(), self.last_batch().select(*keys).distinct(), keys, "semi")
-
     def entries(self) -> DataFrame:
         return self._table.read()
 
     def writer(self, updates: DataFrame, prepare: Fold = lambda rows: rows) -> DataStreamWriter:
-        """Append each batch of a streaming aggregation's updated rows, after ``prepare``."""
+        """Append the rows that each batch of a stateful stream updates, after ``prepare``."""
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            if not self.append(prepare(batch), batch_id):
-                # Spark saves a batch's state only if its rows are consumed, also in a replay.
-                batch.write.format("noop").mode("append").save()
+            rows = prepare(batch)
+            if not self.append(rows, batch_id):
+                # Spark builds the state of a repeated batch anew, and the table has to match that.
+                version = self._table.current()
+                if version.properties[BATCH] != batch_id:
+                    raise ValueError(f"the table is ahead of the stream's batch {batch_id}")
+                self._replace_last(version, 1, rows, version.properties)
 
         return updates.writeStream.outputMode("update").foreachBatch(write)
 
-    @staticmethod
-    def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+    def _compacted(self, version: Version) -> Version:
+        count, sizes = self.compact_every, version.properties[_SIZES]
+        if sizes[-count:] != sizes[-1:] * count:
+            return version
+        folded = self._fold(self._table.read_folders(version.paths[-count:], version.schema))
+        properties = {**version.properties, _SIZES: [*sizes[:-count], sum(sizes[-count:])]}
+        return self._compacted(self._replace_last(version, count, folded, properties))
+
+    def _replace_last(
+        self, version: Version | None, count: int, rows: DataFrame, properties: Properties
+    ) -> Version:
+        kept = version.paths[: len(version.paths) - count] if version else []
+        rows = rows.withColumn(BATCH, F.lit(properties[BATCH]).cast("bigint"))
+        folders = [*kept, self._table.write(rows)]
+        return self._table.commit(version, folders, rows.schema, properties)

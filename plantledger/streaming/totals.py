@@ -12,26 +12,26 @@ from plantledger.functions.decimals import minus, times_quantity
 from plantledger.rules.codes import PRODUCTION, rule_is
 from plantledger.rules.costing import rates_in_force, with_actual_cost
 from plantledger.rules.fields import effective_plant, with_typed_values
-from plantledger.rules.messages import VERSION_ORDER, accepted, latest_versions
+from plantledger.rules.messages import VERSION_ORDER, accepted
 from plantledger.rules.standards import BUDGET_CUTOVER, with_standards_in_hours
 from plantledger.sources.schemas import (
     ACTUAL_PRICE,
     BUDGET_STANDARD,
     COST_USD,
     CURRENT_STANDARD,
-    DELIVERY_KEY,
     EVENT_DATE,
     VERSION_TIME,
 )
 from plantledger.sources.tables import Source, open_sources
-from plantledger.streaming.job import BASIC_COLUMNS, StreamJob, refreshed
-from plantledger.streaming.tables import BATCH, FoldedTable, summed
+from plantledger.streaming.job import BASIC_COLUMNS, StreamJob
+from plantledger.streaming.state import replacements
+from plantledger.streaming.tables import FoldedTable, summed
 
 
 class CorrectedTotals(StreamJob):
     """Counts (``txns``) and sums ``figures`` by ``group`` over the newest version of each id.
 
-    A narrow table remembers what each version contributes. For the ids in a batch, the totals
+    Keyed state remembers what each id contributes. If a batch has a newer version, the totals
     receive the new contribution and the reversal of the old one, which may be in another group.
     """
 
@@ -40,33 +40,24 @@ class CorrectedTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
-        self._versions = FoldedTable(spark, f"{target}/contributions", latest_versions)
-        self._totals = FoldedTable(spark, f"{target}/totals", self._net)
+        self._totals = FoldedTable(spark, f"{target}/totals", self._sum)
 
     @abstractmethod
     def measure(self, messages: DataFrame) -> DataFrame:
         """Add the group and figure columns, and whether the message ``counts`` at all."""
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        messages = accepted(feed.selectExpr(*self.columns))
-        return {"totals": messages.writeStream.foreachBatch(self.process)}
+        contribution = F.when(F.col("counts"), F.struct(*self.group, *self.figures))
+        measured = self.measure(accepted(feed.selectExpr(*self.columns)))
+        changes = replacements(measured.withColumn("adds", contribution), VERSION_ORDER, "adds")
+        return {"totals": self._totals.writer(changes, self._corrections)}
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in one batch of accepted messages. Repeating it changes nothing."""
-        contribution = F.when(F.col("counts"), F.struct(*self.group, *self.figures)).alias("adds")
-        measured = self.measure(latest_versions(batch)).select(*DELIVERY_KEY, contribution)
-        self._versions.append(measured, batch_id)
+    def result(self) -> DataFrame:
+        return self._totals.read().where("txns > 0")
 
-        version = F.struct(*VERSION_ORDER, "adds")
-        swaps = F.stack(F.lit(2), F.lit(1), "now.adds", F.lit(-1), "before.adds")
+    def _corrections(self, changes: DataFrame) -> DataFrame:
         corrections = (
-            self._versions.history(["id"])
-            .groupBy("id")
-            .agg(
-                F.max(version).alias("now"),
-                F.max(F.when(F.col(BATCH) < batch_id, version)).alias("before"),
-            )
-            .select(swaps.alias("txns", "adds"))
+            changes.selectExpr("stack(2, 1, now, -1, before) AS (txns, adds)")
             .where(F.isnotnull("adds"))
             .select("txns", "adds.*")
         )
@@ -74,17 +65,11 @@ class CorrectedTotals(StreamJob):
             name: F.when(F.col("txns") > 0, F.col(name)).otherwise(-F.col(name))
             for name in self.figures
         }
-        self._totals.append(self._sum(corrections.withColumns(signed)), batch_id)
-
-    def result(self) -> DataFrame:
-        return self._totals.read()
+        return self._sum(corrections.withColumns(signed))
 
     def _sum(self, entries: DataFrame) -> DataFrame:
         return summed(self.group, ["txns", *self.figures])(entries)
 
-    def _net(self, entries: DataFrame) -> DataFrame:
-        return self._sum(entries).where("txns > 0")
-
 
 class HourlyPlantCost(CorrectedTotals):
     """Dollar cost per plant and hour. The rates at ``source`` are read again every hour."""
@@ -92,15 +77,15 @@ class HourlyPlantCost(CorrectedTotals):
     columns = (*BASIC_COLUMNS, EVENT_DATE, "txn_qty", ACTUAL_PRICE.amount, ACTUAL_PRICE.currency)
     group = ("plant", "hour_start")
     figures = ("unpriced", "cost_usd")
+    restart_after = timedelta(hours=1)
 
     def __init__(self, spark: SparkSession, target: str, source: Source):
         super().__init__(spark, target)
-        self._rates = refreshed(
-            lambda: rates_in_force(open_sources(spark, source)["fx_rates"]), timedelta(hours=1)
-        )
+        self._source = source
 
     def measure(self, messages: DataFrame) -> DataFrame:
-        return with_actual_cost(messages, self._rates()).withColumns(
+        rates = rates_in_force(open_sources(self.spark, self._source)["fx_rates"])
+        return with_actual_cost(messages, rates).withColumns(
             {
                 "counts": F.isnotnull(VERSION_TIME),
                 "plant": effective_plant(),

@@ -13,10 +13,11 @@ from plantledger.operators.joins import lookup
 from plantledger.operators.ordered import ordered_scan
 from plantledger.rules.codes import RECEIPT, SHIPMENT, rule_is
 from plantledger.rules.messages import accepted
+from plantledger.sources.files import Location
 from plantledger.sources.schemas import VERSION_TIME
-from plantledger.sources.scratch import scratch_scope
+from plantledger.sources.scratch import materialize, scratch_scope
 from plantledger.streaming.job import BASIC_COLUMNS, StreamJob
-from plantledger.streaming.tables import BATCH, FoldedTable, last_written
+from plantledger.streaming.tables import FoldedTable, last_written
 
 _CONSIGNMENT = ("notice", "part_base")
 _SHIPMENT_KEY = ("id", "shipped_at", *_CONSIGNMENT)
@@ -65,7 +66,9 @@ def match_receipts(shipments: DataFrame, receipts: DataFrame, reach: int) -> Dat
 class TransitMatching(StreamJob):
     """Keeps, for each shipment, the receipts of its notice and part that follow ``within`` time.
 
-    A batch matches again only the shipments that its own shipments and receipts can affect.
+    A batch matches again only the shipments that its own shipments and receipts can affect. It
+    finds them in ``<target>/legs``, a plain table partitioned by periods of that length, of which
+    it reads only the periods next to its own rows. A stream-stream join would form all pairs.
     """
 
     columns = (*BASIC_COLUMNS, "adv_shipping_notice_num", "part_base_num")
@@ -73,7 +76,7 @@ class TransitMatching(StreamJob):
     def __init__(self, spark: SparkSession, target: str, within: timedelta = timedelta(days=14)):
         super().__init__(spark, target)
         self._reach = microseconds(within)
-        self._legs = FoldedTable(spark, f"{target}/legs", lambda legs: legs.drop(BATCH).distinct())
+        self._legs = Location(spark, f"{target}/legs")
         self._matches = FoldedTable(spark, f"{target}/matches", last_written(_SHIPMENT_KEY))
 
     def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
@@ -93,18 +96,26 @@ class TransitMatching(StreamJob):
 
     def process(self, legs: DataFrame, batch_id: int) -> None:
         """Take in one batch of shipments and receipts. Repeating it changes nothing."""
-        self._legs.append(legs.distinct(), batch_id)
-        affected = (
-            self._legs.last_batch()
-            .groupBy(*_CONSIGNMENT)
-            .agg((F.min("at") - self._reach).alias("since"), F.max("at").alias("until"))
-        )
-        is_near = F.col("at").between(F.col("since"), F.col("until") + self._reach)
-        near = lookup(self._legs.entries(), affected, _CONSIGNMENT, "inner", where=is_near)
-        shipments = near.where("is_shipment AND at <= until").select(*_CONSIGNMENT, "id", "at")
         with scratch_scope():
+            legs = materialize(legs.distinct())
+            # A repeated batch adds its rows twice, and matching counts distinct ones.
+            dated = legs.withColumn("period", floor_div("at", self._reach))
+            dated.hint("rebalance", "period").write.parquet(self._legs.path, "append", "period")
+            affected = legs.groupBy(*_CONSIGNMENT).agg(
+                (F.min("at") - self._reach).alias("since"), F.max("at").alias("until")
+            )
+            is_near = F.col("at").between(F.col("since"), F.col("until") + self._reach)
+            near = lookup(self.legs_around(dated), affected, _CONSIGNMENT, "inner", where=is_near)
+            shipments = near.where("is_shipment AND at <= until").select(*_CONSIGNMENT, "id", "at")
             matches = match_receipts(shipments, near.where("NOT is_shipment"), self._reach)
             self._matches.append(matches, batch_id)
 
+    def legs_around(self, dated: DataFrame) -> DataFrame:
+        """The stored legs of these rows' periods and their neighbors; the calendar bounds those."""
+        periods = dated.selectExpr("explode(sequence(period - 1, period + 1))").distinct().collect()
+        folders = (self._legs / f"period={period}" for (period,) in periods)
+        reader = self.spark.read.schema(dated.drop("period").schema)
+        return reader.parquet(*(folder.path for folder in folders if folder.exists()))
+
     def result(self) -> DataFrame:
         return self._matches.read()

@@ -10,9 +10,9 @@ from plantledger.plans import maintenance
 from plantledger.plans.config import RunConfig
 from plantledger.plans.ledger import REPORTING_ORDER, Ledger
 from plantledger.plans.load import LedgerLoad, LoadResult, UnreadableValues
-from plantledger.plans.staging import STAGES, stage_rows
+from plantledger.plans.staging import STAGES, stage_rows, stage_run
 from plantledger.rules.costing import rates_in_force
-from plantledger.sources.published import PublishedTable, file_of_row
+from plantledger.sources.published import PublishedTable
 from plantledger.sources.schemas import (
     COST_USD,
     CURRENT_STANDARD,
@@ -22,6 +22,7 @@ from plantledger.sources.schemas import (
     VERSION_TIME,
     WRITE_TIME,
 )
+from plantledger.sources.staging_area import StagingArea
 from plantledger.sources.tables import Sources
 from tests.odd_tables import write_odd_tables
 from tests.support import in_order, ledger_row, message, tuples, utc, write_tables
@@ -93,6 +94,50 @@ def test_a_run_that_fails_at_its_last_step_is_restarted_from_its_staging_tables(
     assert tuples(restarted.ledger.read(), "id") == [(1,), (2,)]
 
 
+@pytest.mark.parametrize("session", ["spark", "scattered"])
+def test_a_small_load_leaves_a_clustered_ledger_as_it_lies(request, session, tmp_path):
+    spark = request.getfixturevalue(session)
+    rows = [ledger_row(id, plant=f"P{id % 40:02}") for id in range(4000)]
+    updates = [message(id, txn_qty="9") for id in range(0, 4000, 101)]
+    sources = Sources(spark, write_tables(tmp_path, txn_messages=updates, txn_ledger=rows))
+    load = LedgerLoad(spark, sources, f"{tmp_path}/target")
+    before = load.ledger.open_with(sources["txn_ledger"].repartitionByRange(16, "plant"))
+
+    assert load.run(RUN).updated == 40
+    after = load.ledger.read()
+    assert len(before.inputFiles()) == 16 and set(before.inputFiles()) < set(after.inputFiles())
+    assert tuples(after.groupBy("txn_qty").count()) == [(1, 3960), (9, 40)]
+    new_files = set(after.inputFiles()) - set(before.inputFiles())
+    assert spark.read.schema("id bigint").parquet(*new_files).count() == 2 * 40
+    assert len(load.ledger.table.current().paths) == 3
+    changes = load.ledger.changes(since=1).groupBy("sign", "txn_qty").count()
+    assert tuples(changes) == [(-1, 1, 40), (1, 9, 40)]
+
+
+def test_a_catalog_name_shows_whole_versions_through_failures_and_repairs(spark, tmp_path):
+    messages = [message(1, txn_qty="5"), message(2)]
+    source = write_tables(tmp_path, txn_messages=messages, txn_ledger=[ledger_row(1)] * 2)
+    load, reader = LedgerLoad(spark, source, str(tmp_path), "shown_ledger"), spark.newSession()
+    load.ledger.open_with(Sources(spark, source)["txn_ledger"])
+
+    def shown():
+        return tuples(reader.sql("SELECT id, txn_qty FROM shown_ledger"))
+
+    def refuse(written):
+        assert written.count() == 3 and shown() == [(1, 1), (1, 1)]
+        raise OSError("the job is lost")
+
+    with pytest.raises(OSError):
+        load.run(RUN, approve=refuse)
+    assert shown() == [(1, 1), (1, 1)]
+    load.run(RUN)
+    assert shown() == [(1, 5), (1, 5), (2, 1)] and reader.table("shown_ledger").schema == LEDGER
+    maintenance.repair_duplicates(load.ledger.read(), str(tmp_path))
+    assert shown() == [(1, 5), (2, 1)]
+    with pytest.raises(ValueError, match="rewritten"):
+        load.ledger.changes(since=1)
+
+
 def test_unreadable_values_stop_a_strict_run_and_are_reported_by_others(spark, tmp_path):
     messages = [message(1, txn_qty="many", **{CURRENT_STANDARD: "n/a"})]
     source = write_tables(tmp_path, txn_messages=messages, fx_rates=[{"pc_us_ratio": "?"}])
@@ -120,10 +165,17 @@ def test_reclustering_keeps_every_value_and_gives_each_file_its_own_range(odd, t
     maintenance.recluster(odd["txn_ledger"], str(tmp_path))
     copy = published(odd, tmp_path)
     assert tuples(copy) == tuples(odd["txn_ledger"])
-    keys_by_file = [row[1:] for row in tuples(copy.select(file_of_row(), *REPORTING_ORDER))]
+    keys_by_file = [row[1:] for row in tuples(copy, "_metadata.file_path", *REPORTING_ORDER)]
     assert len(copy.inputFiles()) > 1 and keys_by_file == in_order(keys_by_file)
 
 
+def test_each_staging_table_is_ordered_by_its_keys_within_and_across_files(odd, tmp_path):
+    for name, table in stage_run(odd, StagingArea(odd.spark, str(tmp_path)), RUN).items():
+        place = "_metadata.file_path", "_metadata.row_index"
+        keys = [row[2:] for row in tuples(table, *place, *STAGES[name].cluster_by)]
+        assert keys and keys == in_order(keys), name
+
+
 def test_duplicate_repair_archives_whole_rows_and_finds_nothing_the_second_time(odd, tmp_path):
     maintenance.repair_duplicates(odd["txn_ledger"], str(tmp_path))
     repaired = published(odd, tmp_path)

@@ -10,7 +10,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from plantledger.operators import intervals
+from plantledger.operators import intervals, merge
 from plantledger.operators.joins import BROADCAST_LIMIT_SETTING, fetch, is_small, lookup
 from plantledger.operators.layout import clustered, packed, unpacked
 from plantledger.operators.merge import plan_upsert
@@ -171,3 +171,34 @@ def test_coverage_counts_the_windows_on_each_day(spark, windows):
     timeline = intervals.Timeline(intervals.coverage(table, ["key"]), ["key"])
     for key, on, depth in probe(spark, timeline, {"depth": "depth"}):
         assert (depth or 0) == len(covering(windows, key, on))
+
+
+def test_very_many_nested_windows_of_one_key_are_resolved(spark):
+    nested = spark.range(32_000).selectExpr(
+        "'a' AS key",
+        "date_from_unix_date(int(id)) AS valid_from",
+        "date_from_unix_date(int(64000 - id)) AS valid_to",
+        "id AS value",
+    )
+    found = intervals.resolve_overlaps(nested, ["key"], "value")
+    days = tuples(found.selectExpr("unix_date(valid_from)", "value"))
+    assert days == [(n, min(n, 63_999 - n)) for n in range(64_000) if n != 32_000]
+
+
+def test_a_stray_date_does_not_widen_the_buckets(spark):
+    starts = [*map(day, range(100)), date(9999, 1, 1), None]
+    rows = [("a", start, end, n) for n, (start, end) in enumerate(pairwise(starts))]
+    table = frame(spark, "key string, valid_from date, valid_to date, n int", rows)
+    timeline = intervals.Timeline(table, ["key"])
+    assert timeline.bucket_bits == 0
+    found = {on: n for key, on, n in probe(spark, timeline, {"n": "n"}) if key == "a"}
+    assert [found[on] for on in (day(-1), day(7), date(2100, 1, 1), date.max)] == [None, 7, 99, 100]
+
+
+def test_few_offers_are_matched_without_shuffling_the_target(spark, monkeypatch):
+    target, source = materialize(spark.range(2_000_000)), materialize(spark.range(5, 500, 100))
+    monkeypatch.setattr(merge, "materialize", lambda rows: rows)
+    matched = merge.matched_rows(target, source, "id")
+    assert len(matched.collect()) == 5
+    plan = matched._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "LessThanOrEqual(id,405)" in plan

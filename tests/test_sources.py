@@ -1,5 +1,6 @@
 """Checked reads, atomic publishing, staging expiry and scratch folders."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from plantledger.session import default_settings
-from plantledger.sources.published import PublishedTable, file_of_row
+from plantledger.sources.published import PublishedTable
 from plantledger.sources.schemas import SCHEMAS
 from plantledger.sources.scratch import new_folder, scratch_folder, scratch_scope
 from plantledger.sources.staging_area import StagingArea
@@ -75,13 +76,10 @@ def test_the_second_of_two_writers_fails(spark, tmp_path):
     assert table.read().count() == 2
 
 
-def test_a_version_can_leave_out_single_files(spark, tmp_path):
+def test_plain_sql_reads_chosen_folders(spark, tmp_path):
     table = PublishedTable(spark, f"{tmp_path}/with space")
-    version = table.publish(spark.range(0, 6, numPartitions=3))
-    for unwanted, remaining in ((0, [2, 3, 4, 5]), (5, [2, 3])):
-        [(file,)] = tuples(table.read(version).where(f"id = {unwanted}").select(file_of_row()))
-        version = table.without(version, [file])
-        assert tuples(table.read(version)) == list(zip(remaining))
+    folders = [table.write(spark.range(number, number + 1)) for number in range(3)]
+    assert tuples(spark.sql(f"SELECT * FROM {table.as_sql(folders[1:])}")) == [(1,), (2,)]
 
 
 def test_superseded_folders_are_those_that_no_kept_version_uses(spark, tmp_path):
@@ -117,8 +115,21 @@ def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
 
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/own"})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        new_folder(SimpleNamespace(sparkContext=context, conf={}), "load")
+        new_folder(session, "load")
+    session.conf["spark.sql.warehouse.dir"] = "hdfs:/shared"
+    assert new_folder(session, "load").startswith("hdfs:/shared/")
+
+
+def test_a_job_that_ends_leaves_another_its_settings(spark):
+    setting = "spark.sql.pivotMaxValues"
+    with ExitStack() as first_job, ExitStack() as second_job:
+        first_job.enter_context(default_settings(spark, {setting: "7"}))
+        second_job.enter_context(default_settings(spark, {setting: "7"}))
+        first_job.close()
+        assert spark.conf.get(setting) == "7"
+    assert spark.conf.get(setting, None) is None
 
 
 def test_default_settings_yield_to_the_session_and_do_not_last(spark):

@@ -8,17 +8,18 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from plantledger.plans import queries as repairs
 from plantledger.sources.published import PublishedTable
-from plantledger.sources.schemas import LOAD_TIME, VERSION_TIME
+from plantledger.sources.schemas import BUDGET_STANDARD, CURRENT_STANDARD, LOAD_TIME, VERSION_TIME
 from plantledger.sources.scratch import scratch_folder
-from plantledger.sources.tables import read_messages
+from plantledger.sources.tables import Sources, read_messages
 from plantledger.streaming.feed import EventFeed, StuckMessages
 from plantledger.streaming.job import read_feed, refreshed
 from plantledger.streaming.ledger import LedgerStream
 from plantledger.streaming.replay import replay
 from plantledger.streaming.shop_floor import ProductionRuns, ScrapAlerts
 from plantledger.streaming.tables import FoldedTable, summed
-from plantledger.streaming.totals import HourlyPlantCost
+from plantledger.streaming.totals import DailyWorkVariance, HourlyPlantCost
 from plantledger.streaming.transit import TransitMatching, match_receipts
 from tests.support import frame, ledger_row, message, tuples, utc, write_table, write_tables
 
@@ -45,13 +46,13 @@ def deliver(spark, tmp_path):
 
 @pytest.fixture
 def crash(deliver, monkeypatch):
-    """Delivers messages to a job that dies just after it has published to the named table."""
+    """Delivers messages to a job that dies just after, or before, it publishes to a table."""
 
-    def crash(job, table: str, *messages):
+    def crash(job, table: str, *messages, publishes=True):
         commit = PublishedTable.commit
 
         def commit_and_die(self, *arguments):
-            version = commit(self, *arguments)
+            version = commit(self, *arguments) if publishes else self.latest()
             if PublishedTable(job.spark, f"{job.target}/{table}").latest() == version:
                 raise OSError("the job is lost")
             return version
@@ -79,6 +80,12 @@ def test_a_folded_table_ignores_repeated_batches_and_compacts_itself(spark, tmp_
     assert tuples(table.read()) == [(None, 3)]
     assert table.entries().count() == 2
 
+    oldest = PublishedTable(spark, str(tmp_path)).current().paths[0]
+    table.append(entry, 3)
+    assert oldest in PublishedTable(spark, str(tmp_path)).current().paths
+    table.append(entry, 4)
+    assert tuples(table.entries(), "n") == [(1,), (4,)]
+
 
 def test_the_ledger_takes_reloads_and_ignores_late_versions_and_replays(
     spark, tmp_path, deliver, crash
@@ -105,9 +112,63 @@ def test_the_ledger_takes_reloads_and_ignores_late_versions_and_replays(
     assert job().ledger.table.current().number == 2
 
 
-@pytest.mark.parametrize("table", ["contributions", "totals"])
+@pytest.mark.parametrize(
+    "repair",
+    [
+        repairs.ledger_clustered_publish,
+        repairs.ledger_duplicate_repair,
+        repairs.ledger_fx_restatement,
+        repairs.ledger_hierarchy_refresh,
+    ],
+)
+def test_a_reload_still_corrects_the_ledger_after_a_repair(spark, tmp_path, deliver, repair):
+    source = write_tables(tmp_path / "source", txn_ledger=[ledger_row(2), ledger_row(3, **at())])
+    job = LedgerStream(spark, f"{tmp_path}/job", source)
+    deliver(job, *(message(id, txn_qty="2", **at()) for id in (1, 2, 3)))
+    repair(spark, Sources(spark, source, txn_ledger=job.ledger.read()), job.target)
+    reload = {"txn_qty": "3", LOAD_TIME: utc(2025, 9, 1), **at()}
+    rows = deliver(job, *(message(id, **reload) for id in (1, 2, 3)))
+    expected = [(1, "inserted", 3), (2, "updated", 3), (3, "kept", 1)]
+    assert tuples(rows, "id", "action", "txn_qty") == expected
+
+
+def test_a_batch_does_the_same_work_after_ten_times_the_history(spark, tmp_path):
+    standards = {CURRENT_STANDARD: "25", BUDGET_STANDARD: "20"}
+
+    def work_after(history):
+        folder = tmp_path / str(history)
+        job = DailyWorkVariance(spark, f"{folder}/job")
+        past = [message(id, **standards) for id in range(history)]
+        write_table(folder / "feed" / "0.parquet", "txn_messages", past)
+        feed = read_feed(spark, f"{folder}/feed")
+        job.catch_up(feed)
+
+        batch = [message(7, txn_qty="3", **standards, **at()), message(8, **at()), past[9]]
+        write_table(folder / "feed" / "1.parquet", "txn_messages", batch)
+        [query] = job.start(feed, availableNow=True)
+        query.awaitTermination()
+        hours = (history - 2 + 3) * Decimal("0.5")
+        assert tuples(job.result()) == [("P1", date(2025, 7, 1), history - 1, hours)]
+        return query.lastProgress.numInputRows, query.lastProgress.stateOperators[0].numRowsUpdated
+
+    assert work_after(300) == work_after(3000) == (3, 1)
+
+
+def test_a_correction_takes_back_what_was_added_although_the_rate_changed(spark, tmp_path, deliver):
+    def job(ratio):
+        quote = {"cd_currency": "EUR", "dt_effective": date(2025, 1, 1), "pc_us_ratio": ratio}
+        source = write_tables(tmp_path / ratio, fx_rates=[quote])
+        return HourlyPlantCost(spark, f"{tmp_path}/job", source)
+
+    priced = {"ep_cost_amt": "12345678901234.123456789", "ep_currency_code": "EUR"}
+    deliver(job("3"), message(1, **priced, **at()))
+    totals = deliver(job("1"), message(1, **priced, **at(minutes=1)))
+    assert tuples(totals) == [("P1", NOON, 1, 0, Decimal(priced["ep_cost_amt"]))]
+
+
+@pytest.mark.parametrize("publishes", [False, True])
 def test_a_correction_moves_its_cost_once_wherever_the_job_dies(
-    spark, tmp_path, deliver, crash, table
+    spark, tmp_path, deliver, crash, publishes
 ):
     quote = {"cd_currency": "EUR", "dt_effective": date(2025, 1, 1), "pc_us_ratio": "1.5"}
     source = write_tables(tmp_path / "source", fx_rates=[quote])
@@ -118,7 +179,7 @@ def test_a_correction_moves_its_cost_once_wherever_the_job_dies(
 
     assert tuples(deliver(job(), message(1, **priced, **at()))) == [("P1", NOON, 1, 0, 3)]
     correction = message(1, plant="P2", txn_qty="5", **priced, **at(minutes=61))
-    crash(job(), table, correction)
+    crash(job(), "totals", correction, publishes=publishes)
     totals = deliver(job(), correction, message(1, **priced, **at(minutes=1)))
     assert tuples(totals) == [("P2", NOON + timedelta(hours=1), 1, 0, Decimal(15))]
 
@@ -163,24 +224,34 @@ def test_an_id_is_stuck_until_a_later_message_moves_it_on(spark, tmp_path, deliv
     assert tuples(stuck, "id", "ever_accepted") == [(2, True)]
 
 
-def test_a_table_of_several_files_is_replayed_in_place_whatever_their_age(spark, tmp_path):
-    for id in range(4):
-        file = tmp_path / "txn_messages.parquet" / f"{id}.parquet"
+def test_files_are_read_whatever_their_age(spark, tmp_path):
+    job = StuckMessages(spark, f"{tmp_path}/job")
+    for id in range(2):
+        file = tmp_path / "feed" / f"{id}.parquet"
         write_table(file, "txn_messages", [message(id, status="NEW")])
-        os.utime(file, (0, utc(2000 + id, 1, 1).timestamp()))
-    stuck = replay(StuckMessages(spark, f"{tmp_path}/job"), str(tmp_path))
-    assert tuples(stuck, "id") == list(zip(range(4)))
-    assert PublishedTable(spark, f"{tmp_path}/job/open_ids").current().number == 3
+        os.utime(file, (0, utc(2020 - 10 * id, 1, 1).timestamp()))
+        job.catch_up(read_feed(spark, str(file.parent)))
+    assert tuples(job.result(), "id") == [(0,), (1,)]
 
 
-def test_a_partitioned_table_keeps_its_partition_column_in_a_replay(spark, tmp_path):
-    statuses = [(1, "NEW"), (2, "ERROR"), (3, "PROCESSED")]
+@pytest.mark.parametrize(("files", "partitions"), [(1, []), (3, []), (1, ["status"])])
+def test_any_layout_is_replayed_in_bounded_batches_with_stops(spark, tmp_path, files, partitions):
+    statuses = [(id, ["NEW", "ERROR"][id % 2]) for id in range(60)]
     flat = write_tables(tmp_path / "flat", txn_messages=[message(n, status=s) for n, s in statuses])
-    read_messages(spark, flat).write.parquet(
-        f"{tmp_path}/txn_messages.parquet", partitionBy="status"
-    )
-    stuck = replay(StuckMessages(spark, f"{tmp_path}/job"), str(tmp_path))
-    assert tuples(stuck, "id", "status") == statuses[:2]
+    messages = read_messages(spark, flat).repartition(files)
+    messages.write.parquet(f"{tmp_path}/txn_messages.parquet", partitionBy=partitions)
+    seen_at_stops = []
+
+    class Watched(StuckMessages):
+        def catch_up(self, feed):
+            super().catch_up(feed)
+            seen_at_stops.append(self.result().count())
+
+    stuck = replay(Watched(spark, f"{tmp_path}/job"), str(tmp_path), batch_bytes=1)
+    assert tuples(stuck, "id", "status") == statuses
+    assert 0 < seen_at_stops[0] < seen_at_stops[1] < seen_at_stops[2]
+    batches = PublishedTable(spark, f"{tmp_path}/job/open_ids").current().number
+    assert batches == 3 * files * 2 ** len(partitions)
 
 
 def test_a_receipt_may_arrive_before_or_after_its_shipment(spark, tmp_path, deliver):
