@@ -1,10 +1,12 @@
 """The audits as functions of (spark, source)."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantledger.audits import feed, ledger, master_data, reconciliation, upsert
+from plantledger.audits import feed, ledger, master_data, rebuild, reconciliation, upsert
+from plantledger.plans.config import RunConfig
+from plantledger.plans.load import LedgerLoad
 from plantledger.plans.staging import MASTER_STAGES, stage_rows
 from plantledger.rules.costing import rates_in_force
 from plantledger.rules.standards import BUDGET_CUTOVER
@@ -69,6 +71,16 @@ def ledger_withdrawn_rows(spark: SparkSession, source: Source) -> DataFrame:
     return upsert.withdrawn_rows(read_messages(spark, source), read_ledger(spark, source))
 
 
+def ledger_rebuild_diff(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """Compare the ledger, column by column, with one rebuilt from the messages beside it."""
+    sources, target = open_sources(spark, source), target or new_folder(spark, "rebuild")
+    load, now = LedgerLoad(spark, sources, f"{target}/rebuilt"), datetime.now(UTC)
+    load.run(RunConfig(now, full_reload_on=now.date()))
+    return rebuild.compare_with_rebuilt(sources["txn_ledger"], load.ledger.read(), target)
+
+
 def ledger_integrity_checks(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:

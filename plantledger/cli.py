@@ -7,6 +7,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import UTC, date, datetime
+from types import NoneType
 
 from plantledger.catalog import QUERIES, STREAM_JOBS
 from plantledger.plans.config import RunConfig
@@ -29,6 +30,21 @@ def _accepted_by(function: object, **arguments: object) -> dict[str, object]:
     return {name: value for name, value in arguments.items() if name in parameters}
 
 
+def _settings(query: object, assignments: Sequence[str]) -> dict[str, object]:
+    """Read NAME=VALUE for parameters of the query, by the type of their defaults."""
+    readers = {datetime: _moment, date: date.fromisoformat, int: int, float: float, NoneType: str}
+    parameters = inspect.signature(query).parameters.values()
+    known = {p.name: readers[type(p.default)] for p in parameters if type(p.default) in readers}
+    settings = {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        try:
+            settings[name] = known[name](text)
+        except (KeyError, ValueError):
+            raise SystemExit(f"cannot set {assignment}; the query has {sorted(known)}") from None
+    return settings
+
+
 def _load(options: argparse.Namespace) -> None:
     config = RunConfig(
         options.run_time,
@@ -36,7 +52,7 @@ def _load(options: argparse.Namespace) -> None:
         full_reload_on=options.full_reload_on,
         fail_on_unreadable=options.strict,
     )
-    result = LedgerLoad(build_session(), options.source, options.target).run(config)
+    result = LedgerLoad(build_session(), options.source, options.target, options.name).run(config)
     print(json.dumps(asdict(result)))
 
 
@@ -56,7 +72,7 @@ def _query(options: argparse.Namespace) -> None:
     if options.ledger:
         sources = sources.replacing(txn_ledger=Ledger(spark, options.ledger).read())
     extras = _accepted_by(query, target=options.target, run_time=options.run_time)
-    result = query(spark, sources, **extras)
+    result = query(spark, sources, **extras | _settings(query, options.set))
     if options.output:
         result.write.format(options.format).option("header", True).save(options.output)
     else:
@@ -96,6 +112,7 @@ def _parser() -> argparse.ArgumentParser:
         help="rebuild the ledger if the run falls on this day",
     )
     load.add_argument("--strict", action="store_true", help="stop at unreadable values")
+    load.add_argument("--name", help="a view in the catalog that shows the current ledger")
     load.set_defaults(command=_load)
 
     stream = commands.add_parser("stream", parents=[source, target], help="follow the feed")
@@ -110,6 +127,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--target", help="folder for the tables that the query publishes")
     query.add_argument("--output", help="new folder for the result; default: show its first rows")
     query.add_argument("--format", default="parquet", help="format of the output")
+    query.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="such as as_of=2026-01-31"
+    )
     query.set_defaults(command=_query)
 
     commands.add_parser("list", help="describe the queries").set_defaults(command=_list)

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 from functools import reduce
 from itertools import pairwise
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,9 @@ from plantledger.plans import maintenance
 from plantledger.plans.config import RunConfig
 from plantledger.plans.ledger import ACTION
 from plantledger.plans.load import LedgerLoad
-from plantledger.plans.recovery import restart_drill
-from plantledger.plans.staging import stage_run
+from plantledger.plans.recovery import catalog_drill, restart_drill
+from plantledger.plans.staging import STAGES, stage_run
+from plantledger.plans.summary import CostSummary
 from plantledger.rules import enrichment
 from plantledger.rules.costing import rates_in_force, with_costs, with_rates
 from plantledger.rules.fields import (
@@ -34,6 +36,7 @@ from plantledger.rules.master_data import (
 )
 from plantledger.rules.messages import event_deliveries
 from plantledger.rules.standards import with_work_standards
+from plantledger.sources.published import publish
 from plantledger.sources.schemas import (
     ACTUAL_PRICE,
     BUDGET_STANDARD,
@@ -116,6 +119,38 @@ def ledger_restart_recovery(
     return restart_drill(spark, source, target or new_folder(spark, "drill"), RunConfig(run_time))
 
 
+def ledger_catalog_access(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    run_time: datetime = RUN_TIME,
+    name: str | None = None,
+) -> DataFrame:
+    """What a reader of the ledger's catalog name sees through a load, a failure and a reload."""
+    target, name = target or new_folder(spark, "catalog"), name or f"plant_ledger_{uuid4().hex}"
+    return catalog_drill(spark, open_sources(spark, source), target, name, RunConfig(run_time))
+
+
+def kpi_refresh_from_changes(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    run_time: datetime = RUN_TIME,
+    previous_run: datetime = RUN_TIME - timedelta(days=2),
+) -> DataFrame:
+    """Load twice, and bring the stored cost summary up to date from the second load's changes."""
+    target = target or new_folder(spark, "kpi")
+    load = LedgerLoad(spark, open_sources(spark, source), target)
+    summary = CostSummary(spark, f"{target}/cost_summary")
+    first = load.run(RunConfig(previous_run, loaded_before=previous_run)).ledger_version
+    summary.rebuild(load.ledger.read(first), first)
+
+    second = load.run(RunConfig(run_time, loaded_since=previous_run)).ledger_version
+    changes = publish(load.ledger.changes(since=first), f"{target}/changes")
+    summary.refresh(changes, first, second)
+    return summary.read()
+
+
 def ledger_clustered_publish(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
@@ -173,6 +208,19 @@ def stage_run_tables(
     return reduce(DataFrame.union, listed)
 
 
+def staging_expiry_sweep(
+    spark: SparkSession, source: Source, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Stage three runs, one cut short, beside another table, and sweep them as they expire."""
+    sources, folder = open_sources(spark, source), new_folder(spark, "sweep")
+    area = StagingArea(spark, folder)
+    for hours, stages in ((0, STAGES), (1, ["part_master", "fx_rates", "sites"]), (3, STAGES)):
+        stage_run(sources, area, RunConfig(run_time + timedelta(hours=hours)), stages)
+    publish(sources["iso_country"], f"{folder}/iso_country")
+    delays = (timedelta(hours=3, minutes=59), timedelta(hours=5), timedelta(hours=7))
+    return reduce(DataFrame.union, [area.sweep(run_time + delay) for delay in delays])
+
+
 def _stage_one(spark: SparkSession, source: Source, name: str) -> DataFrame:
     area = StagingArea(spark, new_folder(spark, "staging"))
     return stage_run(open_sources(spark, source), area, RunConfig(RUN_TIME), [name])[name]

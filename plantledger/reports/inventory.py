@@ -32,14 +32,29 @@ _SUPPLYING_RULES = (codes.RECEIPT, *codes.PRODUCTION)
 _SIGNED_RULES = (codes.RETURN, codes.CYCLE_COUNT, codes.ADJUSTMENT)
 _OUTGOING_RULES = (codes.SHIPMENT, *codes.SCRAP)
 
+_FLOWS = {
+    "received_usd": (codes.RECEIPT, codes.RETURN),
+    "produced_usd": codes.PRODUCTION,
+    "shipped_usd": (codes.SHIPMENT,),
+    "scrapped_usd": codes.SCRAP,
+    "adjusted_usd": (codes.CYCLE_COUNT, codes.ADJUSTMENT),
+}
+
+
+def _moves_stock() -> Column:
+    return rule_is(*_SUPPLYING_RULES, *_SIGNED_RULES, *_OUTGOING_RULES)
+
+
+def _movement() -> Column:
+    return F.when(rule_is(*_OUTGOING_RULES), -F.col("txn_qty")).otherwise(F.col("txn_qty"))
+
 
 def _movements(ledger: DataFrame) -> DataFrame:
     """The rows that change a stock, with that change as ``movement``."""
-    quantity = F.col("txn_qty")
     return (
-        ledger.where(rule_is(*_SUPPLYING_RULES, *_SIGNED_RULES, *_OUTGOING_RULES))
+        ledger.where(_moves_stock())
         .dropna(subset=[*_STOCK_KEY, "txn_qty", EVENT_DATE])
-        .withColumn("movement", F.when(rule_is(*_OUTGOING_RULES), -quantity).otherwise(quantity))
+        .withColumn("movement", _movement())
         .withColumnRenamed(EVENT_DATE, "day")
     )
 
@@ -60,6 +75,48 @@ def daily_balance(ledger: DataFrame) -> DataFrame:
     )
 
 
+def rollforward(ledger: DataFrame) -> DataFrame:
+    """Each plant's monthly statement from opening to closing value, at each part's latest price.
+
+    A part reports how its value changes in the months in which it has rows. Adding those changes
+    up carries idle parts along without a row for each of their months.
+    """
+    price = ACTUAL_PRICE.usd
+    part_months = Window.partitionBy(*_STOCK_KEY).orderBy("month")
+    plant_months = Window.partitionBy("plant").orderBy("month")
+    sums = [*_FLOWS, "moved", "unpriced_rows", "value", "old_value"]
+    return (
+        ledger.dropna(subset=[*_STOCK_KEY, EVENT_DATE])
+        .withColumn("movement", F.when(_moves_stock(), _movement()))
+        .withColumn("moved", times_quantity(price, "movement"))
+        .groupBy(*_STOCK_KEY, event_month())
+        .agg(
+            *(total("moved", where=rule_is(*rules)).alias(name) for name, rules in _FLOWS.items()),
+            total("moved").alias("moved"),
+            total("movement").alias("movement"),
+            F.count_if(F.isnotnull("movement") & F.isnull(price)).alias("unpriced_rows"),
+            F.max(F.when(F.isnotnull(price), F.struct(EVENT_DATE, "id", price))).alias("priced"),
+        )
+        .withColumn("stock", F.sum("movement").over(part_months))
+        .withColumn("price", F.max("priced").over(part_months)[price])
+        .withColumn("value", times_quantity("price", "stock"))
+        .withColumn("old_value", F.lag("value").over(part_months))
+        .groupBy("plant", "month")
+        .agg(*(total(name).alias(name) for name in sums))
+        .withColumn("change", minus("value", "old_value"))
+        .withColumn("closing_usd", F.sum("change").over(plant_months))
+        .select(
+            "plant",
+            "month",
+            minus("closing_usd", "change").alias("opening_usd"),
+            *_FLOWS,
+            minus("change", "moved").alias("revaluation_usd"),
+            "closing_usd",
+            "unpriced_rows",
+        )
+    )
+
+
 def _remaining_layers(ledger: DataFrame) -> DataFrame:
     """Each receipt and production with its units that are ``left`` if the oldest go first."""
     is_layer = rule_is(*_SUPPLYING_RULES) & (F.col("movement") > 0)
@@ -98,11 +155,11 @@ def fifo_valuation(ledger: DataFrame) -> DataFrame:
 
 
 def aging(ledger: DataFrame, as_of: date, bands: Sequence[int] = (30, 90, 180, 360)) -> DataFrame:
-    """Each plant's stock by how long it has been there, in bands that start at these ages."""
+    """Each plant's stock at the end of ``as_of`` by age, in bands that start at these days."""
     age = F.datediff(F.lit(as_of), "day")
     band = F.greatest(F.lit(0), *(F.when(age >= days, days) for days in bands))
     return (
-        _remaining_layers(ledger)
+        _remaining_layers(ledger.where(F.col(EVENT_DATE) <= as_of))
         .where(F.col("left") > 0)
         .groupBy("plant", band.alias("min_age_days"))
         .agg(F.count_distinct("part_num").alias("parts"), *_stock_figures())

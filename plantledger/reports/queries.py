@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plantledger.reports import (
     cost,
     currency,
+    firms,
     inventory,
     lineage,
     production,
@@ -98,6 +99,11 @@ def fifo_stock_valuation(spark: SparkSession, source: Source) -> DataFrame:
     return inventory.fifo_valuation(read_ledger(spark, source))
 
 
+def inventory_rollforward(spark: SparkSession, source: Source) -> DataFrame:
+    """Each plant's monthly inventory statement, from opening to closing value in dollars."""
+    return inventory.rollforward(read_ledger(spark, source))
+
+
 def stock_aging(spark: SparkSession, source: Source, as_of: date = date(2025, 6, 1)) -> DataFrame:
     """Each plant's stock and its value by age, as a basis for write-downs."""
     return inventory.aging(read_ledger(spark, source), as_of)
@@ -147,6 +153,13 @@ def supplier_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     return supply.scorecard(sources["txn_ledger"], all_sites(sources["site_a"], sources["site_b"]))
 
 
+def supplier_firm_resolution(spark: SparkSession, source: Source) -> DataFrame:
+    """The firms that are listed under several codes and spellings, with the purchases from each."""
+    sources = open_sources(spark, source)
+    site_lists = sources["site_a"].unionByName(sources["site_b"])
+    return firms.purchases_by_firm(site_lists, sources["txn_ledger"])
+
+
 def lift_tag_origin(spark: SparkSession, source: Source) -> DataFrame:
     """Trace every container back through its splits."""
     return lineage.tag_origins(read_ledger(spark, source))

@@ -2,11 +2,16 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plantledger.sources.files import Location
 from plantledger.sources.published import PublishedTable
+from plantledger.sources.scratch import materialize
+
+_LISTING = "name string, stage string, run_suffix string, expires_at string, row_count bigint"
 
 
 @dataclass(frozen=True)
@@ -71,6 +76,27 @@ class StagingArea:
                 Location(self._spark, folder).remove()
                 self._created.remove(folder)
 
+    def sweep(self, now: datetime) -> DataFrame:
+        """``remove_expired``, with an account of every table that was on storage before."""
+        listed = [self._spark.createDataFrame([], _LISTING).limit(0)]
+        for name in self._root.children():
+            table = PublishedTable(self._spark, (self._root / name).path)
+            if version := table.latest():
+                recorded = {"name": name, "stage": name, **version.properties}
+                known = (F.lit(recorded.get(column)) for column in listed[0].columns[:-1])
+                listed.append(table.read(version).select(*known, F.count("*")))
+        before = materialize(reduce(DataFrame.union, listed))
+        self.remove_expired(now)
+        is_kept = F.col("name").isin(self._root.children())
+        return before.select(
+            F.lit(now).alias("swept_at"),
+            "stage",
+            "run_suffix",
+            F.col("expires_at").cast("timestamp"),
+            "row_count",
+            F.when(is_kept, "kept").otherwise("removed").alias("action"),
+        )
+
     def _folder(self, stage: str, run_suffix: str) -> Location:
         return self._root / f"{stage}_{run_suffix}"
 

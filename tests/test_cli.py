@@ -41,6 +41,15 @@ def test_load_then_report_on_the_published_ledger_then_list_what_expired(tmp_pat
         assert len(capsys.readouterr().out.splitlines()) == expired
 
 
+def test_a_query_takes_its_dates_from_the_command_line(spark, tmp_path):
+    source = write_tables(tmp_path / "in", txn_ledger=[ledger_row(1)])
+    command = ["query", "stock_aging", f"--source={source}", f"--output={tmp_path}/aged"]
+    with pytest.raises(SystemExit, match="as_of"):
+        main([*command, "--set=day=2026-01-01"])
+    main([*command, "--set=as_of=2026-01-01"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/aged"), "min_age_days") == [(180,)]
+
+
 def test_stream_catches_up_with_a_folder(spark, tmp_path):
     write_table(tmp_path / "feed" / "0.parquet", "txn_messages", [message(1, status="NEW")])
     folders = [f"--{name}={tmp_path / name}" for name in ("feed", "source", "target")]
