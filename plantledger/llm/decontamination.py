@@ -6,6 +6,7 @@ follows in order, and whether its answer is there. Words count by their rarity,
 and prepositions prove nothing. Case, punctuation and spacing never matter.
 """
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -17,21 +18,24 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from plantledger.llm.arrays import bounds_of, expand, list_values, lists, run_starts
+from plantledger.llm.arrays import binaries, bounds_of, expand, run_starts
 from plantledger.llm.latent_space import (
     PASSAGE_WORDS,
+    SLICE_BYTES,
     LatentSpace,
     Passages,
     fit_latent_space,
+    hashed_words,
+    read_hashes,
     terms_of,
 )
 from plantledger.llm.tasks import Columns, map_slices, scan_slices, store, store_only, whole_text
-from plantledger.llm.words import plain_words
 from plantledger.operators.joins import lookup
 
 _DOCUMENT = ["doc_id", "text_hash"]
 _ITEM_PASSAGE_WORDS = 2 * PASSAGE_WORDS
 _CLOSING_WORDS = 8
+_WORD_BYTES = 4
 _SCORES_AT_ONCE = 1 << 22
 _CHECKED = "doc_id long, text_hash long, item_id long, cosine double, overlap double, answer double"
 
@@ -68,27 +72,28 @@ def _texts(docs: DataFrame, *others: Column) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), *others)
 
 
-def _split_items(items: pa.RecordBatch) -> Columns:
-    split = (plain_words(items[name]) for name in ("text", "answer"))
-    hashes = (lists(words.hashes().view(np.int64), words.bounds) for words in split)
-    return items["item_id"], items["text"], *hashes
+def _hash_documents(texts: pa.RecordBatch) -> Columns:
+    return *(texts[key] for key in _DOCUMENT), hashed_words(texts["text"])
+
+
+def _hash_items(items: pa.RecordBatch) -> Columns:
+    return items["item_id"], hashed_words(items["text"]), hashed_words(items["answer"])
 
 
 def _read_items(benchmark: DataFrame, answer: str | None, min_words: int) -> DataFrame:
     answers = whole_text(answer) if answer else F.lit("")
     distinct = benchmark.select("item_id", whole_text(), answers.alias("answer")).distinct()
-    schema = "item_id long, text string, words array<long>, answer array<long>"
-    closing = F.slice("words", -F.least(F.size("words"), F.lit(_CLOSING_WORDS)), _CLOSING_WORDS)
+    closing = F.substring("words", -_CLOSING_WORDS * _WORD_BYTES, _CLOSING_WORDS * _WORD_BYTES)
     return (
-        map_slices(distinct, _split_items, schema)
-        .where(F.size("words") >= max(min_words, 1))
-        .withColumn("answer", F.when(F.size("answer") > 0, F.col("answer")).otherwise(closing))
+        map_slices(distinct, _hash_items, "item_id long, words binary, answer binary")
+        .where(F.length("words") >= max(min_words, 1) * _WORD_BYTES)
+        .withColumn("answer", F.when(F.length("answer") > 0, F.col("answer")).otherwise(closing))
         .withColumn("item", F.monotonically_increasing_id())
     )
 
 
 def _cut_items(items: pa.RecordBatch) -> Columns:
-    hashes, bounds = list_values(items["words"])
+    hashes, bounds = read_hashes(items["words"])
     passages = Passages.cut(hashes, bounds, _ITEM_PASSAGE_WORDS, PASSAGE_WORDS)
     lengths = np.diff(bounds)[passages.text]
     return items["item"].take(passages.text), passages.start, lengths, list(passages.terms)
@@ -104,9 +109,8 @@ class _Queries:
 
     def search(self, texts: pa.RecordBatch, space: LatentSpace, least: float) -> Iterator[Columns]:
         """For each place where an item may lie, the words that it would lie among."""
-        words = plain_words(texts["text"])
-        hashes = words.hashes().view(np.int64)
-        passages = Passages.cut(hashes, words.bounds, PASSAGE_WORDS, PASSAGE_WORDS // 2)
+        hashes, bounds = read_hashes(texts["words"])
+        passages = Passages.cut(hashes, bounds, PASSAGE_WORDS, PASSAGE_WORDS // 2)
         embedded = space.embed(passages.terms)
         rows = _SCORES_AT_ONCE // len(self.vectors) + 1
         for first in range(0, len(embedded), rows):
@@ -121,12 +125,13 @@ class _Queries:
             order = np.lexsort((-scores[hits], stretch, item, text))
             best = order[run_starts(text[order], item[order], stretch[order])]
             text, length = text[best], self.item_words[query[best]]
-            origin = words.bounds[text] + stretch[best] * _ITEM_PASSAGE_WORDS
+            origin = bounds[text] + stretch[best] * _ITEM_PASSAGE_WORDS
             margin = _ITEM_PASSAGE_WORDS + length // 2
-            begin = np.maximum(origin - margin, words.bounds[text])
-            end = np.minimum(origin + PASSAGE_WORDS + length + margin, words.bounds[text + 1])
+            begin = np.maximum(origin - margin, bounds[text])
+            end = np.minimum(origin + PASSAGE_WORDS + length + margin, bounds[text + 1])
             place, position = expand(end - begin)
-            around = lists(hashes[begin[place] + position], bounds_of(end - begin))
+            words = hashes[begin[place] + position].view(np.uint8)
+            around = binaries(words, _WORD_BYTES * bounds_of(end - begin))
             documents = (texts[key].take(text) for key in _DOCUMENT)
             yield *documents, item[best], scores[hits[best]], around
 
@@ -140,22 +145,31 @@ def _candidates(
         for part in slices:
             yield from shared.value.search(part, space.value, min_cosine)
 
-    schema = "doc_id long, text_hash long, item long, cosine double, around array<long>"
-    return scan_slices(texts, scan, schema, limit=1 << 20)
+    schema = "doc_id long, text_hash long, item long, cosine double, around binary"
+    return scan_slices(texts, scan, schema, "words", SLICE_BYTES // 2)
 
 
 def common_subsequence(item: np.ndarray, weights: np.ndarray, text: np.ndarray) -> float:
     """The greatest weight of words of the item that occur in the text in the same order."""
-    best = np.zeros(len(text) + 1)
-    for word, weight in zip(item, weights):
-        extended = np.maximum(best[1:], best[:-1] + weight * (text == word))
-        np.maximum.accumulate(extended, out=best[1:])
-    return best[-1]
+    places: dict[int, list[int]] = {}
+    for place, word in enumerate(text.tolist()):
+        places.setdefault(word, []).append(place)
+
+    # The subsequences that no earlier and heavier one beats: both lists ascend.
+    ends, totals = [-1], [0.0]
+    for word, weight in zip(item.tolist(), weights.tolist()):
+        for place in reversed(places.get(word, ())):
+            at = bisect_left(ends, place)
+            total = totals[at - 1] + weight
+            beaten = bisect_right(totals, total, at)
+            if beaten == len(ends) or ends[beaten] > place:
+                ends[at:beaten], totals[at:beaten] = [place], [total]
+    return totals[-1]
 
 
 def _check(candidates: pa.RecordBatch, space: LatentSpace) -> Columns:
     def split(name: str) -> list[np.ndarray]:
-        values, bounds = list_values(candidates[name])
+        values, bounds = read_hashes(candidates[name])
         return np.split(values, bounds[1:-1])
 
     overlaps, answers = [], []
@@ -163,7 +177,8 @@ def _check(candidates: pa.RecordBatch, space: LatentSpace) -> Columns:
         weights = space.weights.of_term[terms_of(item)].astype(float)
         overlaps.append(common_subsequence(item, weights, around) / weights.sum())
         weights = space.weights.of_term[terms_of(answer)].astype(float)
-        answers.append(weights[np.isin(answer, around)].sum() / weights.sum())
+        present = set(around.tolist())
+        answers.append(weights @ [word in present for word in answer.tolist()] / weights.sum())
     return *(candidates[name] for name in (*_DOCUMENT, "item_id", "cosine")), overlaps, answers
 
 
@@ -171,6 +186,7 @@ def _leaks(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
     spark, items = texts.sparkSession, store(items)
     if items.isEmpty():
         return spark.createDataFrame([], _CHECKED)
+    texts = store(map_slices(texts, _hash_documents, "doc_id long, text_hash long, words binary"))
     space = fit_latent_space(texts, items, search.rank, search.power_iterations, search.seed)
     shared = spark.sparkContext.broadcast(space)
 
@@ -179,7 +195,7 @@ def _leaks(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
     unsearched, scans = passages.toLocalIterator(), []
     while block := list(islice(unsearched, search.block_passages)):
         scans.append(_candidates(texts, _Queries(block, space), shared, search.min_cosine))
-    candidates = lookup(store(reduce(DataFrame.union, scans)), items.drop("text"), ["item"])
+    candidates = lookup(store(reduce(DataFrame.union, scans)), items, ["item"])
 
     overlap, has_answer = F.col("overlap"), F.col("answer") >= search.min_answer
     is_reworded = (overlap >= search.min_overlap_with_answer) & has_answer

@@ -8,6 +8,7 @@ broadcast has a fixed greatest size: 2**18 frequencies and 2**15 rows of singula
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from math import prod
 
 import numpy as np
@@ -16,18 +17,39 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 
-from plantledger.llm.arrays import bounds_of, expand, list_values, lists, run_starts
+from plantledger.llm.arrays import (
+    binaries,
+    bounds_of,
+    expand,
+    list_values,
+    lists,
+    run_starts,
+    text_bytes,
+)
 from plantledger.llm.tasks import Columns, scan_slices
 from plantledger.llm.words import plain_words
 
 PASSAGE_WORDS = 32
+SLICE_BYTES = 1 << 19
 
 _TERMS = 1 << 18
 _NO_TERM = _TERMS
 _MAX_COLUMNS = 1 << 15
 _OVERSAMPLING = 16
 _SUM_BLOCK = 1 << 13
-_GATHER_WIDTH, _GATHER_ROWS = 8, 64
+_DENSE_COLUMNS = 96
+_ROWS_AT_ONCE = 512
+
+
+def hashed_words(texts: pa.Array) -> pa.Array:
+    """Each text as the 32-bit hashes of its words, which are far cheaper to read again."""
+    words = plain_words(texts)
+    return binaries(words.hashes().astype("<i4").view(np.uint8), 4 * words.bounds)
+
+
+def read_hashes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = text_bytes(words)
+    return data.view("<i4"), bounds // 4
 
 
 def terms_of(hashes: np.ndarray) -> np.ndarray:
@@ -57,32 +79,25 @@ class Passages:
 
 def _tiles(texts: pa.RecordBatch) -> np.ndarray:
     """The terms of passages that hold each word once."""
-    words = plain_words(texts["text"])
-    return Passages.cut(words.hashes(), words.bounds, PASSAGE_WORDS, PASSAGE_WORDS).terms
-
+    return Passages.cut(*read_hashes(texts["words"]), PASSAGE_WORDS, PASSAGE_WORDS).terms
 
-def _first_occurrences(terms: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.diff(terms, axis=1, prepend=np.int32(-1)) != 0)
 
+def _repeats(terms: np.ndarray) -> np.ndarray:
+    """The places, counted through all rows, of terms that equal the one before in their row."""
+    is_repeat = np.append(False, terms.ravel()[1:] == terms.ravel()[:-1])
+    is_repeat[:: terms.shape[1]] = False
+    return np.flatnonzero(is_repeat)
 
-def _sum_rows(table: np.ndarray, picks: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Add up the picked rows of a table in groups of these sizes. Its last row must be zero."""
-    lines = np.maximum(-(-sizes // _GATHER_WIDTH), 1)
-    first_line = bounds_of(lines)
-    group, position = expand(sizes)
-    padded = np.full((first_line[-1], _GATHER_WIDTH), len(table) - 1)
-    padded.ravel()[first_line[group] * _GATHER_WIDTH + position] = picks
-    sums = np.zeros((len(padded) + 1, table.shape[1]), table.dtype)
-    for line in range(0, len(padded), _GATHER_ROWS):
-        part = padded[line : line + _GATHER_ROWS]
-        table.take(part.T, axis=0).sum(axis=0, out=sums[line : line + len(part)])
-    if len(padded) == len(sizes):
-        return sums[:-1]
-    return _sum_rows(sums, np.arange(len(padded)), lines)
 
-
-def _with_zero_row(matrix: np.ndarray) -> np.ndarray:
-    return np.pad(matrix.astype(np.float32, copy=False), [(0, 1), (0, 0)])
+def _add_rows(sums: np.ndarray, table: np.ndarray, picks: np.ndarray, sizes: np.ndarray) -> None:
+    """Add to each row of ``sums`` its group of the picked rows of a table."""
+    starts = bounds_of(sizes)
+    for size in np.flatnonzero(np.bincount(sizes)[1:]) + 1:
+        groups = np.flatnonzero(sizes == size)
+        picked, step = picks[starts[groups] + np.arange(size)[:, None]], _ROWS_AT_ONCE // size + 1
+        for at in range(0, len(groups), step):
+            some = slice(at, at + step)
+            sums[groups[some]] += table.take(picked[:, some], axis=0).sum(axis=0)
 
 
 @dataclass(frozen=True)
@@ -108,32 +123,40 @@ class TermWeights:
 
 
 class PassageMatrix:
-    """Passages as the sparse rows of a matrix: term frequency times weight, at unit length."""
+    """The term counts of passages, and the ``row_scale`` that gives their TF-IDF unit length.
+
+    The columns of the most frequent terms hold most entries and are dense; the others are sparse.
+    """
 
     def __init__(self, terms: np.ndarray, weights: TermWeights):
-        first = _first_occurrences(terms)
-        entries = np.diff(first, append=terms.size) * weights.of_term[terms.ravel()[first]]
-        squares = np.bincount(first // terms.shape[1], entries**2, len(terms))
-        self._row_scale = (squares**-0.5).astype(np.float32)[:, None]
-        self._column_scale = weights.of_column[:, None]
-        columns = weights.column[terms]
-        self._sizes = (columns >= 0).sum(axis=1)
-        self._columns = columns[columns >= 0]
-
-    def times(self, dense: np.ndarray) -> np.ndarray:
-        table = _with_zero_row(dense * self._column_scale)
-        return _sum_rows(table, self._columns, self._sizes) * self._row_scale
-
-    def transposed_times(self, dense: np.ndarray) -> np.ndarray:
-        rows = np.repeat(np.arange(len(self._sizes)), self._sizes)
-        by_column = rows[np.argsort(self._columns, kind="stable")]
-        sizes = np.bincount(self._columns, minlength=len(self._column_scale))
-        table = _with_zero_row(dense * self._row_scale)
-        return _sum_rows(table, by_column, sizes) * self._column_scale
+        # The k-th repeat of a term adds 2k + 1 to the square of its count.
+        squares, repeats = weights.of_term.take(terms) ** 2, _repeats(terms)
+        runs = np.diff(run_starts(repeats - np.arange(len(repeats))), append=len(repeats))
+        squares.ravel()[repeats] *= 2 * expand(runs)[1] + 3
+        self.row_scale = squares.sum(axis=1, keepdims=True) ** -0.5
+
+        columns = weights.column.take(terms).ravel()
+        self._width = min(_DENSE_COLUMNS, len(weights.of_column))
+        frequent = np.flatnonzero((columns >= 0) & (columns < self._width))
+        cells = frequent // terms.shape[1] * self._width + columns[frequent]
+        self._dense = np.zeros((len(terms), self._width), np.float32)
+        np.add.at(self._dense.ravel(), cells, np.float32(1))
+        rare = np.flatnonzero(columns >= self._width)
+        self._rows, self._columns = rare // terms.shape[1], columns[rare]
+
+    def times(self, factor: np.ndarray) -> np.ndarray:
+        product = self._dense @ factor[: self._width]
+        _add_rows(product, factor, self._columns, np.bincount(self._rows))
+        return product
+
+    def add_transposed_times(self, factor: np.ndarray, total: np.ndarray) -> None:
+        total[: self._width] += self._dense.T @ factor
+        by_column = self._rows[np.argsort(self._columns, kind="stable")]
+        _add_rows(total, factor, by_column, np.bincount(self._columns))
 
 
 def _total(
-    texts: DataFrame, summand: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+    texts: DataFrame, add: Callable[[pa.RecordBatch, np.ndarray], None], shape: tuple[int, ...]
 ) -> np.ndarray:
     """Sum an array of fixed shape over all texts: first in each task, then block by block."""
     bounds = np.append(np.arange(0, prod(shape), _SUM_BLOCK), prod(shape))
@@ -141,34 +164,37 @@ def _total(
     def partial_sum(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         total = np.zeros(shape)
         for part in slices:
-            total += summand(part)
+            add(part, total)
         if total.any():
             yield bounds[:-1], lists(total.ravel(), bounds)
 
-    blocks = scan_slices(texts, partial_sum, "start long, sums array<double>")
+    blocks = scan_slices(texts, partial_sum, "start long, sums array<double>", "words", SLICE_BYTES)
     added = vector_to_array(Summarizer.sum(array_to_vector(blocks["sums"]))).alias("sums")
     table = blocks.groupBy("start").agg(added).toArrow().sort_by("start")
     return list_values(table["sums"])[0].reshape(shape) if len(table) else np.zeros(shape)
 
 
-def _passage_frequencies(texts: pa.RecordBatch) -> np.ndarray:
-    """How many passages hold each term; the last entry counts all passages."""
+def _count_passages(texts: pa.RecordBatch, counts: np.ndarray) -> None:
+    """Count the passages that hold each term; the last entry counts all passages."""
     terms = _tiles(texts)
-    counts = np.bincount(terms.ravel()[_first_occurrences(terms)], minlength=_TERMS + 1)
-    counts[_NO_TERM] = len(terms)
-    return counts
+    distinct = np.delete(terms, _repeats(terms))
+    np.add.at(counts, distinct[distinct != _NO_TERM], 1.0)
+    counts[_NO_TERM] += len(terms)
 
 
 def _gram_times(texts: DataFrame, weights: TermWeights, dense: np.ndarray) -> np.ndarray:
-    """The product AᵀA · dense for the matrix A of all passages, in one pass."""
-    shared = texts.sparkSession.sparkContext.broadcast((weights, dense.astype(np.float32)))
+    """The product AᵀA · dense for the TF-IDF matrix A of all passages, in one pass."""
+    weighted = (dense * weights.of_column[:, None]).astype(np.float32, order="C")
+    shared = texts.sparkSession.sparkContext.broadcast((weights, weighted))
 
-    def summand(part: pa.RecordBatch) -> np.ndarray:
+    def add(part: pa.RecordBatch, total: np.ndarray) -> None:
         term_weights, factor = shared.value
-        matrix = PassageMatrix(_tiles(part), term_weights)
-        return matrix.transposed_times(matrix.times(factor))
+        counts = PassageMatrix(_tiles(part), term_weights)
+        projected = counts.times(factor)
+        projected *= counts.row_scale**2
+        counts.add_transposed_times(projected, total)
 
-    return _total(texts, summand, dense.shape)
+    return _total(texts, add, dense.shape) * weights.of_column[:, None]
 
 
 @dataclass(frozen=True)
@@ -179,22 +205,29 @@ class LatentSpace:
     basis: np.ndarray
     singular_values: np.ndarray
 
+    @cached_property
+    def _weighted_basis(self) -> np.ndarray:
+        return self.basis * self.weights.of_column[:, None]
+
     def embed(self, terms: np.ndarray) -> np.ndarray:
         """The coordinates of passages. Their length is the share that lies in the space."""
-        return PassageMatrix(terms, self.weights).times(self.basis)
+        counts = PassageMatrix(terms, self.weights)
+        embedded = counts.times(self._weighted_basis)
+        embedded *= counts.row_scale
+        return embedded
 
 
 def fit_latent_space(
     corpus: DataFrame, benchmark: DataFrame, rank: int, power_iterations: int, seed: int
 ) -> LatentSpace:
-    """Decompose the passages in the ``text`` of both tables; the benchmark must have words.
+    """Decompose the passages in the hashed ``words`` of both tables; the benchmark needs some.
 
     One pass counts terms, and one multiplies the matrix and its transpose with random directions.
     The Nyström form of Halko, Martinsson and Tropp (2011) turns that sketch into singular vectors.
     Each power iteration sharpens them at the cost of one more pass.
     """
-    sides = [corpus.select("text"), benchmark.select("text")]
-    counts = [_total(side, _passage_frequencies, (_TERMS + 1,)) for side in sides]
+    sides = [corpus.select("words"), benchmark.select("words")]
+    counts = [_total(side, _count_passages, (_TERMS + 1,)) for side in sides]
     weights = TermWeights.from_counts(*counts)
 
     columns = len(weights.of_column)

@@ -13,7 +13,7 @@ from plantledger.llm.decontamination import (
     drop_contaminated,
     find_leaks,
 )
-from plantledger.llm.latent_space import fit_latent_space, terms_of
+from plantledger.llm.latent_space import fit_latent_space, hashed_words, terms_of
 from plantledger.llm.words import plain_words
 from tests.llm.corpus import ODD_ROWS, Writer, bag, table
 
@@ -35,7 +35,8 @@ def test_common_subsequence_equals_the_recursive_definition(item, text):
 def test_the_randomized_decomposition_is_close_to_the_exact_one(spark):
     writer = Writer(5, vocabulary=120)
     sides = [[writer.text(30) for _ in range(count)] for count in (300, 20)]
-    corpus, benchmark = (table(spark, list(enumerate(texts))) for texts in sides)
+    hashed = (zip(hashed_words(pa.array(texts)).to_pylist()) for texts in sides)
+    corpus, benchmark = (spark.createDataFrame(rows, "words binary") for rows in hashed)
     space = fit_latent_space(corpus, benchmark, rank=10, power_iterations=3, seed=0)
 
     matrix = []
