@@ -1,16 +1,14 @@
 """Encoding texts with a byte-level tokenizer of the tokenizers library, one word at a time."""
 
 import json
-from collections.abc import Iterator
 from functools import cached_property
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from plantledger.llm.arrays import bounds_of
+from plantledger.llm.arrays import binaries, bounds_of, strings, text_bytes
 from plantledger.llm.word_cache import WordCache
 
 _WORDS_AT_ONCE = 512
@@ -73,15 +71,16 @@ class BytePairEncoder:
         for number, token in tokenizer.get_added_tokens_decoder().items():
             n_bytes[number] = len(token.content.encode())
 
-        def encode_words(words: list[str]) -> Iterator[bytes]:
-            for first in range(0, len(words), _WORDS_AT_ONCE):
-                some = words[first : first + _WORDS_AT_ONCE]
-                [encoding] = tokenizer.encode_batch_fast(
-                    [some], is_pretokenized=True, add_special_tokens=False
-                )
-                ids = np.array(encoding.ids, np.int32)
-                word_bounds = bounds_of([len(word.encode()) for word in some])
-                cuts, packed = 4 * np.searchsorted(bounds_of(n_bytes[ids]), word_bounds), bytes(ids)
-                yield from (packed[start:end] for start, end in pairwise(cuts.tolist()))
+        def encode_words(words: pa.Array) -> pa.Array:
+            """Encode words side by side where that is safe, since each call costs a few words."""
+            data, bounds = text_bytes(words)
+            is_apart = np.arange(len(bounds)) % _WORDS_AT_ONCE == 0
+            is_apart[1:] |= np.append(~_word_ends(data), True)[bounds[1:] - 1]
+            ids = []
+            for run in strings(data, bounds[is_apart]).to_pylist():
+                ids += tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids
+            ids = np.array(ids, np.int32)
+            cuts = np.searchsorted(bounds_of(n_bytes[ids]), bounds)
+            return binaries(ids.view(np.uint8), 4 * cuts)
 
         return WordCache(_word_ends, encode_words)

@@ -144,7 +144,7 @@ class PieceModel:
         search = _Search(self._ids, self._scores, self._byte_ids)
         return WordCache(
             lambda data: apart.take(data[:-1].astype(np.uint16) << 8 | data[1:]),
-            lambda words: map(search.encode, words),
+            lambda words: pa.array(map(search.encode, words.to_numpy(zero_copy_only=False))),
         )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

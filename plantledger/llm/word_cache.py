@@ -1,15 +1,17 @@
 """Tokenizing many texts by encoding each of their distinct words once."""
 
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from plantledger.llm.arrays import strings, text_bytes
+from plantledger.llm.arrays import binaries, text_bytes
+from plantledger.llm.words import whole_words
 
-_CAPACITY = 600_000
-_LONGEST_KEPT = 48
+_SLOTS = 1 << 23
+_CAPACITY_BYTES = 96 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -17,22 +19,47 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class _Shelf:
+    """Byte strings in the order in which they were added, after an empty one."""
+
+    def __init__(self):
+        self._data, self._bounds = bytearray(), bytearray(16)
+
+    def size(self) -> int:
+        return len(self._data) + len(self._bounds)
+
+    def add(self, items: pa.Array) -> np.ndarray:
+        """Store the items and return their numbers."""
+        data, bounds = text_bytes(items)
+        numbers = len(self._bounds) // 8 - 1 + np.arange(len(items))
+        self._bounds += (bounds[1:] + len(self._data)).tobytes()
+        self._data += data.tobytes()
+        return numbers
+
+    def take(self, numbers: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        count = len(self._bounds) // 8 - 1
+        return pa.Array.from_buffers(pa.large_binary(), count, buffers).take(numbers)
+
+
 class WordCache:
     """Cuts texts where that cannot change their tokens, and remembers the ids of the parts.
 
+    A hash only says where to look; words are compared byte by byte. A full cache starts afresh.
+
     Args:
         may_cut: For UTF-8 bytes, whether a cut is safe between each byte and the next.
-        encode_words: The ids of each word, as the bytes of 32-bit integers.
+        encode_words: From words to their ids, as the bytes of 32-bit integers.
     """
 
     def __init__(
         self,
         may_cut: Callable[[np.ndarray], np.ndarray],
-        encode_words: Callable[[list[str]], Iterable[bytes]],
+        encode_words: Callable[[pa.Array], pa.Array],
     ):
         self._may_cut = may_cut
         self._encode_words = encode_words
-        self._known: dict[str, bytes] = {}
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text's."""
@@ -41,21 +68,21 @@ class WordCache:
         is_cut[1:-1] = self._may_cut(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = strings(data, cuts).dictionary_encode()
-        encoded = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, word_bounds = text_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
+        words = binaries(data, cuts).dictionary_encode()
+        ids, word_bounds = text_bytes(self._look_up(words.dictionary).take(words.indices))
         return ids.view(np.int32), word_bounds[np.searchsorted(cuts, bounds)] // 4
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > _CAPACITY:
-            # Frequent words turn up early, so the latest half holds the rare ones.
-            for _ in range(len(self._known) - _CAPACITY // 2):
-                self._known.popitem()
-        encoded = list(map(self._known.get, words))
-        missing = [number for number, ids in enumerate(encoded) if ids is None]
-        unknown = [words[number] for number in missing]
-        for number, word, ids in zip(missing, unknown, self._encode_words(unknown)):
-            encoded[number] = ids
-            if len(word) <= _LONGEST_KEPT:
-                self._known[word] = ids
-        return encoded
+    def _forget(self) -> None:
+        self._slots, self._words, self._ids = np.zeros(_SLOTS, np.int32), _Shelf(), _Shelf()
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        if self._words.size() + self._ids.size() > _CAPACITY_BYTES:
+            self._forget()
+        slots = whole_words(words).hashes().view(np.int64) & (_SLOTS - 1)
+        entries = self._slots[slots]
+        missing = pc.indices_nonzero(pc.not_equal(self._words.take(entries), words)).to_numpy()
+        if len(missing):
+            unknown = words.take(missing)
+            self._ids.add(self._encode_words(unknown.view(pa.large_string())))
+            entries[missing] = self._slots[slots[missing]] = self._words.add(unknown)
+        return self._ids.take(entries)

@@ -14,6 +14,7 @@ _LETTER_OR_DIGIT = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(2
 _IDEOGRAPH_OR_SYMBOL = r"(\p{Han})|[^\pL\pN\pM\x00-\x7f]"
 _FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 _LONG_WORD = 32
+_PADDING = b" " * 8
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ class Words:
 
 def _runs_of(texts: pa.Array, word_bytes: bytes) -> Words:
     data, bounds = text_bytes(texts)
-    padded = data.tobytes() + b" " * 8
+    padded = data.tobytes() + _PADDING
     inside = np.frombuffer(padded.translate(word_bytes), bool)
     continues = np.concatenate([[False], inside[1:] & inside[:-1]])
     continues[bounds] = False
@@ -57,6 +58,12 @@ def _runs_of(texts: pa.Array, word_bytes: bytes) -> Words:
     return Words(padded, starts, ends - starts, np.searchsorted(starts, bounds))
 
 
+def whole_words(words: pa.Array) -> Words:
+    """Each string as one word, just as it is."""
+    data, bounds = text_bytes(words)
+    return Words(data.tobytes() + _PADDING, bounds[:-1], np.diff(bounds), np.arange(len(bounds)))
+
+
 def spaced_words(texts: pa.Array) -> Words:
     """Whatever lies between ASCII white space, with A-Z in lower case."""
     return _runs_of(pc.ascii_lower(texts), _NOT_SPACE)

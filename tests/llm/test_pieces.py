@@ -46,7 +46,7 @@ def test_runs_whose_merges_tie(model, library):
 
 
 def test_a_full_cache_changes_nothing(model, library, monkeypatch):
-    monkeypatch.setattr(word_cache, "_CAPACITY", 20)
+    monkeypatch.setattr(word_cache, "_CAPACITY_BYTES", 5000)
     writer = Writer(9)
     for text in (writer.text(100) for _ in range(5)):
         assert encoded(model, [text]) == library.encode([text])
