@@ -14,7 +14,6 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -23,6 +22,7 @@ from plantledger.llm.latent_space import (
     PASSAGE_WORDS,
     SLICE_BYTES,
     LatentSpace,
+    PassageMatrix,
     Passages,
     fit_latent_space,
     hashed_words,
@@ -104,25 +104,32 @@ class _Queries:
 
     def __init__(self, passages: list[Row], space: LatentSpace):
         self.item, self.start, self.item_words, terms = map(np.array, zip(*passages))
-        embedded = space.embed(terms)
-        self.vectors = embedded / np.maximum((embedded**2).sum(axis=1, keepdims=True), 1e-12)
-
-    def search(self, texts: pa.RecordBatch, space: LatentSpace, least: float) -> Iterator[Columns]:
+        self._weights, projection = space.weights, space.projection()
+        counts = PassageMatrix(terms, space.weights)
+        embedded = (counts.times(projection) * counts.row_scale).T
+        vectors = embedded / np.maximum((embedded**2).sum(axis=0), 1e-12)
+        # Of the two orders in which the product can be taken, this picks the cheaper.
+        is_narrow = len(passages) <= len(vectors)
+        self._factors = [projection @ vectors] if is_narrow else [projection, vectors]
+
+    def search(self, texts: pa.RecordBatch, least: float) -> Iterator[Columns]:
         """For each place where an item may lie, the words that it would lie among."""
         hashes, bounds = read_hashes(texts["words"])
         passages = Passages.cut(hashes, bounds, PASSAGE_WORDS, PASSAGE_WORDS // 2)
-        embedded = space.embed(passages.terms)
-        rows = _SCORES_AT_ONCE // len(self.vectors) + 1
-        for first in range(0, len(embedded), rows):
-            scores = (embedded[first : first + rows] @ self.vectors.T).ravel()
-            hits = np.flatnonzero(scores >= least)
-            passage, query = first + hits // len(self.vectors), hits % len(self.vectors)
+        rows = _SCORES_AT_ONCE // len(self.item) + 1
+        for first in range(0, len(passages.terms), rows):
+            counts = PassageMatrix(passages.terms[first : first + rows], self._weights)
+            products = reduce(np.matmul, self._factors[1:], counts.times(self._factors[0]))
+            hits = np.flatnonzero(products >= least / counts.row_scale)
+            passage, query = np.divmod(hits, len(self.item))
+            cosine = products[passage, query] * counts.row_scale[passage, 0]
+            passage += first
             text, item = passages.text[passage], self.item[query]
             origin = passages.start[passage] - self.start[query]
 
             # Hits that put an item's beginning into the same stretch of a text are checked once.
             stretch = origin // _ITEM_PASSAGE_WORDS
-            order = np.lexsort((-scores[hits], stretch, item, text))
+            order = np.lexsort((-cosine, stretch, item, text))
             best = order[run_starts(text[order], item[order], stretch[order])]
             text, length = text[best], self.item_words[query[best]]
             origin = bounds[text] + stretch[best] * _ITEM_PASSAGE_WORDS
@@ -133,17 +140,15 @@ class _Queries:
             words = hashes[begin[place] + position].view(np.uint8)
             around = binaries(words, _WORD_BYTES * bounds_of(end - begin))
             documents = (texts[key].take(text) for key in _DOCUMENT)
-            yield *documents, item[best], scores[hits[best]], around
+            yield *documents, item[best], cosine[best], around
 
 
-def _candidates(
-    texts: DataFrame, queries: _Queries, space: Broadcast, min_cosine: float
-) -> DataFrame:
+def _candidates(texts: DataFrame, queries: _Queries, min_cosine: float) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(queries)
 
     def scan(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for part in slices:
-            yield from shared.value.search(part, space.value, min_cosine)
+            yield from shared.value.search(part, min_cosine)
 
     schema = "doc_id long, text_hash long, item long, cosine double, around binary"
     return scan_slices(texts, scan, schema, "words", SLICE_BYTES // 2)
@@ -167,19 +172,31 @@ def common_subsequence(item: np.ndarray, weights: np.ndarray, text: np.ndarray)
     return totals[-1]
 
 
-def _check(candidates: pa.RecordBatch, space: LatentSpace) -> Columns:
+def _check(candidates: pa.RecordBatch, weight_of: np.ndarray, search: LeakSearch) -> Columns:
+    """The candidates that are leaks, with the shares of the item and of its answer."""
+
     def split(name: str) -> list[np.ndarray]:
         values, bounds = read_hashes(candidates[name])
         return np.split(values, bounds[1:-1])
 
-    overlaps, answers = [], []
-    for around, item, answer in zip(split("around"), split("words"), split("answer")):
-        weights = space.weights.of_term[terms_of(item)].astype(float)
-        overlaps.append(common_subsequence(item, weights, around) / weights.sum())
-        weights = space.weights.of_term[terms_of(answer)].astype(float)
+    def share_among(words: np.ndarray, present: set[int]) -> float:
+        weights = weight_of[terms_of(words)].tolist()
+        return sum(w for w, word in zip(weights, words.tolist()) if word in present) / sum(weights)
+
+    rows, overlaps, answers = [], [], []
+    for row, (around, item, answer) in enumerate(zip(*map(split, ("around", "words", "answer")))):
         present = set(around.tolist())
-        answers.append(weights @ [word in present for word in answer.tolist()] / weights.sum())
-    return *(candidates[name] for name in (*_DOCUMENT, "item_id", "cosine")), overlaps, answers
+        answered = share_among(answer, present)
+        has_answer = answered >= search.min_answer
+        needed = search.min_overlap_with_answer if has_answer else search.min_overlap
+        if share_among(item, present) >= needed:
+            weights = weight_of[terms_of(item)].astype(float)
+            if (overlap := common_subsequence(item, weights, around) / weights.sum()) >= needed:
+                rows.append(row)
+                overlaps.append(overlap)
+                answers.append(answered)
+    leaks = candidates.select([*_DOCUMENT, "item_id", "cosine"]).take(np.array(rows, np.int64))
+    return *leaks.columns, overlaps, answers
 
 
 def _leaks(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
@@ -188,20 +205,17 @@ def _leaks(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
         return spark.createDataFrame([], _CHECKED)
     texts = store(map_slices(texts, _hash_documents, "doc_id long, text_hash long, words binary"))
     space = fit_latent_space(texts, items, search.rank, search.power_iterations, search.seed)
-    shared = spark.sparkContext.broadcast(space)
+    shared = spark.sparkContext.broadcast(space.weights.of_term)
 
     schema = "item long, start long, item_words long, terms array<int>"
     passages = map_slices(items.select("item", "words"), _cut_items, schema, by="words")
     unsearched, scans = passages.toLocalIterator(), []
     while block := list(islice(unsearched, search.block_passages)):
-        scans.append(_candidates(texts, _Queries(block, space), shared, search.min_cosine))
+        scans.append(_candidates(texts, _Queries(block, space), search.min_cosine))
     candidates = lookup(store(reduce(DataFrame.union, scans)), items, ["item"])
 
-    overlap, has_answer = F.col("overlap"), F.col("answer") >= search.min_answer
-    is_reworded = (overlap >= search.min_overlap_with_answer) & has_answer
     return (
-        map_slices(candidates, lambda part: _check(part, shared.value), _CHECKED, by="around")
-        .where((overlap >= search.min_overlap) | is_reworded)
+        map_slices(candidates, lambda part: _check(part, shared.value, search), _CHECKED, "around")
         .groupBy(*_DOCUMENT, "item_id")
         .agg(*(F.max(name).alias(name) for name in ("cosine", "overlap", "answer")))
     )

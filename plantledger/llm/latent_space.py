@@ -8,7 +8,6 @@ broadcast has a fixed greatest size: 2**18 frequencies and 2**15 rows of singula
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from math import prod
 
 import numpy as np
@@ -205,17 +204,10 @@ class LatentSpace:
     basis: np.ndarray
     singular_values: np.ndarray
 
-    @cached_property
-    def _weighted_basis(self) -> np.ndarray:
+    def projection(self) -> np.ndarray:
+        """The matrix that takes a passage's term counts into the space."""
         return self.basis * self.weights.of_column[:, None]
 
-    def embed(self, terms: np.ndarray) -> np.ndarray:
-        """The coordinates of passages. Their length is the share that lies in the space."""
-        counts = PassageMatrix(terms, self.weights)
-        embedded = counts.times(self._weighted_basis)
-        embedded *= counts.row_scale
-        return embedded
-
 
 def fit_latent_space(
     corpus: DataFrame, benchmark: DataFrame, rank: int, power_iterations: int, seed: int
