@@ -58,14 +58,11 @@ def resolve_overlaps(windows: DataFrame, keys: Sequence[str], value: str) -> Dat
     of 1, 2, 4, ... stretches, and each stretch takes the best window of the blocks that it lies
     in. Windows are never compared in pairs, and those of one key spread over all tasks.
     """
-    distinct = (
-        windows.where(is_proper())
-        .groupBy(*keys, VALID_FROM, VALID_TO)
-        .agg(F.max(F.struct(F.col(VALID_FROM).alias("started"), value)).alias("winner"))
-    )
+    winner = F.struct(F.col(VALID_FROM).alias("started"), value).alias("winner")
+    windows = windows.where(is_proper()).select(*keys, VALID_FROM, VALID_TO, winner)
     in_order = Window.partitionBy(*keys).orderBy("day")
     stretches = (
-        distinct.select(*keys, F.explode(F.array(VALID_FROM, VALID_TO)).alias("day"))
+        windows.select(*keys, F.explode(F.array(VALID_FROM, VALID_TO)).alias("day"))
         .distinct()
         .withColumn("number", F.row_number().over(in_order) - 1)
         .withColumn("next_day", F.lead("day").over(in_order))
@@ -73,13 +70,13 @@ def resolve_overlaps(windows: DataFrame, keys: Sequence[str], value: str) -> Dat
     )
     for bound, name in ((VALID_FROM, "first"), (VALID_TO, "stop")):
         numbers = stretches.select(*keys, F.col("day").alias(bound), F.col("number").alias(name))
-        distinct = lookup(distinct, numbers, [*keys, bound], "inner")
+        windows = lookup(windows, numbers, [*keys, bound], "inner")
 
     def levels(length: str) -> Column:
         return F.expr(f"explode(sequence(0, length(bin({length})) - 1))")
 
     blocks = (
-        distinct.withColumn("level", levels("stop - first"))
+        windows.withColumn("level", levels("stop - first"))
         .withColumn("low", F.expr("-shiftright(-first, level)"))
         .withColumn("high", F.expr("shiftright(stop, level)"))
         .where("low < high")

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from plantledger.session import default_settings
 from plantledger.sources.schemas import DELIVERY_KEY, MESSAGES
-from plantledger.sources.scratch import scratch_scope, tracked_scratch
+from plantledger.sources.scratch import tracked_scratch
 
 T = TypeVar("T")
 
@@ -94,10 +94,8 @@ class StreamJob(ABC):
 
     def run(self, feed: DataFrame, **trigger: Any) -> None:
         """``start`` and wait. If one of the job's queries fails, the others are stopped."""
-        is_finished = False
-        while not is_finished:
-            with scratch_scope():
-                is_finished = self._wait(self.start(feed, **trigger))
+        while not self._wait(self.start(feed, **trigger)):
+            continue
 
     def catch_up(self, feed: DataFrame) -> None:
         """Process all that has arrived, then stop."""

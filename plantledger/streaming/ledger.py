@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from plantledger.operators.layout import packed, unpacked
 from plantledger.plans.config import RunConfig
 from plantledger.plans.ledger import Ledger
-from plantledger.plans.rows import RowBuilder
+from plantledger.plans.rows import RowBuilder, stored_offers
 from plantledger.plans.staging import MASTER_STAGES, stage_run
 from plantledger.rules.fields import with_join_keys
 from plantledger.rules.messages import accepted, latest_versions
@@ -55,7 +55,7 @@ class LedgerStream(StreamJob):
             jobs = {"messages": partial(self._receive, batch), "builder": self._builder}
             keyed, builder = run_together(self.spark, jobs).values()
             self.ledger.upsert(
-                keyed,
+                stored_offers(keyed),
                 keyed,
                 builder,
                 datetime.now(UTC),

@@ -23,7 +23,7 @@ from plantledger.sources.schemas import (
     VERSION_TIME,
 )
 from plantledger.sources.tables import Source, open_sources
-from plantledger.streaming.job import BASIC_COLUMNS, StreamJob
+from plantledger.streaming.job import BASIC_COLUMNS, StreamJob, refreshed
 from plantledger.streaming.state import replacements
 from plantledger.streaming.tables import FoldedTable, summed
 
@@ -81,11 +81,12 @@ class HourlyPlantCost(CorrectedTotals):
 
     def __init__(self, spark: SparkSession, target: str, source: Source):
         super().__init__(spark, target)
-        self._source = source
+        self._rates = refreshed(
+            lambda: rates_in_force(open_sources(spark, source)["fx_rates"]), self.restart_after
+        )
 
     def measure(self, messages: DataFrame) -> DataFrame:
-        rates = rates_in_force(open_sources(self.spark, self._source)["fx_rates"])
-        return with_actual_cost(messages, rates).withColumns(
+        return with_actual_cost(messages, self._rates()).withColumns(
             {
                 "counts": F.isnotnull(VERSION_TIME),
                 "plant": effective_plant(),

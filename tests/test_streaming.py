@@ -265,6 +265,39 @@ def test_a_receipt_may_arrive_before_or_after_its_shipment(spark, tmp_path, deli
     assert tuples(deliver(job, leg(4, "74")), "receipts", "first_received_at") == [(2, NOON)]
 
 
+def test_matching_reads_no_more_after_ten_times_the_history(spark, tmp_path, deliver):
+    job, rows_read = TransitMatching(spark, f"{tmp_path}/job"), []
+    legs_around = job.legs_around
+
+    def counted(dated):
+        rows_read.append(legs_around(dated).count())
+        return legs_around(dated)
+
+    def shipments(days):
+        notice = {"txn_rule_code": "64", "adv_shipping_notice_num": "N"}
+        return [message(day, **notice, **at(days=day)) for day in days]
+
+    job.legs_around = counted
+    for days in (range(0, 56, 7), [56], range(63, 560, 7), [560]):
+        deliver(job, *shipments(days))
+    assert rows_read[1] == rows_read[3] <= 4
+
+
+def test_a_running_job_is_restarted_to_read_its_master_data_again(spark, tmp_path):
+    write_table(tmp_path / "feed" / "0.parquet", "txn_messages", [message(1, status="NEW")])
+    triggers = [{"availableNow": True}, {"processingTime": "1 second"}]
+
+    class Restarting(StuckMessages):
+        restart_after = timedelta(0)
+
+        def start(self, feed):
+            return super().start(feed, **triggers.pop())
+
+    job = Restarting(spark, f"{tmp_path}/job")
+    job.run(read_feed(spark, f"{tmp_path}/feed"))
+    assert not triggers and tuples(job.result(), "id") == [(1,)]
+
+
 def test_receipts_are_counted_as_if_all_pairs_were_formed(scattered):
     random, reach = Random(1), 10
     columns = "notice string, part_base string, id bigint, at bigint"
