@@ -23,6 +23,7 @@ SLICE_BYTES = 2 << 20
 
 _ROW_BYTES = 32
 _LIBRARY_ROOT = str(Path(__file__).parents[2])
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -48,8 +49,15 @@ def store_only(compute: Callable[[], DataFrame]) -> DataFrame:
 
 
 def _prepare(rows: DataFrame, schema: str) -> pa.Schema:
-    """Let workers import the library from where it lies, if it is not installed."""
-    environment = rows.sparkSession.sparkContext.environment
+    """Let workers import the library from where it lies, and keep the batches they get small.
+
+    Batches take memory outside the executor's heap, so the default of 64 MB is lowered for good
+    unless the session has chosen a size.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+    environment = spark.sparkContext.environment
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*paths, _LIBRARY_ROOT]))
     return to_arrow_schema(StructType.fromDDL(schema))
