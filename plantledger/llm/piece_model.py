@@ -7,7 +7,7 @@ piece that fits its predecessor, steps back at a dead end, and never tries a fai
 
 from array import array
 from codecs import register_error
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
 from itertools import pairwise
 from math import inf
 
@@ -21,7 +21,7 @@ from plantledger.llm.arrays import text_bytes
 from plantledger.llm.word_cache import WordCache
 
 _SPACE_MARK = "\u2581"
-_REMEMBERED_PAIRS = 1 << 18
+_REMEMBERED_PAIRS = 1 << 17
 _PROBE = " The  ﬁrst probe: internationalization, ｗｉｄｅ 12345\t\U0001fae0\n unbelievably  "
 
 # A control id spells nothing but ends a run of bytes. It stands as a byte that UTF-8 never uses.
@@ -35,37 +35,40 @@ def _replace_byte(error: UnicodeDecodeError) -> tuple[str, int]:
 register_error("replace_each_byte", _replace_byte)
 
 
+def _merged(scores: dict[str, float], text: str) -> list[str]:
+    """Merge the characters, highest score first and, among equal scores, from the left."""
+    parts, score = list(text), scores.get
+    merges = [score(left + right, -inf) for left, right in pairwise(parts)]
+    while merges and (best := max(merges)) > -inf:
+        at = merges.index(best)
+        parts[at] += parts.pop(at + 1)
+        del merges[at]
+        if at:
+            merges[at - 1] = score(parts[at - 1] + parts[at], -inf)
+        if at < len(merges):
+            merges[at] = score(parts[at] + parts[at + 1], -inf)
+    return parts
+
+
+def _are_compatible(scores: dict[str, float], left: str, right: str) -> bool:
+    return _merged(scores, left + right) == [left, right]
+
+
 class _Search:
-    """Encodes single words. ``scores`` ranks the merges; of equal ones the leftmost comes first."""
+    """Encodes single words with the pieces that merging can produce."""
 
     def __init__(self, ids: dict[str, int], scores: dict[str, float], byte_ids: list[int]):
-        self._ids, self._scores, self._byte_ids = ids, scores, byte_ids
-        self._fit = lru_cache(_REMEMBERED_PAIRS)(self._are_compatible)
+        self._ids, self._byte_ids = ids, byte_ids
+        self._fit = lru_cache(_REMEMBERED_PAIRS)(partial(_are_compatible, scores))
         self._automaton = ahocorasick.Automaton()
         self._shorter: dict[str, str] = {}
         for piece in sorted(ids, key=len):
-            if self._merged(piece) == [piece]:
+            if _merged(scores, piece) == [piece]:
                 self._automaton.add_word(piece, piece)
                 prefixes = (piece[:end] for end in range(len(piece) - 1, 0, -1))
                 self._shorter[piece] = next((p for p in prefixes if p in self._shorter), "")
         self._automaton.make_automaton()
 
-    def _merged(self, text: str) -> list[str]:
-        parts, score = list(text), self._scores.get
-        merges = [score(left + right, -inf) for left, right in pairwise(parts)]
-        while merges and (best := max(merges)) > -inf:
-            at = merges.index(best)
-            parts[at] += parts.pop(at + 1)
-            del merges[at]
-            if at:
-                merges[at - 1] = score(parts[at - 1] + parts[at], -inf)
-            if at < len(merges):
-                merges[at] = score(parts[at] + parts[at + 1], -inf)
-        return parts
-
-    def _are_compatible(self, left: str, right: str) -> bool:
-        return self._merged(left + right) == [left, right]
-
     def split(self, word: str) -> list[str]:
         """The word's pieces. A character that the vocabulary lacks stands alone."""
         longest = [*word, ""]

@@ -12,6 +12,9 @@ from plantledger.llm.arrays import binaries, text_bytes
 from plantledger.llm.piece_model import PieceModel
 from plantledger.llm.tasks import Columns, map_slices, whole_text
 
+# Small slices leave a worker's memory to its cache of words.
+_SLICE_BYTES = 1 << 19
+
 
 def encode_pieces(docs: DataFrame, model_file: str, round_trip: bool = False) -> DataFrame:
     """Return doc_id, n_tokens and ``ids``: little-endian 32-bit integers, with begin and end id.
@@ -32,7 +35,7 @@ def encode_pieces(docs: DataFrame, model_file: str, round_trip: bool = False) ->
         return [*columns, model.decode(ids, bounds)] if round_trip else columns
 
     schema = "doc_id long, n_tokens long, ids binary" + (", decoded string" if round_trip else "")
-    return map_slices(docs.select("doc_id", whole_text()), encode, schema)
+    return map_slices(docs.select("doc_id", whole_text()), encode, schema, limit=_SLICE_BYTES)
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:

@@ -60,6 +60,8 @@ def _prepare(rows: DataFrame, schema: str) -> pa.Schema:
     environment = spark.sparkContext.environment
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*paths, _LIBRARY_ROOT]))
+    # Arrow and numpy then share their free memory, and a finished task can give all of it back.
+    environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     return to_arrow_schema(StructType.fromDDL(schema))
 
 

@@ -10,8 +10,8 @@ import pyarrow.compute as pc
 from plantledger.llm.arrays import binaries, text_bytes
 from plantledger.llm.words import whole_words
 
-_SLOTS = 1 << 23
-_CAPACITY_BYTES = 96 << 20
+_SLOTS = 1 << 22
+_CAPACITY_BYTES = 64 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
