@@ -2,7 +2,7 @@
 
 The matrix has a row for every passage of the corpus and of the benchmark, and the two sides weigh
 the same in total. Its columns are the benchmark's terms: any other term can only lengthen a
-passage, never bring it closer to an item. Terms are hashed, so all that reaches the driver or is
+passage, never bring it closer to an item. Terms are hashed, so all that is collected or
 broadcast has a fixed greatest size: 2**18 frequencies and 2**15 rows of singular vectors.
 """
 

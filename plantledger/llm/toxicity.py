@@ -231,8 +231,8 @@ def fit_toxicity_model(
     """Learn from the documents that ``labels`` (doc_id, toxic) marks with 0 or 1.
 
     Labels with a null or another value are ignored, and of conflicting ones toxic wins. Copies of
-    a text count once. Spark counts the features; the driver sees only the cues of the sample, and
-    fits their weights. Without labels, every text scores a third.
+    a text count once. Spark counts the features; only the cues of the sample are collected, to
+    fit their weights. Without labels, every text scores a third.
     """
     toxic = F.col("toxic").cast("int")
     known = labels.where(toxic.isin(0, 1)).groupBy("doc_id").agg(F.max(toxic).alias("toxic"))
