@@ -150,7 +150,11 @@ class InterpolatedModel:
 
 
 def fit_interpolated_model(
-    docs: DataFrame, held_out: Column, order: int = 3, chunk_bytes: int = 6 << 20
+    docs: DataFrame,
+    held_out: Column,
+    order: int = 3,
+    chunk_bytes: int = 6 << 20,
+    fan_out: int = 8192,
 ) -> InterpolatedModel:
     """Learn from all documents for which ``held_out`` is not true.
 
@@ -158,11 +162,14 @@ def fit_interpolated_model(
     empty text has one token. Repeated rows count as often as they occur and are each scored. Null
     ids are carried along and other columns ignored. Without training text, all scores are 0.
 
-    A task needs about 30 times ``chunk_bytes`` of memory. Scores do not depend on it; larger chunks
-    mean fewer and fuller blocks in the shuffle, so give a large corpus what the executors allow.
+    A task needs about 30 times ``chunk_bytes`` of memory, and sends its counts to at most
+    ``fan_out`` others. With the defaults, counts take one hop up to 50 GB of text and two up to
+    400 TB. Scores depend on neither.
     """
     if not 1 <= order <= _MAX_ORDER:
         raise ValueError(f"order must be between 1 and {_MAX_ORDER}")
+    if fan_out < 2:
+        raise ValueError("fan_out must be at least 2")
     trains = (~F.coalesce(held_out, F.lit(False))).alias("trains")
-    texts = CountedTexts(docs.select("doc_id", trains, whole_text()), order, chunk_bytes)
+    texts = CountedTexts(docs.select("doc_id", trains, whole_text()), order, chunk_bytes, fan_out)
     return InterpolatedModel(texts, _learn_weights(texts, order))

@@ -2,14 +2,19 @@
 
 One shuffled row per token would be many times the size of the corpus. Instead the texts are cut
 into chunks of a few megabytes. A chunk sends each shard of the hash space one compressed block with
-its distinct n-grams and their counts, and the shard answers with their totals. However frequent an
-n-gram is, it takes one entry per chunk. N-grams are told apart by 64-bit hashes; none is pruned.
+its distinct n-grams and their counts, and the shard answers with their totals. N-grams are told
+apart by 64-bit hashes; none is pruned.
+
+Chunks and shards both grow in number with the corpus. If each chunk wrote to each shard, blocks
+would shrink to single n-grams, and the shard of a frequent word would hear from every chunk. So
+blocks travel through a tree of bounded fan-out: a *relay* adds up the blocks of some chunks for one
+wide shard, asks the narrower shards within it, and hands their totals back.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import islice
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantledger.llm.arrays import bounds_of, factorize, lists, mix, pack, run_starts, unpack
-from plantledger.llm.tasks import Columns, map_group_pairs, map_groups, map_slices, store
+from plantledger.llm.tasks import (
+    Columns,
+    map_group_pairs,
+    map_groups,
+    map_slices,
+    store,
+    store_only,
+)
 from plantledger.llm.words import spaced_words
 
 _BEGIN, _END = np.uint64(0x5EED0B), np.uint64(0x5EED0E)
@@ -27,6 +39,14 @@ _CHUNKS = (
     "doc_ids array<long>, trains array<boolean>, n_tokens array<long>, "
     "all_tokens long, train_tokens long, words binary, tokens binary"
 )
+_BLOCKS = "shard long, asker long, ngrams binary, counts binary"
+# Over all answers, n_distinct adds up to the number of n-grams that occur in training.
+_ANSWERS = "shard long, asker long, n_distinct long, totals binary"
+
+
+def _totals(answers: pa.Table) -> np.ndarray:
+    """The totals of one asker's n-grams, in the order of their hashes."""
+    return np.concatenate([*map(unpack, answers.sort_by("shard")["totals"].to_pylist())])
 
 
 @dataclass(frozen=True)
@@ -62,11 +82,10 @@ class Chunk:
 
     def counts(self, answers: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each order, every position's count in the corpus and a number for its n-gram."""
-        answers = answers.sort_by("shard")
         for order, keys in zip(range(1, pc.max(answers["n"]).as_py() + 1), self.ngrams()):
-            blocks = answers["totals"].filter(pc.equal(answers["n"], order)).to_pylist()
+            totals = _totals(answers.filter(pc.equal(answers["n"], order)))
             numbers = np.unique(keys, return_inverse=True)[1]
-            yield np.concatenate([*map(unpack, blocks)]).astype(float)[numbers], numbers
+            yield totals.astype(float)[numbers], numbers
 
     def counts_in_own_text(self, numbers: np.ndarray) -> np.ndarray:
         """How often the n-gram of each position occurs in the same text."""
@@ -94,51 +113,94 @@ def _as_chunk(texts: pa.RecordBatch) -> Columns:
     )
 
 
+def _as_blocks(asker: int, ngrams: np.ndarray, counts: np.ndarray, shards: int) -> Columns:
+    """Split sorted n-grams into one block of differences and counts per shard."""
+    shard = ((ngrams >> 32) * np.uint64(shards) >> 32).astype(np.int64)
+    starts = run_starts(shard)
+    return (
+        shard[starts],
+        np.full(len(starts), asker),
+        [pack(np.diff(part, prepend=np.uint64(0))) for part in np.split(ngrams, starts[1:])],
+        [pack(part) for part in np.split(counts, starts[1:])],
+    )
+
+
 def _ask(row: pa.RecordBatch, order: int, shards: int) -> Columns:
-    """Split a chunk's sorted n-grams into one block of differences and counts per shard."""
     chunk = Chunk.read(row)
     keys = next(islice(chunk.ngrams(), order - 1, None))
     distinct, counts = np.unique(keys, return_counts=True)
     untrained, surplus = np.unique(keys[~chunk.trains[chunk.text_of]], return_counts=True)
     counts[np.searchsorted(distinct, untrained)] -= surplus
+    return _as_blocks(row["chunk"][0].as_py(), distinct, counts, shards)
 
-    shard = ((distinct >> 32) * np.uint64(shards) >> 32).astype(np.int64)
-    starts = run_starts(shard)
-    return (
-        shard[starts],
-        np.full(len(starts), row["chunk"][0].as_py()),
-        [pack(np.diff(part, prepend=np.uint64(0))) for part in np.split(distinct, starts[1:])],
-        [pack(part) for part in np.split(counts, starts[1:])],
-    )
+
+class _Inbox:
+    """The blocks that one relay or shard received, as distinct ``ngrams`` and their ``counts``."""
+
+    def __init__(self, blocks: pa.Table):
+        keys = [np.cumsum(unpack(block)) for block in blocks["ngrams"].to_pylist()]
+        counts = np.concatenate([*map(unpack, blocks["counts"].to_pylist())])
+        self.ngrams, self._numbers = np.unique(np.concatenate(keys), return_inverse=True)
+        self.counts = np.bincount(self._numbers, counts)
+        self._ends = np.cumsum([*map(len, keys)])
+        self._senders = blocks["shard"].to_numpy(), blocks["asker"].to_numpy()
+
+    def reply(self, totals: np.ndarray, n_distinct: int) -> Columns:
+        answers = np.split(totals[self._numbers], self._ends[:-1])
+        return *self._senders, np.pad([n_distinct], (0, len(answers) - 1)), [*map(pack, answers)]
 
 
 def _answer(blocks: pa.Table) -> Columns:
-    keys = [np.cumsum(unpack(block)) for block in blocks["ngrams"].to_pylist()]
-    counts = np.concatenate([*map(unpack, blocks["counts"].to_pylist())])
-    numbers = np.unique(np.concatenate(keys), return_inverse=True)[1]
-    totals = np.bincount(numbers, counts)
-    answers = np.split(totals[numbers], np.cumsum([*map(len, keys)])[:-1])
-    n_distinct = np.full(len(blocks), np.count_nonzero(totals))
-    return blocks["shard"].to_numpy(), blocks["chunk"].to_numpy(), n_distinct, [*map(pack, answers)]
+    inbox = _Inbox(blocks)
+    return inbox.reply(inbox.counts, np.count_nonzero(inbox.counts))
+
+
+def _pass_on(blocks: pa.Table, shards: int) -> Columns:
+    inbox = _Inbox(blocks)
+    return _as_blocks(blocks["relay"][0].as_py(), inbox.ngrams, inbox.counts, shards)
+
+
+def _hand_back(blocks: pa.Table, answers: pa.Table) -> Columns:
+    return _Inbox(blocks).reply(_totals(answers), pc.sum(answers["n_distinct"]).as_py())
+
+
+def shards_per_level(shards: int, fan_out: int) -> list[int]:
+    """The lowest tree with at least ``shards`` leaves in which no node exceeds the fan-out."""
+    height = next(n for n in count(1) if fan_out**n >= shards)
+    branches = next(n for n in count(1) if n**height >= shards)
+    return [branches**level for level in range(1, height + 1)]
+
+
+def _answered(blocks: DataFrame, levels: list[int]) -> DataFrame:
+    """The answers to blocks that were cut for the first of the levels."""
+    if len(levels) == 1:
+        return map_groups(blocks, ["shard"], _answer, _ANSWERS)
+    relays = levels[-1] // levels[0]
+    relay = F.col("shard") * relays + F.pmod(F.xxhash64("asker"), relays)
+    received = store(blocks.withColumn("relay", relay))
+    passed_on = map_groups(received, ["relay"], partial(_pass_on, shards=levels[1]), _BLOCKS)
+    answers = store_only(lambda: _answered(passed_on, levels[1:]))
+    by_relay = answers.withColumnRenamed("asker", "relay")
+    return map_group_pairs(received, by_relay, ["relay"], _hand_back, _ANSWERS)
 
 
 class CountedTexts:
     """Rows of (doc_id, trains, text), with the n-grams of those that train counted to ``order``.
 
-    Chunks and shards both hold the tokens of about ``chunk_bytes`` of text. Orders are counted one
-    after the other, so the shuffle of only one is on disk at a time.
+    Chunks, relays and shards all hold the tokens of about ``chunk_bytes`` of text, and each sends
+    at most ``fan_out`` blocks. Orders are counted one after the other, so the shuffle of only one
+    is on disk at a time.
     """
 
-    def __init__(self, texts: DataFrame, order: int, chunk_bytes: int):
+    def __init__(self, texts: DataFrame, order: int, chunk_bytes: int, fan_out: int):
         chunks = map_slices(texts, _as_chunk, _CHUNKS, limit=chunk_bytes)
         self._chunks = store(chunks.withColumn("chunk", F.monotonically_increasing_id()))
         sums = self._chunks.agg(F.sum("all_tokens"), F.sum("train_tokens")).first()
         all_tokens, self.train_tokens = (total or 0 for total in sums)
-        self._shards = all_tokens * _BYTES_PER_TOKEN // chunk_bytes + 1
+        self._levels = shards_per_level(all_tokens * _BYTES_PER_TOKEN // chunk_bytes + 1, fan_out)
 
-        answers = [self._count(n) for n in range(1, order + 1)]
-        per_shard = answers[0].select("shard", "n_distinct").distinct()
-        with_begin_mark = per_shard.agg(F.sum("n_distinct")).first()[0] or 0
+        answers = [store_only(partial(self._count, n)) for n in range(1, order + 1)]
+        with_begin_mark = answers[0].agg(F.sum("n_distinct")).first()[0] or 0
         self.vocabulary = max(with_begin_mark - 1, 0)
         self._answers = reduce(DataFrame.union, answers).select("chunk", "n", "shard", "totals")
 
@@ -151,12 +213,7 @@ class CountedTexts:
         return map_group_pairs(self._chunks, self._answers, ["chunk"], run, schema)
 
     def _count(self, order: int) -> DataFrame:
-        blocks = map_slices(
-            self._chunks,
-            partial(_ask, order=order, shards=self._shards),
-            "shard long, chunk long, ngrams binary, counts binary",
-            by="tokens",
-            limit=1,
-        )
-        schema = "shard long, chunk long, n_distinct long, totals binary"
-        return store(map_groups(blocks, ["shard"], _answer, schema).withColumn("n", F.lit(order)))
+        ask = partial(_ask, order=order, shards=self._levels[0])
+        blocks = map_slices(self._chunks, ask, _BLOCKS, by="tokens", limit=1)
+        answers = _answered(blocks, self._levels)
+        return answers.withColumnRenamed("asker", "chunk").withColumn("n", F.lit(order))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plantledger.llm.interpolation import fit_interpolated_model
+from plantledger.llm.ngram_counts import shards_per_level
 from tests.llm.corpus import ODD_ROWS, Writer, spaced_words, table
 
 BEGIN, END = 0, 1
@@ -49,10 +50,17 @@ def counts(rows):
     return PlainCounts(text for doc_id, text in rows if not is_held_out(doc_id))
 
 
-@pytest.fixture(scope="module")
-def model(scattered, rows):
-    docs = table(scattered, rows)
-    return fit_interpolated_model(docs, F.col("doc_id") % 4 == 0, chunk_bytes=9000)
+@pytest.fixture(scope="module", params=[1000, 4], ids=["one hop", "three hops"])
+def model(request, scattered, rows):
+    docs, held_out = table(scattered, rows), F.col("doc_id") % 4 == 0
+    return fit_interpolated_model(docs, held_out, chunk_bytes=9000, fan_out=request.param)
+
+
+def test_the_tree_of_relays_is_as_low_as_the_fan_out_allows():
+    assert shards_per_level(1, 4) == [1]
+    assert shards_per_level(4, 4) == [4]
+    assert shards_per_level(20, 4) == [3, 9, 27]
+    assert shards_per_level(16_000_000, 8192) == [4000, 16_000_000]
 
 
 def test_scores_equal_those_from_plain_counts(rows, counts, model):
