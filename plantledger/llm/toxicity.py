@@ -3,8 +3,8 @@
 A document is toxic if any of its sentences is, so its score is the noisy-or of theirs, plus a small
 leak for toxicity that no sentence explains. A sentence's score is logistic in the weights of its
 cues, which are words and beginnings of words, and 0 without any, so length alone marks no document.
-Where the labels show that long clean texts collect cues by chance, the model also learns how much
-less a cue means there.
+Where the labels show that long clean texts collect a cue by chance, the model also learns how much
+less that cue means there. Other cues keep their weight, so length hides no plain insult.
 """
 
 from collections.abc import Callable, Iterator
@@ -99,20 +99,21 @@ def _hazard(activation: np.ndarray) -> np.ndarray:
 class ToxicityModel:
     """Hashed features with their weights, and the hazard of a document without any of them.
 
-    The hazard of a sentence is divided by its document's length to the power of ``dilution``.
+    A cue's weight is divided by the document's length to the power of its entry in ``dilutions``.
     """
 
     cues: np.ndarray
     weights: np.ndarray
-    dilution: float
+    dilutions: np.ndarray
     leak: float
 
     def score(self, texts: pa.Array, threshold: float) -> tuple[np.ndarray, pa.Array]:
         """Each text's score and offending sentences."""
         sentences = _Sentences(texts)
         sentence, cue = sentences.cues(self.cues)
-        hazards = _hazard(np.bincount(sentence, self.weights[cue], len(sentences.text_of)))
-        hazards *= np.exp(-self.dilution * sentences.log_lengths())[sentences.text_of]
+        log_length = sentences.log_lengths()[sentences.text_of[sentence]]
+        diluted = self.weights[cue] * np.exp(-self.dilutions[cue] * log_length)
+        hazards = _hazard(np.bincount(sentence, diluted, len(sentences.text_of)))
         scores = -np.expm1(-self.leak - np.bincount(sentences.text_of, hazards, len(texts)))
 
         # If no sentence of a toxic text reaches the threshold alone, its worst ones are named.
@@ -204,25 +205,27 @@ def _maximize_likelihood(bags: pa.Table, cues: pa.Table, training: Training) ->
     begins = list_values(bags["begins"])[0].astype(bool)
     sentence = np.cumsum(begins) - 1
     bag = np.repeat(np.arange(len(bags)), np.diff(bounds))[begins]
-    is_toxic, log_length, count = (bags[n].to_numpy() for n in ("toxic", "log_length", "count"))
+    is_toxic, count = bags["toxic"].to_numpy(), bags["count"].to_numpy()
+    log_length = bags["log_length"].to_numpy()[bag[sentence]]
     penalties = training.penalty / cues["evidence"].to_numpy()
 
     def gradient(values: np.ndarray) -> np.ndarray:
-        weights, (dilution, leak) = values[:-2], values[-2:]
-        activation = np.bincount(sentence, weights[cue], len(bag))
-        scale = np.exp(-dilution * log_length)
-        hazard = leak + scale * np.bincount(bag, _hazard(activation), len(bags))
+        (weights, dilutions), leak = np.split(values[:-1], 2), values[-1]
+        scale = np.exp(-dilutions[cue] * log_length)
+        activation = np.bincount(sentence, weights[cue] * scale, len(bag))
+        hazard = leak + np.bincount(bag, _hazard(activation), len(bags))
         by_hazard = count * np.where(is_toxic, np.exp(-hazard) / np.expm1(-hazard), 1)
-        by_activation = (by_hazard * scale)[bag] / (1 + np.exp(-activation - _BIAS))
-        by_weight = np.bincount(cue, by_activation[sentence], len(cues)) + penalties
-        by_dilution = 1 - by_hazard @ ((hazard - leak) * log_length)
+        by_cue = (by_hazard[bag] / (1 + np.exp(-activation - _BIAS)))[sentence] * scale
+        by_weight = np.bincount(cue, by_cue, len(cues)) + penalties
+        by_dilution = penalties - weights * np.bincount(cue, by_cue * log_length, len(cues))
         # The leak also explains an imagined half of a toxic document and a clean one.
-        return np.append(by_weight, [by_dilution, by_hazard.sum() + 1 - 0.5 / np.expm1(leak)])
+        return np.hstack([by_weight, by_dilution, by_hazard.sum() + 1 - 0.5 / np.expm1(leak)])
 
-    start = np.append(np.ones(len(cues)), [0.1, 0.01])
-    values = _descend(gradient, start, np.append(np.zeros(len(cues) + 1), 1e-9), training.steps)
-    is_used = values[:-2] > 0
-    return ToxicityModel(cues["feature"].to_numpy()[is_used], values[:-2][is_used], *values[-2:])
+    start = np.append(np.repeat([1, 0.1], len(cues)), 0.01)
+    values = _descend(gradient, start, np.append(np.zeros(2 * len(cues)), 1e-9), training.steps)
+    weights, dilutions = np.split(values[:-1], 2)
+    used = (column[weights > 0] for column in (cues["feature"].to_numpy(), weights, dilutions))
+    return ToxicityModel(*used, leak=values[-1])
 
 
 def fit_toxicity_model(

@@ -51,6 +51,18 @@ def test_length_neither_makes_nor_hides_toxicity(spark, model):
     assert bag(drop_toxic(docs, model), "*") == bag(table(spark, clean), "*")
 
 
+def test_a_word_that_long_clean_texts_use_does_not_weaken_other_cues(spark):
+    writer = Writer(15)
+    kinds = [(30, "", 0)] * 12 + [(30, "Quorp.", 1), (30, "Zilfwit.", 1)] * 2
+    kinds = [*kinds * 20, *[(1500, "Quorp.", 0)] * 10]
+    rows = [(n, f"{writer.text(size)} {cue}", toxic) for n, (size, cue, toxic) in enumerate(kinds)]
+    labeled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    long_text = writer.text(50_000)
+    texts = ["Quorp.", f"{long_text} Quorp.", "Zilfwit.", f"{long_text} Zilfwit."]
+    found = score_toxicity(table(spark, [*enumerate(texts)]), fit_toxicity_model(labeled, labeled))
+    assert [row.score >= 0.5 for row in sorted(found.collect())] == [True, False, True, True]
+
+
 def test_odd_rows_get_the_score_of_the_leak(spark, model):
     scores = [row.score for row in score_toxicity(table(spark, ODD_ROWS), model).collect()]
     assert scores == pytest.approx([1 - exp(-model.leak)] * len(ODD_ROWS))
