@@ -21,13 +21,18 @@ from plantledger.llm.tasks import Columns, map_group_pairs, map_slices, store
 from plantledger.operators.ranking import greatest_per_key, top_per_key
 
 _VALUES_AT_ONCE = 1 << 20
-_CODES = "vec_id long, embedding array<double>, code binary, scale float, shift float, error float"
+_QUERIES_AT_ONCE = 2048
+_CODES = "code binary, scale float, shift float, error float"
 _TILE = ["index_block", "query_block"]
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """The vec_id and embedding of rows with an id whose vector is finite, complete and not zero."""
-    embedding = F.col("embedding").cast("array<double>")
+    """The vec_id and embedding of rows with an id whose vector is finite, complete and not zero.
+
+    Floats stay floats, which halves what is stored and shuffled. Other numbers become doubles.
+    """
+    is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
+    embedding = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     is_finite = F.forall(embedding, lambda value: F.abs(value) < float("inf"))
     return vectors.where(
         F.isnotnull("vec_id") & is_finite & F.exists(embedding, lambda value: value != 0)
@@ -36,7 +41,7 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
 def _matrix(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The vectors, each scaled by a power of two so that no square overflows, and their norms."""
-    vectors = list_values(rows["embedding"])[0].reshape(len(rows), -1)
+    vectors = list_values(rows["embedding"])[0].reshape(len(rows), -1).astype(float, copy=False)
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     return vectors, np.sqrt((vectors * vectors).sum(axis=1))
 
@@ -86,7 +91,7 @@ class Quantizer:
         return signed * scale + shift + on_centroid, errors + np.float32(1e-6)
 
 
-def _search_tile(
+def _search_block(
     rows: pa.Table, queries: pa.Table, quantizer: Quantizer, k: int, confidence: float
 ) -> Columns:
     """Walk through a block of the index, keeping each query's k best exact scores."""
@@ -126,6 +131,16 @@ def _search_tile(
     return query_ids[np.nonzero(is_found)[0]], best_ids[is_found], best[is_found]
 
 
+def _search_tile(
+    rows: pa.Table, queries: pa.Table, quantizer: Quantizer, k: int, confidence: float
+) -> Columns:
+    found = [
+        _search_block(rows, queries.slice(first, _QUERIES_AT_ONCE), quantizer, k, confidence)
+        for first in range(0, len(queries), _QUERIES_AT_ONCE)
+    ]
+    return [np.concatenate(column) for column in zip(*found)]
+
+
 def _numbered(rows: DataFrame) -> DataFrame:
     """Stored rows with a number that deals them out evenly, even if many are the same."""
     return store(rows.withColumn("number", F.xxhash64(F.monotonically_increasing_id())))
@@ -143,7 +158,7 @@ class BitIndex:
     quantizer: Quantizer
 
     def search(
-        self, queries: DataFrame, k: int = 5, confidence: float = 2.5, block_values: int = 1 << 20
+        self, queries: DataFrame, k: int = 5, confidence: float = 2.5, block_values: int = 1 << 22
     ) -> DataFrame:
         """Each query's k nearest as (query_id, rank, vec_id, score); ties go to the smaller id.
 
@@ -151,14 +166,18 @@ class BitIndex:
         repeated row is one each time. Queries that are not ``usable_vectors`` or have another
         length get no rows, and of several with one id the greatest vector is asked.
 
-        Bounds are ``confidence`` standard errors wide. A block of the index holds about
-        ``block_values`` components, and one of queries a quarter of that.
+        Bounds are ``confidence`` standard errors wide. A block holds up to about ``block_values``
+        components. The index is shuffled once per block of queries, so those are as large as
+        allowed, and it is the index that is cut finer to give every core work.
         """
         dimensions = len(self.quantizer.centroid)
         asked = usable_vectors(queries).where(F.size("embedding") == dimensions)
         asked = _numbered(greatest_per_key(asked, ["vec_id"], ["embedding"]))
-        index_blocks = self.rows.count() * dimensions // block_values + 1
-        query_blocks = 4 * asked.count() * dimensions // block_values + 1
+        query_blocks = asked.count() * dimensions // block_values + 1
+        index_blocks = max(
+            self.rows.count() * dimensions // block_values + 1,
+            asked.sparkSession.sparkContext.defaultParallelism // query_blocks,
+        )
         index_side = self.rows.withColumn("index_block", F.pmod("number", index_blocks))
         query_side = asked.withColumn("query_block", F.pmod("number", query_blocks))
         found = map_group_pairs(
@@ -197,4 +216,5 @@ def build_bit_index(vectors: DataFrame, min_bits: int = 512, seed: int = 0) -> B
         packed = binaries(codes.ravel(), np.arange(len(rows) + 1) * codes.shape[1])
         return rows["vec_id"], rows["embedding"], packed, *scalars
 
-    return BitIndex(_numbered(map_slices(usable, encode, _CODES, by="embedding")), quantizer)
+    schema = f"{usable.schema.toDDL()}, {_CODES}"
+    return BitIndex(_numbered(map_slices(usable, encode, schema, by="embedding")), quantizer)

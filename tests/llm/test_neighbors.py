@@ -39,6 +39,20 @@ def test_recall_against_brute_force_over_several_blocks(scattered):
     assert (np.diff(scores.reshape(-1, 5)) <= 0).all()
 
 
+def test_floats_are_stored_as_floats_and_scored_in_double_precision(spark):
+    vectors = np.random.default_rng(3).normal(size=(2500, 16)).astype(np.float32).astype(float)
+    rows = table(spark, list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>")
+    index = build_bit_index(rows)
+    assert dict(index.rows.dtypes)["embedding"] == "array<float>"
+
+    cosines = units(vectors) @ units(vectors).T
+    np.fill_diagonal(cosines, -2)
+    queries, _, nearest, scores = map(np.array, zip(*sorted(index.search(rows, k=1).collect())))
+    assert queries.tolist() == list(range(2500))
+    assert (nearest == cosines.argmax(axis=1)).mean() >= 0.98
+    assert scores == pytest.approx(cosines[queries, nearest], abs=1e-14)
+
+
 def test_ties_go_to_the_smaller_id(spark):
     rows = table(spark, [(n, [0.3, -0.7, 0.1]) for n in range(500, 0, -1)], VECTORS)
     found = build_bit_index(rows).search(rows.where("vec_id = 3"), block_values=400)
