@@ -1,7 +1,9 @@
 import pytest
 
+from plantledger.catalog import QUERIES
 from plantledger.operators.joins import BROADCAST_LIMIT_SETTING
 from plantledger.session import build_session
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -37,3 +39,13 @@ def scattered(spark):
     for name, value in settings.items():
         session.conf.set(name, value)
     return session
+
+
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a query over source tables that hold just the given rows."""
+
+    def run(query, *arguments, **tables):
+        return QUERIES[query](spark, write_tables(tmp_path / "source", **tables), *arguments)
+
+    return run

@@ -4,6 +4,7 @@ import math
 import os
 from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -14,7 +15,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from plantledger.crosscheck import duckdb_sql
-from plantledger.sources.schemas import LOAD_TIME, SCHEMAS, VERSION_TIME, WRITE_TIME
+from plantledger.sources.schemas import (
+    COST_USD,
+    EVENT_DATE,
+    LOAD_TIME,
+    SCHEMAS,
+    VERSION_TIME,
+    WRITE_TIME,
+)
+
+APRIL, MAY, JUNE, JULY = (date(2025, month, 1) for month in (4, 5, 6, 7))
 
 
 def data_folder(scale: str) -> str:
@@ -55,6 +65,17 @@ def ledger_row(id: int, **values) -> dict:
     } | values
 
 
+def booking(id, rule="80", qty=1, *, day=MAY, usd=None, price=None, part="A", **others):
+    amounts = {COST_USD: usd, "ep_cost_amt_usd": price}
+    values = {name: Decimal(value) for name, value in amounts.items() if value is not None}
+    values |= {"txn_rule_code": rule, "txn_qty": qty, "part_num": part, EVENT_DATE: day}
+    return ledger_row(id, **values, **others)
+
+
+def version(month):
+    return {VERSION_TIME: month and utc(2025, month, 1)}
+
+
 def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
     """The rows under columns given as in ``"id bigint, name string"``."""
     schema = to_arrow_schema(StructType.fromDDL(columns))

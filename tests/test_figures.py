@@ -6,40 +6,28 @@ from decimal import Decimal
 
 import pytest
 
-from plantledger.catalog import QUERIES
 from plantledger.plans.summary import CostSummary
 from plantledger.sources.published import PublishedTable
 from plantledger.sources.schemas import (
     BUDGET_STANDARD,
-    COST_USD,
     CURRENT_STANDARD,
-    EVENT_DATE,
     LOAD_TIME,
     VERSION_TIME,
 )
 from plantledger.sources.tables import read_ledger
-from tests.support import ledger_row, message, tuples, utc, write_tables
-
-APRIL, MAY, JUNE, JULY = (date(2025, month, 1) for month in (4, 5, 6, 7))
-
-
-def booking(id, rule="80", qty=1, *, day=MAY, usd=None, price=None, part="A", **others):
-    amounts = {COST_USD: usd, "ep_cost_amt_usd": price}
-    values = {name: Decimal(value) for name, value in amounts.items() if value is not None}
-    values |= {"txn_rule_code": rule, "txn_qty": qty, "part_num": part, EVENT_DATE: day}
-    return ledger_row(id, **values, **others)
-
-
-def version(month):
-    return {VERSION_TIME: month and utc(2025, month, 1)}
-
-
-@pytest.fixture
-def run(spark, tmp_path):
-    def run(query, *arguments, **tables):
-        return QUERIES[query](spark, write_tables(tmp_path / "source", **tables), *arguments)
-
-    return run
+from tests.support import (
+    APRIL,
+    JULY,
+    JUNE,
+    MAY,
+    booking,
+    ledger_row,
+    message,
+    tuples,
+    utc,
+    version,
+    write_tables,
+)
 
 
 def test_cost_per_unit_uses_priced_rows_only(run):
