@@ -143,18 +143,27 @@ class _Reader:
         else:
             element.prose += len(text.strip())
 
+    def _is_inside(self, one: str, other: str) -> bool:
+        return bool(self._depths[one] or self._depths[other])
+
+    def _role_here(self, tag: str, role: _Role) -> _Role:
+        """What the open elements make of the role that a tag has by itself."""
+        if role is _Role.PLAIN:
+            return _Role.SUSPECT if tag == "article" and self._depths["article"] else role
+        if role is _Role.HEADER:
+            return _Role.PLAIN if self._is_inside("article", "main") else _Role.SUSPECT
+        # Highlighted code has classes such as "comment", and a quotation's footer names its source.
+        is_code = role is _Role.SUSPECT and tag == "span" and self._is_inside("pre", "code")
+        is_source = tag == "footer" and self._stack[-1].tag in ("blockquote", "figure")
+        return _Role.PLAIN if is_code or is_source else role
+
     def _open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             while (open_tag := self._stack[-1].block.tag) == "p" or open_tag in _ENDS.get(tag, ()):
                 self._close(open_tag)
         step, role = _read_tag(tag, attributes)
-        if role is _Role.HEADER:
-            role = _Role.PLAIN if self._depths["article"] or self._depths["main"] else _Role.SUSPECT
-        elif role is _Role.PLAIN and tag == "article" and self._depths["article"]:
-            role = _Role.SUSPECT
-
         parent = self._stack[-1]
-        element = _Element(tag, step, role, parent)
+        element = _Element(tag, step, self._role_here(tag, role), parent)
         element.block = element if tag in _BLOCKS else parent.block
         element.container = element if tag in _CONTAINERS else parent.container
         self._depths[tag].append(len(self._stack))

@@ -41,6 +41,15 @@ def test_only_the_article_remains(article):
     assert own_text(CHROME.replace("{}", article)) == "Title\nOne & two.\nThree"
 
 
+def test_comments_in_code_and_sources_of_quotations_belong_to_the_article():
+    article = (
+        "<article><h1>Title</h1><pre><code>x = 1 <span class='token comment'># one</span></code>"
+        "</pre><blockquote><p>Well said.<footer>A speaker</footer></blockquote>"
+        "<span class='comments'>3 comments</span><footer>Filed under news</footer></article>"
+    )
+    assert own_text(CHROME.replace("{}", article)) == "Title\nx = 1 # one\nWell said.\nA speaker"
+
+
 @given(st.lists(st.sampled_from("< > </ p div td li a b svg h1 <!-- = ' x &".split() + [" "])))
 def test_any_markup_is_read(parts):
     text = own_text("".join(parts))
