@@ -5,6 +5,11 @@ works on all that the stage before it kept. Stages that filter or redact return
 they were given, whatever their names, and an empty table passes through as an empty table.
 """
 
+import argparse
+import json
+from collections.abc import Sequence
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +21,9 @@ from plantledger.llm.simhash import drop_near_duplicates
 from plantledger.llm.tasks import store
 from plantledger.llm.toxicity import drop_toxic
 from plantledger.llm.word_cache import tokenizer_file
-from plantledger.sources.scratch import tracked_scratch
+from plantledger.session import build_session
+from plantledger.sources.files import Location
+from plantledger.sources.scratch import scratch_scope, tracked_scratch
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +74,51 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             folder.remove()
         obsolete = written
     return docs
+
+
+def _claim(target: Location, source: Location) -> None:
+    """Tie the target to one source, so that a restart never goes on with another's results."""
+    note = target / "source.txt"
+    if not note.exists():
+        note.create_text(source.qualified())
+    if (owner := note.read_text()) != source.qualified():
+        raise ValueError(f"{target.path} holds the results of {owner}")
+
+
+def _write_whole(rows: DataFrame, result: Location) -> None:
+    draft = Location(rows.sparkSession, f"{result.path}.{uuid4().hex}.draft")
+    try:
+        rows.write.parquet(draft.path)
+        draft.move_to(result)
+    finally:
+        draft.remove()
+
+
+def publish(spark: SparkSession, source: str, target: str) -> dict[str, int]:
+    """Keep each stage's result as ``<target>/<name>.parquet``, and return their row counts.
+
+    A result gets its name only once it is whole, and is never replaced. A repeated call goes on
+    after the last one that it finds, so a failure costs one stage and earlier results may be
+    cleared away. Those before the stage ``secrets`` are not redacted.
+    """
+    _claim(Location(spark, target), Location(spark, source))
+    results = {name: Location(spark, f"{target}/{name}.parquet") for name, _ in STAGES}
+    inputs = [(source, "documents"), *((target, name) for name in results)]
+    done = max((n for n, result in enumerate(results.values(), 1) if result.exists()), default=0)
+    for (name, stage), table in zip(STAGES[done:], inputs[done:]):
+        with scratch_scope():
+            _write_whole(stage(spark, read_table(spark, *table), source), results[name])
+    present = [name for name, result in results.items() if result.exists()]
+    return {name: read_table(spark, target, name).count() for name in present}
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("--source", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--target", required=True, help="folder for the result of each stage")
+    options = parser.parse_args(arguments)
+    print(json.dumps(publish(build_session(), options.source, options.target)))
+
+
+if __name__ == "__main__":
+    main()

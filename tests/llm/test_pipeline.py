@@ -1,6 +1,9 @@
 """The documents, insults and credentials here are made up for the tests."""
 
+import json
+
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from plantledger.llm.pieces import decode_pieces
@@ -48,3 +51,36 @@ def test_empty_tables_pass_through(spark, tmp_path, name, stage):
     result = stage(spark, docs, write_tables(spark, tmp_path))
     assert result.collect() == []
     assert result.dtypes == docs.dtypes or name == corpus_pipeline.STAGES[-1][0]
+
+
+def test_a_restart_repeats_only_the_stage_that_failed(spark, tmp_path, monkeypatch, capsys):
+    source = write_tables(spark, tmp_path / "source", [(n, "text") for n in range(10)])
+    target, calls = tmp_path / "target", []
+
+    def keep_even(spark, docs, sf_dir):
+        calls.append("even")
+        return docs.where("doc_id % 2 = 0")
+
+    def keep_low(spark, docs, sf_dir):
+        calls.append("low")
+        is_mended = F.lit(calls.count("low") > 1) | (F.col("doc_id") != 4)
+        return docs.where("doc_id < 5").where(F.isnull(F.assert_true(is_mended, "disk lost")))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", keep_even), ("low", keep_low)])
+    with pytest.raises(Exception, match="disk lost"):
+        corpus_pipeline.publish(spark, source, str(target))
+    assert [path.name for path in target.glob("*.parquet*")] == ["even.parquet"]
+
+    for _ in range(2):
+        corpus_pipeline.main(["--source", source, "--target", str(target)])
+        assert json.loads(capsys.readouterr().out) == {"even": 5, "low": 3}
+    assert calls == ["even", "low", "low"]
+
+    with pytest.raises(ValueError, match="holds the results of"):
+        corpus_pipeline.publish(spark, str(tmp_path / "another"), str(target))
+
+
+def test_results_before_the_last_one_are_not_needed(spark, tmp_path):
+    table(spark, [(1, "one"), (2, None)]).write.parquet(f"{tmp_path}/secrets.parquet")
+    counts = corpus_pipeline.publish(spark, f"{tmp_path}/unread", str(tmp_path))
+    assert counts == {"secrets": 2, "sentencepiece": 2}
