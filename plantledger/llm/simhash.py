@@ -6,61 +6,72 @@ is split again, on the bits in which its members differ, so no group is large an
 """
 
 from functools import partial, reduce
-from operator import add
-from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from plantledger.llm.arrays import list_values
+from plantledger.llm.arrays import bounds_of, expand, list_values
 from plantledger.llm.tasks import Columns, map_slices, store, store_only, whole_text
+from plantledger.llm.words import SPACES, spaced_words
 from plantledger.operators.graph import connected_groups
 from plantledger.operators.joins import lookup
 
-_WORD = r"[^\x20\x09-\x0D]+"
 _DOCUMENT = ["doc_id", "text_hash"]
 _BLOCK = ["mask", "block"]
-
-# One sum counts two bits of the hashes, in its lower and its upper half.
-_TWO_BITS = (1 << 32) + 1
+_HASH_SEED = 42
+_SLICE_BYTES = 1 << 19
+_LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 
 
 def _text_hash() -> Column:
     return F.xxhash64(whole_text()).alias("text_hash")
 
 
+def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every shingle, and the bounds of each text's shingles."""
+    words = spaced_words(texts)
+    letters = np.frombuffer(words.data.translate(None, SPACES), np.uint8)
+    joined = np.insert(letters, np.cumsum(words.lengths), ord(" ")).tobytes()
+    places = bounds_of(words.lengths + 1)
+
+    widths = np.minimum(np.diff(words.bounds), shingle_words)
+    counts = np.where(widths > 0, np.diff(words.bounds) - widths + 1, 0)
+    text, position = expand(counts)
+    first = words.bounds[text] + position
+    spans = zip(memoryview(places[first]), memoryview(places[first + widths[text]] - 1))
+    hashes = (xxh64_intdigest(joined[start:end], _HASH_SEED) for start, end in spans)
+    return np.fromiter(hashes, np.uint64, len(first)), bounds_of(counts)
+
+
+def _majority_bits(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each text, the bits that more than half of its hashes have."""
+    # Within a run of 255 hashes a count fits into a byte, so one sum counts eight bits.
+    cuts = np.union1d(bounds, np.arange(0, len(hashes), 255))
+    sums = (np.add.reduceat(hashes >> n & _LOWEST_BIT_OF_EACH_BYTE, cuts[:-1]) for n in range(8))
+    per_run = np.stack([packed.view(np.uint8) for packed in sums], axis=1).reshape(-1, 64)
+    before = np.cumsum(np.insert(per_run, 0, 0, axis=0), axis=0, dtype=np.int64)
+    votes = np.diff(before[np.searchsorted(cuts, bounds)], axis=0)
+    return np.packbits(2 * votes > np.diff(bounds)[:, None], bitorder="little").view(np.int64)
+
+
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """One row of (doc_id, text_hash, copies, fingerprint) for each distinct id and text.
+    """One row of (doc_id, text_hash, fingerprint, copies) for each distinct id and text.
 
     A bit is set if it is set in the XXH64 of more than half of the text's shingles. A text with
     too few words is one shingle, and one without words has the fingerprint 0.
     """
-    lowered = F.translate(whole_text(), ascii_uppercase, ascii_lowercase)
-    words = F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words")
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - shingle_words, F.lit(0)))
-    shingle = F.concat_ws(" ", *(F.get("words", F.col("at") + n) for n in range(shingle_words)))
-    hashed = F.when(F.size("words") > 0, F.xxhash64(shingle)).otherwise(0).alias("hash")
-    votes = [
-        F.sum(F.shiftrightunsigned("hash", bit).bitwiseAND(_TWO_BITS)).alias(f"votes_{bit}")
-        for bit in range(32)
-    ]
-    majorities = (
-        F.expr(
-            f"if(2 * (shiftright(votes_{bit % 32}, {bit // 32 * 32}) & {2**32 - 1}) > shingles, "
-            f"shiftleft(1L, {bit}), 0L)"
-        )
-        for bit in range(64)
-    )
-    return (
-        docs.select("doc_id", _text_hash(), words)
-        .withColumn("at", F.explode(starts))
-        .select(*_DOCUMENT, "at", hashed)
-        .groupBy(*_DOCUMENT)
-        .agg(F.count("*").alias("shingles"), F.count_if(F.col("at") == 0).alias("copies"), *votes)
-        .select(*_DOCUMENT, "copies", reduce(add, majorities).alias("fingerprint"))
-    )
+
+    def fingerprint(part: pa.RecordBatch) -> Columns:
+        bits = _majority_bits(*_shingle_hashes(part["text"], shingle_words))
+        return *(part[key] for key in _DOCUMENT), bits
+
+    texts = docs.select("doc_id", _text_hash(), whole_text())
+    schema = f"doc_id {texts.dtypes[0][1]}, text_hash long, fingerprint long"
+    printed = map_slices(texts, fingerprint, schema, limit=_SLICE_BYTES)
+    return printed.groupBy(*printed.columns).agg(F.count("*").alias("copies"))
 
 
 def _block_masks(blocks: int) -> Column:
@@ -133,7 +144,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, block_limit
         printed.select("fingerprint").distinct(), max_distance + 1, block_limit
     )
     verify = partial(_verify, max_distance=max_distance)
-    links = map_slices(blocks, verify, "one long, other long", by="members", limit=1 << 19)
+    links = map_slices(blocks, verify, "one long, other long", by="members", limit=_SLICE_BYTES)
     members = lookup(printed, connected_groups(links), {"node": "fingerprint"}).withColumn(
         "root", F.coalesce("root", "fingerprint")
     )

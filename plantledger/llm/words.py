@@ -9,7 +9,9 @@ from xxhash import xxh3_64_intdigest
 
 from plantledger.llm.arrays import mix, text_bytes
 
-_NOT_SPACE = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
+SPACES = b" \t\n\v\f\r"
+
+_NOT_SPACE = bytes(byte not in SPACES for byte in range(256))
 _LETTER_OR_DIGIT = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256))
 _IDEOGRAPH_OR_SYMBOL = r"(\p{Han})|[^\pL\pN\pM\x00-\x7f]"
 _FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)

@@ -4,13 +4,14 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from plantledger.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from plantledger.llm.simhash import drop_near_duplicates, fingerprints, near_duplicate_groups
 from tests.llm.corpus import ODD_ROWS, Writer, bag, spaced_words, table
 
 
-def fingerprint(text):
+def fingerprint(text, width=3):
     words = spaced_words(text)
-    shingles = [" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, bool(words)))]
+    starts = range(max(len(words) - width + 1, bool(words)))
+    shingles = [" ".join(words[at : at + width]) for at in starts]
     hashes = np.array([xxh64_intdigest(shingle.encode(), 42) for shingle in shingles], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
@@ -42,6 +43,23 @@ def rows():
     return [*enumerate(texts), (700, texts[2].upper()), (701, writer.text(30_000)), *ODD_ROWS]
 
 
+@pytest.mark.parametrize("width", [1, 3, 5])
+def test_fingerprints_equal_brute_force_for_any_shingle_width(spark, width):
+    writer = Writer(5)
+    unanimous = ["echo " * count for count in (254, 255, 256, 257, 70_000)]
+    texts = [*unanimous, "\v A\t\r\nb\fC\xa0d\x1ce ", *map(writer.text, range(9))]
+    texts += [text for _, text in ODD_ROWS]
+    named = [(f"text-{n}", text) for n, text in enumerate(texts)]
+    printed = fingerprints(table(spark, named, "doc_id string, text string"), width)
+    found = {row.doc_id: row.fingerprint % 2**64 for row in printed.collect()}
+    assert found == {name: fingerprint(text, width) for name, text in named}
+
+
+def test_a_table_without_any_word(spark):
+    printed = fingerprints(table(spark, [(1, None), (1, ""), (2, " \n")]))
+    assert bag(printed, "doc_id", "fingerprint", "copies") == {(1, 0, 2): 1, (2, 0, 1): 1}
+
+
 @pytest.mark.parametrize(("session", "block_limit"), [("scattered", 1024), ("spark", 12)])
 def test_groups_equal_brute_force_also_if_blocks_are_split(request, rows, session, block_limit):
     docs = table(request.getfixturevalue(session), rows)
