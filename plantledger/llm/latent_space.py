@@ -122,17 +122,16 @@ class TermWeights:
 
 
 class PassageMatrix:
-    """The term counts of passages, and the ``row_scale`` that gives their TF-IDF unit length.
+    """The terms that passages hold, and the ``row_scale`` that gives their TF-IDF unit length.
 
+    A term counts once in a passage, so that a repeated word cannot drown the words beside it.
     The columns of the most frequent terms hold most entries and are dense; the others are sparse.
     """
 
     def __init__(self, terms: np.ndarray, weights: TermWeights):
-        # The k-th repeat of a term adds 2k + 1 to the square of its count.
-        squares, repeats = weights.of_term.take(terms) ** 2, _repeats(terms)
-        runs = np.diff(run_starts(repeats - np.arange(len(repeats))), append=len(repeats))
-        squares.ravel()[repeats] *= 2 * expand(runs)[1] + 3
-        self.row_scale = squares.sum(axis=1, keepdims=True) ** -0.5
+        terms = terms.copy()
+        terms.put(_repeats(terms), _NO_TERM)
+        self.row_scale = (weights.of_term.take(terms) ** 2).sum(axis=1, keepdims=True) ** -0.5
 
         columns = weights.column.take(terms).ravel()
         self._width = min(_DENSE_COLUMNS, len(weights.of_column))

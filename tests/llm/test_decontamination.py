@@ -42,8 +42,8 @@ def test_the_randomized_decomposition_is_close_to_the_exact_one(spark):
     matrix = []
     for texts in sides:
         for text in texts:
-            terms, counts = np.unique_counts(terms_of(plain_words(pa.array([text])).hashes()))
-            entries, columns = counts * space.weights.of_term[terms], space.weights.column[terms]
+            terms = np.unique(terms_of(plain_words(pa.array([text])).hashes()))
+            entries, columns = space.weights.of_term[terms], space.weights.column[terms]
             row = np.bincount(columns[columns >= 0], entries[columns >= 0], len(space.basis))
             matrix.append(row / np.linalg.norm(entries) / len(texts) ** 0.5)
     _, values, vectors = np.linalg.svd(np.array(matrix))
@@ -88,6 +88,17 @@ def test_a_partial_question_is_a_leak_only_with_its_answer(spark):
     assert bag(find_leaks(docs, items, answer="solution"), "doc_id") == {(1,): 1}
 
 
+def test_an_item_is_found_inside_a_run_of_one_word(spark):
+    writer = Writer(9)
+    item = writer.words(15)
+    reworded = [*item[:7], "other", *item[8:]]
+    leaks = [["ha"] * n + words + ["ha"] * 40 for n in range(40, 56) for words in (item, reworded)]
+    texts = [*map(" ".join, leaks), *(writer.text(200) for _ in range(300))]
+    items = table(spark, [(0, " ".join(item))], ITEMS)
+    found = find_leaks(table(spark, list(enumerate(texts))), items)
+    assert bag(found, "doc_id") == {(n,): 1 for n in range(len(leaks))}
+
+
 def test_every_row_is_judged_by_its_own_text(spark):
     item = Writer(7).text(20)
     docs = table(spark, [*ODD_ROWS, (None, item), (9007, item), (9007, item)])
