@@ -4,12 +4,15 @@ All passages of the corpus are compared with those of the benchmark in a ``laten
 they are close, the words around the passage are checked against the whole item: how much of it
 follows in order, and whether its answer is there. Words count by their rarity, so that articles
 and prepositions prove nothing. Case, punctuation and spacing never matter.
+
+The same scan looks up exact runs of the items' words. So a verbatim item, or a long verbatim
+excerpt of one, is found whatever its cosine and whatever share of the item it is.
 """
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import islice
 
 import numpy as np
@@ -24,12 +27,14 @@ from plantledger.llm.latent_space import (
     LatentSpace,
     PassageMatrix,
     Passages,
+    TermWeights,
     fit_latent_space,
     hashed_words,
     read_hashes,
     terms_of,
 )
 from plantledger.llm.tasks import Columns, map_slices, scan_slices, store, store_only, whole_text
+from plantledger.llm.word_runs import RunIndex, shared_runs
 from plantledger.operators.joins import lookup
 
 _DOCUMENT = ["doc_id", "text_hash"]
@@ -37,6 +42,7 @@ _ITEM_PASSAGE_WORDS = 2 * PASSAGE_WORDS
 _CLOSING_WORDS = 8
 _WORD_BYTES = 4
 _SCORES_AT_ONCE = 1 << 22
+_RUNS_AT_ONCE = 1 << 14
 _CHECKED = "doc_id long, text_hash long, item_id long, cosine double, overlap double, answer double"
 
 
@@ -55,6 +61,7 @@ class LeakSearch:
         min_words: Shorter items cannot be told from chance, and are not looked for.
         block_passages: How many passages of the benchmark are broadcast for one scan.
         seed: Fixes the random directions.
+        run_words: So many words of an item in a row make a leak, if together they are rare.
     """
 
     rank: int = 256
@@ -66,6 +73,7 @@ class LeakSearch:
     min_words: int = 8
     block_passages: int = 20_000
     seed: int = 0
+    run_words: int = 13
 
 
 def _texts(docs: DataFrame, *others: Column) -> DataFrame:
@@ -92,18 +100,34 @@ def _read_items(benchmark: DataFrame, answer: str | None, min_words: int) -> Dat
     )
 
 
-def _cut_items(items: pa.RecordBatch) -> Columns:
+def _excerpts(hashes: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.Array:
+    place, position = expand(end - begin)
+    words = hashes[begin[place] + position].view(np.uint8)
+    return binaries(words, _WORD_BYTES * bounds_of(end - begin))
+
+
+def _cut_items(items: pa.RecordBatch, run_words: int) -> Columns:
+    """The items' passages, each with its terms and the words of all runs that begin in it."""
     hashes, bounds = read_hashes(items["words"])
     passages = Passages.cut(hashes, bounds, _ITEM_PASSAGE_WORDS, PASSAGE_WORDS)
     lengths = np.diff(bounds)[passages.text]
-    return items["item"].take(passages.text), passages.start, lengths, list(passages.terms)
+    begin = bounds[passages.text] + passages.start
+    end = np.minimum(begin + _ITEM_PASSAGE_WORDS + run_words - 1, bounds[passages.text + 1])
+    words = _excerpts(hashes, begin, end)
+    return items["item"].take(passages.text), passages.start, lengths, list(passages.terms), words
 
 
 class _Queries:
     """A block of the benchmark's passages, scaled so that a verbatim copy scores 1."""
 
-    def __init__(self, passages: list[Row], space: LatentSpace):
-        self.item, self.start, self.item_words, terms = map(np.array, zip(*passages))
+    def __init__(self, passages: list[Row], space: LatentSpace, search: LeakSearch):
+        *columns, words = zip(*passages)
+        self.item, self.start, self.item_words, terms = map(np.array, columns)
+        excerpts = read_hashes(pa.array(words, pa.large_binary()))
+        sizes = np.minimum(self.item_words, search.run_words)
+        self._runs = RunIndex(*excerpts, self.item, self.start, sizes)
+
+        self._least = search.min_cosine
         self._weights, projection = space.weights, space.projection()
         counts = PassageMatrix(terms, space.weights)
         embedded = (counts.times(projection) * counts.row_scale).T
@@ -112,23 +136,12 @@ class _Queries:
         is_narrow = len(passages) <= len(vectors)
         self._factors = [projection @ vectors] if is_narrow else [projection, vectors]
 
-    def search(self, texts: pa.RecordBatch, least: float) -> Iterator[Columns]:
+    def search(self, texts: pa.RecordBatch) -> Iterator[Columns]:
         """For each place where an item may lie, the words that it would lie among."""
         hashes, bounds = read_hashes(texts["words"])
-        passages = Passages.cut(hashes, bounds, PASSAGE_WORDS, PASSAGE_WORDS // 2)
-        rows = _SCORES_AT_ONCE // len(self.item) + 1
-        for first in range(0, len(passages.terms), rows):
-            counts = PassageMatrix(passages.terms[first : first + rows], self._weights)
-            products = reduce(np.matmul, self._factors[1:], counts.times(self._factors[0]))
-            hits = np.flatnonzero(products >= least / counts.row_scale)
-            passage, query = np.divmod(hits, len(self.item))
-            cosine = products[passage, query] * counts.row_scale[passage, 0]
-            passage += first
-            text, item = passages.text[passage], self.item[query]
-            origin = passages.start[passage] - self.start[query]
-
+        for text, query, origin, cosine in self._hits(hashes, bounds):
             # Hits that put an item's beginning into the same stretch of a text are checked once.
-            stretch = origin // _ITEM_PASSAGE_WORDS
+            item, stretch = self.item[query], origin // _ITEM_PASSAGE_WORDS
             order = np.lexsort((-cosine, stretch, item, text))
             best = order[run_starts(text[order], item[order], stretch[order])]
             text, length = text[best], self.item_words[query[best]]
@@ -136,19 +149,33 @@ class _Queries:
             margin = _ITEM_PASSAGE_WORDS + length // 2
             begin = np.maximum(origin - margin, bounds[text])
             end = np.minimum(origin + PASSAGE_WORDS + length + margin, bounds[text + 1])
-            place, position = expand(end - begin)
-            words = hashes[begin[place] + position].view(np.uint8)
-            around = binaries(words, _WORD_BYTES * bounds_of(end - begin))
             documents = (texts[key].take(text) for key in _DOCUMENT)
-            yield *documents, item[best], cosine[best], around
+            cosines = np.ma.masked_invalid(cosine[best])
+            yield *documents, item[best], cosines, _excerpts(hashes, begin, end)
+
+    def _hits(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[Columns]:
+        """Each hit's text, passage of an item, beginning of that item, and cosine if it has one."""
+        for text, query, origin in self._runs.find(hashes, bounds, _RUNS_AT_ONCE):
+            yield text, query, origin, np.full(len(text), np.nan)
+
+        passages = Passages.cut(hashes, bounds, PASSAGE_WORDS, PASSAGE_WORDS // 2)
+        rows = _SCORES_AT_ONCE // len(self.item) + 1
+        for first in range(0, len(passages.terms), rows):
+            counts = PassageMatrix(passages.terms[first : first + rows], self._weights)
+            products = reduce(np.matmul, self._factors[1:], counts.times(self._factors[0]))
+            hits = np.flatnonzero(products >= self._least / counts.row_scale)
+            passage, query = np.divmod(hits, len(self.item))
+            cosine = products[passage, query] * counts.row_scale[passage, 0]
+            passage += first
+            yield passages.text[passage], query, passages.start[passage] - self.start[query], cosine
 
 
-def _candidates(texts: DataFrame, queries: _Queries, min_cosine: float) -> DataFrame:
+def _candidates(texts: DataFrame, queries: _Queries) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(queries)
 
     def scan(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for part in slices:
-            yield from shared.value.search(part, min_cosine)
+            yield from shared.value.search(part)
 
     schema = "doc_id long, text_hash long, item long, cosine double, around binary"
     return scan_slices(texts, scan, schema, "words", SLICE_BYTES // 2)
@@ -172,7 +199,7 @@ def common_subsequence(item: np.ndarray, weights: np.ndarray, text: np.ndarray)
     return totals[-1]
 
 
-def _check(candidates: pa.RecordBatch, weight_of: np.ndarray, search: LeakSearch) -> Columns:
+def _check(candidates: pa.RecordBatch, rarity: TermWeights, search: LeakSearch) -> Columns:
     """The candidates that are leaks, with the shares of the item and of its answer."""
 
     def split(name: str) -> list[np.ndarray]:
@@ -180,7 +207,7 @@ def _check(candidates: pa.RecordBatch, weight_of: np.ndarray, search: LeakSearch
         return np.split(values, bounds[1:-1])
 
     def share_among(words: np.ndarray, present: set[int]) -> float:
-        weights = weight_of[terms_of(words)].tolist()
+        weights = rarity.of_term[terms_of(words)].tolist()
         return sum(w for w, word in zip(weights, words.tolist()) if word in present) / sum(weights)
 
     rows, overlaps, answers = [], [], []
@@ -189,9 +216,11 @@ def _check(candidates: pa.RecordBatch, weight_of: np.ndarray, search: LeakSearch
         answered = share_among(answer, present)
         has_answer = answered >= search.min_answer
         needed = search.min_overlap_with_answer if has_answer else search.min_overlap
-        if share_among(item, present) >= needed:
-            weights = weight_of[terms_of(item)].astype(float)
-            if (overlap := common_subsequence(item, weights, around) / weights.sum()) >= needed:
+        is_quoted = any(map(rarity.are_telling, shared_runs(item, around, search.run_words)))
+        if is_quoted or share_among(item, present) >= needed:
+            weights = rarity.of_term[terms_of(item)].astype(float)
+            overlap = common_subsequence(item, weights, around) / weights.sum()
+            if is_quoted or overlap >= needed:
                 rows.append(row)
                 overlaps.append(overlap)
                 answers.append(answered)
@@ -205,13 +234,14 @@ def _leaks(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
         return spark.createDataFrame([], _CHECKED)
     texts = store(map_slices(texts, _hash_documents, "doc_id long, text_hash long, words binary"))
     space = fit_latent_space(texts, items, search.rank, search.power_iterations, search.seed)
-    shared = spark.sparkContext.broadcast(space.weights.of_term)
+    shared = spark.sparkContext.broadcast(space.weights)
 
-    schema = "item long, start long, item_words long, terms array<int>"
-    passages = map_slices(items.select("item", "words"), _cut_items, schema, by="words")
+    schema = "item long, start long, item_words long, terms array<int>, words binary"
+    cut = partial(_cut_items, run_words=search.run_words)
+    passages = map_slices(items.select("item", "words"), cut, schema, by="words")
     unsearched, scans = passages.toLocalIterator(), []
     while block := list(islice(unsearched, search.block_passages)):
-        scans.append(_candidates(texts, _Queries(block, space), search.min_cosine))
+        scans.append(_candidates(texts, _Queries(block, space, search)))
     candidates = lookup(store(reduce(DataFrame.union, scans)), items, ["item"])
 
     return (
@@ -230,6 +260,8 @@ def find_leaks(
     """One row for each distinct document and item that it holds.
 
     The columns are doc_id, text_hash, item_id, cosine, and the shares ``overlap`` and ``answer``.
+    The cosine is null where only an exact run of words led to the item.
+
     The benchmark has item_id, text and perhaps a column of answers, named by ``answer``. Where an
     item has none, its last eight words stand in. Null and empty texts match nothing, repeated rows
     count once, null ids are carried along and other columns are ignored.

@@ -101,11 +101,15 @@ def _add_rows(sums: np.ndarray, table: np.ndarray, picks: np.ndarray, sizes: np.
 
 @dataclass(frozen=True)
 class TermWeights:
-    """The inverse passage frequency of each term and column, and each term's column or -1."""
+    """The inverse passage frequency of each term and column, and each term's column or -1.
+
+    ``of_unseen`` is what a term would weigh that no passage holds.
+    """
 
     of_term: np.ndarray
     of_column: np.ndarray
     column: np.ndarray
+    of_unseen: float
 
     @classmethod
     def from_counts(cls, corpus: np.ndarray, benchmark: np.ndarray) -> "TermWeights":
@@ -118,7 +122,12 @@ class TermWeights:
         numbers = np.arange(len(used)) * _MAX_COLUMNS // max(len(used), _MAX_COLUMNS)
         column = np.full(_TERMS + 1, -1, np.int16)
         column[used] = numbers
-        return cls(of_term, of_term[used[run_starts(numbers)]], column)
+        of_unseen = 1 + np.log(counts[_NO_TERM] + 1)
+        return cls(of_term, of_term[used[run_starts(numbers)]], column, of_unseen)
+
+    def are_telling(self, words: np.ndarray) -> bool:
+        """Whether the distinct words together are too rare to meet by chance in these passages."""
+        return self.of_term[np.unique(terms_of(words))].sum() > self.of_unseen
 
 
 class PassageMatrix:

@@ -99,6 +99,27 @@ def test_an_item_is_found_inside_a_run_of_one_word(spark):
     assert bag(found, "doc_id") == {(n,): 1 for n in range(len(leaks))}
 
 
+@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(block_passages=4)])
+def test_a_long_excerpt_is_a_leak_whatever_its_share_of_the_item(spark, search):
+    writer = Writer(10)
+    item = [*writer.words(150), *["ha"] * 20, *writer.words(130)]
+    leaks = [item[:25], item[20:140], item[58:71], item[280:293]]
+    harmless = [item[58:70], item[150:170]]
+    texts = [f"{writer.text(50)} x {' '.join(run)} x {writer.text(50)}" for run in leaks + harmless]
+    texts += [writer.text(200) for _ in range(100)]
+    items = table(spark, [(0, " ".join(item))], ITEMS)
+    found = find_leaks(table(spark, list(enumerate(texts))), items, search=search)
+    assert bag(found, "doc_id") == {(n,): 1 for n in range(len(leaks))}
+
+
+def test_a_verbatim_item_needs_no_close_passage(spark):
+    writer = Writer(11)
+    items = [(count, writer.text(count)) for count in (8, 12, 13, 100)]
+    docs = table(spark, [(n, f"{writer.text(70)} {item}") for n, item in items])
+    found = find_leaks(docs, table(spark, items, ITEMS), search=LeakSearch(min_cosine=np.inf))
+    assert bag(found, "doc_id", "item_id", "cosine") == {(n, n, None): 1 for n, _ in items}
+
+
 def test_every_row_is_judged_by_its_own_text(spark):
     item = Writer(7).text(20)
     docs = table(spark, [*ODD_ROWS, (None, item), (9007, item), (9007, item)])
