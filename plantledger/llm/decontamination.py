@@ -58,7 +58,8 @@ class LeakSearch:
         min_overlap: The share of an item that, found in order, makes a leak.
         min_overlap_with_answer: The share that is enough if the answer is there too.
         min_answer: The share of the answer that has to be there, in any order.
-        min_words: Shorter items cannot be told from chance, and are not looked for.
+        min_words: A part of a shorter item cannot be told from chance. It has to be there whole
+            and verbatim, and its words, with its answer if that is there, rare together.
         block_passages: How many passages of the benchmark are broadcast for one scan.
         seed: Fixes the random directions.
         run_words: So many words of an item in a row make a leak, if together they are rare.
@@ -88,13 +89,13 @@ def _hash_items(items: pa.RecordBatch) -> Columns:
     return items["item_id"], hashed_words(items["text"]), hashed_words(items["answer"])
 
 
-def _read_items(benchmark: DataFrame, answer: str | None, min_words: int) -> DataFrame:
+def _read_items(benchmark: DataFrame, answer: str | None) -> DataFrame:
     answers = whole_text(answer) if answer else F.lit("")
     distinct = benchmark.select("item_id", whole_text(), answers.alias("answer")).distinct()
     closing = F.substring("words", -_CLOSING_WORDS * _WORD_BYTES, _CLOSING_WORDS * _WORD_BYTES)
     return (
         map_slices(distinct, _hash_items, "item_id long, words binary, answer binary")
-        .where(F.length("words") >= max(min_words, 1) * _WORD_BYTES)
+        .where(F.length("words") > 0)
         .withColumn("answer", F.when(F.length("answer") > 0, F.col("answer")).otherwise(closing))
         .withColumn("item", F.monotonically_increasing_id())
     )
@@ -128,12 +129,13 @@ class _Queries:
         self._runs = RunIndex(*excerpts, self.item, self.start, sizes)
 
         self._least = search.min_cosine
+        self._compared = np.flatnonzero(self.item_words >= search.min_words)
         self._weights, projection = space.weights, space.projection()
         counts = PassageMatrix(terms, space.weights)
-        embedded = (counts.times(projection) * counts.row_scale).T
+        embedded = (counts.times(projection) * counts.row_scale)[self._compared].T
         vectors = embedded / np.maximum((embedded**2).sum(axis=0), 1e-12)
         # Of the two orders in which the product can be taken, this picks the cheaper.
-        is_narrow = len(passages) <= len(vectors)
+        is_narrow = len(self._compared) <= len(vectors)
         self._factors = [projection @ vectors] if is_narrow else [projection, vectors]
 
     def search(self, texts: pa.RecordBatch) -> Iterator[Columns]:
@@ -164,9 +166,9 @@ class _Queries:
             counts = PassageMatrix(passages.terms[first : first + rows], self._weights)
             products = reduce(np.matmul, self._factors[1:], counts.times(self._factors[0]))
             hits = np.flatnonzero(products >= self._least / counts.row_scale)
-            passage, query = np.divmod(hits, len(self.item))
-            cosine = products[passage, query] * counts.row_scale[passage, 0]
-            passage += first
+            passage, column = np.divmod(hits, len(self._compared))
+            cosine = products[passage, column] * counts.row_scale[passage, 0]
+            passage, query = passage + first, self._compared[column]
             yield passages.text[passage], query, passages.start[passage] - self.start[query], cosine
 
 
@@ -215,8 +217,13 @@ def _check(candidates: pa.RecordBatch, rarity: TermWeights, search: LeakSearch)
         present = set(around.tolist())
         answered = share_among(answer, present)
         has_answer = answered >= search.min_answer
-        needed = search.min_overlap_with_answer if has_answer else search.min_overlap
-        is_quoted = any(map(rarity.are_telling, shared_runs(item, around, search.run_words)))
+        if len(item) < search.min_words:
+            needed, evidence = np.inf, np.append(item, answer) if has_answer else item
+            quotes = (evidence for _ in shared_runs(item, around, len(item)))
+        else:
+            needed = search.min_overlap_with_answer if has_answer else search.min_overlap
+            quotes = shared_runs(item, around, search.run_words)
+        is_quoted = any(map(rarity.are_telling, quotes))
         if is_quoted or share_among(item, present) >= needed:
             weights = rarity.of_term[terms_of(item)].astype(float)
             overlap = common_subsequence(item, weights, around) / weights.sum()
@@ -266,7 +273,7 @@ def find_leaks(
     item has none, its last eight words stand in. Null and empty texts match nothing, repeated rows
     count once, null ids are carried along and other columns are ignored.
     """
-    items = _read_items(benchmark, answer, search.min_words)
+    items = _read_items(benchmark, answer)
     return store_only(lambda: _leaks(_texts(docs, whole_text()), items, search))
 
 

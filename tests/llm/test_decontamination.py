@@ -120,6 +120,23 @@ def test_a_verbatim_item_needs_no_close_passage(spark):
     assert bag(found, "doc_id", "item_id", "cosine") == {(n, n, None): 1 for n, _ in items}
 
 
+@pytest.mark.parametrize("long_items", [0, 3])
+def test_a_short_item_is_a_leak_if_verbatim_and_rare_or_answered(spark, long_items):
+    writer = Writer(12)
+    items = [(0, "Who mapped Zorvath's quellic moons?", None), (1, "What is it?", "A blue snerk")]
+    items += [(10 + n, writer.text(30), None) for n in range(long_items)]
+    texts = [
+        f"{writer.text(70)} WHO mapped Zorvath's, quellic moons",
+        f"What is it? A blue snerk. {writer.text(70)}",
+        "Who mapped the moons? Zorvath's quellic aunt.",
+        "It is what? A blue snerk.",
+        *(f"{writer.text(40)} What is it?" for _ in range(200)),
+    ]
+    benchmark = table(spark, items, f"{ITEMS}, solution string")
+    found = find_leaks(table(spark, list(enumerate(texts))), benchmark, answer="solution")
+    assert bag(found, "doc_id", "item_id") == {(0, 0): 1, (1, 1): 1}
+
+
 def test_every_row_is_judged_by_its_own_text(spark):
     item = Writer(7).text(20)
     docs = table(spark, [*ODD_ROWS, (None, item), (9007, item), (9007, item)])
