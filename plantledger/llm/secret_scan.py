@@ -20,7 +20,8 @@ from plantledger.operators.joins import lookup
 class Kind:
     """A pattern whose matches end with the secret, which is their group ``group``.
 
-    A base kind is always reported, any other only where ownership shows it to be live.
+    A base kind is always reported, any other only where ownership shows it to be live. If the
+    syntax alone makes it certain that the value is a credential, a weak one is reported too.
     """
 
     name: str
@@ -28,6 +29,7 @@ class Kind:
     group: int
     min_length: int
     is_base: bool
+    is_certain: bool = False
 
 
 _ASSIGNMENT = (
@@ -43,12 +45,16 @@ KINDS = (
     Kind("assign", _ASSIGNMENT, 2, 6, is_base=True),
     Kind("access", "AKIA[A-Z0-9]{16,}", 0, 20, is_base=True),
     Kind("hex", "[0-9a-f]{24,}", 0, 24, is_base=True),
-    Kind("url", _URL_PASSWORD, 1, 6, is_base=False),
+    Kind("url", _URL_PASSWORD, 1, 1, is_base=False, is_certain=True),
     Kind("opaque", _OPAQUE_TOKEN, 0, 24, is_base=False),
 )
 BASE_KINDS = [kind.name for kind in KINDS if kind.is_base]
+_CERTAIN_KINDS = [kind.name for kind in KINDS if kind.is_certain]
 
-_PLACEHOLDER = "(?i)example|sample|dummy|changeme|placeholder|redacted|passw(or)?d|your[_-]|x{4}"
+_PLACEHOLDER = (
+    "(?i)example|sample|dummy|changeme|placeholder|redacted|passw(or)?d|your[_-]|x{4}"
+    r"|^(pass|pwd?|%s|\*+|\$?\{+[a-z_]*\}+|<[a-z_]+>)$"
+)
 _DOCUMENT = ["doc_id", "text_hash"]
 
 
@@ -148,7 +154,9 @@ def _findings(texts: DataFrame, rules: OwnershipRules) -> DataFrame:
         .where("is_candidate")
         .withColumn("base_end", F.max(F.when(is_base, F.col("end")).otherwise(0)).over(in_text))
     )
-    is_added = (F.col("verdict") == "live") & (F.col("end") > F.col("base_end"))
+    is_weak_credential = (F.col("verdict") == "weak") & F.col("kind").isin(_CERTAIN_KINDS)
+    is_credential = (F.col("verdict") == "live") | is_weak_credential
+    is_added = is_credential & (F.col("end") > F.col("base_end"))
     return (
         lookup(candidates, ownership, ["secret_sha256"])
         .withColumn("verdict", rules.verdict())

@@ -86,6 +86,19 @@ def test_redaction_replaces_overlapping_secrets_once_and_keeps_other_rows(spark)
     assert found.dtypes == docs.dtypes and bag(found, "*") == bag(expected, "*")
 
 
+def test_a_url_password_is_redacted_however_short_unless_it_is_an_example(spark):
+    own = ["k7Q", "Xk3v9p", "Xk3v9pQz", "Xk3v9pQz1", "Xk3v9pQz1X", "aaaaaaaaaaaa"]
+    examples = ["changeme", "pass", "%s", "${DB_PW}", "****", *["Tq8wLz2k"] * 3]
+    values = enumerate([*own, *examples])
+    rows = [(n, f"postgres://app:{value}@db", "repo", f"user{n}") for n, value in values]
+    docs = table(spark, rows, OWNED)
+    found = find_secrets(docs, F.col("repo"), F.col("user"))
+    assert bag(found, "kind", "verdict") == {("url", "weak"): len(own)}
+    expected = [(n, "postgres://app:[REDACTED]@db") for n in range(len(own))]
+    expected += [row[:2] for row in rows[len(own) :]]
+    assert bag(redact_secrets(docs, found), "doc_id", "text") == Counter(expected)
+
+
 def test_empty_table(spark):
     docs = table(spark, [])
     assert secrets_per_document(docs, scan(docs)).collect() == []
