@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from plantledger.llm.decontamination import drop_contaminated, find_leaks
 from plantledger.llm.pieces import encode_pieces
-from plantledger.llm.queries import PIECE_MODEL, learn_toxicity, read_table, secrets_by_source
+from plantledger.llm.queries import PIECE_MODEL, read_table, secrets_by_source
 from plantledger.llm.secret_scan import redact_secrets
 from plantledger.llm.simhash import drop_near_duplicates
 from plantledger.llm.tasks import store
-from plantledger.llm.toxicity import drop_toxic
+from plantledger.llm.toxicity import drop_toxic, fit_toxicity_model
 from plantledger.llm.word_cache import tokenizer_file
 from plantledger.session import build_session
 from plantledger.sources.files import Location
@@ -28,7 +28,7 @@ from plantledger.sources.scratch import scratch_scope, tracked_scratch
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of ``labels`` finds toxic. Null and empty texts hold no cue, and stay."""
-    return drop_toxic(docs, learn_toxicity(docs, read_table(spark, sf_dir, "labels")))
+    return drop_toxic(docs, fit_toxicity_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

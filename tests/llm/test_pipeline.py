@@ -1,6 +1,7 @@
 """The documents, insults and credentials here are made up for the tests."""
 
 import json
+from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,6 +46,18 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert bag(texts, "*") == dict.fromkeys(expected, 1)
 
 
+def test_toxicity_is_learned_from_the_labels_of_every_fold(spark, tmp_path):
+    writer = Writer(16)
+    clean = [(n, writer.text(60)) for n in range(100)]
+    one_fold = [n for n in range(100, 300) if crc32(str(n).encode()) % 5 == 0]
+    toxic = [(n, f"{writer.text(30)} Quorp!") for n in one_fold[:20]]
+    labels = [(n, int(n >= 100)) for n, _ in [*clean, *toxic]]
+    folder = write_tables(spark, tmp_path, [*clean, *toxic], labels)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    kept = corpus_pipeline.remove_toxic(spark, docs, folder)
+    assert bag(kept, "doc_id", "text") == dict.fromkeys(clean, 1)
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_empty_tables_pass_through(spark, tmp_path, name, stage):
     docs = table(spark, [], DOCUMENTS)
