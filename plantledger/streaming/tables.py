@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from plantledger.operators.ranking import greatest_per_key
-from plantledger.sources.published import Properties, PublishedTable, Version
+from plantledger.sources.published import PublishedTable, Version
 
 BATCH = "batch_id"
-_SIZES = "batches_per_folder"
 
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -28,9 +27,8 @@ def summed(keys: Sequence[str], figures: Sequence[str]) -> Fold:
 class FoldedTable:
     """The entries of all batches, which ``fold`` reduces to the current rows when read.
 
-    A batch therefore writes only what it changes, and reads nothing. ``compact_every`` folders that
-    hold equally many batches are replaced by their fold, so an entry is rewritten only a
-    logarithmic number of times. The fold must not drop rows that cancel earlier ones.
+    A batch therefore writes only what it changes, and reads nothing. Once in ``compact_every``
+    batches, one job republishes the table as its fold.
     """
 
     def __init__(self, spark: SparkSession, folder: str, fold: Fold, compact_every: int = 100):
@@ -43,9 +41,10 @@ class FoldedTable:
         version = self._table.latest()
         if version and version.properties[BATCH] >= batch_id:
             return False
-        version = version and self._compacted(version)
-        sizes = version.properties[_SIZES] if version else []
-        self._replace_last(version, 0, rows, {BATCH: batch_id, _SIZES: [*sizes, 1]})
+        if version and version.properties[BATCH] < batch_id - batch_id % self.compact_every:
+            folded = self._fold(self._table.read(version))
+            version = self._publish(version, [], folded, version.properties[BATCH])
+        self._publish(version, version.paths if version else [], rows, batch_id)
         return True
 
     def read(self) -> DataFrame:
@@ -64,22 +63,13 @@ class FoldedTable:
                 version = self._table.current()
                 if version.properties[BATCH] != batch_id:
                     raise ValueError(f"the table is ahead of the stream's batch {batch_id}")
-                self._replace_last(version, 1, rows, version.properties)
+                self._publish(version, version.paths[:-1], rows, batch_id)
 
         return updates.writeStream.outputMode("update").foreachBatch(write)
 
-    def _compacted(self, version: Version) -> Version:
-        count, sizes = self.compact_every, version.properties[_SIZES]
-        if sizes[-count:] != sizes[-1:] * count:
-            return version
-        folded = self._fold(self._table.read_folders(version.paths[-count:], version.schema))
-        properties = {**version.properties, _SIZES: [*sizes[:-count], sum(sizes[-count:])]}
-        return self._compacted(self._replace_last(version, count, folded, properties))
-
-    def _replace_last(
-        self, version: Version | None, count: int, rows: DataFrame, properties: Properties
+    def _publish(
+        self, previous: Version | None, kept: Sequence[str], rows: DataFrame, batch_id: int
     ) -> Version:
-        kept = version.paths[: len(version.paths) - count] if version else []
-        rows = rows.withColumn(BATCH, F.lit(properties[BATCH]).cast("bigint"))
+        rows = rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
         folders = [*kept, self._table.write(rows)]
-        return self._table.commit(version, folders, rows.schema, properties)
+        return self._table.commit(previous, folders, rows.schema, {BATCH: batch_id})

@@ -87,6 +87,14 @@ def test_a_folded_table_ignores_repeated_batches_and_compacts_itself(spark, tmp_
     assert tuples(table.entries(), "n") == [(1,), (4,)]
 
 
+def test_a_folded_table_is_republished_as_a_single_fold(spark, tmp_path):
+    table = FoldedTable(spark, str(tmp_path), summed(["key"], ["n"]), compact_every=2)
+    for batch in range(7):
+        table.append(frame(spark, "key string, n bigint", [("a", 1)]), batch)
+    assert tuples(table.entries(), "n") == [(1,), (6,)]
+    assert PublishedTable(spark, str(tmp_path)).current().properties == {"batch_id": 6}
+
+
 def test_the_ledger_takes_reloads_and_ignores_late_versions_and_replays(
     spark, tmp_path, deliver, crash
 ):
