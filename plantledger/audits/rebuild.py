@@ -1,15 +1,18 @@
 """Comparing the stored ledger with a rebuilt one, to see what a reload would change and lose."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from plantledger.functions.columns import differs, total
 from plantledger.operators.joins import lookup
+from plantledger.operators.layout import joined_texts, separate_texts
 from plantledger.sources.published import publish
 from plantledger.sources.schemas import LEDGER, VERSION_TIME, WRITE_TIME
 from plantledger.sources.scratch import materialize
 
 _COMPARED = [name for name in LEDGER.names if name not in ("id", WRITE_TIME)]
+_OUTCOMES = {"e": "equal_rows", "l": "lost_rows", "g": "gained_rows", "c": "changed_rows"}
 
 
 def _as_text(column: str) -> str:
@@ -20,18 +23,41 @@ def _as_text(column: str) -> str:
 
 
 def _side(ledger: DataFrame, name: str) -> DataFrame:
-    values = f"array({', '.join(map(_as_text, _COMPARED))}) AS {name}"
-    return ledger.selectExpr("id", f"{VERSION_TIME} AS {name}_time", values)
+    texts = (f"{_as_text(column)} AS {column}" for column in _COMPARED)
+    side = ledger.selectExpr(f"id AS {name}_id", f"{VERSION_TIME} AS {name}_time", *texts)
+    return side.select(f"{name}_id", f"{name}_time", joined_texts(_COMPARED).alias(name))
 
 
-def _cells(pairs: DataFrame) -> DataFrame:
-    """One row per pair and column. They are counted or filtered before any shuffle."""
-    return pairs.selectExpr("*", f"explode(sequence(0, {len(_COMPARED) - 1})) AS place").selectExpr(
+def _compared(pairs: DataFrame) -> DataFrame:
+    """Each pair with one letter per column for its outcome, and its listed ``differences``."""
+    pairing = (
+        F.when(F.isnull("rebuilt"), "stored_only")
+        .when(F.isnull("stored"), "rebuilt_only")
+        .when(F.equal_null("stored_time", "rebuilt_time"), "same_version")
+        .otherwise("other_version")
+    )
+
+    def outcome(before: Column, after: Column) -> Column:
+        return (
+            F.when(before.eqNullSafe(after), "e")
+            .when(after.isNull(), "l")
+            .when(before.isNull(), "g")
+            .otherwise("c")
+        )
+
+    nulls = F.array_repeat(F.lit(None).cast("string"), len(_COMPARED))
+    cells = F.arrays_zip(F.lit(_COMPARED).alias("column_name"), "stored_value", "rebuilt_value")
+    differing = F.filter(cells, lambda cell: differs(cell["stored_value"], cell["rebuilt_value"]))
+    return pairs.select(
+        F.coalesce("stored_id", "rebuilt_id").alias("id"),
+        pairing.alias("pairing"),
+        F.coalesce(separate_texts("stored"), nulls).alias("stored_value"),
+        F.coalesce(separate_texts("rebuilt"), nulls).alias("rebuilt_value"),
+    ).select(
         "id",
         "pairing",
-        "place",
-        "get(stored, place) AS stored_value",
-        "get(rebuilt, place) AS rebuilt_value",
+        F.array_join(F.zip_with("stored_value", "rebuilt_value", outcome), "").alias("outcomes"),
+        F.when(F.col("pairing") == "same_version", differing).alias("differences"),
     )
 
 
@@ -42,34 +68,26 @@ def compare_with_rebuilt(stored: DataFrame, rebuilt: DataFrame, target: str) ->
     values that differ although the version is the same, and ``<target>/lost_ids`` the ids that
     only the stored ledger has.
     """
-    pairing = (
-        F.when(F.isnull("rebuilt"), "stored_only")
-        .when(F.isnull("stored"), "rebuilt_only")
-        .when(F.equal_null("stored_time", "rebuilt_time"), "same_version")
-        .otherwise("other_version")
-    )
-    paired = lookup(_side(stored, "stored"), _side(rebuilt, "rebuilt"), ["id"])
+    # Spark takes a whole row in one column for a few bytes, and would broadcast the ledger.
+    partners = _side(rebuilt.dropna(subset=["id"]), "rebuilt").hint("merge")
+    paired = _side(stored, "stored").join(partners, F.equal_null("stored_id", "rebuilt_id"), "left")
     stored_ids = materialize(stored.select("id").distinct())
     new = _side(lookup(rebuilt, stored_ids, ["id"], "anti"), "rebuilt")
+    compared = materialize(_compared(paired.unionByName(new, allowMissingColumns=True)))
 
-    column_name = F.get(F.lit(_COMPARED), "place").alias("column_name")
-    before, after = F.col("stored_value"), F.col("rebuilt_value")
-    differs = ~before.eqNullSafe(after)
-    same_version = paired.withColumn("pairing", pairing).where("pairing = 'same_version'")
-    differences = _cells(same_version).where(differs).select("id", column_name, before, after)
-    publish(differences, f"{target}/differences")
-    publish(lookup(stored_ids, rebuilt.select("id"), ["id"], "anti"), f"{target}/lost_ids")
-
-    pairs = paired.unionByName(new, allowMissingColumns=True).withColumn("pairing", pairing)
+    publish(compared.select("id", F.inline("differences")), f"{target}/differences")
+    publish(compared.where("pairing = 'stored_only'").select("id").distinct(), f"{target}/lost_ids")
+
+    outcome = F.col("outcome")
     counts = (
-        _cells(pairs)
+        compared.groupBy("pairing", "outcomes")
+        .agg(F.count("*").alias("pairs"), F.min("id").alias("id"))
+        .selectExpr("*", "posexplode(split(outcomes, '')) AS (place, outcome)")
         .groupBy("pairing", "place")
         .agg(
-            F.count_if(~differs).alias("equal_rows"),
-            F.count_if(differs & after.isNull()).alias("lost_rows"),
-            F.count_if(differs & before.isNull()).alias("gained_rows"),
-            F.count_if(before != after).alias("changed_rows"),
-            F.min(F.when(differs, F.col("id"))).alias("first_id"),
+            *(total("pairs", outcome == letter).alias(name) for letter, name in _OUTCOMES.items()),
+            F.min(F.when(outcome != "e", F.col("id"))).alias("first_id"),
         )
     )
+    column_name = F.get(F.lit(_COMPARED), "place").alias("column_name")
     return counts.select("pairing", column_name, *counts.columns[2:])
