@@ -6,7 +6,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from plantledger.operators.layout import clustered, packed, unpacked
+from plantledger.operators.layout import clustered, clustered_like, packed, unpacked
+from plantledger.operators.positions import FILE, ROW, at_positions, with_position
 from plantledger.plans.config import RunConfig
 from plantledger.rules import master_data
 from plantledger.rules.fields import PLANT_KEY, with_join_keys
@@ -74,6 +75,20 @@ def stage_rows(sources: Sources, name: str) -> DataFrame:
     return unpacked(STAGES[name].rows(sources))
 
 
+def _clustered_transactions(stored_messages: DataFrame) -> DataFrame:
+    """Loads are chosen by their key columns, so whole messages are read and shuffled only once."""
+    messages = with_position(stored_messages)
+    latest = at_positions(messages, latest_loads(accepted(messages))).drop(FILE)
+    rows = packed(with_join_keys(latest), {*_TRANSACTION_ORDER, ROW})
+    return clustered_like(rows, with_join_keys(accepted(messages)), _TRANSACTION_ORDER, ROW)
+
+
+def _clustered_rows(sources: Sources, name: str) -> DataFrame:
+    if name == "transactions" and sources.path_of("txn_messages"):
+        return _clustered_transactions(sources["txn_messages"])
+    return clustered(STAGES[name].rows(sources), STAGES[name].cluster_by)
+
+
 def stage_tables(
     sources: Sources, area: StagingArea, config: RunConfig, names: Iterable[str]
 ) -> dict[str, DataFrame]:
@@ -84,7 +99,7 @@ def stage_tables(
 
     def staged(name: str) -> DataFrame:
         if not area.has(name, config.suffix):
-            rows = unpacked(clustered(STAGES[name].rows(sources), STAGES[name].cluster_by))
+            rows = unpacked(_clustered_rows(sources, name))
             area.write(rows, name, config.suffix, config.staging_expires_at)
         return area.read(name, config.suffix)
 

@@ -4,11 +4,20 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from plantledger.audits.rebuild import compare_with_rebuilt
+from plantledger.operators import positions
+from plantledger.operators.layout import clustered_like, packed, unpacked
+from plantledger.plans.config import RunConfig
+from plantledger.plans.staging import stage_rows, stage_run
 from plantledger.sources.published import PublishedTable
+from plantledger.sources.staging_area import StagingArea
 from plantledger.sources.tables import Sources
-from tests.support import ledger_row, tuples, write_tables
+from tests.odd_tables import write_odd_tables
+from tests.support import frame, in_order, ledger_row, tuples, utc, write_tables
+
+RUN = RunConfig(utc(2025, 10, 2, 2))
 
 
 @pytest.fixture
@@ -38,3 +47,45 @@ def test_ledgers_are_paired_once_without_a_broadcast_and_compared_exactly(spark,
     assert tuples(counts.where("equal_rows != 5")) == [("same_version", "uom_code", 1, 1, 1, 2, 0)]
     listed = tuples(PublishedTable(spark, f"{tmp_path}/differences").read())
     assert listed == [(id, "uom_code", *texts[id]) for id in (0, 1, 3, 4)]
+
+
+def assert_loads_are_chosen_by_key_columns(written):
+    plans = [plan for folder, plan in written.items() if "/transactions_" in folder]
+    assert plans and not any("_packed" in plan[plan.index("Window ") :] for plan in plans)
+
+
+def test_staging_shuffles_whole_messages_only_to_cluster_them(scattered, tmp_path, written):
+    sources = Sources(scattered, write_odd_tables(tmp_path))
+    area = StagingArea(scattered, f"{tmp_path}/staging")
+    staged = stage_run(sources, area, RUN, ["transactions"])["transactions"]
+    assert_loads_are_chosen_by_key_columns(written)
+    assert len(staged.columns) == 124
+    assert tuples(staged) == tuples(stage_rows(sources, "transactions"), *staged.columns)
+
+
+def test_packing_keeps_every_byte_of_any_text(spark):
+    # The control characters and the broken UTF-8 are made up for the test.
+    values = [None, b"", b"a", "é".encode(), b"\0", b"\x1e", b"a\x1e", b"\x1f", b"\xff", b"\xc3"]
+    rows = frame(spark, "a binary, b binary", [(a, b) for a in values for b in values])
+    texts = rows.selectExpr("1 AS key", "string(a) AS a", "string(b) AS b")
+    for needed in (["key"], ["key", "a"], ["a", "b"]):
+        moved = unpacked(packed(texts, needed).repartition(2))
+        assert tuples(moved.selectExpr("binary(a) AS a", "binary(b) AS b")) == tuples(rows)
+
+
+@pytest.mark.parametrize("broadcast_blocks", [0, 100])
+def test_rows_are_found_by_position_in_any_block(spark, tmp_path, monkeypatch, broadcast_blocks):
+    monkeypatch.setattr(positions, "_MAX_BROADCAST_BLOCKS", broadcast_blocks)
+    spark.range(0, 140_000, numPartitions=2).write.parquet(f"{tmp_path}/rows")
+    rows = positions.with_position(spark.read.parquet(f"{tmp_path}/rows"))
+    found = positions.at_positions(rows, rows.union(rows).where("id % 3 != 2"))
+    assert tuples(found, "id") == [(id,) for id in range(140_000) if id % 3 != 2]
+
+
+def test_ranges_from_a_guide_are_in_order_and_split_a_hot_key(spark):
+    rows = spark.range(200_000).selectExpr("id", "if(id % 3 = 0, string(id), NULL) AS key")
+    ordered = clustered_like(rows, rows, ["key"], "id")
+    placed = tuples(ordered.select(F.monotonically_increasing_id(), "key"))
+    assert [row[1:] for row in placed] == in_order(tuples(rows, "key"))
+    sizes = tuples(ordered.groupBy(F.spark_partition_id()).count(), "count")
+    assert len(sizes) == 4 and max(sizes) < (70_000,)
