@@ -10,12 +10,13 @@ from plantledger.audits.rebuild import compare_with_rebuilt
 from plantledger.operators import positions
 from plantledger.operators.layout import clustered_like, packed, unpacked
 from plantledger.plans.config import RunConfig
+from plantledger.plans.load import LedgerLoad
 from plantledger.plans.staging import stage_rows, stage_run
 from plantledger.sources.published import PublishedTable
 from plantledger.sources.staging_area import StagingArea
 from plantledger.sources.tables import Sources
 from tests.odd_tables import write_odd_tables
-from tests.support import frame, in_order, ledger_row, tuples, utc, write_tables
+from tests.support import frame, in_order, ledger_row, message, tuples, utc, write_tables
 
 RUN = RunConfig(utc(2025, 10, 2, 2))
 
@@ -89,3 +90,13 @@ def test_ranges_from_a_guide_are_in_order_and_split_a_hot_key(spark):
     assert [row[1:] for row in placed] == in_order(tuples(rows, "key"))
     sizes = tuples(ordered.groupBy(F.spark_partition_id()).count(), "count")
     assert len(sizes) == 4 and max(sizes) < (70_000,)
+
+
+def test_a_load_drops_unwanted_messages_before_it_shuffles_them(scattered, tmp_path, written):
+    newer = ledger_row(1, txn_last_update_timestamp=utc(2025, 9, 1))
+    source = write_tables(tmp_path, txn_messages=[message(1), message(2)], txn_ledger=[newer])
+    result = LedgerLoad(scattered, source, f"{tmp_path}/target").run(RUN)
+    assert (result.inserted, result.updated) == (1, 0)
+    [plan] = [plan for folder, plan in written.items() if "/loaded-" in folder]
+    first_shuffle = plan[plan.index("Exchange hashpartitioning(coalesce(id") :].split("FileScan")[0]
+    assert re.search("BroadcastHashJoin .*LeftSemi", first_shuffle)
