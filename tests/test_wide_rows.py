@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -100,3 +101,16 @@ def test_a_load_drops_unwanted_messages_before_it_shuffles_them(scattered, tmp_p
     [plan] = [plan for folder, plan in written.items() if "/loaded-" in folder]
     first_shuffle = plan[plan.index("Exchange hashpartitioning(coalesce(id") :].split("FileScan")[0]
     assert re.search("BroadcastHashJoin .*LeftSemi", first_shuffle)
+
+
+def codecs(folder):
+    files = map(pq.read_metadata, folder.rglob("*.parquet"))
+    return {file.row_group(0).column(0).compression for file in files if file.num_rows}
+
+
+def test_tables_are_packed_tightly_unless_the_session_names_a_codec(spark, tmp_path):
+    session = spark.newSession()
+    PublishedTable(session, f"{tmp_path}/open").publish(session.range(9))
+    session.conf.set("spark.sql.parquet.compression.codec", "snappy")
+    PublishedTable(session, f"{tmp_path}/named").publish(session.range(9))
+    assert (codecs(tmp_path / "open"), codecs(tmp_path / "named")) == ({"ZSTD"}, {"SNAPPY"})
