@@ -114,3 +114,11 @@ def test_tables_are_packed_tightly_unless_the_session_names_a_codec(spark, tmp_p
     session.conf.set("spark.sql.parquet.compression.codec", "snappy")
     PublishedTable(session, f"{tmp_path}/named").publish(session.range(9))
     assert (codecs(tmp_path / "open"), codecs(tmp_path / "named")) == ({"ZSTD"}, {"SNAPPY"})
+
+
+def test_a_run_over_a_time_window_also_chooses_loads_by_key_columns(spark, tmp_path, written):
+    loads = [message(1, txn_qty=str(day), df_bq_update_ts=utc(2025, 7, day)) for day in (2, 3, 4)]
+    load = LedgerLoad(spark, write_tables(tmp_path, txn_messages=loads), f"{tmp_path}/target")
+    load.run(RunConfig(RUN.run_time, loaded_before=utc(2025, 7, 4)))
+    assert_loads_are_chosen_by_key_columns(written)
+    assert tuples(load.ledger.read(), "id", "txn_qty") == [(1, 3)]
