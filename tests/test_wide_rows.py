@@ -122,3 +122,9 @@ def test_a_run_over_a_time_window_also_chooses_loads_by_key_columns(spark, tmp_p
     load.run(RunConfig(RUN.run_time, loaded_before=utc(2025, 7, 4)))
     assert_loads_are_chosen_by_key_columns(written)
     assert tuples(load.ledger.read(), "id", "txn_qty") == [(1, 3)]
+
+
+def test_the_runs_before_a_sweep_choose_loads_by_key_columns(run, written):
+    swept = run("staging_expiry_sweep", txn_messages=[message(1), message(1), message(2)])
+    assert_loads_are_chosen_by_key_columns(written)
+    assert tuples(swept.where("stage = 'transactions'"), "row_count") == [(2,)] * 5
