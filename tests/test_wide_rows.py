@@ -1,6 +1,8 @@
 """Whole messages and ledger rows move seldom and in compact form, and arrive unchanged."""
 
 import re
+from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,8 +16,10 @@ from plantledger.plans.config import RunConfig
 from plantledger.plans.load import LedgerLoad
 from plantledger.plans.staging import stage_rows, stage_run
 from plantledger.sources.published import PublishedTable
+from plantledger.sources.schemas import MESSAGES
 from plantledger.sources.staging_area import StagingArea
 from plantledger.sources.tables import Sources
+from plantledger.streaming.replay import replay
 from tests.odd_tables import write_odd_tables
 from tests.support import frame, in_order, ledger_row, message, tuples, utc, write_tables
 
@@ -128,3 +132,12 @@ def test_the_runs_before_a_sweep_choose_loads_by_key_columns(run, written):
     swept = run("staging_expiry_sweep", txn_messages=[message(1), message(1), message(2)])
     assert_loads_are_chosen_by_key_columns(written)
     assert tuples(swept.where("stage = 'transactions'"), "row_count") == [(2,)] * 5
+
+
+def test_a_replay_delivers_tightly_packed_files(spark, tmp_path):
+    seen = []
+    job = SimpleNamespace(spark=spark, columns=MESSAGES.names, result=lambda: seen)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    job.catch_up = lambda feed: seen.extend(map(codecs, shared.glob("*/landing")))
+    source = write_tables(tmp_path, txn_messages=map(message, range(30)))
+    assert replay(job, source) == [{"ZSTD"}] * 3
