@@ -146,7 +146,7 @@ def kpi_refresh_from_changes(
     summary.rebuild(load.ledger.read(first), first)
 
     second = load.run(RunConfig(run_time, loaded_since=previous_run)).ledger_version
-    changes = publish(load.ledger.changes(since=first), f"{target}/changes")
+    changes = load.ledger.publish_changes(first, f"{target}/changes")
     summary.refresh(changes, first, second)
     return summary.read()
 

@@ -16,7 +16,7 @@ from plantledger.plans.config import RunConfig
 from plantledger.plans.load import LedgerLoad
 from plantledger.plans.staging import stage_rows, stage_run
 from plantledger.sources.published import PublishedTable
-from plantledger.sources.schemas import MESSAGES
+from plantledger.sources.schemas import LEDGER, MESSAGES
 from plantledger.sources.staging_area import StagingArea
 from plantledger.sources.tables import Sources
 from plantledger.streaming.replay import replay
@@ -141,3 +141,13 @@ def test_a_replay_delivers_tightly_packed_files(spark, tmp_path):
     job.catch_up = lambda feed: seen.extend(map(codecs, shared.glob("*/landing")))
     source = write_tables(tmp_path, txn_messages=map(message, range(30)))
     assert replay(job, source) == [{"ZSTD"}] * 3
+
+
+def test_the_search_for_removed_rows_is_fused_with_the_scan(run, written):
+    late = message(1, df_bq_update_ts=utc(2025, 10, 1))
+    tables = {"txn_messages": [late], "txn_ledger": [ledger_row(1), ledger_row(2)]}
+    summary = run("kpi_refresh_from_changes", **tables)
+    assert tuples(summary, "txn_rows", "added_rows", "removed_rows") == [(1, 0, 1), (1, 1, 0)]
+    [plan] = [plan for folder, plan in written.items() if "/changes/" in folder]
+    assert re.search(r"\*\(\d+\) BroadcastHashJoin .*LeftSemi", plan)
+    assert "Batched: false" not in plan
