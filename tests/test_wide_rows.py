@@ -151,3 +151,16 @@ def test_the_search_for_removed_rows_is_fused_with_the_scan(run, written):
     [plan] = [plan for folder, plan in written.items() if "/changes/" in folder]
     assert re.search(r"\*\(\d+\) BroadcastHashJoin .*LeftSemi", plan)
     assert "Batched: false" not in plan
+
+
+def test_a_reload_moves_finished_columns_as_blocks_and_is_read_by_a_bare_scan(run, written):
+    messages = [message(id, uom_code=f"U{id}", txn_qty=f" {id}") for id in range(9)]
+    older = message(0, txn_last_update_timestamp=utc(2025, 6, 1), uom_code="old")
+    ledger = run("ledger_full_reload", txn_messages=[*messages, older])
+    assert ledger.columns == LEDGER.names
+    assert tuples(ledger, "id", "uom_code", "txn_qty") == [(id, f"U{id}", id) for id in range(9)]
+    [plan] = [plan for folder, plan in written.items() if "/loaded-" in folder]
+    hidden = re.findall(r"Project \[.* (\d+) more fields\]$", plan, re.MULTILINE)
+    assert sum(int(fields) > 50 for fields in hidden) == 1
+    assert "LeftSemi" not in plan
+    assert "Project" not in ledger._jdf.queryExecution().executedPlan().toString()
