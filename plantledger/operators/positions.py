@@ -11,9 +11,27 @@ _BIT = "bitmap_bit_position(_row)"
 _MAX_BROADCAST_BLOCKS = 16_384
 
 
+def _digest(path: str) -> str:
+    return f"xxhash64({path})"
+
+
 def with_position(stored: DataFrame) -> DataFrame:
-    """Add the file and number of rows that are read from Parquet, at most filtered or projected."""
-    return stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index + 1 AS _row")
+    """Add the file and number of rows that are read from Parquet, at most filtered or projected.
+
+    A digest stands for the file, whose path would outweigh the keys in every sort and shuffle.
+    """
+    file = _digest("_metadata.file_path")
+    return stored.selectExpr("*", f"{file} AS _file", "_metadata.row_index + 1 AS _row")
+
+
+def _count_blocks(rows: DataFrame) -> int:
+    """How many blocks hold the rows. Also makes sure that digests tell their files apart."""
+    blocks = rows.selectExpr("_metadata.file_path AS path", _BLOCK).distinct()
+    digests = f"count(DISTINCT {_digest('path')})"
+    count, are_apart = blocks.selectExpr("count(*)", f"count(DISTINCT path) = {digests}").first()
+    if not are_apart:
+        raise ValueError("two files of the table have paths with the same digest; rename one")
+    return count
 
 
 def at_positions(rows: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -25,7 +43,7 @@ def at_positions(rows: DataFrame, chosen: DataFrame) -> DataFrame:
     bitmaps = chosen.groupBy(F.col("_file").alias("_of"), F.expr(_BLOCK).alias("_block")).agg(
         F.bitmap_construct_agg(F.expr(_BIT)).alias("_bitmap")
     )
-    blocks = rows.selectExpr("_file", _BLOCK).distinct().count()
+    blocks = _count_blocks(rows)
     bitmaps = bitmaps.hint("broadcast" if blocks <= _MAX_BROADCAST_BLOCKS else "shuffle_hash")
     byte = f"int(conv(hex(substring(_bitmap, int({_BIT} div 8) + 1, 1)), 16, 10))"
     is_chosen = f"_file = _of AND {_BLOCK} = _block AND getbit({byte}, int({_BIT} % 8)) = 1"

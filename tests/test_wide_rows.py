@@ -143,7 +143,15 @@ def test_a_replay_delivers_tightly_packed_files(spark, tmp_path):
     assert replay(job, source) == [{"ZSTD"}] * 3
 
 
-def test_the_search_for_removed_rows_is_fused_with_the_scan(run, written):
+@pytest.fixture
+def fixed_plans(spark):
+    """An adaptive plan marks its fused steps only after it has run."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_the_search_for_removed_rows_is_fused_with_the_scan(run, written, fixed_plans):
     late = message(1, df_bq_update_ts=utc(2025, 10, 1))
     tables = {"txn_messages": [late], "txn_ledger": [ledger_row(1), ledger_row(2)]}
     summary = run("kpi_refresh_from_changes", **tables)
@@ -164,3 +172,22 @@ def test_a_reload_moves_finished_columns_as_blocks_and_is_read_by_a_bare_scan(ru
     assert sum(int(fields) > 50 for fields in hidden) == 1
     assert "LeftSemi" not in plan
     assert "Project" not in ledger._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_position_is_two_numbers_and_files_are_never_confused(spark, tmp_path, monkeypatch):
+    spark.range(0, 4, numPartitions=2).write.parquet(f"{tmp_path}/rows")
+    rows = positions.with_position(spark.read.parquet(f"{tmp_path}/rows"))
+    assert {kind for _, kind in rows.select(*positions.POSITION).dtypes} == {"bigint"}
+    assert tuples(positions.at_positions(rows, rows.where("id = 2")), "id") == [(2,)]
+    monkeypatch.setattr(positions, "_digest", lambda path: "0L")
+    with pytest.raises(ValueError, match="same digest"):
+        positions.at_positions(rows, rows)
+
+
+def test_a_load_fuses_no_step_that_spells_out_a_whole_row(run, written, fixed_plans):
+    tables = {"txn_messages": [message(1), message(3)], "txn_ledger": map(ledger_row, (1, 2))}
+    ledger = run("ledger_incremental_load", **tables)
+    assert tuples(ledger, "id", "action") == [(1, "updated"), (2, "kept"), (3, "inserted")]
+    for label in ("/opening-", "/loaded-"):
+        [plan] = [plan for folder, plan in written.items() if label in folder]
+        assert not re.search(r"\*\(\d+\) Project .* \d{3} more fields", plan)
