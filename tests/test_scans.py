@@ -3,7 +3,9 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from plantledger.operators import positions
 from plantledger.plans.config import RunConfig
 from plantledger.plans.load import LedgerLoad
 from plantledger.sources.schemas import LOAD_TIME, VERSION_TIME
@@ -76,3 +78,23 @@ def test_a_message_that_replaces_very_many_rows_is_written_by_all_tasks(spark, t
     ledger = load.ledger.read()
     assert tuples(ledger.groupBy("id").count()) == [(1, 10_001), (2, 1)]
     assert sum("/loaded-" in file for file in ledger.inputFiles()) >= 8
+
+
+def test_a_load_measures_the_feed_and_its_staged_copy_once_each(spark, tmp_path, probes):
+    messages = [*map(message, (1, 1, 2, 3, None)), message(4, status=None)]
+    stored = [ledger_row(1), ledger_row(3, **{VERSION_TIME: utc(2025, 9, 1)})]
+    source = write_tables(tmp_path, txn_messages=messages, txn_ledger=stored)
+    load = LedgerLoad(spark, source, f"{tmp_path}/target")
+    result = load.run(RUN)
+    scanned = ["".join(scanned_files(rows)) for rows in probes]
+    for table in ("/txn_messages.parquet", "/transactions_"):
+        assert sum(table in files for files in scanned) == 1
+    assert (result.inserted, result.updated) == (2, 1)
+    assert tuples(load.ledger.read(), "id") == [(None,), (1,), (2,), (3,)]
+
+
+def test_an_extent_covers_the_blocks_and_keys_of_uncounted_rows_too(spark, tmp_path):
+    spark.range(0, 70_000, numPartitions=2).write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    assert positions.extent_of(rows, "id", F.col("id") < 5) == positions.Extent(5, 4, (0, 69_999))
+    assert positions.extent_of(rows.where("id < 0"), "id") == positions.Extent(0, 0, (None, None))
