ledger_rebuild_diff: shuffle only the rows that have a partner

Symptom: Comparing the ledgers shuffled every row of both whole, and then nearly one row per pair again to count the outcomes.
Evidence: Pairing wrote 31.2 MB of shuffle although only 4,796 ids are on both sides, and grouping by 163-letter outcome patterns wrote 5.4 MB more.
Fix: Ids are matched first, and rows without a partner are compared where they lie. Each task counts outcomes by column before it shuffles. The bitmaps that pick rows are broadcast only up to a fixed size; larger ledgers, and those given as DataFrames, are paired as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3537 -> 3287 s, shuffle 14.85 -> 6.54 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 4.97 GB, longest task 46 -> 50 s, peak JVM execution memory of a task 510 -> 510 MB; at 6 GB of input CPU 17680 -> 14304 s, shuffle 91.65 -> 43.01 GB, spill 0.00 -> 0.00 GB, read 26.85 -> 29.00 GB, longest task 67 -> 69 s, peak JVM execution memory of a task 818 -> 818 MB; with hot keys, at 1 GB of input CPU 3973 -> 3245 s, shuffle 14.90 -> 6.59 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 5.00 GB, longest task 60 -> 46 s, peak JVM execution memory of a task 575 -> 575 MB.

@@ -78,7 +78,8 @@ def ledger_rebuild_diff(
     sources, target = open_sources(spark, source), target or new_folder(spark, "rebuild")
     load, now = LedgerLoad(spark, sources, f"{target}/rebuilt"), datetime.now(UTC)
     load.run(RunConfig(now, full_reload_on=now.date()))
-    return rebuild.compare_with_rebuilt(sources["txn_ledger"], load.ledger.read(), target)
+    in_files = sources.path_of("txn_ledger") is not None
+    return rebuild.compare_with_rebuilt(sources["txn_ledger"], load.ledger.read(), target, in_files)
 
 
 def ledger_integrity_checks(

@@ -1,5 +1,7 @@
 """Comparing the stored ledger with a rebuilt one, to see what a reload would change and lose."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
@@ -7,6 +9,13 @@ from pyspark.sql.types import TimestampType
 from plantledger.functions.columns import differs, total
 from plantledger.operators.joins import lookup
 from plantledger.operators.layout import joined_texts, separate_texts
+from plantledger.operators.positions import (
+    POSITION,
+    at_positions,
+    extent_of,
+    not_at_positions,
+    with_position,
+)
 from plantledger.sources.published import publish
 from plantledger.sources.schemas import LEDGER, VERSION_TIME, WRITE_TIME
 from plantledger.sources.scratch import materialize
@@ -15,6 +24,35 @@ _COMPARED = [name for name in LEDGER.names if name not in ("id", WRITE_TIME)]
 _OUTCOMES = {"e": "equal_rows", "l": "lost_rows", "g": "gained_rows", "c": "changed_rows"}
 
 
+class _Split(NamedTuple):
+    """A ledger's rows that have to be paired, and those that are known to lack a partner."""
+
+    to_pair: DataFrame
+    alone: DataFrame
+
+
+def _split_by_partner(
+    stored: DataFrame, rebuilt: DataFrame, in_files: bool
+) -> tuple[_Split, _Split]:
+    """Match the ledgers on their ids, so that only the rows with a partner are shuffled whole.
+
+    Ledgers whose rows cannot be picked by position without a shuffle are paired as they are.
+    """
+    stored_ids = materialize(stored.select("id").distinct())
+    if in_files:
+        extents = extent_of(stored), extent_of(rebuilt)
+        if all(extent.has_few_blocks for extent in extents):
+            old, new = with_position(stored), with_position(rebuilt)
+            known = materialize(lookup(new.select("id", *POSITION), stored_ids, ["id"], "semi"))
+            kept = lookup(old.select("id", *POSITION), known.select("id"), ["id"], "semi")
+            return tuple(
+                _Split(at_positions(rows, chosen, extent), not_at_positions(rows, chosen, extent))
+                for rows, chosen, extent in zip((old, new), (kept, known), extents, strict=True)
+            )
+    unknown = lookup(rebuilt, stored_ids, ["id"], "anti")
+    return _Split(stored, stored.limit(0)), _Split(rebuilt, unknown)
+
+
 def _as_text(column: str) -> str:
     """Text that differs whenever the values do, in any time zone."""
     if isinstance(LEDGER[column].dataType, TimestampType):
@@ -32,7 +70,6 @@ def _compared(pairs: DataFrame) -> DataFrame:
     """Each pair with one letter per column for its outcome, and its listed ``differences``."""
     pairing = (
         F.when(F.isnull("rebuilt"), "stored_only")
-        .when(F.isnull("stored"), "rebuilt_only")
         .when(F.equal_null("stored_time", "rebuilt_time"), "same_version")
         .otherwise("other_version")
     )
@@ -49,9 +86,9 @@ def _compared(pairs: DataFrame) -> DataFrame:
     cells = F.arrays_zip(F.lit(_COMPARED).alias("column_name"), "stored_value", "rebuilt_value")
     differing = F.filter(cells, lambda cell: differs(cell["stored_value"], cell["rebuilt_value"]))
     return pairs.select(
-        F.coalesce("stored_id", "rebuilt_id").alias("id"),
+        F.col("stored_id").alias("id"),
         pairing.alias("pairing"),
-        F.coalesce(separate_texts("stored"), nulls).alias("stored_value"),
+        separate_texts("stored").alias("stored_value"),
         F.coalesce(separate_texts("rebuilt"), nulls).alias("rebuilt_value"),
     ).select(
         "id",
@@ -61,28 +98,42 @@ def _compared(pairs: DataFrame) -> DataFrame:
     )
 
 
-def compare_with_rebuilt(stored: DataFrame, rebuilt: DataFrame, target: str) -> DataFrame:
+def _compared_with_nulls(alone: DataFrame, pairing: str, letter: str) -> DataFrame:
+    """``_compared`` for rows without a partner, in which every value has the given outcome."""
+    outcomes = ", ".join(f"if({column} IS NULL, 'e', '{letter}')" for column in _COMPARED)
+    return alone.selectExpr("id", f"'{pairing}' AS pairing", f"concat({outcomes}) AS outcomes")
+
+
+def compare_with_rebuilt(
+    stored: DataFrame, rebuilt: DataFrame, target: str, in_files: bool = False
+) -> DataFrame:
     """Per kind of pairing and column, how many values are equal, lost, gained or changed.
 
     Each stored row is paired with the rebuilt row of its id. ``<target>/differences`` lists the
     values that differ although the version is the same, and ``<target>/lost_ids`` the ids that
     only the stored ledger has.
+
+    ``in_files`` says that both ledgers are read from Parquet, at most filtered or projected. Rows
+    without a partner are then compared where they lie.
     """
+    old, new = _split_by_partner(stored, rebuilt, in_files)
     # Spark takes a whole row in one column for a few bytes, and would broadcast the ledger.
-    partners = _side(rebuilt.dropna(subset=["id"]), "rebuilt").hint("merge")
-    paired = _side(stored, "stored").join(partners, F.equal_null("stored_id", "rebuilt_id"), "left")
-    stored_ids = materialize(stored.select("id").distinct())
-    new = _side(lookup(rebuilt, stored_ids, ["id"], "anti"), "rebuilt")
-    compared = materialize(_compared(paired.unionByName(new, allowMissingColumns=True)))
+    partners = _side(new.to_pair.dropna(subset=["id"]), "rebuilt").hint("merge")
+    same_id = F.equal_null("stored_id", "rebuilt_id")
+    paired = _compared(_side(old.to_pair, "stored").join(partners, same_id, "left"))
+    lost = _compared_with_nulls(old.alone, "stored_only", "l")
+    gained = _compared_with_nulls(new.alone, "rebuilt_only", "g")
+    compared = materialize(paired.unionByName(lost.union(gained), allowMissingColumns=True))
 
     publish(compared.select("id", F.inline("differences")), f"{target}/differences")
     publish(compared.where("pairing = 'stored_only'").select("id").distinct(), f"{target}/lost_ids")
 
     outcome = F.col("outcome")
+    # Whole patterns of outcomes can be as many as the pairs, so each task counts by column.
     counts = (
-        compared.groupBy("pairing", "outcomes")
+        compared.selectExpr("id", "pairing", "posexplode(split(outcomes, '')) AS (place, outcome)")
+        .groupBy("pairing", "place", "outcome")
         .agg(F.count("*").alias("pairs"), F.min("id").alias("id"))
-        .selectExpr("*", "posexplode(split(outcomes, '')) AS (place, outcome)")
         .groupBy("pairing", "place")
         .agg(
             *(total("pairs", outcome == letter).alias(name) for letter, name in _OUTCOMES.items()),

@@ -86,3 +86,8 @@ def at_positions(rows: DataFrame, chosen: DataFrame, extent: Extent | None = Non
     Beyond that it shuffles, on keys that cannot be hot. Giving the rows' ``extent`` saves a scan.
     """
     return _join_positions(rows, chosen, extent or extent_of(rows), "semi")
+
+
+def not_at_positions(rows: DataFrame, chosen: DataFrame, extent: Extent) -> DataFrame:
+    """The rows that ``at_positions`` leaves out."""
+    return _join_positions(rows, chosen, extent, "anti")

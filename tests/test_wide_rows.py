@@ -55,6 +55,47 @@ def test_ledgers_are_paired_once_without_a_broadcast_and_compared_exactly(spark,
     assert listed == [(id, "uom_code", *texts[id]) for id in (0, 1, 3, 4)]
 
 
+@pytest.mark.parametrize("kind", ["files", "files without broadcasts", "huge files", "computed"])
+def test_rows_without_a_partner_are_compared_where_they_lie(
+    spark, scattered, tmp_path, monkeypatch, written, kind
+):
+    session = scattered if kind == "files without broadcasts" else spark
+    before = [(1, "a"), (1, "b"), (2, "a"), (2, None), (None, "")]
+    after = [(1, "a"), (3, None), (4, ""), (None, None)]
+    stored, rebuilt = (
+        Sources(session, write_tables(tmp_path / name, txn_ledger=rows))["txn_ledger"]
+        for name, values in (("stored", before), ("rebuilt", after))
+        for rows in [[ledger_row(id, uom_code=text) for id, text in values]]
+    )
+    if kind == "huge files":
+        monkeypatch.setattr(positions, "_MAX_BROADCAST_BLOCKS", 0)
+    if kind == "computed":
+        stored = session.createDataFrame(stored.toArrow())
+
+    counts = compare_with_rebuilt(stored, rebuilt, str(tmp_path), in_files=kind != "computed")
+    assert tuples(counts.where("column_name = 'uom_code'").drop("column_name")) == [
+        ("rebuilt_only", 2, 0, 1, 0, 4),
+        ("same_version", 1, 0, 0, 1, 1),
+        ("stored_only", 1, 2, 0, 0, 2),
+    ]
+    listed = tuples(PublishedTable(session, f"{tmp_path}/differences").read())
+    assert listed == [(1, "uom_code", "b", "a")]
+    assert tuples(PublishedTable(session, f"{tmp_path}/lost_ids").read()) == [(None,), (2,)]
+
+    [plan] = [plan for plan in written.values() if "LeftOuter" in plan]
+    picks = re.findall(r"BroadcastHashJoin \[_file.*(LeftSemi|LeftAnti)", plan)
+    assert picks == (["LeftSemi"] * 2 + ["LeftAnti"] * 2 if kind.startswith("files") else [])
+    counting = counts._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("hashpartitioning.*outcomes", counting)
+
+
+def test_a_rebuild_from_no_messages_loses_every_row_without_moving_it(run, written):
+    counts = run("ledger_rebuild_diff", txn_ledger=[ledger_row(1), ledger_row(1), ledger_row(2)])
+    plants = counts.where("column_name = 'plant'")
+    assert tuples(plants) == [("stored_only", "plant", 0, 3, 0, 0, 1)]
+    assert re.search(r"BroadcastHashJoin \[_file.*LeftAnti", "".join(written.values()))
+
+
 def assert_loads_are_chosen_by_key_columns(written):
     plans = [plan for folder, plan in written.items() if "/transactions_" in folder]
     assert plans and not any("_packed" in plan[plan.index("Window ") :] for plan in plans)
